@@ -63,8 +63,8 @@ def conversation_summaries(
                 "parts": F.ceil(F.col("parts") / fan_in),
             }
         )
-    start = F.col("conversation").alias("start_s")
-    return reduce(DataFrame.unionByName, finished).select("id_chat", start, "end_s", "messages", "words", "passes", "summary")
+    conversations = reduce(DataFrame.unionByName, finished).withColumnRenamed("conversation", "start_s")
+    return conversations.select("id_chat", "start_s", "end_s", "messages", "words", "passes", "summary")
 
 
 def _conversation_messages(messages: DataFrame, max_pause: int) -> DataFrame:

@@ -69,8 +69,8 @@ def train_sentence_model(
 ) -> SentenceModel:
     """Regress each sentence's overlap with its document's stored summary on its commonest traits."""
     documents = _with_sentences(index.where(F.col("summary").isNotNull()), stop_words)
-    each = documents.select("wanted", F.size("split").alias("count"), F.posexplode("split").alias("position", "sentence"))
-    traits = _traits(F.col("sentence"), F.col("position"), F.col("count")).alias("traits")
+    each = documents.select("wanted", "split", F.posexplode("split").alias("position", "sentence"))
+    traits = _traits(F.col("sentence"), F.col("position"), F.size("split")).alias("traits")
     scored = each.select(traits, "wanted", distinct_terms(F.col("sentence"), stop_words).alias("found"))
     # Sentences with equal traits are one weighted example, which leaves the regression little to read.
     examples = materialize(

@@ -164,7 +164,11 @@ def fit_mixture(
 
 
 def discover_themes(
-    index: DataFrame, labels: DataFrame, clusters: int = 8, keywords: int = 5, stop_words: StopWords = ENGLISH_STOP_WORDS
+    index: DataFrame,
+    labels: DataFrame,
+    clusters: int = 8,
+    keywords: int = 5,
+    stop_words: StopWords = ENGLISH_STOP_WORDS,
 ) -> ThemeResult:
     """Give every text with a term a ``cluster``, described by ``keywords``.
 

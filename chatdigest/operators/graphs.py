@@ -1,24 +1,20 @@
-"""Roots of a forest, connected components and PageRank, as loops of joins and aggregations.
+"""Roots of a forest and connected components, as loops of joins and aggregations.
 
 Every pass writes its result to the shared folder, so plans stay short and a lost executor costs
 one pass at most.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.operators.joins import ROWS_PER_SALT, salted_lookup
+from chatdigest.operators.joins import salted_lookup
 from chatdigest.sources.scratch import materialize
 
 _CLIMBED = "scope bigint, node bigint, root bigint, depth bigint, above bigint"
-_STEPS_PER_PASS = 8
-_REMEMBERED_PASSES = 5
 
 
 def find_roots(links: DataFrame, block_size: int = 1 << 16) -> DataFrame:
@@ -49,64 +45,35 @@ def find_roots(links: DataFrame, block_size: int = 1 << 16) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The lowest connected node, as ``component``, of each ``node`` in the edges ``(a, b)``.
 
-    Each pass hangs every node under its lowest neighbour and contracts the trees that result.
-    Any two passes halve the nodes of a component, whatever its diameter.
+    Each pass hangs every node under its lowest neighbour and shrinks each tree to its root.
+    Any two passes halve the nodes of a component, whatever its diameter. Before edges are stored,
+    each batch of them is reduced to stars that connect the same nodes, which saves most passes.
     """
 
     def simplified(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+        proper = pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct()
+        return materialize(proper.mapInPandas(_star_maker(), "a bigint, b bigint"))
 
     def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         renamed = labels.select(F.col("node").alias(column), F.col("root").alias("_label"))
         found = salted_lookup(rows, renamed, [column], rows.columns)
         return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
-    contractions = []
+    levels = []
     edges = simplified(edges)
     while not edges.isEmpty():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
         hung = ends.groupBy("node").agg(F.min("a").alias("parent")).withColumn("scope", F.lit(0))
         roots = materialize(find_roots(hung).select("node", "root"))
-        contractions.append(roots)
+        levels.append(roots)
         edges = simplified(relabelled(relabelled(edges, "a", roots), "b", roots))
 
-    labels = contractions.pop() if contractions else edges.toDF("node", "root")
-    for roots in reversed(contractions):
+    labels = levels.pop() if levels else edges.toDF("node", "root")
+    for roots in reversed(levels):
         labels = relabelled(roots, "root", labels)
     return labels.select("node", F.col("root").alias("component"))
 
 
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    links_per_shard: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """The PageRank ``score`` of each ``node``, given distinct links ``(source, target, weight)``.
-
-    Nodes without outgoing links share their score among all. That only rescales the solution of
-    ``x = 1 + damping * (what x sends along links)``, so this is solved and normalised once at the
-    end, and no step needs a global sum. Passes go on until one moves less than ``tolerance`` of
-    the total score.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("The damping factor must be at least 0 and below 1")
-    transitions = materialize(_transitions(nodes, links, damping, links_per_shard))
-    sharded = not transitions.where(F.col("shard") > 0).isEmpty()
-    start = transitions.where(F.col("own")).select("node", "shards")
-    scores, history = start.withColumn("score", F.lit(1.0)), []
-    while True:
-        moved = reduce(lambda state, _: _step(state, transitions, sharded), range(_STEPS_PER_PASS), scores)
-        before = scores.select("node", F.col("score").alias("before"))
-        result = moved.join(before, "node").withColumn("change", F.col("score") - F.col("before"))
-        history = [*history, materialize(result.drop("before"))][-_REMEMBERED_PASSES:]
-        scores, total, change = _extrapolate(history)
-        if change <= tolerance * total:
-            return scores.select("node", (F.col("score") / total).alias("score"))
-
-
 def _climber():
     """A task that follows parents as far as each batch of rows allows.
 
@@ -127,6 +94,23 @@ def _climber():
     return climb
 
 
+def _star_maker():
+    """A task that ties each node ``b`` of a batch of edges to the lowest node ``a`` that it reaches there."""
+
+    def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, ends = np.unique(batch.to_numpy("int64"), return_inverse=True)
+            ends, lowest = ends.reshape(-1, 2), np.arange(len(nodes))
+            while (ends[:, 0] != ends[:, 1]).any():
+                np.minimum.at(lowest, ends.max(axis=1), ends.min(axis=1))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+                ends = lowest[ends]
+            yield pd.DataFrame({"a": nodes[lowest], "b": nodes})[nodes[lowest] != nodes]
+
+    return stars
+
+
 def _climb_through(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each unfinished row by the known climb of the node above it; finish it if there is none."""
     unfinished = F.col("above") != F.col("root")
@@ -139,66 +123,3 @@ def _climb_through(rows: DataFrame, known: DataFrame) -> DataFrame:
         F.coalesce("onward.above", "root").alias("above"),
     )
     return rows.where(~unfinished).unionByName(extended)
-
-
-def _transitions(nodes: DataFrame, links: DataFrame, damping: float, links_per_shard: int) -> DataFrame:
-    """The ``share`` of each ``node``'s score that goes to a ``target``.
-
-    A node with many links has them split into shards, and each row tells how many ``shards`` its
-    target has. Each node also has an ``own`` row, which keeps it in the result of a step.
-    """
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / links_per_shard).alias("shards")
-    )
-    shares = salted_lookup(links.withColumnRenamed("source", "node"), outgoing, ["node"], ["target"]).select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        F.lit(False).alias("own"),
-    )
-    own = nodes.join(outgoing, "node", "left").select(
-        "node",
-        F.lit(0).alias("shard"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("own"),
-        F.coalesce("shards", F.lit(1)).alias("shards"),
-    )
-    return own.unionByName(shares, allowMissingColumns=True)
-
-
-def _step(scores: DataFrame, transitions: DataFrame, sharded: bool) -> DataFrame:
-    """Send every score along its links once."""
-    keys = ["node", "shard"] if sharded else ["node"]
-    if sharded:
-        scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    sent = transitions.join(scores.drop("shards"), keys)
-    received = F.sum(F.when(F.col("own"), 1.0).otherwise(F.col("share") * F.col("score")))
-    return sent.groupBy(F.col("target").alias("node")).agg(F.max("shards").alias("shards"), received.alias("score"))
-
-
-def _extrapolate(history: list[DataFrame]) -> tuple[DataFrame, float, float]:
-    """Mix the last passes' scores so that their changes cancel as far as they can.
-
-    This is Anderson acceleration, which saves about four passes in ten. Returns the mixed scores,
-    their total, and how much score the last pass moved.
-    """
-    passes = range(len(history))
-    stacked = reduce(DataFrame.unionByName, [history[i].withColumn("pass", F.lit(i)) for i in passes])
-    table = stacked.groupBy("node", "shards").agg(
-        *(F.sum(F.when(F.col("pass") == i, F.col(name))).alias(f"{name}{i}") for i in passes for name in ("score", "change"))
-    )
-    products, totals, change = table.agg(
-        F.array(*(F.sum(F.col(f"change{i}") * F.col(f"change{j}")) for i in passes for j in passes)),
-        F.array(*(F.sum(f"score{i}") for i in passes)),
-        F.sum(F.abs(f"change{passes[-1]}")),
-    ).first()
-    if not change or len(history) == 1:
-        return history[-1].drop("change"), totals[-1] or 1.0, change or 0.0
-    gram = np.reshape(products, (len(history), -1))
-    norms = np.sqrt(gram.diagonal())
-    weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-12 * np.eye(len(norms)), 1 / norms) / norms
-    weights /= weights.sum()
-    mixed = reduce(add, [float(weights[i]) * F.col(f"score{i}") for i in passes])
-    return table.select("node", "shards", mixed.alias("score")), float(weights @ totals), change

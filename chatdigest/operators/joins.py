@@ -29,15 +29,20 @@ def salted_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Left-join rows with non-null keys to a table that has at most one row per key.
 
-    The rows of a hot key are split by their ``spread_by`` columns into parts of about
-    ``rows_per_salt``, and only such a key's table row is copied, once for each part.
+    A table within Spark's broadcast threshold is simply joined, since the rows then stay where they
+    are. Otherwise the rows of a hot key are split by their ``spread_by`` columns into parts of about
+    ``rows_per_salt``, and only such a key's table row is copied, once for each part. Hot keys are
+    found by counting the rows, unless the table already tells each key's count in ``size_column``.
     """
     keys = list(keys)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
-    largest = sizes.orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS)
+    if _will_be_broadcast(table):
+        return rows.join(table, keys, "left")
+    sizes = table.withColumnRenamed(size_column, "count") if size_column else rows.groupBy(keys).count()
+    largest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS)
     hot = F.broadcast(largest.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     left = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
@@ -47,4 +52,10 @@ def salted_lookup(
 
 def with_group_size(rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:
     """Add each group's row count to its rows, without gathering the group as a window would."""
-    return salted_lookup(rows, rows.groupBy(*group).agg(F.count("*").alias(name)), group, spread_by)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias(name))
+    return salted_lookup(rows, sizes, group, spread_by, size_column=name)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

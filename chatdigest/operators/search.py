@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, analyze_text, distinct_terms, is_stop_word, tokens
-from chatdigest.operators.joins import with_group_size
+from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.rows import top_per_group, with_column_once
 from chatdigest.operators.terms import ANALYSED_FIELDS
 from chatdigest.sources.scratch import materialize
@@ -23,19 +23,14 @@ def term_postings(
     index: DataFrame, fields: Sequence[str] = ANALYSED_FIELDS, stop_words: StopWords = ENGLISH_STOP_WORDS
 ) -> DataFrame:
     """One row per field, term and document, with its ``occurrences`` and the term's ``doc_count``."""
-    values = index.unpivot("doc_seq", list(fields), "field", "value").where(F.col("value") != "")
-    ordered = with_column_once(values, "terms", F.sort_array(tokens(F.col("value"))))
-    # Equal terms are neighbours now, so their runs give the occurrences without a shuffle.
-    terms = F.col("terms")
-    starts = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
-    runs = with_column_once(ordered, "starts", starts).select("*", F.posexplode("starts").alias("run", "start"))
-    postings = runs.select(
-        "field",
-        F.get(terms, "start").alias("term"),
-        "doc_seq",
-        (F.get("starts", F.col("run") + 1) - F.col("start")).alias("occurrences"),
-    ).where(F.col("term").isNotNull() & ~is_stop_word(F.col("term"), stop_words))
-    return with_group_size(postings, ["field", "term"], ["doc_seq"], "doc_count")
+    values = index.unpivot("doc_seq", list(fields), "field", "value")
+    # Tokenising twice costs less than storing the postings in between.
+    distinct = values.select("field", F.explode(distinct_terms(F.col("value"), stop_words)).alias("term"))
+    vocabulary = materialize(distinct.groupBy("field", "term").agg(F.count("*").alias("doc_count")))
+    postings = _occurrences(values).where(~is_stop_word(F.col("term"), stop_words))
+    return salted_lookup(postings, vocabulary, ["term", "field"], ["doc_seq"], size_column="doc_count").select(
+        *postings.columns, "doc_count"
+    )
 
 
 def write_term_postings(index: DataFrame, table: str, stop_words: StopWords = ENGLISH_STOP_WORDS) -> DataFrame:
@@ -84,3 +79,14 @@ def search_messages(
     # At most ``size`` rows per search are broadcast.
     found = index.select("doc_seq", "summary").join(F.broadcast(best), "doc_seq")
     return found.select("search", "rank", "doc_seq", "score", "summary")
+
+
+def _occurrences(values: DataFrame) -> DataFrame:
+    """How often each token occurs in each value. Sorted, equal tokens form runs, so no shuffle is needed."""
+    ordered = with_column_once(values, "tokens", F.sort_array(tokens(F.col("value"))))
+    each = ordered.select("field", "doc_seq", "tokens", F.posexplode("tokens").alias("place", "term"))
+    term, place = F.col("term"), F.col("place")
+    run_ends = each.where(~term.eqNullSafe(F.get("tokens", place + 1)))
+    repeated = term == F.get("tokens", place - 1)
+    run_length = F.when(repeated, place + 2 - F.array_position("tokens", term)).otherwise(1)
+    return run_ends.select("field", "term", "doc_seq", run_length.cast("int").alias("occurrences"))

@@ -11,15 +11,16 @@ from chatdigest.functions.times import DEFAULT_ZONE, local_week
 from chatdigest.operators.documents import timed
 from chatdigest.operators.joins import with_group_size
 from chatdigest.operators.panels import SAVED_CLOUD_SIZE, term_frequency
-from chatdigest.operators.rows import top_per_group
+from chatdigest.operators.rows import top_per_group, with_column_once
+from chatdigest.sources.scratch import materialize
 
 ANALYSED_FIELDS = ("text", "summary")
 
 
 def analysed_fields(index: DataFrame, stop_words: StopWords = ENGLISH_STOP_WORDS) -> DataFrame:
     """Each document's ``text_terms`` and ``summary_terms``, in order and joined by spaces."""
-    terms = [F.array_join(analyze_text(F.col(name), stop_words), " ").alias(f"{name}_terms") for name in ANALYSED_FIELDS]
-    return index.select("doc_seq", *terms)
+    terms = {f"{name}_terms": F.array_join(analyze_text(F.col(name), stop_words), " ") for name in ANALYSED_FIELDS}
+    return index.withColumns(terms).select("doc_seq", *terms)
 
 
 def count_summary_terms(rows: DataFrame, group: Sequence[str], stop_words: StopWords) -> DataFrame:
@@ -32,7 +33,7 @@ def chat_keywords(index: DataFrame, size: int = 5, stop_words: StopWords = ENGLI
     """The summary terms that set each chat apart, by TF-IDF with whole chats as the documents."""
     documents = index.where(F.col("id_chat").isNotNull())
     chats = documents.select("id_chat").distinct().count()
-    counts = count_summary_terms(documents, ["id_chat"], stop_words)
+    counts = materialize(count_summary_terms(documents, ["id_chat"], stop_words))
     telling = with_group_size(counts, ["term"], ["id_chat"], "chats").where(F.col("chats") < chats)
     scored = telling.withColumn("score", F.col("doc_count") * F.log(chats / F.col("chats")))
     best = top_per_group(scored, ["id_chat"], [F.round("score", 6).desc(), "term"], size)
@@ -71,9 +72,8 @@ def related_terms(
     task sums its matches before the shuffle.
     """
     cloud = {row.term: row.doc_count for row in term_frequency(index, "summary", cloud_size, stop_words).collect()}
-    summaries = index.select(distinct_terms(F.col("summary"), stop_words).alias("terms"))
-    # The outer form keeps Catalyst from adding a filter that would tokenise everything again.
-    mentions = summaries.withColumn("term", F.explode_outer("terms")).where(F.col("term").isin(list(cloud)))
+    summaries = with_column_once(index, "terms", distinct_terms(F.col("summary"), stop_words))
+    mentions = summaries.withColumn("term", F.explode("terms")).where(F.col("term").isin(list(cloud)))
     company = mentions.select("term", F.explode("terms").alias("related")).where(F.col("related") != F.col("term"))
     counts = company.groupBy("term", "related").agg(F.count("*").alias("together"))
     best = top_per_group(counts, ["term"], [F.desc("together"), "related"], size)

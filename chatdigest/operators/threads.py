@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.operators.enrich import summarize
-from chatdigest.operators.graphs import connected_components, find_roots, page_rank
+from chatdigest.operators.graphs import connected_components, find_roots
 from chatdigest.operators.joins import salted_lookup, with_group_size
+from chatdigest.operators.page_rank import page_rank
 from chatdigest.schemas import MESSAGE_KEY
 from chatdigest.sources.scratch import materialize
 
@@ -57,24 +58,28 @@ def thread_digests(updates: DataFrame, summarizer: Summarizer = lead_summary) ->
         )
         .where(F.col("messages") >= 2)
     )
-    # Texts join only now, so that just two per thread are summarised.
-    ends = threads.withColumn("id_message", F.explode(F.array_distinct(F.array(*_ends_or_root()))))
-    texts = first_posts(updates, text=F.col("message.text"))
-    summaries = summarize(ends.join(texts, list(MESSAGE_KEY)), summarizer=summarizer)
-    return summaries.groupBy(*_THREAD_KEY, "messages", "senders", "max_depth").agg(
-        *(F.max(F.when(F.col(end) == F.col("id_message"), F.col("summary"))).alias(end) for end in ("opening", "closing"))
-    )
+    # Texts join only now, so that just two per thread are summarised. A thread without any text
+    # joins on its root, which keeps it and matches neither end.
+    ends = ("opening", "closing")
+    numbers = F.array_distinct(F.array(*(F.coalesce(end, "root_message") for end in ends)))
+    wanted = threads.withColumn("id_message", F.explode(numbers))
+    texts = wanted.join(first_posts(updates, text=F.col("message.text")), list(MESSAGE_KEY))
+    summaries = [F.max(F.when(F.col(end) == F.col("id_message"), F.col("summary"))).alias(end) for end in ends]
+    return summarize(texts, summarizer=summarizer).groupBy(threads.drop(*ends).columns).agg(*summaries)
 
 
 def reply_graph(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The senders as ``node``, and as ``weight`` how often each ``source`` replied to a ``target``."""
+    """The senders as ``(node, community)``, and how often one replied to another as ``(source, target, weight)``.
+
+    A sender's community is one of the chats that they write in.
+    """
     posts = first_posts(updates, source=F.col("message.from_user.id"), parent=F.col("message.reply_to_message_id"))
     posts = materialize(posts.where(F.col("source").isNotNull()))
     authors = posts.select("id_chat", F.col("id_message").alias("parent"), F.col("source").alias("target"))
     replies = posts.where(F.col("parent") < F.col("id_message"))
     links = salted_lookup(replies, authors, ["id_chat", "parent"], ["id_message"])
     links = links.where(F.col("source") != F.col("target")).groupBy("source", "target")
-    senders = posts.select(F.col("source").alias("node")).distinct()
+    senders = posts.groupBy(F.col("source").alias("node")).agg(F.min("id_chat").alias("community"))
     return senders, materialize(links.agg(F.count("*").alias("weight")))
 
 
@@ -101,8 +106,3 @@ def sender_circles(updates: DataFrame) -> DataFrame:
         F.coalesce("component", "node").alias("circle"),
         F.coalesce("size", F.lit(1)).alias("circle_size"),
     )
-
-
-def _ends_or_root() -> list[Column]:
-    """A thread without any text joins on its root, which keeps it and gives it no summaries."""
-    return [F.coalesce(end, "root_message") for end in ("opening", "closing")]

@@ -141,7 +141,8 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     text = Field.analysed("text", stop_words=data.stop_words(), name="text")
     metrics = {"count": F.count("*"), "avg_text_length": F.avg("text_length")}
-    return buckets.top_terms_by_metric(data.index(), [Field.exact("chat"), Field.exact("sender.username"), text], metrics)
+    fields = [Field.exact("chat"), Field.exact("sender.username"), text]
+    return buckets.top_terms_by_metric(data.index(), fields, metrics)
 
 
 TOP_TERMS_SQL = f"""
@@ -160,7 +161,8 @@ FROM {sql.top("measured", "metric_value DESC NULLS LAST, bucket", 10, "field, me
 def nested_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top chats, the top senders in each, and the top summary words of each sender there."""
     data = Dataset(spark, data_dir)
-    levels = [Field.exact("chat"), Field.exact("sender.username"), Field.analysed("summary", stop_words=data.stop_words())]
+    summary = Field.analysed("summary", stop_words=data.stop_words())
+    levels = [Field.exact("chat"), Field.exact("sender.username"), summary]
     return buckets.nested_top_terms(data.index(light=True), levels).select(
         "chat",
         "username",

@@ -45,9 +45,7 @@ def reply_bot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{work}/outbox", REPLY)
 
 
-REPLIES_SQL = f"""
-SELECT doc_seq, id_chat AS chat_id, id_message AS reply_to_message_id, summary AS text, event_ms
-FROM {sql.ANSWERABLE}"""
+REPLIES_SQL = f"SELECT * FROM {sql.REPLIES}"
 
 
 def updates_to_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def reply_bot_paged(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGED_REPLIES_SQL = f"""
 SELECT doc_seq, n // 10 + 1 AS page, (n % 10 + 1)::INT AS place, chat_id, reply_to_message_id, text
 FROM (SELECT *, row_number() OVER (ORDER BY event_ms, chat_id, reply_to_message_id, doc_seq) - 1 AS n
-      FROM ({REPLIES_SQL}))"""
+      FROM {sql.REPLIES})"""
 
 
 def reply_page(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor] = CURSORS) -> DataFrame:
@@ -82,7 +80,8 @@ def reply_page(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor]
 
 
 REPLY_PAGES_SQL = f"""{_WAITING_SQL}
-SELECT cursor_name, place::INT AS place, doc_seq, event_ms, id_chat, id_message, summary FROM waiting WHERE place <= 10"""
+SELECT cursor_name, place::INT AS place, doc_seq, event_ms, id_chat, id_message, summary
+FROM waiting WHERE place <= 10"""
 
 
 def next_cursor(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor] = CURSORS) -> DataFrame:

@@ -76,12 +76,12 @@ DECODED = f"""(
                          THEN decode(value) END AS payload
           FROM topic_records))"""
 
-PRODUCED = """(
+CHAT_NAME = "coalesce(message.chat.title, nullif(concat_ws(' ', message.chat.first_name, message.chat.last_name), ''))"
+
+PRODUCED = f"""(
     SELECT message.message_id AS id_message, message.text AS text,
            message.from_user.username AS username, message.from_user.id AS id_sender,
-           coalesce(message.chat.title,
-                    nullif(concat_ws(' ', message.chat.first_name, message.chat.last_name), '')) AS chat,
-           message.chat.id AS id_chat, epoch_us(message.date) / 1e6 AS "timestamp"
+           {CHAT_NAME} AS chat, message.chat.id AS id_chat, epoch_us(message.date) / 1e6 AS "timestamp"
     FROM bot_updates WHERE message.text IS NOT NULL)"""
 
 DOCUMENTS = """(
@@ -95,6 +95,10 @@ HAS_KEY = "id_chat IS NOT NULL AND id_message IS NOT NULL"
 
 ANSWERABLE = f"(SELECT * FROM {DOCUMENTS} WHERE event_ms > 0 AND {HAS_KEY} AND summary IS NOT NULL)"
 
+REPLIES = f"""(
+    SELECT doc_seq, id_chat AS chat_id, id_message AS reply_to_message_id, summary AS text, event_ms
+    FROM {ANSWERABLE})"""
+
 
 def one_per_message(table: str, order: str) -> str:
     """The first row of each message by an order."""

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike with a cache, later plans
     know the table's true size and read only the columns they use.
     """
-    spark = rows.sparkSession
-    path = f"{workspace(spark)}/rows"
+    path = f"{workspace(rows.sparkSession)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory while a block uses them several times. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -17,7 +17,9 @@ from chatdigest.operators.rows import earliest_per_key
 from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, UPDATE
 from chatdigest.sources import files
 from chatdigest.sources.index import index_append, index_create, read_index
-from chatdigest.streaming.runner import CATCH_UP, Pace, cached, start_batches, wait_for
+from chatdigest.sources.scratch import cached
+from chatdigest.sources.tables import append_load
+from chatdigest.streaming.runner import CATCH_UP, Pace, start_batches, wait_for
 from chatdigest.streaming.sinks import fan_out, index_sink, topic_publish
 
 POLL_INTERVAL = "5 seconds"
@@ -37,6 +39,15 @@ def collector_stream(
     return topic_publish(pace.table(spark, messages, MESSAGE), topic, checkpoint, pace)
 
 
+def archive_stream(
+    spark: SparkSession, topic: str, archive: str, checkpoint: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Copy a topic's records unchanged to a table, where they outlast the broker's retention."""
+    files.make_folder(spark, archive)
+    writer = pace.writer(pace.topic(spark, topic), checkpoint)
+    return start_batches(writer, lambda records, load: append_load(records, archive, load))
+
+
 def summary_stream(
     spark: SparkSession,
     topic: str,

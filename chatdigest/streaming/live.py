@@ -25,8 +25,9 @@ from chatdigest.operators.rows import latest_per_key, top_per_group
 from chatdigest.operators.terms import count_summary_terms
 from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, RECEIPT, UPDATE
 from chatdigest.sources.keyed import DELETED, KeyedTable
+from chatdigest.sources.scratch import cached
 from chatdigest.sources.tables import append_load, load_path, read_table
-from chatdigest.streaming.runner import CATCH_UP, Pace, cached, start_batches
+from chatdigest.streaming.runner import CATCH_UP, Pace, start_batches
 from chatdigest.streaming.sinks import upsert_sink
 
 
@@ -52,7 +53,9 @@ class CurrentMessages(LiveTable):
     The table itself ranks versions, so a batch needs no lookup and can't undo a newer edit.
     """
 
-    columns = "id_chat bigint, id_message int, update_id bigint, edited boolean, edit_us bigint, text string, summary string"
+    columns = (
+        "id_chat bigint, id_message int, update_id bigint, edited boolean, edit_us bigint, text string, summary string"
+    )
     keys = MESSAGE_KEY
     precedence = ("edited", "edit_us", "update_id")
 
