@@ -15,6 +15,7 @@ def spark():
         # Neither UTC nor the index's zone, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -47,3 +48,18 @@ def empty_dir(tmp_path_factory):
 def work(tmp_path):
     """A new folder as a string, for building paths."""
     return str(tmp_path)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan small tables like large ones: no automatic broadcasts, no merged partitions, many Arrow batches."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

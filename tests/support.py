@@ -3,18 +3,23 @@
 import json
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chatdigest import schemas
 from chatdigest.functions.text import ENGLISH_STOP_WORDS
 from chatdigest.functions.times import UNIX_EPOCH
+from chatdigest.sources import files
 
 TABLES = {
     "message_index": schemas.DOCUMENT,
@@ -36,7 +41,8 @@ def instant(seconds):
 def spelled(seconds, offset_hours=1):
     """Unix seconds as an index time string."""
     local = instant(seconds + 3600 * offset_hours)
-    return f"{local:%Y-%m-%dT%H:%M:%S}.{local.microsecond // 1000:03d}" + (f"{offset_hours:+03d}" if offset_hours else "Z")
+    offset = f"{offset_hours:+03d}" if offset_hours else "Z"
+    return f"{local:%Y-%m-%dT%H:%M:%S}.{local.microsecond // 1000:03d}{offset}"
 
 
 def message(id_message=1, text="Build fixed", **fields):
@@ -120,7 +126,7 @@ def rows_of(result, *columns) -> list[tuple]:
 def assert_same(result, expected):
     """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
     result, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (result, expected))
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(result) == len(expected)
     for row, expected_row in zip(rows_of(result), rows_of(expected)):
         assert all(map(_equal, row, expected_row)), f"{row} != {expected_row}"
@@ -136,6 +142,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def crash_after_load():
+    """Expect a streaming job to die just after its first load appears, before the batch is committed."""
+    move = files.move
+
+    def move_then_crash(spark, source, target):
+        move(spark, source, target)
+        if "/load=" in target:
+            raise ConnectionError("made-up crash")
+
+    with patch.object(files, "move", move_then_crash), pytest.raises(StreamingQueryException, match="made-up crash"):
+        yield
+
+
 def _sort_key(row):
     def part(value):
         if isinstance(value, dict):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatdigest.plans import chats, dashboard, index, ingest, live, models, replies, summaries, terms, threads
+from chatdigest.plans import chats, dashboard, index, ingest, live, models, replies, stages, summaries, terms, threads
 from tests.support import assert_same, physical_plan, run_sql
 
 EXPECTED = {
@@ -65,6 +65,17 @@ EXPECTED = {
     live.stream_conversations: live.CONVERSATIONS_SQL,
     live.stream_reply_matching: live.REPLY_MATCHES_SQL,
     models.summary_length_fit: models.LENGTH_FIT_SQL,
+    stages.text_only: stages.TEXT_UPDATES_SQL,
+    stages.chat_name: stages.CHAT_NAMES_SQL,
+    stages.updates_to_messages: stages.UPDATE_MESSAGES_SQL,
+    stages.topic_source: stages.TOPIC_RECORDS_SQL,
+    stages.local_iso_time: stages.LOCAL_TIMES_SQL,
+    stages.enrich_messages: stages.ENRICHED_RECORDS_SQL,
+    stages.message_lengths: stages.MEASURED_LENGTHS_SQL,
+    stages.index_time: stages.DOCUMENT_TIMES_SQL,
+    stages.text_log_sink: stages.STREAMED_LOG_LINES_SQL,
+    stages.after_cursor: stages.WAITING_DOCUMENTS_SQL,
+    stages.reply_rows: stages.DUE_REPLIES_SQL,
 }
 
 
