@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.functions.summaries import Summarizer
-from chatdigest.functions.text import words
+from chatdigest.functions.summaries import MAX_PROMPT_TOKENS, MAX_SUMMARY_TOKENS, Summarizer
+from chatdigest.functions.text import single_spaced
 from chatdigest.functions.times import whole_seconds
-from chatdigest.models.inference import GenerationSettings
+from chatdigest.models.tokens import Splitter, word_pieces
 from chatdigest.operators.conversations import MAX_PAUSE_SECONDS, joined_in_order, time_slot, with_conversation_start
 from chatdigest.operators.enrich import summarize
 from chatdigest.operators.joins import salted_lookup
@@ -17,40 +17,34 @@ from chatdigest.operators.rows import latest_per_key
 from chatdigest.schemas import MESSAGE_KEY
 from chatdigest.sources.scratch import materialize
 
+# Left free for the prompt's prefix and end mark, and for words that split differently at a cut.
+_RESERVED_TOKENS = 12
+
 _CONVERSATION = ["id_chat", "conversation"]
 
 
 def conversation_summaries(
     messages: DataFrame,
     summarizer: Summarizer,
-    settings: GenerationSettings = GenerationSettings(),
-    tokens_per_word: float = 1.5,
+    split: Splitter = word_pieces,
+    input_tokens: int = MAX_PROMPT_TOKENS - _RESERVED_TOKENS,
+    summary_tokens: int = MAX_SUMMARY_TOKENS,
     max_pause_seconds: int = MAX_PAUSE_SECONDS,
 ) -> DataFrame:
     """One summary per conversation, made from every word of its messages.
 
-    The transcript is cut into parts that fit the model's prompt, allowing ``tokens_per_word`` for
-    its tokeniser, and each part is summarised. Then as many neighbouring summaries as fit a prompt
-    are summarised together, until one is left; ``passes`` tells how often that took. No task ever
-    holds more of a conversation than one prompt.
+    The transcript is cut into parts of ``input_tokens``, and each part is summarised. Then as many
+    neighbouring summaries as fit an input are summarised together, until one is left; ``passes``
+    tells how often that took. No task ever gathers more of a conversation than one input.
     """
-    part_words = int((settings.max_prompt_tokens - 1) / tokens_per_word)
-    fan_in = (settings.max_prompt_tokens - 1) // settings.max_tokens
+    fan_in = input_tokens // summary_tokens
     if fan_in < 2:
-        raise ValueError("A prompt must hold at least two summaries, or they never become fewer")
+        raise ValueError("An input must hold at least two summaries, or they never become fewer")
 
-    pieces = _transcript_pieces(_conversation_messages(messages, max_pause_seconds), part_words)
+    pieces = _transcript_pieces(_conversation_messages(messages, max_pause_seconds), split, input_tokens)
     finished = []
     while True:
-        parts = pieces.groupBy(*_CONVERSATION, "part", "parts").agg(
-            F.max("end_s").alias("end_s"),
-            F.sum("messages").alias("messages"),
-            F.sum("words").alias("words"),
-            joined_in_order("text", ["position"], " ").alias("text"),
-        )
-        # Inference is slow however small the parts are, so they must not be coalesced into few tasks.
-        balanced = parts.repartition(messages.sparkSession.sparkContext.defaultParallelism, *_CONVERSATION, "part")
-        summaries = materialize(summarize(balanced, summarizer=summarizer).drop("text"))
+        summaries = materialize(_summarize_parts(pieces, summarizer))
         finished.append(summaries.where(F.col("parts") == 1).withColumn("passes", F.lit(len(finished) + 1)))
         unfinished = summaries.where(F.col("parts") > 1)
         if unfinished.isEmpty():
@@ -64,35 +58,51 @@ def conversation_summaries(
             }
         )
     conversations = reduce(DataFrame.unionByName, finished).withColumnRenamed("conversation", "start_s")
-    return conversations.select("id_chat", "start_s", "end_s", "messages", "words", "passes", "summary")
+    return conversations.select("id_chat", "start_s", "end_s", "messages", "tokens", "passes", "summary")
 
 
 def _conversation_messages(messages: DataFrame, max_pause: int) -> DataFrame:
     """Each message that has a key, a usable time and a word, once, with its ``conversation``."""
     posted = messages.select(*MESSAGE_KEY, whole_seconds(F.col("timestamp")).alias("end_s"), "text").dropna()
     once = latest_per_key(posted.where(F.col("text").rlike(r"\S")), MESSAGE_KEY, ["end_s", "text"])
-    slotted = once.withColumn("slot", time_slot(F.col("end_s"), max_pause))
-    slots = slotted.groupBy("id_chat", "slot").agg(F.min("end_s").alias("first"), F.max("end_s").alias("last"))
+    slotted = once.withColumns({"slot": time_slot(F.col("end_s"), max_pause), "text": single_spaced(F.col("text"))})
+    slots = slotted.groupBy("id_chat", "slot").agg(
+        F.min("end_s").alias("first"), F.max("end_s").alias("last"), F.count("*").alias("size")
+    )
     starts = with_conversation_start(slots, "first", "last", max_pause).drop("first", "last")
-    return salted_lookup(slotted, starts, ["id_chat", "slot"], ["id_message"])
+    return salted_lookup(slotted, starts, ["id_chat", "slot"], ["id_message"], size_column="size").drop("slot", "size")
 
 
-def _transcript_pieces(messages: DataFrame, part_words: int) -> DataFrame:
-    """Each message's words, split where the transcript passes from one ``part`` to the next."""
-    counted = messages.withColumn("words", F.regexp_count("text", F.lit(r"\S+")))
-    placed = with_preceding_sum(counted, _CONVERSATION, ["end_s", "id_message"], F.col("words"), "position", "total")
-    first, end = F.col("position"), F.col("position") + F.col("words")
-    spanned = F.sequence(F.floor(first / part_words), F.floor((end - 1) / part_words))
-    piece_first = F.greatest(first, F.col("part") * part_words)
-    piece_words = F.least(end, (F.col("part") + 1) * part_words) - piece_first
-    piece = F.slice(words(F.col("text")), (piece_first - first + 1).cast("int"), piece_words.cast("int"))
+def _transcript_pieces(messages: DataFrame, split: Splitter, part_tokens: int) -> DataFrame:
+    """Each message's text, cut where the transcript passes from one ``part`` to the next."""
+    counted = messages.withColumn("tokens", F.size(split(F.col("text"))))
+    placed = with_preceding_sum(counted, _CONVERSATION, ["end_s", "id_message"], F.col("tokens"), "position", "total")
+    first, end = F.col("position"), F.col("position") + F.col("tokens")
+    spanned = F.sequence(F.floor(first / part_tokens), F.floor((end - 1) / part_tokens))
+    piece_first = F.greatest(first, F.col("part") * part_tokens)
+    piece_tokens = F.least(end, (F.col("part") + 1) * part_tokens) - piece_first
+    piece = F.slice(split(F.col("text")), (piece_first - first + 1).cast("int"), piece_tokens.cast("int"))
     return placed.withColumn("part", F.explode(spanned)).select(
         *_CONVERSATION,
         "part",
-        F.ceil(F.col("total") / part_words).alias("parts"),
+        F.ceil(F.col("total") / part_tokens).alias("parts"),
         "position",
         "end_s",
         (piece_first == first).cast("int").alias("messages"),
-        piece_words.alias("words"),
-        F.array_join(piece, " ").alias("text"),
+        piece_tokens.alias("tokens"),
+        F.when(piece_tokens == F.col("tokens"), F.col("text")).otherwise(F.array_join(piece, "")).alias("text"),
+    )
+
+
+def _summarize_parts(pieces: DataFrame, summarizer: Summarizer) -> DataFrame:
+    """Join the pieces of each part in order, and summarise it."""
+    # A fixed number of tasks: inference is slow, however few bytes the parts have.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = pieces.repartition(tasks, *_CONVERSATION, "part").groupBy(*_CONVERSATION, "part", "parts")
+    joined = parts.agg(
+        F.max("end_s").alias("end_s"),
+        F.sum("messages").alias("messages"),
+        F.sum("tokens").alias("tokens"),
+        F.trim(joined_in_order("text", ["position"], " ")).alias("text"),
     )
+    return summarize(joined, summarizer=summarizer).drop("text")

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.models.inference import GenerationSettings, Model, ModelLoader
+from chatdigest.models.tokens import Splitter, subword_splitter, word_pieces
 
 MODEL_SETTING = "spark.chatdigest.model"
 KEY_SENTENCES = "key-sentences"
@@ -72,6 +73,11 @@ def named_model(name: str) -> ModelLoader:
     return key_sentences() if name == KEY_SENTENCES else pretrained(name)
 
 
+def named_splitter(spark: SparkSession, name: str) -> Splitter:
+    """How :func:`named_model` of that name splits texts into tokens."""
+    return word_pieces if name == KEY_SENTENCES else subword_splitter(spark, name)
+
+
 def configured_model_name(spark: SparkSession) -> str:
     """The model that ``spark.chatdigest.model`` names, or else the one that needs no weights."""
     name = spark.conf.get(MODEL_SETTING, None)

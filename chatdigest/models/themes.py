@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, distinct_terms
 from chatdigest.functions.times import index_millis, to_millis
 from chatdigest.operators.conversations import joined_in_order
-from chatdigest.operators.documents import Instant
+from chatdigest.operators.documents import Instant, between_millis
 from chatdigest.operators.rows import top_per_group, with_column_once
 from chatdigest.sources.scratch import materialize
 
@@ -116,17 +116,19 @@ def classify_themes(
     ``split`` is ``train``, ``unlabelled``, or ``test`` for the other labelled documents, on which
     the agreement is measured.
     """
+    cut = to_millis(train_before)
+    training = _with_terms(between_millis(index, None, cut - 1).join(labels, "doc_seq"), stop_words)
+    model = train_classifier(materialize(training.select("terms", "theme")))
+
+    # The labels join after the prediction, so that no text is shuffled for it.
+    predicted = _with_terms(index, stop_words).withColumn("theme", model.theme(index.sparkSession, F.col("terms")))
     split = (
         F.when(F.col("label").isNull(), "unlabelled")
-        .when(index_millis(F.col("timestamp")) < to_millis(train_before), "train")
+        .when(index_millis(F.col("timestamp")) < cut, "train")
         .otherwise("test")
     )
-    joined = index.join(labels.select("doc_seq", F.col("theme").alias("label")), "doc_seq", "left")
-    documents = _with_terms(joined.withColumn("split", split), stop_words)
-    training = documents.where(F.col("split") == "train").select("terms", F.col("label").alias("theme"))
-    model = train_classifier(materialize(training))
-    theme = model.theme(index.sparkSession, F.col("terms")).alias("theme")
-    themed = materialize(documents.select("doc_seq", "split", theme, "label"))
+    joined = predicted.join(labels.withColumnRenamed("theme", "label"), "doc_seq", "left")
+    themed = materialize(joined.select("doc_seq", split.alias("split"), "theme", "label"))
 
     tested = themed.where(F.col("split") == "test").groupBy("label")
     per_label = tested.agg(F.count("*").alias("size"), F.count_if(F.col("theme") == F.col("label")).alias("right"))
@@ -145,7 +147,7 @@ def fit_mixture(
     """Find themes in rows with distinct ``terms``.
 
     A pass is one scan, in which each task sums expected term counts for all random restarts at
-    once. The restart that explains the texts best is returned.
+    once. Halfway through, only the restart that explains the texts best goes on.
     """
     counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
     commonest = counts.orderBy(F.desc("count"), "term").limit(vocabulary_size).collect()
@@ -155,12 +157,13 @@ def fit_mixture(
 
     frequencies = np.array([*(row["count"] for row in commonest), 1], dtype=float)[:, None]
     noise = np.random.default_rng(seed).lognormal(sigma=0.3, size=(len(frequencies), restarts * clusters))
-    weights, fit = _log_probabilities(frequencies * noise), np.zeros(restarts)
-    for _ in range(passes if vocabulary else 0):
-        expected, fit = _expected_counts(documents, vocabulary, weights, restarts)
+    weights = _log_probabilities(frequencies * noise)
+    for number in range(passes):
+        expected, fit = _expected_counts(documents, vocabulary, weights, weights.shape[1] // clusters)
+        if number == passes // 2:
+            expected = np.split(expected, restarts, axis=1)[fit.argmax()]
         weights = _log_probabilities(expected)
-    best = np.split(weights, restarts, axis=1)[fit.argmax()]
-    return ThemeModel([str(number) for number in range(clusters)], vocabulary, best)
+    return ThemeModel([str(number) for number in range(clusters)], vocabulary, weights)
 
 
 def discover_themes(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatdigest.models.condense import conversation_summaries
 from chatdigest.models.inference import model_summarizer
 from chatdigest.models.length_fit import LengthFit
-from chatdigest.models.loaders import configured_model_name, named_model
+from chatdigest.models.loaders import configured_model_name, named_model, named_splitter
 from chatdigest.models.sentences import learn_sentence_summaries
 from chatdigest.models.themes import classify_themes, discover_themes
 from chatdigest.plans.summaries import index_topic
@@ -32,7 +32,8 @@ def abstractive_conversation_summaries(spark: SparkSession, data_dir: str) -> Da
     """
     name = configured_model_name(spark)
     summarizer = model_summarizer(spark, named_model(name))
-    return conversation_summaries(Dataset(spark, data_dir).messages(), summarizer).withColumn("model", F.lit(name))
+    summaries = conversation_summaries(Dataset(spark, data_dir).messages(), summarizer, named_splitter(spark, name))
+    return summaries.withColumn("model", F.lit(name))
 
 
 def theme_classification(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:

@@ -16,7 +16,7 @@ from chatdigest.models.inference import GenerationSettings, model_summarizer
 from chatdigest.operators.enrich import summarize
 from chatdigest.plans import models, sql
 from chatdigest.plans.summaries import INDEXED_TOPIC_SQL
-from tests.support import NOON, assert_same, frame, message, rows_of, run_sql
+from tests.support import NOON, assert_same, evaluate, frame, message, rows_of, run_sql
 
 
 def test_a_model_is_loaded_once_per_worker_and_sees_only_real_texts(spark, tmp_path):
@@ -93,13 +93,29 @@ def test_condensing_reads_every_word_in_order_and_no_prompt_is_too_long(spark, a
         *(message(5, text) for text in (None, " ")),
         message(6, timestamp=None),
     ]
-    settings = GenerationSettings(max_prompt_tokens=5, max_tokens=2)
-    assert rows_of(conversation_summaries(frame(spark, "chat_messages", rows), glue, settings, tokens_per_word=1)) == [
+    summaries = conversation_summaries(frame(spark, "chat_messages", rows), glue, input_tokens=4, summary_tokens=2)
+    assert rows_of(summaries) == [
         (-1001, NOON, NOON + 1800, 3, 20, 4, "+".join(f"w{n}" for n in range(20))),
         (-1001, NOON + 3601, NOON + 3601, 1, 1, 1, "alone"),
     ]
 
 
+def test_a_pretrained_models_own_tokens_measure_the_parts(spark, work):
+    tokenizers = pytest.importorskip("tokenizers")
+    # A tokeniser that gives every byte a token.
+    alphabet = tokenizers.pre_tokenizers.ByteLevel.alphabet()
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE({byte: n for n, byte in enumerate(alphabet)}, []))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.enable_truncation(2)
+    tokenizer.save(f"{work}/tokenizer.json")
+
+    split = loaders.named_splitter(spark, work)
+    assert evaluate(spark, split, ["a é", None]) == [["a", " ", "", "é"], None]
+    messages = frame(spark, "chat_messages", [message(text="abcdéfg")])
+    summaries = conversation_summaries(messages, F.upper, split, input_tokens=4, summary_tokens=2)
+    assert rows_of(summaries, "tokens", "passes", "summary") == [(8, 2, "ABCD ÉFG")]
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_conversation_summaries_account_for_every_message(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -107,7 +123,7 @@ def test_conversation_summaries_account_for_every_message(spark, request, data):
     worded = f"(SELECT *, len({sql.words('text')}) AS words FROM chat_messages WHERE {sql.USABLE_EPOCH} AND words > 0)"
     once = sql.one_per_message(worded, 'floor("timestamp") DESC, text DESC')
     expected = run_sql(data_dir, f"SELECT id_chat, count(*), sum(words)::BIGINT FROM {once} GROUP BY id_chat")
-    assert rows_of(result.groupBy("id_chat").sum("messages", "words")) == rows_of(expected)
+    assert rows_of(result.groupBy("id_chat").sum("messages", "tokens")) == rows_of(expected)
     assert all(0 < len(summary.split()) <= 150 for (summary,) in rows_of(result, "summary"))
 
 
