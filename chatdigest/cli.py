@@ -18,7 +18,7 @@ from chatdigest.models.themes import ThemeModel, classify_themes
 from chatdigest.operators import audits, delivery, maintenance, panels, replies
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.search import search_messages
-from chatdigest.schemas import MESSAGE, REPLY, THEME_LABEL
+from chatdigest.schemas import MESSAGE, RECEIPT, REPLY, THEME_LABEL
 from chatdigest.session import get_session
 from chatdigest.sources.dataset import read_stop_words
 from chatdigest.sources.index import append_monthly, read_index
@@ -46,6 +46,7 @@ _OPTIONS = {
     "index": {"help": "message index"},
     "pattern": {"help": "path of the indexes to read, such as '/data/messages*'"},
     "outbox": {"help": "table of replies"},
+    "receipts": {"help": "table of send receipts"},
     "labels": {"help": "table of theme labels"},
     "table": {"help": "table that the job keeps"},
     "output": {"help": "folder to write to; nothing in it is ever replaced"},
@@ -116,6 +117,12 @@ def catch_up(spark, index, outbox):
     replies.catch_up(read_index(spark, index), outbox)
 
 
+def backlog(spark, index, receipts, outbox):
+    """Append a reply to the outbox for each message that no receipt shows as answered."""
+    owed = replies.reply_backlog(read_index(spark, index), read_table(spark, receipts, RECEIPT))
+    replies.reply_outbox(owed, outbox)
+
+
 def deliver(spark, outbox, table, sender):
     """Send the outbox's untried replies, and record each one's status in a table."""
     delivery.deliver_replies(read_table(spark, outbox, REPLY), table, resolve_name(sender))
@@ -199,7 +206,7 @@ def report(spark, plan, data, output):
 
 
 COMMANDS = (
-    *(produce, collect, archive_topic, summarize, summarize_unique, reply, bot, keep, catch_up, deliver),
+    *(produce, collect, archive_topic, summarize, summarize_unique, reply, bot, keep, catch_up, backlog, deliver),
     *(dashboard, search, export, backfill, deduplicate, resummarize, split_monthly, merge, roll_up, validate),
     *(learn_themes, classify, learn_sentences, report),
 )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatdigest.functions.times import DEFAULT_ZONE, local_date, local_hour
 from chatdigest.operators.documents import current_messages, timed
 from chatdigest.operators.joins import salted_lookup
-from chatdigest.operators.ordered import SLICE, sliced
+from chatdigest.operators.ordered import SLICE, sliced, task_per_slice
 from chatdigest.sources.scratch import materialize
 
 
@@ -65,7 +65,7 @@ def _name_runs(documents: DataFrame) -> DataFrame:
     """The unbroken runs of one name, numbered from 1 within each slice of a chat's documents."""
     in_slice = Window.partitionBy(SLICE, "id_chat").orderBy("event_ms", "doc_seq")
     renamed = ~F.col("chat").eqNullSafe(F.lag("chat").over(in_slice))
-    marked = sliced(documents, ["id_chat", "event_ms", "doc_seq"]).withColumn("renamed", renamed)
+    marked = task_per_slice(sliced(documents, ["id_chat", "event_ms", "doc_seq"])).withColumn("renamed", renamed)
     numbered = marked.withColumn("run", F.count_if("renamed").over(in_slice))
     return numbered.groupBy(SLICE, "id_chat", "run", "chat").agg(
         F.min("event_ms").alias("from_ms"), F.count("*").alias("doc_count")

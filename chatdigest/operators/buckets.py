@@ -12,9 +12,9 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, distinct_terms
+from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
+from chatdigest.operators.documents import explode_terms
 from chatdigest.operators.rows import top_per_group, top_rows
-from chatdigest.sources.scratch import materialize
 
 # Aggregate expressions by name, such as {"avg_text_length": F.avg("text_length")}.
 Metrics = Mapping[str, Column]
@@ -44,7 +44,7 @@ class Field:
     def assign(self, rows: DataFrame) -> DataFrame:
         """One row per input row and bucket that it falls into, with the bucket as ``name``."""
         if self.stop_words is not None:
-            return rows.withColumn(self.name, F.explode(distinct_terms(F.col(self.column), self.stop_words)))
+            return explode_terms(rows, self.column, self.stop_words, self.name)
         return rows.withColumn(self.name, F.col(self.column)).where(F.col(self.name).isNotNull())
 
 
@@ -89,10 +89,6 @@ def nested_top_terms(rows: DataFrame, levels: Sequence[Field], metrics: Metrics
         order = _best_first(f"{level.name}_{next(iter(metrics))}", level.name)
         kept = top_per_group(buckets, path, order, level.size, f"{level.name}_rank")
         rows, path = level.assign(rows), [*path, level.name]
-        if len(path) == 1 and len(levels) > 3:
-            # Writing the rows that are left is cheaper than three or more further scans of them all.
-            kept = materialize(kept)
-            rows = materialize(rows.join(F.broadcast(kept), path, "left_semi"))
     return top_rows(kept, [f"{name}_rank" for name in path], prod(level.size for level in levels))
 
 

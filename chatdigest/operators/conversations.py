@@ -72,7 +72,8 @@ def conversation_digests(
         F.sum("messages").alias("messages"),
         F.max("longest")["summary"].alias("headline"),
     )
-    placed = salted_lookup(messages, slots.select(*key, "slot"), ["id_chat", "slot"], ["id_message"])
+    sizes = slots.select(*key, "slot", "messages")
+    placed = salted_lookup(messages, sizes, ["id_chat", "slot"], ["id_message"], size_column="messages")
     counts = count_summary_terms(placed, key, stop_words)
     commonest = top_per_group(counts, key, [F.desc("doc_count"), "term"], keywords)
     listed = commonest.groupBy(key).agg(joined_in_order("term", ["rank"], " ").alias("keywords"))

@@ -68,7 +68,7 @@ def deliver_replies(
 def _queue(replies: DataFrame, tried: DataFrame) -> DataFrame:
     """The untried replies, each with how many wait before it in its chat and its ``send_order``."""
     numbered = F.lit(0)
-    if tried.inputFiles():
+    if files.file_count(tried):
         last = tried.groupBy("chat_id").agg(F.max("send_order").alias("_numbered"))
         replies = salted_lookup(replies.join(tried, "doc_seq", "left_anti"), last, ["chat_id"], ["doc_seq"])
         numbered = F.zeroifnull("_numbered")

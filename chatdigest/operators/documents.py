@@ -1,10 +1,14 @@
-"""Selecting the index's documents by time and by message."""
+"""Selecting the index's documents by time, by term and by message."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatdigest.functions.text import StopWords, is_stop_word, tokens
 from chatdigest.functions.times import UNIX_EPOCH, index_millis, to_millis
 from chatdigest.operators.rows import latest_per_key, with_column_once
 from chatdigest.schemas import MESSAGE_KEY
@@ -39,23 +43,28 @@ def time_range(index: DataFrame, start: Instant | None = None, end: Instant | No
 
 
 def between_millis(index: DataFrame, start_ms: int | None, end_ms: int | None) -> DataFrame:
-    """:func:`time_range` with bounds in Unix milliseconds.
-
-    A filter on the parsed time can't reach the scan, so each bound is also stated loosely on the
-    stored string and the month folder. Those skip row groups and partitions.
-    """
-    documents = timed(index)
+    """:func:`time_range` with bounds in Unix milliseconds."""
+    documents = timed(index).where(_might_lie_between(index, start_ms, end_ms))
     if start_ms is not None:
         documents = documents.where(F.col("event_ms") >= start_ms)
-        if start_ms in _FOUR_DIGIT_YEARS:
-            documents = documents.where(_might_be_from(index, UNIX_EPOCH + timedelta(milliseconds=start_ms)))
     if end_ms is not None:
         documents = documents.where(F.col("event_ms") <= end_ms)
-        if end_ms in _FOUR_DIGIT_YEARS:
-            documents = documents.where(_might_be_until(index, UNIX_EPOCH + timedelta(milliseconds=end_ms)))
     return documents
 
 
+def at_instants(index: DataFrame, instants_ms: Sequence[int]) -> DataFrame:
+    """The documents whose time is one of a few instants, with it as ``event_ms``."""
+    nearby = reduce(or_, (_might_lie_between(index, ms, ms) for ms in instants_ms), F.lit(False))
+    return with_time(index).where(nearby & F.col("event_ms").isin(list(instants_ms)))
+
+
+def explode_terms(rows: DataFrame, column: str, stop_words: StopWords, name: str = "term") -> DataFrame:
+    """Repeat each row for every distinct term of a text column. Rows without a term are dropped."""
+    # Stop words go after the explode, where one shared set serves; array_except builds one per row.
+    exploded = rows.withColumn(name, F.explode(F.array_distinct(tokens(F.col(column)))))
+    return exploded.where(~is_stop_word(F.col(name), stop_words))
+
+
 def current_messages(index: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per message whose last indexed copy has a time.
 
@@ -66,17 +75,26 @@ def current_messages(index: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_per_key(copies, MESSAGE_KEY, ["doc_seq"]).where(F.col("event_ms").isNotNull())
 
 
-def _might_be_from(index: DataFrame, start: datetime) -> Column:
-    spelled = F.col("timestamp")
-    # Years after 9999 are spelled with a plus sign, which sorts before the digits.
-    late_enough = (spelled >= f"{start - _LARGEST_OFFSET:%Y-%m-%dT%H}") | spelled.startswith("+")
-    return late_enough & _in_months(index, F.col(MONTH) >= int(f"{start:%Y%m}"))
-
-
-def _might_be_until(index: DataFrame, end: datetime) -> Column:
-    early_enough = F.col("timestamp") < f"{end + _LARGEST_OFFSET + timedelta(hours=1):%Y-%m-%dT%H}"
-    return early_enough & _in_months(index, F.col(MONTH) <= int(f"{end:%Y%m}"))
+def _might_lie_between(index: DataFrame, start_ms: int | None, end_ms: int | None) -> Column:
+    """A loose form of a time range, on the stored string and the month folder.
 
-
-def _in_months(index: DataFrame, condition: Column) -> Column:
-    return condition | F.col(MONTH).isNull() if MONTH in index.columns else F.lit(True)
+    A filter on the parsed time can't reach the scan. This one can, and skips partitions and row groups.
+    """
+    start, end = _as_datetime(start_ms), _as_datetime(end_ms)
+    spelled, month = F.col("timestamp"), F.col(MONTH)
+    in_hours = in_months = F.lit(True)
+    if start:
+        # Years after 9999 are spelled with a plus sign, which sorts before the digits.
+        in_hours = (spelled >= f"{start - _LARGEST_OFFSET:%Y-%m-%dT%H}") | spelled.startswith("+")
+        in_months = month >= int(f"{start:%Y%m}")
+    if end:
+        in_hours &= spelled < f"{end + _LARGEST_OFFSET + timedelta(hours=1):%Y-%m-%dT%H}"
+        in_months &= month <= int(f"{end:%Y%m}")
+    return in_hours & (in_months | month.isNull()) if MONTH in index.columns else in_hours
+
+
+def _as_datetime(millis: int | None) -> datetime | None:
+    """None for a missing bound, and for one whose year wouldn't sort as text."""
+    if millis is None or millis not in _FOUR_DIGIT_YEARS:
+        return None
+    return UNIX_EPOCH + timedelta(milliseconds=millis)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, distinct_terms
+from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import DEFAULT_ZONE, local_date, local_week
-from chatdigest.operators.documents import current_messages, timed
+from chatdigest.operators.documents import current_messages, explode_terms, timed
 from chatdigest.operators.panels import term_frequency
 from chatdigest.operators.replies import DELIVERED
 from chatdigest.operators.rows import top_rows
@@ -34,7 +34,7 @@ def approx_top_terms(
     receives one from every other. A sketch names only the terms that stand out from its error; if
     those are fewer than ``size``, the terms are counted exactly instead.
     """
-    terms = index.select(F.explode(distinct_terms(F.col(field), stop_words)).alias("term"))
+    terms = explode_terms(index, field, stop_words)
     lanes = terms.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)).alias("lane"))
     sketches = materialize(lanes.agg(F.expr(f"approx_top_k_accumulate(term, {_TRACKED_TERMS})").alias("sketch")))
     # One partition for the lanes' few sketches, since the combining function fails on an empty one.

@@ -17,7 +17,7 @@ from chatdigest.sources.scratch import materialize
 _CLIMBED = "scope bigint, node bigint, root bigint, depth bigint, above bigint"
 
 
-def find_roots(links: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+def find_roots(links: DataFrame, block_size: int = 8192) -> DataFrame:
     """The ``root`` and ``depth`` of every node of a forest, however deep.
 
     ``links`` has one row per ``scope`` and ``node``, with its ``parent`` in that scope. A parent

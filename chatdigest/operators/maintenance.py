@@ -1,6 +1,7 @@
 """Batch jobs that fill, clean, merge and export indexes."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from chatdigest.operators.rows import latest_per_key
 from chatdigest.schemas import DOCUMENT, MESSAGE_KEY
 from chatdigest.sources.index import index_append, index_create, read_index, write_new_index
 from chatdigest.sources.keyed import CHANGED_IN, CREATED_IN, KeyedTable
-from chatdigest.sources.tables import append_load
+from chatdigest.sources.tables import append_load, write_table
 
 _FIRST_BACKFILL_SEQ = -(2**62)
 
@@ -42,9 +43,7 @@ def backfill(
 
 def export_time_range(index: DataFrame, start: Instant | None, end: Instant | None, output: str) -> DataFrame:
     """Write the documents from ``start`` through ``end`` to a new folder, and return that table."""
-    documents = time_range(index, start, end).select(*DOCUMENT.fieldNames(), "event_ms")
-    documents.write.parquet(output)
-    return index.sparkSession.read.schema(documents.schema).parquet(output)
+    return write_table(time_range(index, start, end).select(*DOCUMENT.fieldNames(), "event_ms"), output)
 
 
 def deduplicate(index: DataFrame) -> DataFrame:
@@ -84,10 +83,10 @@ class MergedIndex:
         self.documents = KeyedTable(spark, f"{path}/documents", DOCUMENT, MESSAGE_KEY)
         self.keyless_path = f"{path}/keyless"
 
-    def seed(self, index: DataFrame) -> int:
-        """Start from the last copy of each message of an index. Only the first call has an effect."""
-        documents = index.select(*DOCUMENT.fieldNames())
-        return self._apply(documents, "seed", lambda rows: rows)
+    def seed(self, index: DataFrame) -> None:
+        """Start from the last copy of each message of an index. This has no effect once started."""
+        if self.documents.is_new():
+            self._apply(index.select(*DOCUMENT.fieldNames()), "seed", lambda documents: documents)
 
     def merge(
         self,
@@ -113,7 +112,7 @@ class MergedIndex:
         )
         return self.documents.read(versions=True).withColumn("action", action).drop(CREATED_IN, CHANGED_IN)
 
-    def _apply(self, rows: DataFrame, load: str, to_documents) -> int:
+    def _apply(self, rows: DataFrame, load: str, to_documents: Callable[[DataFrame], DataFrame]) -> int:
         append_load(to_documents(rows.where(~has_message_key())), self.keyless_path, load)
         latest = latest_per_key(rows.where(has_message_key()), MESSAGE_KEY, ["doc_seq"])
         return self.documents.upsert(to_documents(latest), load)

@@ -6,7 +6,7 @@ per shuffle partition; each slice is worked on alone, and only its totals pass t
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatdigest.sources.scratch import materialize
@@ -25,6 +25,11 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def task_per_slice(slices: DataFrame) -> DataFrame:
+    """Give each slice a partition of its own for a window. Hashing would put several slices in some."""
+    return slices.repartitionById(int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 along ``order``, with a single shuffle."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -53,14 +58,21 @@ def with_preceding(
     """
     part = [SLICE, *group]
     slices = sliced(rows, [*group, *order])
-    by_slice = Window.partitionBy(*group).orderBy(SLICE)
-    carried = [aggregate(F.col("_part")).over(_earlier(by_slice)).alias("_carried")]
+    whole_group = Window.partitionBy(*group)
+    parts = slices.groupBy(part).agg(aggregate(value).alias("_part")).select(
+        *part,
+        aggregate(F.col("_part")).over(_earlier(whole_group.orderBy(SLICE))).alias("_carried"),
+        aggregate(F.col("_part")).over(whole_group).alias("_total"),
+        (F.count("*").over(whole_group) > 1).alias("_cut"),
+    )
+    # Only a slice's first and last group can go on in another, so this has two rows per slice at most.
+    cut_groups = F.broadcast(parts.where("_cut"))
+
+    in_slice = Window.partitionBy(part)
+    added = {name: merge(F.col("_carried"), aggregate(value).over(_earlier(in_slice.orderBy(*order))))}
     if total:
-        carried.append(aggregate(F.col("_part")).over(Window.partitionBy(*group)).alias(total))
-    carries = slices.groupBy(*part).agg(aggregate(value).alias("_part")).select(*part, *carried)
-    within_slice = aggregate(value).over(_earlier(Window.partitionBy(*part).orderBy(*order)))
-    joined = slices.withColumn(name, within_slice).join(carries, part)
-    return joined.withColumn(name, merge(F.col("_carried"), F.col(name))).drop(SLICE, "_carried")
+        added[total] = F.coalesce("_total", aggregate(value).over(in_slice))
+    return task_per_slice(slices).join(cut_groups, part, "left").withColumns(added).select(*rows.columns, *added)
 
 
 def with_preceding_max(
@@ -86,5 +98,5 @@ def with_preceding_sum(
     return with_preceding(rows, group, order, value, F.sum, add, name, total)
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

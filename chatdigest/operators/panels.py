@@ -1,6 +1,8 @@
 """The dashboard's five panels, and the job that writes them."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.operators.buckets import Field, nested_top_terms, top_terms
-from chatdigest.operators.documents import Instant, time_range, with_time
+from chatdigest.operators.documents import Instant, at_instants, time_range, with_time
 from chatdigest.sources.index import index_scan
+from chatdigest.sources.scratch import materialize
+from chatdigest.sources.tables import write_table
 
 MIN_FONT_SIZE = 18
 MAX_FONT_SIZE = 72
@@ -19,9 +23,14 @@ SAVED_CLOUD_SIZE = 200
 
 
 def summary_table(index: DataFrame, size: int = 10) -> DataFrame:
-    """Messages beside their summaries, at the instants with the most documents."""
-    path = ["event_ms", "chat", "id_message", "text", "summary"]
-    paths = nested_top_terms(with_time(index).select(path), [Field.exact(name, size) for name in path])
+    """Messages beside their summaries, at the instants with the most documents.
+
+    The instants are found from the timestamps alone, so that texts are read only around them.
+    """
+    levels = [Field.exact(name, size) for name in ("event_ms", "chat", "id_message", "text", "summary")]
+    path = [level.name for level in levels]
+    busiest = [row.event_ms for row in top_terms(with_time(index), levels[0]).collect()]
+    paths = nested_top_terms(materialize(at_instants(index, busiest).select(path)), levels)
     return paths.select("rank", *path, F.col("summary_doc_count").alias("doc_count"))
 
 
@@ -78,14 +87,8 @@ def dashboard(
     documents without a cache, and each reads only its own columns.
     """
     documents = time_range(index, start, end)
-    cloud = word_cloud(documents, stop_words=stop_words)
-    return {
-        "summary_table": summary_table(documents),
-        "word_cloud": cloud,
-        "term_frequency": _head_of_cloud(cloud),
-        "length_comparison": length_comparison(documents),
-        "group_activity": group_activity(documents),
-    }
+    panels = {name: compute(documents) for name, compute in _scanning_panels(stop_words).items()}
+    return {**panels, "term_frequency": _head_of_cloud(panels["word_cloud"])}
 
 
 def write_dashboard(
@@ -100,19 +103,29 @@ def write_dashboard(
 
     Returns the written tables by name.
     """
-    panels = dashboard(index_scan(spark, pattern), start, end, stop_words)
+    documents = time_range(index_scan(spark, pattern), start, end)
 
-    def write(name: str) -> DataFrame:
-        panels[name].write.parquet(f"{output}/{name}")
-        return spark.read.schema(panels[name].schema).parquet(f"{output}/{name}")
+    def write(name: str, compute: Callable[[DataFrame], DataFrame], source: DataFrame) -> DataFrame:
+        return write_table(compute(source), f"{output}/{name}")
 
     # Side by side, since each panel ends in small stages that would leave the cluster idle.
-    scanning = [name for name in panels if name != "term_frequency"]
-    with ThreadPoolExecutor(len(scanning)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in scanning}
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(write), name, compute, documents)
+            for name, compute in _scanning_panels(stop_words).items()
+        }
     written = {name: table.result() for name, table in running.items()}
-    panels["term_frequency"] = _head_of_cloud(written["word_cloud"])
-    return {**written, "term_frequency": write("term_frequency")}
+    return {**written, "term_frequency": write("term_frequency", _head_of_cloud, written["word_cloud"])}
+
+
+def _scanning_panels(stop_words: StopWords) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The panels that read documents. The term panel needn't, being the head of the word cloud."""
+    return {
+        "summary_table": summary_table,
+        "word_cloud": partial(word_cloud, stop_words=stop_words),
+        "length_comparison": length_comparison,
+        "group_activity": group_activity,
+    }
 
 
 def _head_of_cloud(cloud: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ class DailyRollup:
         self._zone = zone
 
     def seed(self, index: DataFrame) -> None:
-        """Count the documents of an index. Only the first call has an effect."""
-        self._add(index.withColumn("record_offset", F.lit(None).cast("bigint")), "seed")
+        """Count the documents of an index. This has no effect on a rollup that has been filled."""
+        if self._table.is_new():
+            self._add(index.withColumn("record_offset", F.lit(None).cast("bigint")), "seed")
 
     def refresh(self, records: DataFrame, summarizer: Summarizer = lead_summary) -> None:
         """Count the topic records whose offsets lie beyond all that were counted before.

@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, analyze_text, distinct_terms, is_stop_word, tokens
+from chatdigest.operators.documents import explode_terms
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.rows import top_per_group, with_column_once
 from chatdigest.operators.terms import ANALYSED_FIELDS
 from chatdigest.sources.scratch import materialize
+from chatdigest.sources.tables import write_table
 
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much length counts.
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+_TERM_HASH = "term_hash"
+
 
 def term_postings(
     index: DataFrame, fields: Sequence[str] = ANALYSED_FIELDS, stop_words: StopWords = ENGLISH_STOP_WORDS
@@ -25,7 +29,7 @@ def term_postings(
     """One row per field, term and document, with its ``occurrences`` and the term's ``doc_count``."""
     values = index.unpivot("doc_seq", list(fields), "field", "value")
     # Tokenising twice costs less than storing the postings in between.
-    distinct = values.select("field", F.explode(distinct_terms(F.col("value"), stop_words)).alias("term"))
+    distinct = explode_terms(values, "value", stop_words)
     vocabulary = materialize(distinct.groupBy("field", "term").agg(F.count("*").alias("doc_count")))
     postings = _occurrences(values).where(~is_stop_word(F.col("term"), stop_words))
     return salted_lookup(postings, vocabulary, ["term", "field"], ["doc_seq"], size_column="doc_count").select(
@@ -36,11 +40,18 @@ def term_postings(
 def write_term_postings(index: DataFrame, table: str, stop_words: StopWords = ENGLISH_STOP_WORDS) -> DataFrame:
     """Write :func:`term_postings` as a new table and return it.
 
-    Each file is sorted by term, so a lookup reads only the pages that can hold its term.
+    Each file is sorted by a hash of the term, which sorts far faster than the term itself, so
+    :func:`look_up` reads only the pages that can hold its term.
     """
-    postings = term_postings(index, stop_words=stop_words)
-    postings.sortWithinPartitions("term", "field").write.parquet(table)
-    return index.sparkSession.read.schema(postings.schema).parquet(table)
+    postings = term_postings(index, stop_words=stop_words).withColumn(_TERM_HASH, F.hash("field", "term"))
+    return write_table(postings.sortWithinPartitions(_TERM_HASH), table).drop(_TERM_HASH)
+
+
+def look_up(spark: SparkSession, table: str, field: str, term: str) -> DataFrame:
+    """The rows of a written term table for one analysed term."""
+    hashed = F.col(_TERM_HASH) == F.hash(F.lit(field), F.lit(term))
+    exact = (F.col("field") == field) & (F.col("term") == term)
+    return spark.read.parquet(table).where(hashed & exact).drop(_TERM_HASH)
 
 
 def search_messages(
@@ -75,9 +86,10 @@ def search_messages(
     ]
     matches = documents.where(F.size("hits") > 0).select("doc_seq", F.inline(F.array(*scores)))
     order = [F.round("score", 6).desc(), "doc_seq"]
-    best = top_per_group(matches.where(F.col("score") > 0), ["search"], order, size)
-    # At most ``size`` rows per search are broadcast.
-    found = index.select("doc_seq", "summary").join(F.broadcast(best), "doc_seq")
+    best = materialize(top_per_group(matches.where(F.col("score") > 0), ["search"], order, size))
+    # At most ``size`` numbers per search. As a filter they reach the scan, which a join's keys don't.
+    winners = [row.doc_seq for row in best.select("doc_seq").collect()]
+    found = index.where(F.col("doc_seq").isin(winners)).join(best, "doc_seq")
     return found.select("search", "rank", "doc_seq", "score", "summary")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatdigest.functions.literals import literal
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, analyze_text, distinct_terms
 from chatdigest.functions.times import DEFAULT_ZONE, local_week
-from chatdigest.operators.documents import timed
+from chatdigest.operators.documents import explode_terms, timed
 from chatdigest.operators.joins import with_group_size
 from chatdigest.operators.panels import SAVED_CLOUD_SIZE, term_frequency
 from chatdigest.operators.rows import top_per_group, with_column_once
@@ -25,8 +25,7 @@ def analysed_fields(index: DataFrame, stop_words: StopWords = ENGLISH_STOP_WORDS
 
 def count_summary_terms(rows: DataFrame, group: Sequence[str], stop_words: StopWords) -> DataFrame:
     """Per group and ``term``, the ``doc_count`` of rows whose summary has it. Works on streams too."""
-    terms = rows.select(*group, F.explode(distinct_terms(F.col("summary"), stop_words)).alias("term"))
-    return terms.groupBy(*group, "term").agg(F.count("*").alias("doc_count"))
+    return explode_terms(rows, "summary", stop_words).groupBy(*group, "term").agg(F.count("*").alias("doc_count"))
 
 
 def chat_keywords(index: DataFrame, size: int = 5, stop_words: StopWords = ENGLISH_STOP_WORDS) -> DataFrame:

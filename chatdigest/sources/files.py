@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +46,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching each path from the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def row_groups_and_rows(spark: SparkSession, file_uri: str) -> tuple[int, int]:
     """How many row groups and rows a Parquet file has, from its footer."""
     jvm = spark._jvm

@@ -57,11 +57,14 @@ def append_monthly(documents: DataFrame, root: str, load: str, prefix: str = "me
 
 def read_index(spark: SparkSession, index: str) -> DataFrame:
     """The documents of one index, with the ``month`` of their folder, or null outside such folders."""
-    paths = [index]
-    # Spark passes over files that lie beside partition folders, as in an index that began flat.
-    if files.matching(spark, f"{index}/load=*/{MONTH}=*") and files.matching(spark, f"{index}/*.parquet"):
-        paths.append(f"{index}/*.parquet")
-    return reduce(DataFrame.unionByName, [_scan(spark, path) for path in paths])
+    reader = spark.read.schema(DOCUMENT)
+    documents = reader.parquet(index)
+    if MONTH not in documents.columns:
+        documents = documents.withColumn(MONTH, F.lit(None))
+    elif files.matching(spark, f"{index}/*.parquet"):
+        # Spark passes over files that lie beside partition folders, as in an index that began flat.
+        documents = documents.unionByName(reader.parquet(f"{index}/*.parquet"), allowMissingColumns=True)
+    return documents.select(*DOCUMENT.fieldNames(), F.col(MONTH).cast("int"))
 
 
 def index_scan(spark: SparkSession, pattern: str) -> DataFrame:
@@ -81,12 +84,6 @@ def index_scan(spark: SparkSession, pattern: str) -> DataFrame:
     return reduce(DataFrame.unionByName, scans)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    documents = spark.read.schema(DOCUMENT).parquet(path)
-    month = F.col(MONTH) if MONTH in documents.columns else F.lit(None)
-    return documents.select(*DOCUMENT.fieldNames(), month.cast("int").alias(MONTH))
-
-
 def _stored(documents: DataFrame) -> DataFrame:
     return _with_month(documents.select(*DOCUMENT.fieldNames()).to(DOCUMENT))
 

@@ -21,6 +21,10 @@ DELETED = "deleted"
 CREATED_IN = "created_in"
 CHANGED_IN = "changed_in"
 
+LARGE_BASE_BYTES = 64 << 20
+MAX_OVERLAY_ROWS = 1_000_000
+MAX_PENDING_LOADS = 1_000
+
 _BOOKKEEPING = record(**{DELETED: BooleanType(), CREATED_IN: LongType(), CHANGED_IN: LongType()})
 _VERSION_DIGITS = 10
 
@@ -52,9 +56,9 @@ class KeyedTable:
         stamps = {CREATED_IN: F.lit(version), CHANGED_IN: F.lit(version)}
         if DELETED not in rows.columns:
             stamps[DELETED] = F.lit(False)
-        stored = rows.withColumns(stamps).to(self._stored_schema)
+        stored = rows.withColumns(stamps).select(self._stored_schema.fieldNames()).to(self._stored_schema)
         append_load(stored, self.path, f"{version:0{_VERSION_DIGITS}d}-{load}")
-        if version % self.compact_every == 0 and self._outgrew_base():
+        if version % self.compact_every == 0 and self._is_worth_compacting():
             self.compact()
         return version
 
@@ -76,14 +80,20 @@ class KeyedTable:
         also keep that key's winning row, as any filter on the keys does. With ``versions``, rows
         tell which load first had their key (``created_in``) and which wrote them (``changed_in``).
         """
-        folders = self._current_folders()
-        if folders:
-            rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-            rows = narrow(rows) if narrow else rows
-        else:
-            rows = self.spark.range(0).limit(0).to(self._stored_schema)
-        if len(folders) > 1:
-            rows = self._winners(rows)
+
+        def scan(folders: list[str]) -> DataFrame:
+            stored = self.spark.read.schema(self._stored_schema).parquet(*folders)
+            return narrow(stored) if narrow else stored
+
+        match self._current_folders():
+            case []:
+                rows = self.spark.range(0).limit(0).to(self._stored_schema)
+            case [only]:
+                rows = scan([only])
+            case [base, *later] if not narrow and self._is_lightly_changed(base, later):
+                rows = self._overlay(scan([base]), scan(later))
+            case folders:
+                rows = self._winners(scan(folders))
         extra = [CREATED_IN, CHANGED_IN] if versions else []
         return rows.where(~F.col(DELETED)).select(*self.schema.fieldNames(), *extra)
 
@@ -116,10 +126,22 @@ class KeyedTable:
         loads = files.matching(self.spark, f"{self.path}/load=*")
         return snapshot + [folder for folder in loads if _version(folder) > covered]
 
-    def _outgrew_base(self) -> bool:
-        """Waiting for this keeps the total work of compaction proportional to what was upserted."""
+    def _is_worth_compacting(self) -> bool:
+        """Once later loads weigh half the base, which keeps rewriting in proportion, or are too many to list."""
         base, *later = (files.size_in_bytes(self.spark, folder) for folder in self._current_folders())
-        return 2 * sum(later) >= base
+        return 2 * sum(later) >= base or len(later) >= MAX_PENDING_LOADS
+
+    def _is_lightly_changed(self, base: str, later: list[str]) -> bool:
+        """Whether the base is worth sparing a shuffle, and the later keys are few enough to broadcast."""
+        if files.size_in_bytes(self.spark, base) < LARGE_BASE_BYTES:
+            return False
+        return self.spark.read.schema(self.schema).parquet(*later).count() <= MAX_OVERLAY_ROWS
+
+    def _overlay(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        keys = list(self.keys)
+        changed = F.broadcast(later.select(keys))
+        contested = base.join(changed, keys, "left_semi").unionByName(later)
+        return base.join(changed, keys, "left_anti").unionByName(self._winners(contested))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self.keys, CREATED_IN)]

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from chatdigest.sources import files
+from chatdigest.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,9 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike with a cache, later plans
     know the table's true size and read only the columns they use.
     """
-    path = f"{workspace(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{workspace(rows.sparkSession)}/rows")
 
 
 @contextmanager

@@ -31,6 +31,12 @@ def append_load(
     return files.write_once(rows.sparkSession, load_path(table, load), writer.save)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new table, failing if the path exists, and return that table."""
+    rows.write.parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All rows of a Parquet file, or of all Parquet files below a folder."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
@@ -57,9 +63,9 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = (rows if scan is None else scan).inputFiles()
-    if not 0 < len(paths) <= cores // 2:
+    scan = rows if scan is None else scan
+    if not 0 < files.file_count(scan) <= cores // 2:
         return rows
-    groups, count = map(sum, zip(*(files.row_groups_and_rows(spark, path) for path in paths)))
+    groups, count = map(sum, zip(*(files.row_groups_and_rows(spark, path) for path in scan.inputFiles())))
     tasks = min(cores, count // _MIN_TASK_ROWS)
     return rows.repartition(tasks) if tasks >= 2 * max(groups, 1) else rows

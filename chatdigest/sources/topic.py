@@ -87,6 +87,6 @@ class TopicWriter:
 
     def _pass_stored_offsets(self, spark: SparkSession) -> None:
         stored = read_topic(spark, self._newest)
-        highest = stored.agg(F.max("record_offset")).first()[0] if stored.inputFiles() else None
+        highest = stored.agg(F.max("record_offset")).first()[0] if files.file_count(stored) else None
         if highest is not None:
             self._next_offset = highest + 1

@@ -85,7 +85,8 @@ def unique_summary_stream(
     """Like :func:`summary_stream`, but index only the first record of each message.
 
     The index itself is the memory of what was seen, so no watermark limits how late a repeat may
-    come. A batch reads only its two key columns, and repeats never reach the summariser.
+    come. A batch reads only the index's two key columns, and repeats never reach the summariser.
+    Within a batch the lowest offset is first; across batches, the earlier batch.
     """
     index_create(spark, index)
 

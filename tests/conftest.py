@@ -14,7 +14,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # Neither UTC nor the index's zone, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        # These only cut the fixed cost of the many small jobs.
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -12,6 +12,7 @@ from tests.support import NOON, document, message, post, rows_of, topic_record,
 
 
 def accepting_connection():
+    """A closure, which reaches the workers by value."""
     return lambda: lambda reply, attempt: True
 
 
@@ -43,6 +44,7 @@ WRITTEN_ROWS = {
     f"summarize-unique {TOPIC} --index @out {ONCE}": 1,
     f"reply {INDEX} --outbox @out {ONCE}": 2,
     f"catch-up {INDEX} --outbox @out": 2,
+    f"backlog {INDEX} --receipts @send_receipts.parquet --outbox @out": 1,
     "dashboard --pattern @message_i* --start 2024-03-02 --output @out --stop-words @stop_words.parquet": 5,
     f"export {INDEX} --end 2024-03-02 --output @out": 1,
     f"backfill --messages {MESSAGES} --index @out --load first": 1,

@@ -1,10 +1,16 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql.types import StructType
 
 from chatdigest.sources.keyed import KeyedTable
 from tests.support import rows_of
 
 
+@pytest.fixture(autouse=True, params=[1 << 40, 0], ids=["small base", "large base"])
+def both_ways_of_reading(request, monkeypatch):
+    monkeypatch.setattr("chatdigest.sources.keyed.LARGE_BASE_BYTES", request.param)
+
+
 def new_table(spark, path, **options):
     return KeyedTable(spark, path, StructType.fromDDL("key string, value bigint"), ["key"], **options)
 

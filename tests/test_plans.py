@@ -1,5 +1,8 @@
 """Each plan against the DuckDB query beside it, on sample, awkward and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chatdigest.plans import chats, dashboard, index, ingest, live, models, replies, stages, summaries, terms, threads
@@ -79,11 +82,16 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
-def test_plan_agrees_with_its_sql(spark, request, plan, data):
-    data_dir = request.getfixturevalue(data)
-    result = plan(spark, data_dir)
-    assert_same(result, run_sql(data_dir, EXPECTED[plan]))
-    assert "CartesianProduct" not in physical_plan(result)
-    assert "NestedLoopJoin" not in physical_plan(result)
+def test_plan_agrees_with_its_sql(spark, sample_dir, awkward_dir, empty_dir, plan):
+    def check(data_dir):
+        result = plan(spark, data_dir)
+        assert_same(result, run_sql(data_dir, EXPECTED[plan]))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+    # Side by side, since jobs this small leave most cores idle.
+    with ThreadPoolExecutor() as pool:
+        sample, awkward, empty = (pool.submit(check, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir))
+    sample.result()
+    awkward.result()
+    empty.result()

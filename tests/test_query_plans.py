@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from chatdigest.operators import audits, conversations, enrich, panels, quality, replies, terms
+from chatdigest.operators import audits, conversations, enrich, panels, quality, replies, search, terms
 from chatdigest.operators.documents import has_message_key, time_range
 from chatdigest.sources.dataset import Dataset
 from chatdigest.sources.index import index_append, read_index
@@ -37,6 +37,14 @@ def test_a_page_takes_no_shuffle_and_parses_each_time_once(data):
     assert plan.count("gettimestamp") == 1
 
 
+def test_a_term_lookup_reaches_the_scan(spark, work):
+    index = frame(spark, "message_index", [document(1, text="Fixed, fixed"), document(2, text="red")])
+    search.write_term_postings(index, f"{work}/terms")
+    found = search.look_up(spark, f"{work}/terms", "text", "fixed")
+    assert "EqualTo(term_hash" in physical_plan(found)
+    assert rows_of(found) == [("text", "fixed", 1, 2, 1)]
+
+
 def test_enrichment_stays_in_the_jvm_and_parses_each_payload_once(data):
     plan = physical_plan(enrich.records_to_documents(data.topic()).where(has_message_key()))
     assert plan.count("from_json") == 1
