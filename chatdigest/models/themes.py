@@ -118,7 +118,8 @@ def classify_themes(
     """
     cut = to_millis(train_before)
     training = _with_terms(between_millis(index, None, cut - 1).join(labels, "doc_seq"), stop_words)
-    model = train_classifier(materialize(training.select("terms", "theme")))
+    # Copies of a text would make its rare words look like strong evidence.
+    model = train_classifier(materialize(training.select("terms", "theme").distinct()))
 
     # The labels join after the prediction, so that no text is shuffled for it.
     predicted = _with_terms(index, stop_words).withColumn("theme", model.theme(index.sparkSession, F.col("terms")))

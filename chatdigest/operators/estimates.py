@@ -37,12 +37,14 @@ def approx_top_terms(
     terms = explode_terms(index, field, stop_words)
     lanes = terms.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)).alias("lane"))
     sketches = materialize(lanes.agg(F.expr(f"approx_top_k_accumulate(term, {_TRACKED_TERMS})").alias("sketch")))
-    # One partition for the lanes' few sketches, since the combining function fails on an empty one.
-    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_TERMS}), {int(size)})")
-    estimates = sketches.coalesce(1).agg(merged.alias("top")).select(F.inline("top")).toDF("term", "estimate")
-    if sketches.isEmpty() or (estimates := materialize(estimates)).count() < size:
-        return term_frequency(index, field, size, stop_words).withColumnRenamed("doc_count", "estimate")
-    return top_rows(estimates, [F.desc("estimate"), "term"], size).select("term", "rank", "estimate")
+    if not sketches.isEmpty():
+        merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_TERMS}), {int(size)})")
+        # One partition for the lanes' few sketches, since the combining function fails on an empty one.
+        frequent = sketches.coalesce(1).agg(merged.alias("frequent")).select(F.inline("frequent"))
+        estimates = materialize(frequent.toDF("term", "estimate"))
+        if estimates.count() == size:
+            return top_rows(estimates, [F.desc("estimate"), "term"], size).select("term", "rank", "estimate")
+    return term_frequency(index, field, size, stop_words).withColumnRenamed("doc_count", "estimate")
 
 
 def approx_active_senders(

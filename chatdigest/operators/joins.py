@@ -15,12 +15,14 @@ _MAX_HOT_KEYS = 10_000
 def having_keys(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows that agree with a row of ``wanted`` in all of its columns.
 
-    The wanted keys are counted first. Few enough are broadcast, which spares ``rows`` a shuffle.
+    The wanted keys are counted first. Few enough are broadcast, which spares ``rows`` a shuffle;
+    more are looked up with salt.
     """
-    keys = wanted.distinct()
+    keys, names = wanted.distinct(), wanted.columns
     if keys.count() <= max_broadcast:
-        keys = F.broadcast(keys)
-    return rows.join(keys, wanted.columns, "left_semi")
+        return rows.join(F.broadcast(keys), names, "left_semi")
+    marked = salted_lookup(rows.dropna(subset=names), keys.withColumn("_wanted", F.lit(True)), names, rows.columns)
+    return marked.where("_wanted").drop("_wanted")
 
 
 def salted_lookup(

@@ -5,10 +5,12 @@ per shuffle partition; each slice is worked on alone, and only its totals pass t
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chatdigest.functions.literals import literal
 from chatdigest.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -35,10 +37,10 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     within_slice = F.monotonically_increasing_id() % (1 << _ROW_BITS)
     numbered = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: within_slice}))
-    earlier_rows = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     # One row per shuffle partition.
-    starts = F.broadcast(numbered.groupBy(SLICE).count().select(SLICE, earlier_rows.alias("_start")))
-    return numbered.join(starts, SLICE).withColumn(name, F.col(name) + F.col("_start")).drop(SLICE, "_start")
+    sizes = dict(numbered.groupBy(SLICE).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    return numbered.withColumn(name, F.col(name) + F.get(literal(starts, "array<bigint>"), SLICE)).drop(SLICE)
 
 
 def with_preceding(

@@ -23,7 +23,7 @@ _REMEMBERED_PASSES = 8
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = 500_000
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = 2_000_000
 ) -> DataFrame:
     """The PageRank ``score`` of each node ``(node, community)``, from distinct links ``(source, target, weight)``.
 

@@ -6,18 +6,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.functions.times import to_millis
 from chatdigest.operators.documents import Instant, between_millis, has_message_key, with_time
+from chatdigest.operators.enrich import summarize
+from chatdigest.operators.ingest import message_versions
 from chatdigest.operators.ordered import with_position
-from chatdigest.operators.rows import latest_per_key, top_rows
-from chatdigest.schemas import REPLY
+from chatdigest.operators.rows import earliest_per_key, latest_per_key, top_rows
+from chatdigest.schemas import MESSAGE_KEY, REPLY
 from chatdigest.sources import files
+from chatdigest.sources.scratch import materialize
 from chatdigest.sources.tables import append_load, load_path, read_table
 
 PAGE_SIZE = 10
-DELIVERED = 200
 REPLY_KEY = ("chat_id", "reply_to_message_id")
 
+# Status codes of the chat service.
+DELIVERED = 200
+BOT_REMOVED = 403
+TOO_FAST = 429
+
 _DOCUMENT_ORDER = ("event_ms", "id_chat", "id_message", "doc_seq")
 _REPLY_ORDER = ("event_ms", *REPLY_KEY, "doc_seq")
 _CURSOR_TYPES = ("bigint", "bigint", "int", "bigint")
@@ -150,3 +158,47 @@ def reply_backlog(index: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     owed = replies.join(tried, list(REPLY_KEY), "left").where(~F.col("delivered").eqNullSafe(True))
     return owed.select(*REPLY.fieldNames(), F.zeroifnull("attempts").alias("attempts"), "last_status")
+
+
+def delivery_health(receipts: DataFrame) -> DataFrame:
+    """Per chat, what came of the attempts to reply there.
+
+    It counts the messages that were answered ``repeatedly`` or ``never`` in spite of attempts, the
+    attempts that were ``throttled``, and the most spent on one message. ``bot_removed`` tells that
+    the chat's last response was a ban, so further replies to it are wasted.
+    """
+    status = F.col("status_code")
+    attempts = receipts.dropna(subset=list(REPLY_KEY)).select("receipt_id", *REPLY_KEY, status).distinct()
+    messages = attempts.groupBy(*REPLY_KEY).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(status == DELIVERED).alias("deliveries"),
+        F.count_if(status == TOO_FAST).alias("throttled"),
+        F.max(F.when(status.isNotNull(), F.col("receipt_id"))).alias("last_response"),
+        F.max(F.when(status == BOT_REMOVED, F.col("receipt_id"))).alias("last_ban"),
+    )
+    return messages.groupBy("chat_id").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("deliveries") > 1).alias("repeatedly"),
+        F.count_if(F.col("deliveries") == 0).alias("never"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("throttled").alias("throttled"),
+        F.max("attempts").alias("most_attempts"),
+        F.coalesce(F.max("last_ban") == F.max("last_response"), F.lit(False)).alias("bot_removed"),
+    )
+
+
+def stale_replies(updates: DataFrame, summarizer: Summarizer = lead_summary) -> DataFrame:
+    """The replies that an edit has made wrong: the summary that was ``answered``, and the right ``text``.
+
+    The bot answers a message as it was first written. Only edits that change the summary count.
+    """
+    versions = message_versions(updates)
+    originals = earliest_per_key(versions.where(~F.col("edited")), MESSAGE_KEY, ["update_id"])
+    edits = latest_per_key(versions.where("edited"), MESSAGE_KEY, ["edit_us", "update_id"])
+    both = edits.join(originals.select(*MESSAGE_KEY, F.col("text").alias("original")), list(MESSAGE_KEY))
+    reworded = both.where(F.col("text") != F.col("original"))
+    summaries = summarize(summarize(reworded, "original", summarizer, "answered"), "text", summarizer)
+    # Written first, since a filter on a model's output would make Spark run the model twice.
+    written = materialize(summaries.select(*MESSAGE_KEY, "answered", "summary"))
+    stale = written.where(F.col("summary") != F.col("answered"))
+    return stale.toDF(*REPLY_KEY, "answered", "text")

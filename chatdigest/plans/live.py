@@ -28,16 +28,8 @@ def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURRENT_VERSIONS_SQL = f"""
-WITH versions AS (
-    SELECT message.chat.id AS id_chat, message.message_id AS id_message, update_id, false AS edited,
-           NULL AS edit_date, message.text AS text
-    FROM bot_updates WHERE message.text IS NOT NULL
-    UNION ALL
-    SELECT edited_message.chat.id, edited_message.message_id, update_id, true,
-           edited_message.edit_date, edited_message.text
-    FROM bot_updates WHERE edited_message.text IS NOT NULL)
 SELECT id_chat, id_message, update_id, edited, text, {sql.summary("text")} AS summary
-FROM {sql.one_per_message("versions", "edited DESC, edit_date DESC NULLS LAST, update_id DESC")}"""
+FROM {sql.one_per_message(sql.VERSIONS, "edited DESC, edit_date DESC NULLS LAST, update_id DESC")}"""
 
 
 def stream_chat_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,38 @@ LEFT JOIN send_receipts r ON r.chat_id = id_chat AND r.reply_to_message_id = id_
 GROUP BY id_chat, id_message, summary HAVING count(*) FILTER (status_code = 200) = 0"""
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chat, the replies that arrived twice or never, retry storms, and whether the bot was removed."""
+    return replies.delivery_health(Dataset(spark, data_dir).receipts())
+
+
+DELIVERY_HEALTH_SQL = """
+SELECT chat_id, count(DISTINCT reply_to_message_id) AS messages,
+       count(DISTINCT reply_to_message_id) FILTER (deliveries > 1) AS repeatedly,
+       count(DISTINCT reply_to_message_id) FILTER (deliveries = 0) AS never,
+       count(*) AS attempts, count(*) FILTER (status_code = 429) AS throttled, max(tries) AS most_attempts,
+       coalesce(last(status_code = 403 ORDER BY receipt_id) FILTER (status_code IS NOT NULL), false) AS bot_removed
+FROM (SELECT *, count(*) OVER message AS tries, count(*) FILTER (status_code = 200) OVER message AS deliveries
+      FROM (SELECT DISTINCT * FROM send_receipts WHERE chat_id IS NOT NULL AND reply_to_message_id IS NOT NULL)
+      WINDOW message AS (PARTITION BY chat_id, reply_to_message_id))
+GROUP BY chat_id"""
+
+
+def stale_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies whose message was edited into something with another summary."""
+    return replies.stale_replies(Dataset(spark, data_dir).updates())
+
+
+STALE_REPLIES_SQL = f"""
+WITH versions AS MATERIALIZED (SELECT *, {sql.summary("text")} AS summary FROM {sql.VERSIONS} WHERE {sql.HAS_KEY})
+SELECT * FROM (
+    SELECT id_chat AS chat_id, id_message AS reply_to_message_id,
+           first(summary ORDER BY update_id) FILTER (NOT edited) AS answered,
+           last(summary ORDER BY edit_date NULLS FIRST, update_id) FILTER (edited) AS text
+    FROM versions GROUP BY id_chat, id_message)
+WHERE answered <> text"""
+
+
 def _for_each(
     cursors: Mapping[str, Cursor], query: Callable[[DataFrame, Cursor], DataFrame], index: DataFrame
 ) -> DataFrame:

@@ -84,6 +84,15 @@ PRODUCED = f"""(
            {CHAT_NAME} AS chat, message.chat.id AS id_chat, epoch_us(message.date) / 1e6 AS "timestamp"
     FROM bot_updates WHERE message.text IS NOT NULL)"""
 
+VERSIONS = """(
+    SELECT message.chat.id AS id_chat, message.message_id AS id_message, update_id, false AS edited,
+           NULL AS edit_date, message.text AS text
+    FROM bot_updates WHERE message.text IS NOT NULL
+    UNION ALL
+    SELECT edited_message.chat.id, edited_message.message_id, update_id, true,
+           edited_message.edit_date, edited_message.text
+    FROM bot_updates WHERE edited_message.text IS NOT NULL)"""
+
 DOCUMENTS = """(
     SELECT *, sender IS NOT NULL AS has_sender, sender.username AS username, sender.id_sender AS id_sender,
            epoch_ms(try_strptime(replace("timestamp", 'Z', '+00'), '%Y-%m-%dT%H:%M:%S.%g%z')) AS event_ms

@@ -1,5 +1,6 @@
 """File system calls that the DataFrame API lacks. They work on any Hadoop file system URI."""
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -91,6 +94,7 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -
     Returns whether it wrote.
     """
     if exists(spark, target):
+        logger.info("%s exists and is left as it is", target)
         return False
     with staging_folder(spark, posixpath.dirname(target.rstrip("/"))) as staging:
         write(staging)

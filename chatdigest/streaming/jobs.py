@@ -91,16 +91,15 @@ def unique_summary_stream(
     index_create(spark, index)
 
     def append_unseen(batch: DataFrame, load: str) -> None:
-        def append(messages: DataFrame) -> None:
-            index_append(enrich_messages(messages, summarizer, zone), index, load)
-
         firsts = earliest_per_key(batch, MESSAGE_KEY, ["doc_seq"])
-        indexed = read_index(batch.sparkSession, index).select(*MESSAGE_KEY)
+        indexed = read_index(batch.sparkSession, index).select(*MESSAGE_KEY, "doc_seq")
         if indexed.isEmpty():
-            return append(firsts)
+            index_append(enrich_messages(firsts, summarizer, zone), index, load)
+            return
         with cached(firsts):
-            seen = having_keys(indexed, firsts.select(*MESSAGE_KEY)).distinct()
-            append(firsts.join(seen, list(MESSAGE_KEY), "left_anti"))
+            seen = having_keys(indexed, firsts.select(*MESSAGE_KEY)).select(*MESSAGE_KEY).distinct()
+            unseen = firsts.join(seen, list(MESSAGE_KEY), "left_anti")
+            index_append(enrich_messages(unseen, summarizer, zone), index, load)
 
     messages = decode_messages(pace.topic(spark, topic)).withColumnRenamed("record_offset", "doc_seq")
     return start_batches(pace.writer(messages.where(has_message_key()), checkpoint), append_unseen)

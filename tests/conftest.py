@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from tests import awkward, support
 
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +21,7 @@ def spark():
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

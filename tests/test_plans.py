@@ -46,6 +46,8 @@ EXPECTED = {
     replies.reply_page: replies.REPLY_PAGES_SQL,
     replies.next_cursor: replies.NEXT_CURSORS_SQL,
     replies.reply_backlog: replies.OWED_REPLIES_SQL,
+    replies.delivery_health: replies.DELIVERY_HEALTH_SQL,
+    replies.stale_replies: replies.STALE_REPLIES_SQL,
     terms.analyze_text: terms.ANALYSED_FIELDS_SQL,
     terms.term_postings: terms.TERM_POSTINGS_SQL,
     terms.search_messages: terms.SEARCH_RESULTS_SQL,

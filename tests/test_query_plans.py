@@ -68,6 +68,10 @@ def test_texts_are_tokenised_once(data):
     assert physical_plan(quality.summary_fidelity(data.index())).count("regexp_extract_all") == 2
 
 
+def test_the_stop_list_is_a_folded_constant(data):
+    assert "from_json" not in physical_plan(quality.summary_fidelity(data.index()))
+
+
 def test_rankings_within_groups_are_cut_before_their_shuffle(data):
     for ranking in (terms.trending_terms, terms.chat_keywords, terms.related_terms, conversations.chat_daily_digest):
         assert re.search(r"row_number\(\), \d+, Partial", physical_plan(ranking(data.index())))

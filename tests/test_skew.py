@@ -65,5 +65,5 @@ def test_group_sizes_agree_with_a_window(rows):
 @pytest.mark.parametrize("limit, broadcast", [(3, True), (2, False)])
 def test_wanted_keys_are_broadcast_only_within_the_limit(spark, limit, broadcast):
     found = having_keys(spark.range(9), spark.range(3).union(spark.range(3)), max_broadcast=limit)
-    assert ("BroadcastExchange" in physical_plan(found)) == broadcast
+    assert ("BroadcastHashJoin LeftSemi" in physical_plan(found)) == broadcast
     assert rows_of(found) == [(0,), (1,), (2,)]
