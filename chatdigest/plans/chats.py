@@ -8,7 +8,10 @@ from chatdigest.sources.dataset import Dataset
 
 
 def chat_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chat's display names over time, which shows where panels split or merge chats."""
+    """Tell which chats stood behind a display name when, since the panels go by name.
+
+    A row is a spell during which a chat kept one name. ``to_ms`` is null for the current one.
+    """
     return activity.chat_name_history(Dataset(spark, data_dir).index())
 
 
@@ -27,7 +30,7 @@ FROM spells"""
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which local weekdays and hours each chat is active."""
+    """Show the weekly rhythm of each chat name, by weekday and hour in Rome."""
     return activity.activity_heatmap(Dataset(spark, data_dir).index())
 
 
@@ -39,7 +42,10 @@ FROM (SELECT chat, isodow({sql.rome("event_ms")})::INT AS weekday, hour({sql.rom
 
 
 def sender_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sender: how much they write, where, and under which username."""
+    """Describe each sender across chats, counting every message once.
+
+    Senders go by id, since usernames change; the name shown is that of their newest message.
+    """
     return activity.sender_activity(Dataset(spark, data_dir).index())
 
 
@@ -52,7 +58,10 @@ WHERE id_sender IS NOT NULL GROUP BY id_sender"""
 
 
 def chat_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each chat and day, the summaries of its three longest messages."""
+    """Let someone who missed a day catch up: per chat and Rome day, three summaries in time order.
+
+    They are those of the longest messages, which tend to carry the substance.
+    """
     return conversations.chat_daily_digest(Dataset(spark, data_dir).index())
 
 
@@ -68,7 +77,11 @@ GROUP BY ALL"""
 
 
 def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations between pauses of more than half an hour, with a headline and keywords."""
+    """Give each chat a table of contents, with an entry per conversation.
+
+    A pause of over 30 minutes ends a conversation. Its headline is the summary of its longest message,
+    and its keywords the three terms that most of its summaries have.
+    """
     data = Dataset(spark, data_dir)
     return conversations.conversation_digests(data.index(), stop_words=data.stop_words())
 

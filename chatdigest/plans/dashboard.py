@@ -67,7 +67,10 @@ def group_activity_sql(documents: str) -> str:
 def dashboard(
     spark: SparkSession, data_dir: str, start: str = "2024-01-01T00:00:00Z", end: str = "2024-07-01T00:00:00Z"
 ) -> DataFrame:
-    """Write the five panels over one time range, and return all their rows, told apart by ``panel``."""
+    """Write the five panels for a time range, ends included, and return them stacked in one table.
+
+    ``panel`` and ``rank`` identify a row. Columns that its panel lacks are null.
+    """
     data = Dataset(spark, data_dir)
     tables = panels.write_dashboard(spark, data.path("message_index"), start, end, workspace(spark), data.stop_words())
     named = [table.withColumn("panel", F.lit(name)) for name, table in tables.items()]
@@ -86,7 +89,11 @@ SELECT {", ".join(_PANEL_COLUMNS)} FROM (
 
 
 def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages beside their summaries, at the ten busiest instants."""
+    """The panel for reading texts next to their summaries.
+
+    It drills down through instant, chat name, message number, text and summary, keeping the ten fullest
+    buckets at each step. ``rank`` is the order of display.
+    """
     return panels.summary_table(Dataset(spark, data_dir).index())
 
 
@@ -94,7 +101,10 @@ SUMMARY_TABLE_SQL = _summary_table_sql(sql.DOCUMENTS)
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 words that appear in the most summaries."""
+    """The bar chart of what is being talked about: 20 terms, by how many summaries have each.
+
+    Equal counts rank in code point order, as in every panel.
+    """
     data = Dataset(spark, data_dir)
     return panels.term_frequency(data.index(), stop_words=data.stop_words())
 
@@ -103,7 +113,10 @@ TERM_FREQUENCY_SQL = _term_frequency_sql("message_index", 20)
 
 
 def topic_to_term_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same panel straight from the raw topic, in one pass and without an index."""
+    """The term panel computed from raw topic records, for when no index has been built.
+
+    Decoding, summarising and counting share one pass over the topic.
+    """
     data = Dataset(spark, data_dir)
     return panels.term_frequency(summarize(decode_messages(data.topic())), stop_words=data.stop_words())
 
@@ -112,7 +125,7 @@ TOPIC_TERM_FREQUENCY_SQL = _term_frequency_sql(sql.enriched(sql.DECODED), 20)
 
 
 def word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 commonest summary words with their font sizes."""
+    """The large word cloud: 200 summary terms, sized from 18 for the rarest shown to 72 for the commonest."""
     data = Dataset(spark, data_dir)
     return panels.word_cloud(data.index(), panels.SAVED_CLOUD_SIZE, data.stop_words())
 
@@ -121,7 +134,11 @@ WORD_CLOUD_SQL = _word_cloud_sql("message_index", 200)
 
 
 def length_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average text length against average summary length, by message number and chat."""
+    """The chart of how far long messages are shortened.
+
+    It shows the ten message numbers with the longest texts on average, over all chats, each split into
+    its ten longest-winded chats.
+    """
     return panels.length_comparison(Dataset(spark, data_dir).index(light=True))
 
 
@@ -129,7 +146,10 @@ LENGTH_COMPARISON_SQL = _length_comparison_sql("message_index")
 
 
 def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active chats and their shares."""
+    """The pie chart of where people write: ten chat names, each with its percentage of the pie.
+
+    It goes by display name, so namesakes merge and a renamed chat splits.
+    """
     return panels.group_activity(Dataset(spark, data_dir).index(light=True))
 
 
@@ -137,7 +157,11 @@ GROUP_ACTIVITY_SQL = group_activity_sql("message_index")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top chats, usernames and text terms, each by documents and by average text length."""
+    """Six rankings of ten, showing that a panel can take any field and any metric.
+
+    The fields are chat name, username and the terms of the text; the metrics are the number of
+    documents and their mean text length.
+    """
     data = Dataset(spark, data_dir)
     text = Field.analysed("text", stop_words=data.stop_words(), name="text")
     metrics = {"count": F.count("*"), "avg_text_length": F.avg("text_length")}
@@ -159,7 +183,10 @@ FROM {sql.top("measured", "metric_value DESC NULLS LAST, bucket", 10, "field, me
 
 
 def nested_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top chats, the top senders in each, and the top summary words of each sender there."""
+    """Who says what where: ten chats, ten senders in each, and ten summary terms for each of those.
+
+    A row is one full path, with its rank and document count at every level.
+    """
     data = Dataset(spark, data_dir)
     summary = Field.analysed("summary", stop_words=data.stop_words())
     levels = [Field.exact("chat"), Field.exact("sender.username"), summary]
@@ -183,7 +210,11 @@ FROM {_drill_down_sql(sql.DOCUMENTS, ["chat", "username", "term"])}"""
 
 
 def dashboard_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a daily rollup of the index, fold the topic's records into it, and return it."""
+    """Build the daily rollup from the index, fold the topic into it, and return it.
+
+    Panels that read its row per Rome day and chat name needn't scan the documents. Repeats count, as
+    they do in the index.
+    """
     data = Dataset(spark, data_dir)
     rollup = DailyRollup(spark, workspace(spark))
     rollup.seed(data.index())

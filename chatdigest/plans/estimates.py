@@ -7,22 +7,31 @@ from chatdigest.sources.dataset import Dataset
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 commonest words of the full texts, with estimated counts."""
+    """Rank the 200 commonest terms of the full texts without shuffling their huge vocabulary.
+
+    An estimate is off by at most a ten-thousandth of all terms' counts together.
+    """
     data = Dataset(spark, data_dir)
     return estimates.approx_top_terms(data.index(), stop_words=data.stop_words())
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many people wrote on each day, and in the week and month up to it."""
+    """Daily, weekly and monthly active senders for each Rome day with messages, to about 1%."""
     return estimates.approx_active_senders(Dataset(spark, data_dir).index())
 
 
 def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of text and summary lengths in each chat, which averages hide."""
+    """The median, 90th and 99th percentile of both lengths per chat name, since a few long texts skew means.
+
+    Each is a real value whose rank is off by at most 0.05% of the group.
+    """
     return estimates.approx_length_percentiles(Dataset(spark, data_dir).index(light=True))
 
 
 def approx_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week, about how long people waited for the summary of their message."""
+    """How promptly the bot answers: per Rome week, percentiles of the wait for a first delivery.
+
+    ``answered`` tells how many of the week's messages those percentiles are over.
+    """
     data = Dataset(spark, data_dir)
     return estimates.approx_reply_latency(data.index(), data.receipts())

@@ -18,7 +18,10 @@ from chatdigest.sources.scratch import workspace
 def time_range_export(
     spark: SparkSession, data_dir: str, start: str = "2023-10-29T01:00:00Z", end: str = "2024-01-01T00:00:00Z"
 ) -> DataFrame:
-    """Export the documents of a time range, and return the export."""
+    """Hand over the documents that a dashboard range is based on, and return the written export.
+
+    Both ends are included. Times compare as instants, whatever offset they were stored with.
+    """
     exported = maintenance.export_time_range(Dataset(spark, data_dir).index(), start, end, f"{workspace(spark)}/export")
     return exported.select("doc_seq", "event_ms", "timestamp", "chat", "id_message", "text", "summary")
 
@@ -33,7 +36,10 @@ def index_pattern_scan(
     data_dir: str,
     patterns: Sequence[str] = ("messages*", "messages_2024*", "undated_messages", "replies*"),
 ) -> DataFrame:
-    """Split the index into monthly indexes, and describe those that each name pattern reads."""
+    """Split the index by UTC month, so that old months can be retired whole, and read it by name patterns.
+
+    Returns a row per pattern and index that it matches, with that index's size and time span.
+    """
     root = workspace(spark)
     append_monthly(Dataset(spark, data_dir).index(light=True), root, "initial")
     scans = [index_scan(spark, f"{root}/{pattern}").withColumn("pattern", F.lit(pattern)) for pattern in patterns]
@@ -55,7 +61,11 @@ WHERE index_name GLOB pattern GROUP BY ALL"""
 
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic into the index by message, and return each document with what happened to it."""
+    """Fold the topic into a copy of the index that holds each message once.
+
+    A message's last record replaces its whole document. ``action`` tells whether the document was
+    ``kept``, ``inserted`` or ``updated``.
+    """
     data = Dataset(spark, data_dir)
     merged = maintenance.MergedIndex(spark, workspace(spark))
     merged.seed(data.index(light=True))
@@ -77,7 +87,11 @@ FROM arrived SEMI JOIN stored USING (id_chat, id_message)"""
 
 
 def index_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the index with one document per message, and return it."""
+    """Write a new index without the copies that inflate the panels, and return it.
+
+    A message keeps its last document, and ``copies`` tells how many it had. Documents that name no
+    message all stay.
+    """
     cleaned = maintenance.write_deduplicated(Dataset(spark, data_dir).index(light=True), f"{workspace(spark)}/index")
     return cleaned.select("doc_seq", *MESSAGE_KEY, "timestamp", "text", "summary", "copies")
 
@@ -90,7 +104,10 @@ QUALIFY NOT ({sql.HAS_KEY}) OR doc_seq = max(doc_seq) OVER message"""
 
 
 def resummarize_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new index with every text summarised again, and return the new summaries."""
+    """Switch summarisers by writing a new index, while the old one stays in service.
+
+    Returns each document's new summary, and whether it differs from the stored one.
+    """
     rewritten = maintenance.write_resummarized(Dataset(spark, data_dir).index(), f"{workspace(spark)}/index")
     return rewritten.select("doc_seq", "summary", "summary_length", "changed")
 
@@ -101,7 +118,11 @@ FROM (SELECT doc_seq, summary AS stored, {sql.summary("text")} AS fresh FROM mes
 
 
 def topic_index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chat, the messages that the index lacks or holds with another text than the topic."""
+    """Find out, per chat, whether the index is complete and current with the topic.
+
+    Messages are compared by their last copy on each side. ``first_missing_offset`` is where a replay
+    would have to start.
+    """
     data = Dataset(spark, data_dir)
     return audits.topic_index_reconciliation(data.topic(), data.index())
 
@@ -119,7 +140,11 @@ GROUP BY id_chat"""
 
 
 def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that were indexed after an equally new or newer one."""
+    """List what a reader polling the index by time could have skipped.
+
+    These documents are no newer than one that was indexed before them; ``behind_ms`` is by how much, 0
+    for a tie.
+    """
     return audits.late_documents(Dataset(spark, data_dir).index())
 
 

@@ -14,7 +14,11 @@ from chatdigest.streaming.runner import wait_for
 
 
 def ingest_updates_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw updates onto a new topic, and return its records decoded."""
+    """Run the producer over the raw updates, and return the new topic's records decoded.
+
+    Only new messages with a text can be summarised, so edits, stickers and the like give no record. An
+    update that was delivered twice gives two.
+    """
     work = workspace(spark)
     updates = Dataset(spark, data_dir).path("bot_updates")
     wait_for(jobs.producer_stream(spark, updates, f"{work}/topic", f"{work}/checkpoint"))
@@ -25,7 +29,11 @@ PRODUCED_MESSAGES_SQL = f"SELECT {sql.MESSAGE_COLUMNS} FROM {sql.PRODUCED}"
 
 
 def collect_messages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posted messages onto a new topic, and return each record decoded beside its JSON."""
+    """Run the collector over the posted messages, and return each new record decoded beside its JSON.
+
+    The topic is the only copy that later stages see, so the decoded fields equal the posted ones
+    exactly.
+    """
     work = workspace(spark)
     messages = Dataset(spark, data_dir).path("chat_messages")
     wait_for(jobs.collector_stream(spark, messages, f"{work}/topic", f"{work}/checkpoint"))
@@ -34,7 +42,11 @@ def collect_messages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record as a typed message. Bad input gives nulls and never drops a record."""
+    """Read each topic record as a typed message, one row per offset.
+
+    One broken record must not stop the stream or vanish: an unreadable payload gives a row of nulls,
+    and a bad field is null by itself.
+    """
     return ingest.flatten_sender(ingest.decode_messages(Dataset(spark, data_dir).topic()))
 
 
@@ -42,7 +54,11 @@ DECODED_MESSAGES_SQL = f"SELECT record_offset, {sql.MESSAGE_COLUMNS} FROM {sql.D
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the topic into accepted messages and a quarantine, and return each record's verdict."""
+    """Sort the topic into a table of usable messages and a quarantine, and return every record's verdict.
+
+    The verdict is the first defect among ``unreadable``, ``no_key``, ``no_time`` and ``no_text``, or
+    else ``ok``. Quarantined payloads are kept byte for byte, to be repaired and sent again.
+    """
     output = workspace(spark)
     audits.validate_topic(Dataset(spark, data_dir).topic(), output)
     accepted, quarantine = audits.read_validated(spark, output)
@@ -61,7 +77,10 @@ FROM {sql.DECODED}"""
 
 
 def update_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the producer passes and drops in each chat, and how much was delivered twice."""
+    """Explain the gap between updates received and records published, by chat and kind of update.
+
+    ``deliveries`` above ``updates`` means that the chat service repeated itself.
+    """
     return audits.update_intake_report(Dataset(spark, data_dir).updates())
 
 
@@ -74,7 +93,11 @@ FROM bot_updates GROUP BY ALL"""
 
 
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how long messages took from being written to reaching the topic."""
+    """Watch the delay in front of the topic, one row per UTC day of appending.
+
+    Gives the exact median, 99th percentile and maximum over records with a plausible time, and how many
+    were over a minute late. Clock skew can make a lag negative.
+    """
     return audits.ingest_lag_daily(Dataset(spark, data_dir).topic())
 
 

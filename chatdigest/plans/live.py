@@ -23,7 +23,10 @@ def _caught_up(kind: type[live.LiveTable], data: Dataset, *tables: str, **option
 
 
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current text and summary of each message, after all edits."""
+    """Follow the updates into a table of what each message says now, with its summary.
+
+    The latest edit wins, also if it arrived before the original or without one.
+    """
     return _caught_up(live.CurrentMessages, Dataset(spark, data_dir), "bot_updates")
 
 
@@ -33,7 +36,10 @@ FROM {sql.one_per_message(sql.VERSIONS, "edited DESC, edit_date DESC NULLS LAST,
 
 
 def stream_chat_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chat with its current name, its size, and its first and last activity."""
+    """Follow the messages into a lookup table of chats.
+
+    A chat's name is the one on its newest named message, so a late message can't undo a renaming.
+    """
     return _caught_up(live.ChatDirectory, Dataset(spark, data_dir), "chat_messages")
 
 
@@ -44,7 +50,7 @@ FROM {_PLACED} GROUP BY id_chat"""
 
 
 def live_group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat activity panel, kept current from the topic."""
+    """Follow the topic into the chat activity panel, which so needs neither index nor summaries."""
     return _caught_up(live.GroupActivityPanel, Dataset(spark, data_dir), "topic_records")
 
 
@@ -52,7 +58,7 @@ TOPIC_GROUP_ACTIVITY_SQL = group_activity_sql(sql.DECODED)
 
 
 def live_daily_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 20 commonest summary words, kept current as messages arrive."""
+    """Follow the messages into a term panel per Rome day. A late message updates its own day."""
     data = Dataset(spark, data_dir)
     return _caught_up(live.DailyTerms, data, "chat_messages", stop_words=data.stop_words())
 
@@ -65,7 +71,10 @@ SELECT day, term, rank, doc_count FROM {sql.top("counts", "doc_count DESC, term"
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chat's messages and mean text length over the last hour, every quarter of an hour."""
+    """Follow the messages into hour-long windows that start every 15 minutes, to show bursts per chat.
+
+    A message counts in four windows, and windows without messages have no row.
+    """
     return _caught_up(live.SlidingActivity, Dataset(spark, data_dir), "chat_messages")
 
 
@@ -76,7 +85,10 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM {_PLACED}) GROUP BY ALL"""
 
 
 def stream_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations of each chat, kept current as messages arrive in any order."""
+    """Follow the messages into a table of conversations, which end at pauses of over 30 minutes.
+
+    A late message can fill such a pause; the two conversations are then replaced by one.
+    """
     return _caught_up(live.Conversations, Dataset(spark, data_dir), "chat_messages")
 
 
@@ -89,7 +101,10 @@ GROUP BY id_chat, conversation"""
 
 
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each answerable document with the receipt that shows it answered within an hour, if any."""
+    """Follow index and receipts together, to check the promise of a reply within the hour.
+
+    Each answerable document has a row, with the first delivery receipt of that hour or else nulls.
+    """
     return _caught_up(live.ReplyMatches, Dataset(spark, data_dir), "message_index", "send_receipts")
 
 

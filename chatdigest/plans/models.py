@@ -37,7 +37,11 @@ def abstractive_conversation_summaries(spark: SparkSession, data_dir: str) -> Da
 
 
 def theme_classification(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
-    """Learn themes from the earlier labels, save the model, and give every text a theme."""
+    """Extend the readers' theme labels to every text with a term, and save the classifier.
+
+    It learns from labelled documents before ``train_before``, and its accuracy on the other labelled
+    ones is logged.
+    """
     data = Dataset(spark, data_dir)
     result = classify_themes(data.index(), data.theme_labels(), train_before, data.stop_words())
     result.model.save(spark, f"{workspace(spark)}/model")
@@ -45,13 +49,20 @@ def theme_classification(spark: SparkSession, data_dir: str, train_before: str =
 
 
 def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the texts into eight themes without labels, each described by its words."""
+    """Suggest eight themes where nobody has labelled any, each named by up to five of its terms.
+
+    The labels play no part in finding them; their agreement with the result is logged.
+    """
     data = Dataset(spark, data_dir)
     return discover_themes(data.index(), data.theme_labels(), stop_words=data.stop_words()).documents
 
 
 def learned_sentence_summaries(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
-    """Learn from earlier summaries which sentence matters, save the model, and apply it to later texts."""
+    """Imitate the stored summaries with a model that only picks a sentence, and save that model.
+
+    Returns its choice for each text of several sentences from ``train_before`` on, none of which it has
+    seen. How it compares with taking the first sentence is logged.
+    """
     data = Dataset(spark, data_dir)
     result = learn_sentence_summaries(data.index(), train_before, data.stop_words())
     result.model.save(spark, f"{workspace(spark)}/model")
@@ -59,7 +70,10 @@ def learned_sentence_summaries(spark: SparkSession, data_dir: str, train_before:
 
 
 def summary_length_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each summary's length against what its text's length leads one to expect."""
+    """Flag summaries that may be cut short or padded: over three times off what their text's length predicts.
+
+    The prediction is a power law fitted to the whole index, whose coefficients are logged.
+    """
     index = Dataset(spark, data_dir).index(light=True)
     return LengthFit.of(index).compare(index)
 

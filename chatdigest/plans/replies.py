@@ -38,7 +38,11 @@ waiting AS (
 
 
 def reply_bot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the index as a stream, answer every answerable document, and return the outbox."""
+    """Run the reply job over the index, and return its outbox.
+
+    Each document with a message key, a summary and a time after the Unix epoch gets one reply, however
+    late it arrived.
+    """
     work = workspace(spark)
     index = Dataset(spark, data_dir).path("message_index")
     wait_for(jobs.reply_stream(spark, index, f"{work}/outbox", f"{work}/checkpoint"))
@@ -49,7 +53,10 @@ REPLIES_SQL = f"SELECT * FROM {sql.REPLIES}"
 
 
 def updates_to_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole bot: stream raw updates through the topic and the index, and return the outbox."""
+    """Run producer, main job and reply job one after the other, and return the outbox.
+
+    Each stage reads what the one before it stored, as in production.
+    """
     work = workspace(spark)
     updates = Dataset(spark, data_dir).path("bot_updates")
     jobs.run_bot(spark, updates, f"{work}/topic", f"{work}/index", f"{work}/outbox", f"{work}/checkpoint")
@@ -62,7 +69,11 @@ FROM {sql.enriched(sql.PRODUCED)} WHERE event_ms > 0 AND {sql.HAS_KEY}"""
 
 
 def reply_bot_paged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the whole index oldest first, in pages of ten, save the cursor, and return the outbox."""
+    """Work off the whole index as a polling bot would, but in one job, and return the outbox.
+
+    Replies are ordered by time, chat, message and ``doc_seq``, and numbered in pages of ten. The saved
+    cursor lets a later run go on from there.
+    """
     outbox = workspace(spark)
     replies.catch_up(Dataset(spark, data_dir).index(), outbox)
     return replies.read_pages(spark, outbox).select("doc_seq", "page", "place", *REPLY_KEY, "text")
@@ -75,7 +86,7 @@ FROM (SELECT *, row_number() OVER (ORDER BY event_ms, chat_id, reply_to_message_
 
 
 def reply_page(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor] = CURSORS) -> DataFrame:
-    """For each named cursor, the ten oldest answerable documents after it."""
+    """What one poll fetches from each named cursor: up to ten answerable documents, oldest first."""
     return _for_each(cursors, replies.reply_page, Dataset(spark, data_dir).index(light=True))
 
 
@@ -85,7 +96,7 @@ FROM waiting WHERE place <= 10"""
 
 
 def next_cursor(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor] = CURSORS) -> DataFrame:
-    """For each named cursor, how many documents wait after it, and where one page moves it."""
+    """Where one poll leaves each named cursor, and how long the queue behind it was."""
     return _for_each(cursors, replies.next_cursor, Dataset(spark, data_dir).index(light=True)).drop("doc_seq")
 
 
@@ -96,7 +107,10 @@ FROM cursors LEFT JOIN (SELECT * FROM waiting WHERE place = least(total, 10)) US
 
 
 def reply_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the replies that no receipt shows as delivered to an outbox, and return it."""
+    """Rebuild the bot's work list from the receipts when its own progress is lost, and return that outbox.
+
+    A message is owed one reply, from its last answerable document, unless some receipt has status 200.
+    """
     data, outbox = Dataset(spark, data_dir), workspace(spark)
     owed = replies.reply_backlog(data.index(), data.receipts())
     replies.reply_outbox(owed, outbox)
@@ -112,7 +126,7 @@ GROUP BY id_chat, id_message, summary HAVING count(*) FILTER (status_code = 200)
 
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chat, the replies that arrived twice or never, retry storms, and whether the bot was removed."""
+    """Show, per chat, where replying goes wrong: double answers, none, retry storms, or a ban."""
     return replies.delivery_health(Dataset(spark, data_dir).receipts())
 
 
@@ -129,7 +143,7 @@ GROUP BY chat_id"""
 
 
 def stale_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies whose message was edited into something with another summary."""
+    """List the replies to correct, because an edit has since changed their message's summary."""
     return replies.stale_replies(Dataset(spark, data_dir).updates())
 
 

@@ -27,7 +27,11 @@ def index_topic(spark: SparkSession, data_dir: str, summarizer: Summarizer) -> D
 
 
 def summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: decode, summarise and index every topic record. Returns the index."""
+    """Run the main job over the whole topic, and return the index that it builds.
+
+    Every record becomes one document with a summary, both lengths and Rome time, even a repeated or
+    unreadable one.
+    """
     return index_topic(spark, data_dir, lead_summary)
 
 
@@ -36,7 +40,11 @@ SELECT {sql.MESSAGE_COLUMNS}, summary, text_length, summary_length FROM {sql.enr
 
 
 def summary_stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with index, console and text log. Returns both stored outputs as log lines."""
+    """Run the main job with its index, console and text log, and return both stored outputs as log lines.
+
+    ``sink`` tells where a line was read from. Spelling both alike shows that they hold the same
+    documents.
+    """
     work = workspace(spark)
     topic = Dataset(spark, data_dir).path("topic_records")
     wait_for(jobs.summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint", log=f"{work}/log"))
@@ -49,7 +57,11 @@ SELECT unnest(['index', 'log']) AS sink, {sql.LOG_LINE} AS line FROM {sql.enrich
 
 
 def stream_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job without repeats: index each message once, from its first record."""
+    """Run the main job so that a resent message is neither summarised nor answered again.
+
+    Returns one document per message, from its record with the lowest offset. Records that name no
+    message are passed over.
+    """
     work = workspace(spark)
     topic = Dataset(spark, data_dir).path("topic_records")
     wait_for(jobs.unique_summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint"))
@@ -63,7 +75,10 @@ FROM {sql.enriched(sql.one_per_message(sql.DECODED, "record_offset"))}"""
 
 
 def summarize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored message beside its summary."""
+    """Summarise the stored messages in one batch, one row out for each row in.
+
+    Uses the lead summariser; :func:`chatdigest.operators.enrich.summarize` takes any other.
+    """
     return enrich.summarize(Dataset(spark, data_dir).messages().select(*MESSAGE_KEY, "text"))
 
 
@@ -71,7 +86,10 @@ MESSAGE_SUMMARIES_SQL = f"SELECT id_chat, id_message, text, {sql.summary('text')
 
 
 def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's input for each message, and how many words its limit of 512 tokens cuts off."""
+    """Show what a model would be given for each message with a text, and how much it would never see.
+
+    Words count as tokens here, and the prompt's prefix takes one of the 512.
+    """
     return enrich.summary_prompts(Dataset(spark, data_dir).messages())
 
 
@@ -82,7 +100,10 @@ FROM (SELECT *, {sql.words("text")} AS w FROM chat_messages WHERE text <> '')"""
 
 
 def enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new index in batch from the stored messages, and return it."""
+    """Index messages that never went through the topic, and return the index.
+
+    The documents are like those of the main job, so both can share an index.
+    """
     index = f"{workspace(spark)}/index"
     maintenance.backfill(Dataset(spark, data_dir).messages(), index)
     added = ["event_ms", "summary", "text_length", "summary_length"]
@@ -94,7 +115,10 @@ SELECT {sql.MESSAGE_COLUMNS}, event_ms, summary, text_length, summary_length FRO
 
 
 def text_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the index to a text log, and return the log's lines."""
+    """Write the index out for people to read and grep, and return the log's lines.
+
+    Line breaks inside a message are escaped, so each document takes exactly one line.
+    """
     log = workspace(spark)
     append_log(Dataset(spark, data_dir).index(), log, "index")
     return read_log(spark, log)
@@ -104,7 +128,11 @@ LOG_LINES_SQL = f"SELECT {sql.LOG_LINE} AS line FROM {sql.DOCUMENTS}"
 
 
 def summary_compression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chat, how much reading the summaries save, and how often they outgrow their message."""
+    """Tell where summarising pays, one row per chat and band of text length.
+
+    A ``ratio`` near or above 1, usual for short texts, means that the replies add reading instead of
+    saving it.
+    """
     return quality.summary_compression(Dataset(spark, data_dir).index(light=True))
 
 
@@ -118,7 +146,10 @@ GROUP BY 1, 2"""
 
 
 def summary_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much of its text the summary covers, and which words the model added."""
+    """Spot summaries that stray from their message, one row per document with a text and a summary.
+
+    Low ``grounded`` and a long ``added`` point to invented words; low ``coverage`` to omissions.
+    """
     data = Dataset(spark, data_dir)
     return quality.summary_fidelity(data.index(), data.stop_words())
 

@@ -18,7 +18,10 @@ _OCCURRENCES_SQL = f"""(
 
 
 def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that the index holds for each document's text and summary."""
+    """Show what panels and searches see of each document: the terms of both fields, in order.
+
+    A null field stays null, and one without terms gives the empty string.
+    """
     data = Dataset(spark, data_dir)
     return terms.analysed_fields(data.index(), data.stop_words())
 
@@ -31,7 +34,11 @@ FROM message_index LEFT JOIN {_OCCURRENCES_SQL} USING (doc_seq) GROUP BY doc_seq
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the analysed fields as a table to look documents up in by word, and return it."""
+    """Write the inverted index of texts and summaries, and return it.
+
+    With it, :func:`chatdigest.operators.search.look_up` finds a word's documents without tokenising
+    anything.
+    """
     data = Dataset(spark, data_dir)
     return search.write_term_postings(data.index(), f"{workspace(spark)}/terms", data.stop_words())
 
@@ -46,7 +53,10 @@ def search_messages(
     data_dir: str,
     searches: Sequence[str] = ("build deploy hotfix", "Invoice approval", "the CAFÉ"),
 ) -> DataFrame:
-    """The ten best matches of each search, with their summaries."""
+    """Answer free-text searches with ten documents each, ranked by BM25 and shown by their summaries.
+
+    One shared term is enough to match. Equal scores go to the earlier document.
+    """
     data = Dataset(spark, data_dir)
     return search.search_messages(data.index(), searches, stop_words=data.stop_words())
 
@@ -66,7 +76,10 @@ FROM {sql.top("scored", "round(score, 6) DESC, doc_seq", 10, "search")} JOIN mes
 
 
 def chat_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five summary words that set each chat apart from the others."""
+    """Label each chat with five summary terms that are frequent there and used by few other chats.
+
+    A term that every chat uses says nothing and is left out.
+    """
     data = Dataset(spark, data_dir)
     return terms.chat_keywords(data.index(), stop_words=data.stop_words())
 
@@ -82,7 +95,10 @@ FROM {sql.top("(SELECT * FROM scored WHERE score > 0)", "round(score, 6) DESC, t
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten summary words that rose most in each week."""
+    """Surface new subjects: per Rome week, the ten summary terms that grew by the greatest factor.
+
+    Both weeks' counts are raised by one, and a term needs three documents, so that one-offs don't lead.
+    """
     data = Dataset(spark, data_dir)
     return terms.trending_terms(data.index(), stop_words=data.stop_words())
 
@@ -101,7 +117,10 @@ FROM {sql.top("rising", "growth DESC, doc_count DESC, term", 10, "week")}"""
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word of the word cloud, the five words that most often share a summary with it."""
+    """Give each word of the large word cloud some context: its five most frequent companions in summaries.
+
+    ``share`` is the part of the word's documents that also have the companion.
+    """
     data = Dataset(spark, data_dir)
     return terms.related_terms(data.index(), stop_words=data.stop_words())
 

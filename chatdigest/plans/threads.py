@@ -26,7 +26,10 @@ threaded AS (
 
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with the root of its thread and its depth."""
+    """Place each message in its thread: the number of the first message, and the replies in between.
+
+    A reply to a message that is absent or not earlier starts a thread of its own.
+    """
     return threads.reply_threads(Dataset(spark, data_dir).updates())
 
 
@@ -34,7 +37,10 @@ REPLY_THREADS_SQL = f"{_THREADED_SQL} SELECT * FROM threaded"
 
 
 def thread_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each thread by how it opened, how it ended and how many took part."""
+    """Show where each discussion began and where it landed, by the summaries of its first and last text.
+
+    A message that nobody replied to is no discussion and has no row.
+    """
     return threads.thread_digests(Dataset(spark, data_dir).updates())
 
 
@@ -47,12 +53,18 @@ GROUP BY id_chat, root_message HAVING count(*) >= 2"""
 
 
 def sender_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Senders by the replies they draw, where replies from influential senders count more."""
+    """Find whose messages set the agenda, by PageRank over who replies to whom.
+
+    Every reply to someone else is one link. The scores sum to 1.
+    """
     return threads.sender_influence(Dataset(spark, data_dir).updates())
 
 
 def sender_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles of people who reply to one another, across chats."""
+    """Find the working groups behind the chats: people linked by replies in both directions.
+
+    A circle is named after its lowest sender id. Someone without such a link forms their own.
+    """
     return threads.sender_circles(Dataset(spark, data_dir).updates())
 
 
