@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import DEFAULT_ZONE
+from chatdigest.models.classification import classify_themes
 from chatdigest.models.inference import model_summarizer
 from chatdigest.models.loaders import named_model
 from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries
-from chatdigest.models.themes import ThemeModel, classify_themes
+from chatdigest.models.themes import ThemeModel
 from chatdigest.operators import audits, delivery, maintenance, panels, replies
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.search import search_messages
@@ -71,99 +72,125 @@ _OPTIONS = {
     },
 }
 
+_COMMANDS: list[Callable] = []
 
+
+def _command(function: Callable) -> Callable:
+    _COMMANDS.append(function)
+    return function
+
+
+@_command
 def produce(spark, updates, topic, checkpoint, pace):
     """Publish the text messages among raw updates to the topic."""
     wait_for(jobs.producer_stream(spark, updates, topic, checkpoint, pace))
 
 
+@_command
 def collect(spark, messages, topic, checkpoint, pace):
     """Publish posted message records to the topic."""
     wait_for(jobs.collector_stream(spark, messages, topic, checkpoint, pace))
 
 
+@_command
 def archive_topic(spark, topic, archive, checkpoint, pace):
     """Copy the topic's records to a table."""
     wait_for(jobs.archive_stream(spark, topic, archive, checkpoint, pace))
 
 
+@_command
 def summarize(spark, topic, index, checkpoint, summarizer, zone, log, pace):
     """Summarise and index every topic record."""
     wait_for(jobs.summary_stream(spark, topic, index, checkpoint, summarizer, zone, log, pace))
 
 
+@_command
 def summarize_unique(spark, topic, index, checkpoint, summarizer, zone, pace):
     """Summarise and index each message once, however often it is sent."""
     wait_for(jobs.unique_summary_stream(spark, topic, index, checkpoint, summarizer, zone, pace))
 
 
+@_command
 def reply(spark, index, outbox, checkpoint, pace):
     """Append a reply to the outbox for each new document."""
     wait_for(jobs.reply_stream(spark, index, outbox, checkpoint, pace))
 
 
+@_command
 def bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, pace):
     """Run produce, summarize and reply together."""
     jobs.run_bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, pace)
 
 
+@_command
 def keep(spark, kind, sources, table, checkpoint, pace):
     """Keep one of the live tables current."""
     wait_for(_LIVE_TABLES[kind](spark, table).start(*sources, checkpoint, pace=pace))
 
 
+@_command
 def catch_up(spark, index, outbox):
     """Append the replies after the outbox's saved cursor, oldest first and in pages."""
     replies.catch_up(read_index(spark, index), outbox)
 
 
+@_command
 def backlog(spark, index, receipts, outbox):
     """Append a reply to the outbox for each message that no receipt shows as answered."""
     owed = replies.reply_backlog(read_index(spark, index), read_table(spark, receipts, RECEIPT))
     replies.reply_outbox(owed, outbox)
 
 
+@_command
 def deliver(spark, outbox, table, sender):
     """Send the outbox's untried replies, and record each one's status in a table."""
     delivery.deliver_replies(read_table(spark, outbox, REPLY), table, resolve_name(sender))
 
 
+@_command
 def dashboard(spark, pattern, start, end, output, stop_words):
     """Write one table per dashboard panel."""
     panels.write_dashboard(spark, pattern, start, end, output, stop_words)
 
 
+@_command
 def search(spark, index, searches, stop_words):
     """Print the best matches of each search."""
     found = search_messages(read_index(spark, index), searches, stop_words=stop_words)
     found.orderBy("search", "rank").show(10 * len(searches), truncate=False)
 
 
+@_command
 def export(spark, index, start, end, output):
     """Write the documents of a time range."""
     maintenance.export_time_range(read_index(spark, index), start, end, output)
 
 
+@_command
 def backfill(spark, messages, index, load, summarizer, zone):
     """Summarise and index stored messages in batch."""
     maintenance.backfill(read_table(spark, messages, MESSAGE), index, load, summarizer, zone)
 
 
+@_command
 def deduplicate(spark, index, output):
     """Write a new index with one document per message."""
     maintenance.write_deduplicated(read_index(spark, index), output)
 
 
+@_command
 def resummarize(spark, index, output, summarizer):
     """Write a new index with every text summarised again."""
     maintenance.write_resummarized(read_index(spark, index), output, summarizer)
 
 
+@_command
 def split_monthly(spark, index, output, load):
     """Append an index's documents to one index per month."""
     append_monthly(read_index(spark, index), output, load)
 
 
+@_command
 def merge(spark, index, topic, table, summarizer, zone):
     """Merge the topic by message into a table that starts as the index."""
     merged = maintenance.MergedIndex(spark, table)
@@ -171,47 +198,46 @@ def merge(spark, index, topic, table, summarizer, zone):
     merged.merge(read_topic(spark, topic), summarizer=summarizer, zone=zone)
 
 
-def roll_up(spark, index, archive, table, summarizer, zone):
+@_command
+def roll_up(spark, index, topic, table, checkpoint, summarizer, zone, pace):
     """Fold new topic records into a daily rollup that starts from the index."""
     rollup = DailyRollup(spark, table, zone)
     rollup.seed(read_index(spark, index))
-    rollup.refresh(read_topic(spark, archive), summarizer)
+    wait_for(jobs.rollup_stream(spark, topic, rollup, checkpoint, summarizer, pace))
 
 
+@_command
 def validate(spark, topic, output, load):
     """Split the topic into accepted messages and a quarantine."""
     audits.validate_topic(read_topic(spark, topic), output, load)
 
 
+@_command
 def learn_themes(spark, index, labels, train_before, saved_model, stop_words):
     """Learn themes from labelled documents, log the accuracy and save the model."""
     themes = read_table(spark, labels, THEME_LABEL)
     classify_themes(read_index(spark, index), themes, train_before, stop_words).model.save(spark, saved_model)
 
 
+@_command
 def classify(spark, index, saved_model, output):
     """Write the theme that a saved model gives each document."""
     themed = ThemeModel.load(spark, saved_model).classify(read_index(spark, index))
     themed.select("doc_seq", "theme").write.parquet(output)
 
 
+@_command
 def learn_sentences(spark, index, train_before, saved_model, stop_words):
     """Learn a sentence summariser from stored summaries, log its overlap and save it."""
     learn_sentence_summaries(read_index(spark, index), train_before, stop_words).model.save(spark, saved_model)
 
 
+@_command
 def report(spark, plan, data, output):
     """Run any plan over a folder of input tables and write its result."""
     resolve_name(f"chatdigest.plans.{plan}")(spark, data).write.parquet(output)
 
 
-COMMANDS = (
-    *(produce, collect, archive_topic, summarize, summarize_unique, reply, bot, keep, catch_up, backlog, deliver),
-    *(dashboard, search, export, backfill, deduplicate, resummarize, split_monthly, merge, roll_up, validate),
-    *(learn_themes, classify, learn_sentences, report),
-)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = vars(_parser().parse_args(argv))
@@ -230,7 +256,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chatdigest", description="Summarise, index, answer and analyse chats.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in _COMMANDS:
         name = command.__name__.replace("_", "-")
         _add_options(commands.add_parser(name, help=command.__doc__, description=command.__doc__), command)
     return parser

@@ -9,11 +9,11 @@ from chatdigest.functions.summaries import MAX_PROMPT_TOKENS, MAX_SUMMARY_TOKENS
 from chatdigest.functions.text import single_spaced
 from chatdigest.functions.times import whole_seconds
 from chatdigest.models.tokens import Splitter, word_pieces
-from chatdigest.operators.conversations import MAX_PAUSE_SECONDS, joined_in_order, time_slot, with_conversation_start
+from chatdigest.operators.conversations import MAX_PAUSE_SECONDS, time_slot, with_conversation_start
 from chatdigest.operators.enrich import summarize
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.ordered import with_preceding_sum
-from chatdigest.operators.rows import latest_per_key
+from chatdigest.operators.rows import joined_in_order, latest_per_key
 from chatdigest.schemas import MESSAGE_KEY
 from chatdigest.sources.scratch import materialize
 

@@ -1,33 +1,26 @@
-"""Themes of messages, learned from readers' labels or from the texts alone.
+"""The theme model that classification and discovery share.
 
-Both use one model: each theme draws a message's distinct terms from its own distribution. With
-labels that is naive Bayes; without, a mixture fitted by expectation maximisation. The model has a
-bounded vocabulary, so it can be broadcast and classifying needs no shuffle.
+Each theme draws a message's distinct terms from its own distribution. The vocabulary is bounded, so
+the model can be broadcast, and giving texts a theme needs no shuffle and works on streams.
 """
 
 import logging
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, distinct_terms
-from chatdigest.functions.times import index_millis, to_millis
-from chatdigest.operators.conversations import joined_in_order
-from chatdigest.operators.documents import Instant, between_millis
-from chatdigest.operators.rows import top_per_group, with_column_once
-from chatdigest.sources.scratch import materialize
+from chatdigest.functions.text import StopWords, distinct_terms
+from chatdigest.operators.rows import with_column_once
 
 # The array helpers travel with each task, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_THEMES = 256
 _SMOOTHING = 0.5
 
 logger = logging.getLogger(__name__)
@@ -48,8 +41,8 @@ class ThemeModel:
         @F.arrow_udf("int")
         def likeliest(lists: pa.Array) -> pa.Array:
             vocabulary, weights = shared.value
-            rows, columns = _incidence(lists, vocabulary)
-            return pa.array(_sum_by(rows, weights, columns, len(lists)).argmax(axis=1), pa.int32())
+            rows, columns = incidence(lists, vocabulary)
+            return pa.array(sum_by(rows, weights, columns, len(lists)).argmax(axis=1), pa.int32())
 
         return likeliest(terms)
 
@@ -91,158 +84,31 @@ class ThemeResult:
     agreement: float | None
     baseline: float | None
 
-
-def train_classifier(labelled: DataFrame, vocabulary_size: int = 1 << 15) -> ThemeModel:
-    """Naive Bayes over the commonest terms, from rows with distinct ``terms`` and a ``theme``."""
-    sizes = labelled.groupBy("theme").count().orderBy("theme").limit(MAX_THEMES + 1).collect()
-    if len(sizes) > MAX_THEMES:
-        raise ValueError(f"The labels have more than {MAX_THEMES} themes")
-    themes = [row.theme for row in sizes]
-    if not themes:
-        return ThemeModel([], [], np.zeros((1, 0)))
-    by_theme = F.array(*(F.count_if(F.col("theme") == theme) for theme in themes))
-    terms = labelled.select("theme", F.explode("terms").alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("total"), by_theme.alias("by_theme"))
-    commonest = counts.orderBy(F.desc("total"), "term").limit(vocabulary_size).collect()
-    table = np.array([*(row.by_theme for row in commonest), [row["count"] for row in sizes]], dtype=float)
-    return ThemeModel(themes, [row.term for row in commonest], _log_probabilities(table))
-
-
-def classify_themes(
-    index: DataFrame, labels: DataFrame, train_before: Instant, stop_words: StopWords = ENGLISH_STOP_WORDS
-) -> ThemeResult:
-    """Learn from the labelled documents before a time, and give every text with a term a ``theme``.
-
-    ``split`` is ``train``, ``unlabelled``, or ``test`` for the other labelled documents, on which
-    the agreement is measured.
-    """
-    cut = to_millis(train_before)
-    training = _with_terms(between_millis(index, None, cut - 1).join(labels, "doc_seq"), stop_words)
-    # Copies of a text would make its rare words look like strong evidence.
-    model = train_classifier(materialize(training.select("terms", "theme").distinct()))
-
-    # The labels join after the prediction, so that no text is shuffled for it.
-    predicted = _with_terms(index, stop_words).withColumn("theme", model.theme(index.sparkSession, F.col("terms")))
-    split = (
-        F.when(F.col("label").isNull(), "unlabelled")
-        .when(index_millis(F.col("timestamp")) < cut, "train")
-        .otherwise("test")
-    )
-    joined = predicted.join(labels.withColumnRenamed("theme", "label"), "doc_seq", "left")
-    themed = materialize(joined.select("doc_seq", split.alias("split"), "theme", "label"))
-
-    tested = themed.where(F.col("split") == "test").groupBy("label")
-    per_label = tested.agg(F.count("*").alias("size"), F.count_if(F.col("theme") == F.col("label")).alias("right"))
-    total, right, commonest = per_label.agg(F.sum("size"), F.sum("right"), F.max("size")).first()
-    return _reported(themed.drop("label"), model, total, right, commonest)
-
-
-def fit_mixture(
-    documents: DataFrame,
-    clusters: int = 8,
-    passes: int = 8,
-    restarts: int = 4,
-    vocabulary_size: int = 2048,
-    seed: int = 0,
-) -> ThemeModel:
-    """Find themes in rows with distinct ``terms``.
-
-    A pass is one scan, in which each task sums expected term counts for all random restarts at
-    once. Halfway through, only the restart that explains the texts best goes on.
-    """
-    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").limit(vocabulary_size).collect()
-    # A rare term ties its few texts to wherever they happened to start.
-    commonest = [row for place, row in enumerate(commonest) if row["count"] >= 10 or place < 16 * clusters]
-    vocabulary = [row.term for row in commonest]
-
-    frequencies = np.array([*(row["count"] for row in commonest), 1], dtype=float)[:, None]
-    noise = np.random.default_rng(seed).lognormal(sigma=0.3, size=(len(frequencies), restarts * clusters))
-    weights = _log_probabilities(frequencies * noise)
-    for number in range(passes):
-        expected, fit = _expected_counts(documents, vocabulary, weights, weights.shape[1] // clusters)
-        if number == passes // 2:
-            expected = np.split(expected, restarts, axis=1)[fit.argmax()]
-        weights = _log_probabilities(expected)
-    return ThemeModel([str(number) for number in range(clusters)], vocabulary, weights)
-
-
-def discover_themes(
-    index: DataFrame,
-    labels: DataFrame,
-    clusters: int = 8,
-    keywords: int = 5,
-    stop_words: StopWords = ENGLISH_STOP_WORDS,
-) -> ThemeResult:
-    """Give every text with a term a ``cluster``, described by ``keywords``.
-
-    The labels only measure the result: the agreement is the share of labelled documents whose label
-    is the commonest in their cluster.
-    """
-    documents = materialize(_with_terms(index, stop_words).select("doc_seq", "terms"))
-    model = fit_mixture(documents, clusters)
-    clustered = documents.withColumn("cluster", model.theme_number(index.sparkSession, F.col("terms")))
-
-    counts = clustered.select("cluster", F.explode("terms").alias("term")).groupBy("cluster", "term").count()
-    concentration = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
-    scored = counts.withColumn("score", F.col("count") * concentration * concentration)
-    telling = top_per_group(scored, ["cluster"], [F.desc("score"), "term"], keywords)
-    # One row per cluster is broadcast.
-    names = F.broadcast(telling.groupBy("cluster").agg(joined_in_order("term", ["rank"], " ").alias("keywords")))
-    described = materialize(clustered.join(names, "cluster", "left").select("doc_seq", "cluster", "keywords"))
-
-    cells = materialize(described.join(labels, "doc_seq").groupBy("cluster", "theme").count())
-    right = cells.groupBy("cluster").agg(F.max("count").alias("right")).agg(F.sum("right")).scalar()
-    per_label = cells.groupBy("theme").agg(F.sum("count").alias("size"))
-    totals = per_label.agg(F.sum("size").alias("total"), F.max("size").alias("commonest"))
-    return _reported(described, model, *totals.select("total", right, "commonest").first())
-
-
-def _with_terms(index: DataFrame, stop_words: StopWords) -> DataFrame:
+    @classmethod
+    def reported(
+        cls, documents: DataFrame, model: ThemeModel, labelled: int | None, right: int, commonest: int
+    ) -> "ThemeResult":
+        """The result for counts of labelled documents: all, the agreeing, and those of the commonest label."""
+        if not labelled:
+            logger.info("There are no labelled documents to measure the themes with")
+            return cls(documents, model, 0, None, None)
+        agreement, baseline = right / labelled, commonest / labelled
+        logger.info("Themes agree with %.3f of %d labels; the commonest label has %.3f", agreement, labelled, baseline)
+        return cls(documents, model, labelled, agreement, baseline)
+
+
+def with_terms(index: DataFrame, stop_words: StopWords) -> DataFrame:
+    """The documents whose text has a term, with its distinct ``terms``."""
     return with_column_once(index, "terms", distinct_terms(F.col("text"), stop_words)).where(F.size("terms") > 0)
 
 
-def _reported(documents, model, total, right, commonest) -> ThemeResult:
-    if not total:
-        logger.info("No labelled documents are left to measure the themes with")
-        return ThemeResult(documents, model, 0, None, None)
-    result = ThemeResult(documents, model, total, right / total, commonest / total)
-    logger.info("Themes agree with %.3f of %d labels; the commonest has %.3f", result.agreement, total, result.baseline)
-    return result
-
-
-def _expected_counts(
-    documents: DataFrame, vocabulary: list[str], weights: np.ndarray, restarts: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The term and document counts that the weights lead each theme to expect, and each restart's fit."""
-    terms = pa.array(vocabulary, pa.string())
-    height, width = weights.shape
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The extra last row carries the restarts' log likelihoods.
-        sums = np.zeros((height + 1, width))
-        for batch in batches:
-            rows, columns = _incidence(batch.column(0), terms)
-            scores = _sum_by(rows, weights, columns, len(batch)).reshape(len(batch), restarts, -1)
-            likelihoods = np.logaddexp.reduce(scores, axis=2, keepdims=True)
-            sums[:-1] += _sum_by(columns, np.exp(scores - likelihoods).reshape(-1, width), rows, height)
-            sums[-1, :restarts] += likelihoods.sum(axis=(0, 2))
-        yield pa.record_batch([np.arange(height + 1), *np.ascontiguousarray(sums.T)], names=["row", *names])
-
-    names = [f"theme{number}" for number in range(width)]
-    schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    totals = documents.select("terms").mapInArrow(partial_sums, schema).groupBy("row").sum(*names)
-    sums = np.array(totals.toArrow().sort_by("row").drop_columns("row").columns).T
-    return sums[:-1], sums[-1, :restarts]
-
-
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """From counts per term and theme, with a last row of documents per theme."""
+def log_probabilities(counts: np.ndarray) -> np.ndarray:
+    """Model weights from counts per term and theme, with a last row of documents per theme."""
     terms, documents = counts[:-1] + _SMOOTHING, counts[-1:] + _SMOOTHING
     return np.log(np.vstack([terms / terms.sum(axis=0), documents / documents.sum()]))
 
 
-def _incidence(lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def incidence(lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Which list has which weight row: one entry for each known term, and one for the priors."""
     positions = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
@@ -250,6 +116,6 @@ def _incidence(lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.nd
     return np.append(rows[known], everyone), np.append(positions[known], np.full_like(everyone, len(vocabulary)))
 
 
-def _sum_by(targets: np.ndarray, matrix: np.ndarray, sources: np.ndarray, height: int) -> np.ndarray:
+def sum_by(targets: np.ndarray, matrix: np.ndarray, sources: np.ndarray, height: int) -> np.ndarray:
     """Add each source row of a matrix into its target row of a new one."""
     return np.column_stack([np.bincount(targets, column[sources], height) for column in np.ascontiguousarray(matrix.T)])

@@ -7,7 +7,6 @@ descending with nulls last, and then by their value. Counts are exact on any num
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ from chatdigest.operators.rows import top_per_group, top_rows
 # Aggregate expressions by name, such as {"avg_text_length": F.avg("text_length")}.
 Metrics = Mapping[str, Column]
 
+_MAX_BROADCAST_PATHS = 100_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -77,19 +78,20 @@ def nested_top_terms(rows: DataFrame, levels: Sequence[Field], metrics: Metrics
     row per complete path, with ``<level>``, ``<level>_rank`` and ``<level>_<metric>`` for each level
     and ``rank`` for the order of display.
 
-    Each level aggregates only the rows of the paths kept so far. Those paths are broadcast; there
-    are at most as many as the product of the levels' sizes.
+    Each level aggregates only the rows of the paths kept so far. There are at most as many of those
+    as the product of the levels' sizes, and up to a limit they are broadcast.
     """
     metrics = metrics or _doc_count()
-    kept, path = None, []
+    candidates, parents, path, most_paths = rows, [], [], 1
     for level in levels:
-        parents = kept.columns if path else []
-        candidates = level.assign(rows.join(F.broadcast(kept), path) if path else rows)
-        buckets = candidates.groupBy(*parents, level.name).agg(*_named(metrics, f"{level.name}_"))
+        buckets = level.assign(candidates).groupBy(*parents, level.name).agg(*_named(metrics, f"{level.name}_"))
         order = _best_first(f"{level.name}_{next(iter(metrics))}", level.name)
         kept = top_per_group(buckets, path, order, level.size, f"{level.name}_rank")
-        rows, path = level.assign(rows), [*path, level.name]
-    return top_rows(kept, [f"{name}_rank" for name in path], prod(level.size for level in levels))
+
+        parents, path, most_paths = kept.columns, [*path, level.name], most_paths * level.size
+        rows = level.assign(rows)
+        candidates = rows.join(F.broadcast(kept) if most_paths <= _MAX_BROADCAST_PATHS else kept, path)
+    return top_rows(kept, [f"{name}_rank" for name in path], most_paths)
 
 
 def _doc_count() -> Metrics:

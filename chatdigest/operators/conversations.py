@@ -10,7 +10,7 @@ from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import DEFAULT_ZONE, local_date
 from chatdigest.operators.documents import current_messages
 from chatdigest.operators.joins import salted_lookup
-from chatdigest.operators.rows import top_per_group
+from chatdigest.operators.rows import joined_in_order, top_per_group
 from chatdigest.operators.terms import count_summary_terms
 from chatdigest.sources.scratch import materialize
 
@@ -79,8 +79,3 @@ def conversation_digests(
     listed = commonest.groupBy(key).agg(joined_in_order("term", ["rank"], " ").alias("keywords"))
     digests = conversations.join(listed, key, "left").fillna({"keywords": ""})
     return digests.withColumnRenamed("conversation", "start_ms")
-
-
-def joined_in_order(column: str, order: list[str], separator: str) -> Column:
-    """An aggregate that joins a column's strings in ``order``. For groups of bounded size only."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, column)))[column], separator)

@@ -1,6 +1,6 @@
 """From raw updates to messages, and between messages and topic payloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatdigest.functions.payloads import chat_name, encode_message, parse_message
@@ -29,7 +29,7 @@ def updates_to_messages(updates: DataFrame) -> DataFrame:
 def message_versions(updates: DataFrame) -> DataFrame:
     """Every version of a message's text that the updates hold, as first written or as edited."""
 
-    def version(post: str, edited: bool):
+    def version(post: str, edited: bool) -> Column:
         edit_date = F.col(f"{post}.edit_date") if edited else F.lit(None).cast("timestamp")
         return F.struct(
             F.col(f"{post}.chat.id").alias("id_chat"),

@@ -1,7 +1,7 @@
 """Batch jobs that fill, clean, merge and export indexes."""
 
-import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,20 +88,16 @@ class MergedIndex:
         if self.documents.is_new():
             self._apply(index.select(*DOCUMENT.fieldNames()), "seed", lambda documents: documents)
 
-    def merge(
-        self,
-        records: DataFrame,
-        load: str | None = None,
-        summarizer: Summarizer = lead_summary,
-        zone: str = DEFAULT_ZONE,
-    ) -> int:
-        """Replace or add each message's document from its last record. Returns the new version.
+    def merge(self, records: DataFrame, summarizer: Summarizer = lead_summary, zone: str = DEFAULT_ZONE) -> int:
+        """Replace or add each message's document from its last record. Returns the merge's version.
 
+        The load is named after the records' offsets, so merging the same records again does nothing.
         Copies are dropped first, so that the summariser sees each message once.
         """
+        first, last, count = records.agg(F.min("record_offset"), F.max("record_offset"), F.count("*")).first()
         messages = decode_messages(records).withColumnRenamed("record_offset", "doc_seq")
-        load = load or uuid.uuid4().hex
-        return self._apply(messages, load, lambda rows: enrich_messages(rows, summarizer, zone))
+        enrich = partial(enrich_messages, summarizer=summarizer, zone=zone)
+        return self._apply(messages, f"{count}-records-{first}-to-{last}", enrich)
 
     def changes_since(self, version: int) -> DataFrame:
         """Every document, with the ``action`` taken on it from a version on: kept, inserted or updated."""

@@ -128,7 +128,8 @@ def saved_cursor(spark: SparkSession, outbox: str) -> tuple[Cursor, int]:
 def catch_up(index: DataFrame, outbox: str, size: int = PAGE_SIZE) -> bool:
     """Append to an outbox, in pages, the replies after its saved cursor. Returns whether there were any.
 
-    The new cursor is saved inside the same load, so replies and cursor can't get out of step.
+    The new cursor is saved inside the same load, so replies and cursor can't get out of step. A
+    document that arrives behind the cursor is missed; the reply stream and the backlog find those.
     """
     spark = index.sparkSession
     files.make_folder(spark, outbox)

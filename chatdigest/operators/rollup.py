@@ -30,19 +30,24 @@ class DailyRollup:
     def seed(self, index: DataFrame) -> None:
         """Count the documents of an index. This has no effect on a rollup that has been filled."""
         if self._table.is_new():
-            self._add(index.withColumn("record_offset", F.lit(None).cast("bigint")), "seed")
+            self._fold_in(index.withColumn("record_offset", F.lit(None).cast("bigint")), "seed")
 
     def refresh(self, records: DataFrame, summarizer: Summarizer = lead_summary) -> None:
-        """Count the topic records whose offsets lie beyond all that were counted before.
+        """Count the records beyond the highest offset counted so far; the others are skipped in the scan.
 
-        The highest counted offset is stored in the rows that it changed, so it is saved together
-        with them, and records that are applied again are skipped in the scan.
+        That offset is stored in the rows that it changed, so it is saved together with them. This
+        suits a topic whose offsets rise with arrival. One with several partitions has no such order,
+        and is streamed into :meth:`add` instead.
         """
         counted = self._table.read().agg(F.max("last_offset")).first()[0]
         if counted is not None:
             records = records.where(F.col("record_offset") > counted)
+        self.add(records, uuid.uuid4().hex, summarizer)
+
+    def add(self, records: DataFrame, load: str, summarizer: Summarizer = lead_summary) -> None:
+        """Count all of these topic records, unless a load of that name was counted before."""
         documents = records_to_documents(records, summarizer, self._zone)
-        self._add(documents.withColumnRenamed("doc_seq", "record_offset"), uuid.uuid4().hex)
+        self._fold_in(documents.withColumnRenamed("doc_seq", "record_offset"), load)
 
     def read(self) -> DataFrame:
         """Per day and chat name, the number of documents and their average lengths."""
@@ -53,7 +58,7 @@ class DailyRollup:
             F.try_divide("summary_chars", "summaries").alias("avg_summary_length"),
         )
 
-    def _add(self, documents: DataFrame, load: str) -> None:
+    def _fold_in(self, documents: DataFrame, load: str) -> None:
         day = local_date(F.col("event_ms"), self._zone).alias("day")
         added = (
             timed(documents.where(F.col("chat").isNotNull()))

@@ -1,6 +1,6 @@
 """Picking and ranking rows in ways that hold when one group has most of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,14 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= size)
 
 
-def _one_per_key(rows, keys, pick, order, aggregates) -> DataFrame:
+def joined_in_order(column: str, order: list[str], separator: str) -> Column:
+    """An aggregate that joins a column's strings in ``order``. For groups of bounded size only."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, column)))[column], separator)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Order, aggregates: Sequence[Column]
+) -> DataFrame:
     # An aggregate, so each task reduces a key's copies to one row before the shuffle.
     others = F.struct(*(name for name in rows.columns if name not in keys))
     grouped = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked"), *aggregates)

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,31 +66,37 @@ def search_messages(
     terms_of = dict(zip(searches, analysed.first()))
     wanted = sorted({term for terms in terms_of.values() for term in terms})
 
-    texts = with_column_once(index, "terms", analyze_text(F.col("text"), stop_words))
+    texts = with_column_once(index, "terms", analyze_text(F.col("text"), stop_words)).where(F.size("terms") > 0)
     hits = F.filter("terms", lambda term: term.isin(wanted)).alias("hits")
-    documents = materialize(texts.select("doc_seq", F.size("terms").alias("length"), hits).where(F.col("length") > 0))
-    having = [F.count_if(F.array_contains("hits", term)) for term in wanted]
-    total, mean_length, *doc_counts = documents.agg(F.count("*"), F.avg("length"), *having).first()
-    rarity = {term: math.log(1 + (total - n + 0.5) / (n + 0.5)) for term, n in zip(wanted, doc_counts)}
-    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (mean_length or 1))
-
-    def term_score(term: str) -> Column:
-        occurrences = F.size("hits") - F.size(F.array_remove("hits", term))
-        return rarity[term] * occurrences / (occurrences + saturation)
-
+    documents = materialize(texts.select("doc_seq", F.size("terms").alias("length"), hits))
+    score_of = _term_scores(documents, wanted)
     scores = [
-        F.struct(F.lit(text).alias("search"), reduce(add, map(term_score, terms), F.lit(0.0)).alias("score"))
+        F.struct(F.lit(text).alias("search"), sum(map(score_of.get, terms), F.lit(0.0)).alias("score"))
         for text, terms in terms_of.items()
     ]
     matches = documents.where(F.size("hits") > 0).select("doc_seq", F.inline(F.array(*scores)))
     order = [F.round("score", 6).desc(), "doc_seq"]
     best = materialize(top_per_group(matches.where(F.col("score") > 0), ["search"], order, size))
+
     # At most ``size`` numbers per search. As a filter they reach the scan, which a join's keys don't.
     winners = [row.doc_seq for row in best.select("doc_seq").collect()]
     found = index.where(F.col("doc_seq").isin(winners)).join(best, "doc_seq")
     return found.select("search", "rank", "doc_seq", "score", "summary")
 
 
+def _term_scores(documents: DataFrame, terms: Sequence[str]) -> dict[str, Column]:
+    """What each term adds to the BM25 score of a document with a ``length`` and ``hits``."""
+    having = [F.count_if(F.array_contains("hits", term)) for term in terms]
+    total, mean_length, *doc_counts = documents.agg(F.count("*"), F.avg("length"), *having).first()
+    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (mean_length or 1))
+    scores = {}
+    for term, doc_count in zip(terms, doc_counts):
+        rarity = math.log(1 + (total - doc_count + 0.5) / (doc_count + 0.5))
+        occurrences = F.size("hits") - F.size(F.array_remove("hits", term))
+        scores[term] = rarity * occurrences / (occurrences + saturation)
+    return scores
+
+
 def _occurrences(values: DataFrame) -> DataFrame:
     """How often each token occurs in each value. Sorted, equal tokens form runs, so no shuffle is needed."""
     ordered = with_column_once(values, "tokens", F.sort_array(tokens(F.col("value"))))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatdigest.models.classification import classify_themes
 from chatdigest.models.condense import conversation_summaries
+from chatdigest.models.discovery import discover_themes
 from chatdigest.models.inference import model_summarizer
 from chatdigest.models.length_fit import LengthFit
 from chatdigest.models.loaders import configured_model_name, named_model, named_splitter
 from chatdigest.models.sentences import learn_sentence_summaries
-from chatdigest.models.themes import classify_themes, discover_themes
 from chatdigest.plans.summaries import index_topic
 from chatdigest.sources.dataset import Dataset
 from chatdigest.sources.scratch import workspace

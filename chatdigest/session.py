@@ -1,6 +1,5 @@
 """The Spark session that the command line runs jobs in."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results don't depend on these settings; they suit large inputs and long-running streams.
@@ -19,7 +18,7 @@ def get_session(name: str = "chatdigest") -> SparkSession:
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName(name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+    submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)

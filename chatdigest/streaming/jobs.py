@@ -13,6 +13,7 @@ from chatdigest.operators.enrich import enrich_messages, records_to_documents
 from chatdigest.operators.ingest import decode_messages, updates_to_messages
 from chatdigest.operators.joins import having_keys
 from chatdigest.operators.replies import reply_outbox, reply_rows
+from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.rows import earliest_per_key
 from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, UPDATE
 from chatdigest.sources import files
@@ -105,6 +106,19 @@ def unique_summary_stream(
     return start_batches(pace.writer(messages.where(has_message_key()), checkpoint), append_unseen)
 
 
+def rollup_stream(
+    spark: SparkSession,
+    topic: str,
+    rollup: DailyRollup,
+    checkpoint: str,
+    summarizer: Summarizer = lead_summary,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Count each topic record into a daily rollup exactly once, in whatever order offsets arrive."""
+    writer = pace.writer(pace.topic(spark, topic), checkpoint)
+    return start_batches(writer, lambda records, load: rollup.add(records, load, summarizer))
+
+
 def reply_stream(
     spark: SparkSession, index: str, outbox: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:

@@ -7,7 +7,7 @@ Messages can arrive days late and must still count, so no job here has a waterma
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -196,7 +196,7 @@ class Conversations(LiveTable):
         return having_keys(stored.where(F.col("end_s") >= earliest - max_pause), slots.select("id_chat"))
 
     @staticmethod
-    def _merged(spans: DataFrame, together) -> DataFrame:
+    def _merged(spans: DataFrame, together: Column) -> DataFrame:
         totals = spans.groupBy("id_chat", together.alias("together")).agg(
             F.min("start_s").alias("start_s"),
             F.max("end_s").alias("end_s"),

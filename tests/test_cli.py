@@ -71,7 +71,7 @@ def test_from_updates_to_delivered_replies(spark, work, run):
 def test_commands_that_keep_a_table(spark, work, run):
     run(f"keep --kind chats --sources {MESSAGES} --table @chats {ONCE}")
     run(f"merge {INDEX} {TOPIC} --table @merged")
-    run(f"roll-up {INDEX} --archive @topic_records.parquet --table @rollup")
+    run(f"roll-up {INDEX} {TOPIC} --table @rollup --checkpoint @rolled --once")
     assert rows_of(ChatDirectory(spark, f"{work}/chats").read()) == [(-1001, "ops", 1, NOON, NOON)]
     assert rows_of(MergedIndex(spark, f"{work}/merged").documents.read(), "doc_seq") == [(2,), (4,)]
     assert rows_of(DailyRollup(spark, f"{work}/rollup").read(), "doc_count") == [(1,), (3,)]

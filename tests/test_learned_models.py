@@ -6,9 +6,11 @@ from statistics import mean
 import pytest
 
 from chatdigest.functions.times import to_millis
+from chatdigest.models.classification import classify_themes
+from chatdigest.models.discovery import discover_themes
 from chatdigest.models.length_fit import LengthFit
 from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries
-from chatdigest.models.themes import ThemeModel, classify_themes, discover_themes
+from chatdigest.models.themes import ThemeModel
 from chatdigest.operators.enrich import summarize
 from chatdigest.plans import models, sql
 from chatdigest.sources.dataset import Dataset

@@ -64,6 +64,9 @@ def test_merging_replaces_whole_documents_and_sets_keyless_rows_aside(spark, wor
     before = merged.documents.read()
     merged.merge(records)
     assert_same(merged.documents.read(), before)
+    assert read_table(spark, merged.keyless_path, DOCUMENT).count() == 2
+    merged.merge(records.where("record_offset > 10"))
+    assert_same(merged.documents.read(), before)
 
 
 def test_the_rollup_counts_no_record_twice(spark, work):
