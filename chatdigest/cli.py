@@ -57,7 +57,7 @@ _OPTIONS = {
     "sender": {"help": "package.module:function that connects to the chat service and returns a sender"},
     "saved_model": {"help": "folder of the learned model"},
     "train_before": {"help": "learn from the documents before this ISO 8601 time, and test on the rest"},
-    "kind": {"help": "which table to keep", "choices": list(_LIVE_TABLES)},
+    "kind": {"help": "which live table it is", "choices": list(_LIVE_TABLES)},
     "sources": {"help": "its input; for reply-matches the index and then the receipts", "nargs": "+"},
     "searches": {"help": "what to search for", "nargs": "+"},
     "log": {"help": "also append to this text log, and print each batch", "default": None},
@@ -123,9 +123,18 @@ def bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, pace
 
 
 @_command
-def keep(spark, kind, sources, table, checkpoint, pace):
+def keep(spark, kind, sources, table, checkpoint, summarizer, zone, stop_words, pace):
     """Keep one of the live tables current."""
-    wait_for(_LIVE_TABLES[kind](spark, table).start(*sources, checkpoint, pace=pace))
+    start = _LIVE_TABLES[kind](spark, table).start
+    offered = {"summarizer": summarizer, "zone": zone, "stop_words": stop_words, "pace": pace}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(start).parameters}
+    wait_for(start(*sources, checkpoint, **taken))
+
+
+@_command
+def snapshot(spark, kind, table, output):
+    """Write a live table's current rows as plain Parquet, for other tools to read."""
+    _LIVE_TABLES[kind](spark, table).read().write.parquet(output)
 
 
 @_command

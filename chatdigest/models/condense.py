@@ -97,7 +97,7 @@ def _transcript_pieces(messages: DataFrame, split: Splitter, part_tokens: int) -
 def _summarize_parts(pieces: DataFrame, summarizer: Summarizer) -> DataFrame:
     """Join the pieces of each part in order, and summarise it."""
     # A fixed number of tasks: inference is slow, however few bytes the parts have.
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = pieces.sparkSession.sparkContext.defaultParallelism
     parts = pieces.repartition(tasks, *_CONVERSATION, "part").groupBy(*_CONVERSATION, "part", "parts")
     joined = parts.agg(
         F.max("end_s").alias("end_s"),

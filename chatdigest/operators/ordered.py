@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatdigest.functions.literals import literal
+from chatdigest.sources import files
 from chatdigest.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -28,8 +29,9 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def task_per_slice(slices: DataFrame) -> DataFrame:
-    """Give each slice a partition of its own for a window. Hashing would put several slices in some."""
-    return slices.repartitionById(int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    """Partition the result of :func:`sliced` for a window. Hashing would put several slices in some tasks."""
+    # Each slice was written as one file.
+    return slices.repartitionById(max(files.file_count(slices), 1), SLICE)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

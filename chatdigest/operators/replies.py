@@ -121,7 +121,7 @@ def saved_cursor(spark: SparkSession, outbox: str) -> tuple[Cursor, int]:
     saved = files.matching(spark, f"{outbox}/load=pages-*")
     if not saved:
         return Cursor(), 0
-    last = spark.read.parquet(f"{saved[-1]}/_cursor/*.parquet").first()
+    last = spark.read.parquet(*files.matching(spark, f"{saved[-1]}/_cursor/*.parquet")).first()
     return Cursor(*(last[name] for name in _REPLY_ORDER)), last.page
 
 
@@ -140,8 +140,8 @@ def catch_up(index: DataFrame, outbox: str, size: int = PAGE_SIZE) -> bool:
 
     def write(folder: str) -> None:
         replies.write.parquet(folder)
-        written = spark.read.schema(replies.schema).parquet(f"{folder}/*.parquet").drop("text")
-        written.orderBy(F.desc("page"), F.desc("place")).limit(1).write.parquet(f"{folder}/_cursor")
+        # Readers of the outbox skip a folder whose name starts with an underscore.
+        replies.drop("text").orderBy(F.desc("page"), F.desc("place")).limit(1).write.parquet(f"{folder}/_cursor")
 
     return files.write_once(spark, load_path(outbox, f"pages-{last_page + 1:015d}"), write)
 

@@ -61,9 +61,9 @@ def read_index(spark: SparkSession, index: str) -> DataFrame:
     documents = reader.parquet(index)
     if MONTH not in documents.columns:
         documents = documents.withColumn(MONTH, F.lit(None))
-    elif files.matching(spark, f"{index}/*.parquet"):
+    elif loose := files.matching(spark, f"{index}/*.parquet"):
         # Spark passes over files that lie beside partition folders, as in an index that began flat.
-        documents = documents.unionByName(reader.parquet(f"{index}/*.parquet"), allowMissingColumns=True)
+        documents = documents.unionByName(reader.parquet(*loose), allowMissingColumns=True)
     return documents.select(*DOCUMENT.fieldNames(), F.col(MONTH).cast("int"))
 
 

@@ -7,7 +7,6 @@ from chatdigest.operators.delivery import read_deliveries
 from chatdigest.operators.maintenance import MergedIndex
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.sources.index import read_index
-from chatdigest.streaming.live import ChatDirectory
 from tests.support import NOON, document, message, post, rows_of, topic_record, write_dataset
 
 
@@ -70,9 +69,10 @@ def test_from_updates_to_delivered_replies(spark, work, run):
 
 def test_commands_that_keep_a_table(spark, work, run):
     run(f"keep --kind chats --sources {MESSAGES} --table @chats {ONCE}")
+    run("snapshot --kind chats --table @chats --output @plain")
     run(f"merge {INDEX} {TOPIC} --table @merged")
     run(f"roll-up {INDEX} {TOPIC} --table @rollup --checkpoint @rolled --once")
-    assert rows_of(ChatDirectory(spark, f"{work}/chats").read()) == [(-1001, "ops", 1, NOON, NOON)]
+    assert rows_of(spark.read.parquet(f"{work}/plain")) == [(-1001, "ops", 1, NOON, NOON)]
     assert rows_of(MergedIndex(spark, f"{work}/merged").documents.read(), "doc_seq") == [(2,), (4,)]
     assert rows_of(DailyRollup(spark, f"{work}/rollup").read(), "doc_count") == [(1,), (3,)]
 

@@ -30,7 +30,9 @@ def largest_share(rows, part):
 
 
 def test_slices_split_a_hot_group(rows):
-    assert largest_share(ordered.sliced(rows, ["key", "time", "id"]), ordered.SLICE) < 0.25
+    slices = ordered.sliced(rows, ["key", "time", "id"])
+    assert largest_share(slices, ordered.SLICE) < 0.25
+    assert largest_share(ordered.task_per_slice(slices), F.spark_partition_id()) < 0.25
 
 
 def test_positions_agree_with_one_window(rows):
