@@ -187,6 +187,12 @@ def deduplicate(spark, index, output):
     maintenance.write_deduplicated(read_index(spark, index), output)
 
 
+@_command
+def compact(spark, index, output):
+    """Write an index anew as few, large files in time order."""
+    maintenance.write_compacted(read_index(spark, index), output)
+
+
 @_command
 def resummarize(spark, index, output, summarizer):
     """Write a new index with every text summarised again."""
@@ -254,7 +260,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chatdigest").setLevel(logging.INFO)
     spark = get_session()
     if "once" in options:
-        options["pace"] = Pace(not options.pop("once"), options.pop("files_per_batch"))
+        options["pace"] = Pace(not options.pop("once"), options.pop("files_per_batch"), options.pop("interval"))
     if "summarizer" in options:
         options["summarizer"] = _summarizer(spark, options["summarizer"])
     if "stop_words" in options:
@@ -277,6 +283,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         if name == "pace":
             parser.add_argument("--once", action="store_true", help="stop after catching up with the input")
             parser.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
+            parser.add_argument("--interval", help="time between micro-batches, such as '1 minute'")
         else:
             option = _OPTIONS[name]
             parser.add_argument(f"--{name.replace('_', '-')}", required="default" not in option, **option)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.functions.times import DEFAULT_ZONE
-from chatdigest.operators.documents import Instant, has_message_key, time_range
+from chatdigest.operators.documents import Instant, has_message_key, time_range, with_time
 from chatdigest.operators.enrich import enrich_messages, summarize
 from chatdigest.operators.ingest import decode_messages
 from chatdigest.operators.rows import latest_per_key
@@ -46,6 +46,16 @@ def export_time_range(index: DataFrame, start: Instant | None, end: Instant | No
     return write_table(time_range(index, start, end).select(*DOCUMENT.fieldNames(), "event_ms"), output)
 
 
+def write_compacted(index: DataFrame, target: str) -> DataFrame:
+    """Write all documents as a new index whose files are large and cover separate stretches of time.
+
+    A streamed index has small files from every batch, and late messages widen each one's time
+    span. In the new index a time range skips all but its own files.
+    """
+    by_time = with_time(index).repartitionByRange("event_ms", "doc_seq")
+    return write_new_index(by_time.select(*DOCUMENT.fieldNames()), target)
+
+
 def deduplicate(index: DataFrame) -> DataFrame:
     """The last copy of each message and every document without a key, with the ``copies`` it stands for."""
     # A document without a key forms a group of its own, so they don't all meet in one task.

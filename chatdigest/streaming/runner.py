@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from chatdigest.schemas import TOPIC_RECORD
 from chatdigest.sources.tables import read_table, spread, stream_table
-from chatdigest.sources.topic import is_kafka, topic_source
+from chatdigest.sources.topic import is_kafka, read_topic, topic_source
 
 # Takes a micro-batch and a load name. A batch that is run again after a failure has the same name,
 # and no other batch of any query has it, so writing under that name is exactly once.
@@ -18,10 +17,15 @@ BatchWriter = Callable[[DataFrame, str], object]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a job takes in its input: without end, or until it has caught up with what is there."""
+    """How a job takes in its input: without end, or until it has caught up with what is there.
+
+    ``interval``, such as ``"1 minute"``, replaces the job's own time between batches when it runs
+    without end. Each batch adds a load, so a longer interval makes fewer and larger files.
+    """
 
     continuous: bool = False
     files_per_batch: int | None = None
+    interval: str | None = None
 
     def table(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """A table as a stream at this pace."""
@@ -30,11 +34,12 @@ class Pace:
 
     def topic(self, spark: SparkSession, topic: str) -> DataFrame:
         """A topic as a stream at this pace."""
-        return topic_source(spark, topic) if is_kafka(topic) else self.table(spark, topic, TOPIC_RECORD)
+        stream = topic_source(spark, topic, self.files_per_batch)
+        return stream if self.continuous or is_kafka(topic) else spread(stream, read_topic(spark, topic))
 
-    def writer(self, stream: DataFrame, checkpoint: str, interval: str = "0 seconds") -> DataStreamWriter:
-        """A checkpointed writer. ``interval`` is the time between batches when running without end."""
-        trigger = {"processingTime": interval} if self.continuous else {"availableNow": True}
+    def writer(self, stream: DataFrame, checkpoint: str, usual_interval: str = "0 seconds") -> DataStreamWriter:
+        """A checkpointed writer that is triggered at this pace."""
+        trigger = {"processingTime": self.interval or usual_interval} if self.continuous else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 

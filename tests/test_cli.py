@@ -48,6 +48,7 @@ WRITTEN_ROWS = {
     f"export {INDEX} --end 2024-03-02 --output @out": 1,
     f"backfill --messages {MESSAGES} --index @out --load first": 1,
     f"deduplicate {INDEX} --output @out": 1,
+    f"compact {INDEX} --output @out": 2,
     f"split-monthly {INDEX} --output @out --load first": 2,
     f"validate {TOPIC} --output @out --load first": 3,
     "report --plan dashboard.group_activity --data @ --output @out": 1,

@@ -13,7 +13,7 @@ from chatdigest.operators.rollup import DailyRollup
 from chatdigest.schemas import DOCUMENT, MESSAGE
 from chatdigest.sources.index import read_index
 from chatdigest.sources.tables import read_table
-from tests.support import assert_same, document, frame, message, rows_of, topic_record
+from tests.support import arrive, assert_same, document, frame, message, rows_of, topic_record
 
 
 def test_a_backfill_happens_once_and_later_ones_follow_it(spark, work):
@@ -29,6 +29,14 @@ def test_a_backfill_happens_once_and_later_ones_follow_it(spark, work):
     ]
 
 
+def test_compaction_keeps_every_document_in_fewer_files(spark, work):
+    for number in range(3):
+        arrive(f"{work}/old", "message_index", [document(number, id_message=1), document(9 - number, timestamp=None)])
+    compacted = maintenance.write_compacted(read_index(spark, f"{work}/old"), f"{work}/new")
+    assert_same(read_index(spark, f"{work}/new").drop("month"), read_index(spark, f"{work}/old").drop("month"))
+    assert len(compacted.inputFiles()) == 2
+
+
 def test_deduplication_keeps_whole_last_copies_and_all_keyless_documents(spark, work):
     rows = [document(1), document(2, id_message=1, text=None), *(document(n, id_message=None) for n in (3, 4))]
     cleaned = maintenance.write_deduplicated(frame(spark, "message_index", rows), f"{work}/clean")
