@@ -56,7 +56,7 @@ def model_summarizer(
 
     @F.pandas_udf("string")
     def summarize_texts(texts: pd.Series) -> pd.Series:
-        distinct = sorted((text for text in texts.dropna().unique() if text), key=len)
+        distinct = sorted(dict.fromkeys(text for text in texts.dropna() if text), key=len)
         loaded = per_worker.value
         if distinct and "model" not in loaded:
             loaded["model"] = load(settings)

@@ -21,6 +21,8 @@ TERM_PANEL_SIZE = 20
 DASHBOARD_CLOUD_SIZE = 40
 SAVED_CLOUD_SIZE = 200
 
+_FEW_DOCUMENTS = 10_000
+
 
 def summary_table(index: DataFrame, size: int = 10) -> DataFrame:
     """Messages beside their summaries, at the instants with the most documents.
@@ -29,8 +31,12 @@ def summary_table(index: DataFrame, size: int = 10) -> DataFrame:
     """
     levels = [Field.exact(name, size) for name in ("event_ms", "chat", "id_message", "text", "summary")]
     path = [level.name for level in levels]
-    busiest = [row.event_ms for row in top_terms(with_time(index), levels[0]).collect()]
-    paths = nested_top_terms(materialize(at_instants(index, busiest).select(path)), levels)
+    busiest = top_terms(with_time(index), levels[0]).collect()
+    documents = materialize(at_instants(index, [row.event_ms for row in busiest]).select(path))
+    if sum(row.doc_count for row in busiest) <= _FEW_DOCUMENTS:
+        # The usual case, in which the ten shuffles of the drill-down would cost more than its work.
+        documents = documents.coalesce(1)
+    paths = nested_top_terms(documents, levels)
     return paths.select("rank", *path, F.col("summary_doc_count").alias("doc_count"))
 
 

@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,11 @@ CONTINUOUS = Pace(continuous=True)
 
 def start_batches(writer: DataStreamWriter, write: BatchWriter) -> StreamingQuery:
     """Start a query that hands each micro-batch and its load name to ``write``."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query's id is kept in its checkpoint, so it is the same after a restart.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{batch_id:010d}")
-
-    return writer.foreachBatch(on_batch).start()
+    # The id is kept in the checkpoint, so it is the same after a restart. It is known once started.
+    query_id: Future[str] = Future()
+    query = writer.foreachBatch(lambda batch, number: write(batch, f"{query_id.result()}-{number:010d}")).start()
+    query_id.set_result(query.id)
+    return query
 
 
 def wait_for(*queries: StreamingQuery) -> None:

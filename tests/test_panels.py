@@ -9,7 +9,7 @@ from chatdigest.operators import panels
 from chatdigest.operators.buckets import Field, nested_top_terms
 from chatdigest.operators.documents import time_range
 from chatdigest.operators.search import search_messages
-from tests.support import NOON, arrive, assert_same, document, frame, rows_of, spelled
+from tests.support import NOON, arrive, assert_same, document, frame, physical_plan, rows_of, spelled
 
 
 def index_of(spark, *rows):
@@ -38,6 +38,13 @@ def test_a_parent_ranks_by_all_its_rows_and_is_not_replaced_if_it_shows_nothing(
     assert rows_of(panels.length_comparison(index, size=2)) == [(2, "dev", 1, 10.0, 5.0)]
 
 
+def test_the_summary_table_of_one_crowded_instant_is_computed_in_parallel(spark):
+    index = index_of(spark, *({"id_message": number % 4000} for number in range(12_001)))
+    table = panels.summary_table(index, size=2)
+    assert "Coalesce" not in physical_plan(table)
+    assert rows_of(table, "rank", "id_message", "doc_count") == [(1, 0, 4), (2, 1, 3)]
+
+
 def test_an_analysed_field_can_be_an_upper_level(spark):
     index = index_of(spark, {"summary": "x y"}, {"summary": "x x", "chat": "dev"}, {"summary": "x z y", "chat": "dev"})
     paths = nested_top_terms(index, [Field.analysed("summary", 2), Field.exact("chat", 1)])
