@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.operators import audits, maintenance
 from chatdigest.operators.documents import with_time
 from chatdigest.plans import sql
@@ -103,12 +104,13 @@ FROM message_index WINDOW message AS (PARTITION BY id_chat, id_message)
 QUALIFY NOT ({sql.HAS_KEY}) OR doc_seq = max(doc_seq) OVER message"""
 
 
-def resummarize_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def resummarize_index(spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary) -> DataFrame:
     """Switch summarisers by writing a new index, while the old one stays in service.
 
     Returns each document's new summary, and whether it differs from the stored one.
     """
-    rewritten = maintenance.write_resummarized(Dataset(spark, data_dir).index(), f"{workspace(spark)}/index")
+    target = f"{workspace(spark)}/index"
+    rewritten = maintenance.write_resummarized(Dataset(spark, data_dir).index(), target, summarizer)
     return rewritten.select("doc_seq", "summary", "summary_length", "changed")
 
 

@@ -10,7 +10,7 @@ from chatdigest.models.inference import model_summarizer
 from chatdigest.models.length_fit import LengthFit
 from chatdigest.models.loaders import configured_model_name, named_model, named_splitter
 from chatdigest.models.sentences import learn_sentence_summaries
-from chatdigest.plans.summaries import index_topic
+from chatdigest.plans.summaries import summary_stream
 from chatdigest.sources.dataset import Dataset
 from chatdigest.sources.scratch import workspace
 
@@ -23,7 +23,7 @@ def abstractive_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Without that setting an extractive model takes its place; ``model`` tells which one ran.
     """
     name = configured_model_name(spark)
-    return index_topic(spark, data_dir, model_summarizer(spark, named_model(name))).withColumn("model", F.lit(name))
+    return summary_stream(spark, data_dir, model_summarizer(spark, named_model(name))).withColumn("model", F.lit(name))
 
 
 def abstractive_conversation_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,9 @@ def abstractive_conversation_summaries(spark: SparkSession, data_dir: str) -> Da
     return summaries.withColumn("model", F.lit(name))
 
 
-def theme_classification(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+def theme_classification(
+    spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE, model_path: str | None = None
+) -> DataFrame:
     """Extend the readers' theme labels to every text with a term, and save the classifier.
 
     It learns from labelled documents before ``train_before``, and its accuracy on the other labelled
@@ -45,7 +47,7 @@ def theme_classification(spark: SparkSession, data_dir: str, train_before: str =
     """
     data = Dataset(spark, data_dir)
     result = classify_themes(data.index(), data.theme_labels(), train_before, data.stop_words())
-    result.model.save(spark, f"{workspace(spark)}/model")
+    result.model.save(spark, model_path or f"{workspace(spark)}/model")
     return result.documents
 
 
@@ -58,7 +60,9 @@ def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_themes(data.index(), data.theme_labels(), stop_words=data.stop_words()).documents
 
 
-def learned_sentence_summaries(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+def learned_sentence_summaries(
+    spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE, model_path: str | None = None
+) -> DataFrame:
     """Imitate the stored summaries with a model that only picks a sentence, and save that model.
 
     Returns its choice for each text of several sentences from ``train_before`` on, none of which it has
@@ -66,7 +70,7 @@ def learned_sentence_summaries(spark: SparkSession, data_dir: str, train_before:
     """
     data = Dataset(spark, data_dir)
     result = learn_sentence_summaries(data.index(), train_before, data.stop_words())
-    result.model.save(spark, f"{workspace(spark)}/model")
+    result.model.save(spark, model_path or f"{workspace(spark)}/model")
     return result.documents
 
 

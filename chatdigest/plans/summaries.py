@@ -18,21 +18,16 @@ from chatdigest.streaming import jobs
 from chatdigest.streaming.runner import wait_for
 
 
-def index_topic(spark: SparkSession, data_dir: str, summarizer: Summarizer) -> DataFrame:
-    """Stream the topic into a new index with a summariser, and return the documents' own fields."""
-    work = workspace(spark)
-    topic = Dataset(spark, data_dir).path("topic_records")
-    wait_for(jobs.summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint", summarizer))
-    return flatten_sender(read_index(spark, f"{work}/index").select(DOCUMENT.fieldNames()).drop("doc_seq"))
-
-
-def summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stream(spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary) -> DataFrame:
     """Run the main job over the whole topic, and return the index that it builds.
 
     Every record becomes one document with a summary, both lengths and Rome time, even a repeated or
     unreadable one.
     """
-    return index_topic(spark, data_dir, lead_summary)
+    work = workspace(spark)
+    topic = Dataset(spark, data_dir).path("topic_records")
+    wait_for(jobs.summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint", summarizer))
+    return flatten_sender(read_index(spark, f"{work}/index").select(DOCUMENT.fieldNames()).drop("doc_seq"))
 
 
 INDEXED_TOPIC_SQL = f"""
@@ -74,12 +69,12 @@ SELECT id_chat, id_message, record_offset, text, "timestamp", summary
 FROM {sql.enriched(sql.one_per_message(sql.DECODED, "record_offset"))}"""
 
 
-def summarize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_messages(spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary) -> DataFrame:
     """Summarise the stored messages in one batch, one row out for each row in.
 
-    Uses the lead summariser; :func:`chatdigest.operators.enrich.summarize` takes any other.
+    :func:`chatdigest.models.inference.model_summarizer` makes a summariser of any model.
     """
-    return enrich.summarize(Dataset(spark, data_dir).messages().select(*MESSAGE_KEY, "text"))
+    return enrich.summarize(Dataset(spark, data_dir).messages().select(*MESSAGE_KEY, "text"), "text", summarizer)
 
 
 MESSAGE_SUMMARIES_SQL = f"SELECT id_chat, id_message, text, {sql.summary('text')} AS summary FROM chat_messages"
