@@ -16,10 +16,10 @@ from chatdigest.models.inference import model_summarizer
 from chatdigest.models.loaders import named_model
 from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries
 from chatdigest.models.themes import ThemeModel
-from chatdigest.operators import audits, delivery, maintenance, panels, replies
+from chatdigest.operators import audits, maintenance, panels, replies
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.search import search_messages
-from chatdigest.schemas import MESSAGE, RECEIPT, REPLY, THEME_LABEL
+from chatdigest.schemas import MESSAGE, RECEIPT, THEME_LABEL
 from chatdigest.session import get_session
 from chatdigest.sources.dataset import read_stop_words
 from chatdigest.sources.index import append_monthly, read_index
@@ -151,9 +151,9 @@ def backlog(spark, index, receipts, outbox):
 
 
 @_command
-def deliver(spark, outbox, table, sender):
-    """Send the outbox's untried replies, and record each one's status in a table."""
-    delivery.deliver_replies(read_table(spark, outbox, REPLY), table, resolve_name(sender))
+def deliver(spark, outbox, table, checkpoint, sender, pace):
+    """Send the outbox's replies to the chat service, and record each one's status in a table."""
+    wait_for(jobs.delivery_stream(spark, outbox, table, checkpoint, resolve_name(sender), pace))
 
 
 @_command

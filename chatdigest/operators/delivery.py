@@ -15,7 +15,7 @@ from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.ordered import with_preceding_sum
 from chatdigest.schemas import REPLY, record
 from chatdigest.sources import files
-from chatdigest.sources.scratch import workspace
+from chatdigest.sources.scratch import scratch_scope, workspace
 from chatdigest.sources.tables import append_load, read_table
 
 # Takes a reply (with chat_id, reply_to_message_id, text and its other columns as attributes) and the
@@ -52,17 +52,23 @@ def deliver_replies(
         raise ValueError("A reply needs at least one attempt")
     spark = replies.sparkSession
     files.make_folder(spark, outbox)
-    queue = _queue(replies, read_deliveries(spark, outbox))
-    waves = f"{workspace(spark)}/waves"
-    wave = F.format_string("%015d", F.expr(f"_waiting div {int(wave_size)}"))
-    queue.withColumn("wave", wave).drop("_waiting").write.partitionBy("wave").parquet(waves)
     send_all = _sending_task(connect, max_attempts, retry_pause)
-    for folder in files.matching(spark, f"{waves}/wave=*"):
-        due = read_table(spark, folder, queue.drop("_waiting").schema)
-        # A fixed number of tasks: sending is slow, however few bytes the replies have.
-        by_chat = due.repartition(spark.sparkContext.defaultParallelism, "chat_id")
-        in_order = by_chat.sortWithinPartitions("chat_id", "send_order")
-        append_load(in_order.mapInPandas(send_all, DELIVERY), outbox, f"sent-{uuid.uuid4().hex}")
+    with scratch_scope(spark):
+        for wave in _waves(_queue(replies, read_deliveries(spark, outbox)), wave_size):
+            # A fixed number of tasks: sending is slow, however few bytes the replies have.
+            by_chat = wave.repartition(spark.sparkContext.defaultParallelism, "chat_id")
+            in_order = by_chat.sortWithinPartitions("chat_id", "send_order")
+            append_load(in_order.mapInPandas(send_all, DELIVERY), outbox, f"sent-{uuid.uuid4().hex}")
+
+
+def _waves(queue: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The queue in parts of ``size`` replies per chat. It is written by part, so each is read only once."""
+    spark, replies = queue.sparkSession, queue.drop("_waiting")
+    folder = f"{workspace(spark)}/waves"
+    wave = F.format_string("%015d", F.expr(f"_waiting div {int(size)}"))
+    queue.select(*replies.columns, wave.alias("wave")).write.partitionBy("wave").parquet(folder)
+    for part in files.matching(spark, f"{folder}/wave=*"):
+        yield read_table(spark, part, replies.schema)
 
 
 def _queue(replies: DataFrame, tried: DataFrame) -> DataFrame:

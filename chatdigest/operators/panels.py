@@ -12,7 +12,7 @@ from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.operators.buckets import Field, nested_top_terms, top_terms
 from chatdigest.operators.documents import Instant, at_instants, time_range, with_time
 from chatdigest.sources.index import index_scan
-from chatdigest.sources.scratch import materialize
+from chatdigest.sources.scratch import materialize, scratch_scope
 from chatdigest.sources.tables import write_table
 
 MIN_FONT_SIZE = 18
@@ -112,7 +112,8 @@ def write_dashboard(
     documents = time_range(index_scan(spark, pattern), start, end)
 
     def write(name: str, compute: Callable[[DataFrame], DataFrame], source: DataFrame) -> DataFrame:
-        return write_table(compute(source), f"{output}/{name}")
+        with scratch_scope(spark):
+            return write_table(compute(source), f"{output}/{name}")
 
     # Side by side, since each panel ends in small stages that would leave the cluster idle.
     with ThreadPoolExecutor() as pool:

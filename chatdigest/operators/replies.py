@@ -1,6 +1,7 @@
 """Turning documents into replies: which are due, in what order, and where the job has got to."""
 
 import uuid
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from chatdigest.operators.ordered import with_position
 from chatdigest.operators.rows import earliest_per_key, latest_per_key, top_rows
 from chatdigest.schemas import MESSAGE_KEY, REPLY
 from chatdigest.sources import files
-from chatdigest.sources.scratch import materialize
+from chatdigest.sources.scratch import materialize, scratch_scope
 from chatdigest.sources.tables import append_load, load_path, read_table
 
 PAGE_SIZE = 10
@@ -134,16 +135,10 @@ def catch_up(index: DataFrame, outbox: str, size: int = PAGE_SIZE) -> bool:
     spark = index.sparkSession
     files.make_folder(spark, outbox)
     cursor, last_page = saved_cursor(spark, outbox)
-    replies = paged_replies(index, cursor, last_page + 1, size)
-    if replies.isEmpty():
-        return False
-
-    def write(folder: str) -> None:
-        replies.write.parquet(folder)
-        # Readers of the outbox skip a folder whose name starts with an underscore.
-        replies.drop("text").orderBy(F.desc("page"), F.desc("place")).limit(1).write.parquet(f"{folder}/_cursor")
-
-    return files.write_once(spark, load_path(outbox, f"pages-{last_page + 1:015d}"), write)
+    target = load_path(outbox, f"pages-{last_page + 1:015d}")
+    with scratch_scope(spark):
+        replies = paged_replies(index, cursor, last_page + 1, size)
+        return not replies.isEmpty() and files.write_once(spark, target, partial(_write_with_cursor, replies))
 
 
 def reply_backlog(index: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -203,3 +198,9 @@ def stale_replies(updates: DataFrame, summarizer: Summarizer = lead_summary) ->
     written = materialize(summaries.select(*MESSAGE_KEY, "answered", "summary"))
     stale = written.where(F.col("summary") != F.col("answered"))
     return stale.toDF(*REPLY_KEY, "answered", "text")
+
+
+def _write_with_cursor(pages: DataFrame, folder: str) -> None:
+    pages.write.parquet(folder)
+    # Readers of the outbox skip a folder whose name starts with an underscore.
+    pages.drop("text").orderBy(F.desc("page"), F.desc("place")).limit(1).write.parquet(f"{folder}/_cursor")

@@ -11,7 +11,7 @@ from chatdigest.operators.documents import explode_terms
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.rows import top_per_group, with_column_once
 from chatdigest.operators.terms import ANALYSED_FIELDS
-from chatdigest.sources.scratch import materialize
+from chatdigest.sources.scratch import materialize, scratch_scope
 from chatdigest.sources.tables import write_table
 
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much length counts.
@@ -41,8 +41,9 @@ def write_term_postings(index: DataFrame, table: str, stop_words: StopWords = EN
     Each file is sorted by a hash of the term, which sorts far faster than the term itself, so
     :func:`look_up` reads only the pages that can hold its term.
     """
-    postings = term_postings(index, stop_words=stop_words).withColumn(_TERM_HASH, F.hash("field", "term"))
-    return write_table(postings.sortWithinPartitions(_TERM_HASH), table).drop(_TERM_HASH)
+    with scratch_scope(index.sparkSession):
+        postings = term_postings(index, stop_words=stop_words).withColumn(_TERM_HASH, F.hash("field", "term"))
+        return write_table(postings.sortWithinPartitions(_TERM_HASH), table).drop(_TERM_HASH)
 
 
 def look_up(spark: SparkSession, table: str, field: str, term: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from chatdigest.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -26,10 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new shared folder. It lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    if scope := _scope.get():
+        return f"{scope}/{uuid.uuid4().hex}"
     return files.make_session_folder(spark, shared_folder(spark), "chatdigest")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, for jobs that write their result elsewhere."""
+    with files.staging_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, and return them as a table in the shared folder.
 

@@ -3,11 +3,14 @@
 Each function starts its job and returns the query; :func:`chatdigest.streaming.runner.wait_for` waits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.functions.times import DEFAULT_ZONE
+from chatdigest.operators.delivery import Sender, deliver_replies
 from chatdigest.operators.documents import has_message_key
 from chatdigest.operators.enrich import enrich_messages, records_to_documents
 from chatdigest.operators.ingest import decode_messages, updates_to_messages
@@ -15,7 +18,7 @@ from chatdigest.operators.joins import having_keys
 from chatdigest.operators.replies import reply_outbox, reply_rows
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.rows import earliest_per_key
-from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, UPDATE
+from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, REPLY, UPDATE
 from chatdigest.sources import files
 from chatdigest.sources.index import index_append, index_create, read_index
 from chatdigest.sources.scratch import cached
@@ -131,6 +134,22 @@ def reply_stream(
     return start_batches(writer, lambda replies, load: reply_outbox(replies, outbox, load))
 
 
+def delivery_stream(
+    spark: SparkSession,
+    outbox: str,
+    deliveries: str,
+    checkpoint: str,
+    connect: Callable[[], Sender],
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Send each new reply of the outbox to the chat service, and record its status in ``deliveries``.
+
+    A batch that runs again skips the replies that have a status already.
+    """
+    writer = pace.writer(pace.table(spark, outbox, REPLY), checkpoint, POLL_INTERVAL)
+    return start_batches(writer, lambda replies, _: deliver_replies(replies, deliveries, connect))
+
+
 def run_bot(
     spark: SparkSession,
     updates: str,

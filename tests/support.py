@@ -143,13 +143,13 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def crash_after_load():
+def crash_after_load(path_part="/load="):
     """Expect a streaming job to die just after its first load appears, before the batch is committed."""
     move = files.move
 
     def move_then_crash(spark, source, target):
         move(spark, source, target)
-        if "/load=" in target:
+        if path_part in target:
             raise ConnectionError("made-up crash")
 
     with patch.object(files, "move", move_then_crash), pytest.raises(StreamingQueryException, match="made-up crash"):

@@ -63,7 +63,7 @@ def test_a_command_writes_its_output(spark, work, run, line):
 
 def test_from_updates_to_delivered_replies(spark, work, run):
     run(f"bot --updates @bot_updates.parquet --topic @topic --index @index --outbox @outbox --zone Asia/Tokyo {ONCE}")
-    run("deliver --outbox @outbox --table @sent --sender tests.test_cli:connect")
+    run("deliver --outbox @outbox --table @sent --sender tests.test_cli:connect --checkpoint @sending --once")
     assert rows_of(read_index(spark, f"{work}/index"), "timestamp") == [("2024-03-01T21:00:00.000+09",)]
     assert rows_of(read_deliveries(spark, f"{work}/sent"), "reply_to_message_id", "status") == [(8, "sent")]
 

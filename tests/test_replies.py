@@ -5,7 +5,9 @@ import pytest
 from chatdigest.operators import replies
 from chatdigest.operators.delivery import deliver_replies, read_deliveries
 from chatdigest.operators.replies import Cursor
-from tests.support import NOON, document, frame, rows_of
+from chatdigest.streaming.jobs import delivery_stream
+from chatdigest.streaming.runner import wait_for
+from tests.support import NOON, crash_after_load, document, frame, rows_of
 
 
 def test_paging_visits_every_document_once_even_within_one_second(spark):
@@ -80,3 +82,16 @@ def test_a_later_delivery_sends_only_what_is_new(spark, tmp_path):
         deliver_replies(due, outbox, journalling(journal))
     assert attempts_in(journal, -1001) == [1, 2, 3]
     assert rows_of(read_deliveries(spark, outbox), "doc_seq", "send_order") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_a_restarted_delivery_stream_sends_nothing_twice(spark, tmp_path):
+    journal, paths = tmp_path / "journal", [f"{tmp_path}/{name}" for name in ("outbox", "sent", "checkpoint")]
+
+    def answer(number):
+        replies.reply_outbox(replies.reply_rows(frame(spark, "message_index", [document(number)])), paths[0])
+        wait_for(delivery_stream(spark, *paths, journalling(journal)))
+
+    with crash_after_load(path_part="/sent/"):
+        answer(1)
+    answer(2)
+    assert attempts_in(journal, -1001) == [1, 2]

@@ -129,6 +129,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_intermediate_tables(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(spark.range(2))
+        assert inside.count() == 2
+    after = scratch.materialize(spark.range(3))
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+    assert (before.count(), after.count()) == (1, 3)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
