@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
 ROWS_PER_SALT = 100_000
+SALT = "_salt"
 
 # Bounds the broadcast. A key outside the 10,000 largest has under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -43,13 +44,27 @@ def salted_lookup(
     keys = list(keys)
     if _will_be_broadcast(table):
         return rows.join(table, keys, "left")
+    left, right = salted(rows, table, keys, spread_by, rows_per_salt, size_column)
+    return left.join(right, [*keys, SALT], "left").drop(SALT)
+
+
+def salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+    size_column: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, ``SALT``, that splits hot keys of ``rows`` and repeats ``table``."""
+    keys = list(keys)
     sizes = table.withColumnRenamed(size_column, "count") if size_column else rows.groupBy(keys).count()
     largest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS)
     hot = F.broadcast(largest.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    right = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+    left = rows.join(hot, keys, "left").withColumn(SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    right = table.join(hot, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.drop("_salts"), right.drop("_salts")
 
 
 def with_group_size(rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:

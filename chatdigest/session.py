@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and settings that hold for one step."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +26,16 @@ def get_session(name: str = "chatdigest") -> SparkSession:
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session's owner hasn't made."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

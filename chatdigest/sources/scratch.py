@@ -1,19 +1,24 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatdigest.session import default_settings
 from chatdigest.sources import files
 from chatdigest.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written nothing reads the shuffles behind it, so their disk is given back at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,7 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike with a cache, later plans
     know the table's true size and read only the columns they use.
     """
-    return write_table(rows, f"{workspace(rows.sparkSession)}/rows")
+    return _store(rows, workspace(rows.sparkSession))
+
+
+def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result and remove its other intermediate tables."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = workspace(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _store(job(rows, *args, **kwargs), folder)
+
+    return run
 
 
 @contextmanager
@@ -64,3 +81,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return write_table(rows, f"{folder}/rows")
