@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatdigest.llm.columns import WORD, document_key, indices, let
 from chatdigest.llm.edit_distance import within_edits
 from chatdigest.operators.joins import SALT, having_keys, salted, salted_lookup
+from chatdigest.operators.rows import with_column_once
 from chatdigest.sources.scratch import materialize, stored
 
 # Lines whose lengths agree but for the rest modulo this number have their segments in the same places.
@@ -50,7 +51,8 @@ def deduplicate_lines(
 
         return let(F.transform(numbers, lambda number: lines[number]), row)
 
-    return keyed.join(survivors, "document", "left").select(F.inline(F.array(let(F.split("row.text", "\n"), rebuilt))))
+    joined = keyed.join(survivors, "document", "left")
+    return with_column_once(joined, "rebuilt", let(F.split("row.text", "\n"), rebuilt)).select("rebuilt.*")
 
 
 @stored
