@@ -40,8 +40,8 @@ def assign_shards(
         raise ValueError("Sharding needs at least one shard, one virtual node and a slack that isn't negative")
     points, owners = zip(*ring(shards, virtual_nodes))
     arc_of = step_function(points, arc=[*range(1, len(points)), 0])
-    others = [rows[place] for place, name in enumerate(rows.columns) if name.lower() not in ("shard", "slot")]
-    hashed = rows.select(F.struct(*others).alias("row"), F.xxhash64(key).alias("point"), F.struct(tie_break).alias("tie"))
+    row = F.struct("*").dropFields("shard", "slot")
+    hashed = rows.select(row.alias("row"), F.xxhash64(key).alias("point"), F.struct(tie_break).alias("tie"))
     on_ring = materialize(hashed.withColumn("arc", arc_of("point")["arc"]))
 
     arc_sizes = dict(on_ring.groupBy("arc").count().collect())
