@@ -6,27 +6,28 @@ from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import index_millis, to_millis
-from chatdigest.models.themes import ThemeModel, ThemeResult, log_probabilities, with_terms
+from chatdigest.models.themes import ThemeModel, ThemeResult, hashed, log_probabilities, with_terms
 from chatdigest.operators.documents import Instant, between_millis
 from chatdigest.sources.scratch import materialize
 
 MAX_THEMES = 256
 
 
-def train_classifier(labelled: DataFrame, vocabulary_size: int = 1 << 15) -> ThemeModel:
-    """Naive Bayes over the commonest terms, from rows with distinct ``terms`` and a ``theme``."""
+def train_classifier(labelled: DataFrame, features: int = 1 << 18, smoothing: float = 4.0) -> ThemeModel:
+    """Naive Bayes over all terms, hashed into ``features``, from rows with distinct ``terms`` and a ``theme``."""
     sizes = labelled.groupBy("theme").count().orderBy("theme").limit(MAX_THEMES + 1).collect()
     if len(sizes) > MAX_THEMES:
         raise ValueError(f"The labels have more than {MAX_THEMES} themes")
     themes = [row.theme for row in sizes]
     if not themes:
-        return ThemeModel([], [], np.zeros((1, 0)))
-    by_theme = F.array(*(F.count_if(F.col("theme") == theme) for theme in themes))
-    terms = labelled.select("theme", F.explode("terms").alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("total"), by_theme.alias("by_theme"))
-    commonest = counts.orderBy(F.desc("total"), "term").limit(vocabulary_size).collect()
-    table = np.array([*(row.by_theme for row in commonest), [row["count"] for row in sizes]], dtype=float)
-    return ThemeModel(themes, [row.term for row in commonest], log_probabilities(table))
+        return ThemeModel([], features, np.zeros(0, np.int32), np.zeros((1, 0)))
+    uses = labelled.select("theme", F.explode(hashed(F.col("terms"), features)).alias("feature"))
+    by_theme = (F.count_if(F.col("theme") == theme).alias(f"theme{number}") for number, theme in enumerate(themes))
+    # One row per feature at most is fetched.
+    fetched = uses.groupBy("feature").agg(*by_theme).toArrow().sort_by("feature")
+    seen, *counts = (column.to_numpy() for column in fetched)
+    table = np.vstack([np.transpose(counts), [row["count"] for row in sizes]])
+    return ThemeModel(themes, features, seen, log_probabilities(table, smoothing))
 
 
 def classify_themes(

@@ -3,6 +3,7 @@
 On texts as short as chat messages this separates themes better than k-means does, in fewer scans.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
-from chatdigest.models.themes import ThemeModel, ThemeResult, incidence, log_probabilities, sum_by, with_terms
+from chatdigest.models.themes import ThemeModel, ThemeResult, hashed, incidence, log_probabilities, sum_by, with_terms
 from chatdigest.operators.rows import joined_in_order, top_per_group
 from chatdigest.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def discover_themes(
     index: DataFrame,
@@ -30,48 +33,58 @@ def discover_themes(
     """
     documents = materialize(with_terms(index, stop_words).select("doc_seq", "terms"))
     model = fit_mixture(documents, clusters)
-    clustered = documents.withColumn("cluster", model.theme_number(index.sparkSession, F.col("terms")))
+    clustered = materialize(documents.withColumn("cluster", model.theme_number(index.sparkSession, F.col("terms"))))
     # One row per cluster is broadcast.
-    names = F.broadcast(_cluster_keywords(clustered, keywords))
-    described = materialize(clustered.join(names, "cluster", "left").select("doc_seq", "cluster", "keywords"))
-    return ThemeResult.reported(described, model, *_label_counts(described, labels))
+    names = F.broadcast(materialize(_cluster_keywords(clustered, keywords)))
+    described = clustered.join(names, "cluster", "left").select("doc_seq", "cluster", "keywords")
+    return ThemeResult.reported(described, model, *_label_counts(clustered, labels))
 
 
 def fit_mixture(
     documents: DataFrame,
     clusters: int = 8,
-    passes: int = 8,
+    features: int = 1 << 15,
     restarts: int = 4,
-    vocabulary_size: int = 2048,
+    tolerance: float = 0.02,
+    max_passes: int = 100,
+    smoothing: float = 40.0,
     seed: int = 0,
 ) -> ThemeModel:
-    """Find themes in rows with distinct ``terms``, by expectation maximisation.
+    """Find themes in rows with distinct ``terms``, all hashed into ``features``, by expectation maximisation.
 
-    A pass is one scan, in which each task sums expected term counts for all random restarts at
-    once. Halfway through, only the restart that explains the texts best goes on.
+    A pass is one scan, in which each task sums expected counts for all random restarts at once. When
+    the gains in fit begin to shrink, only the restart that explains the texts best goes on. It ends with
+    the pass that adds less than ``tolerance`` of what was gained so far, or with a warning at ``max_passes``.
     """
-    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").limit(vocabulary_size).collect()
-    # A rare term ties its few texts to wherever they happened to start.
-    commonest = [row for place, row in enumerate(commonest) if row["count"] >= 10 or place < 16 * clusters]
-    vocabulary = [row.term for row in commonest]
-
-    frequencies = np.array([*(row["count"] for row in commonest), 1], dtype=float)[:, None]
-    noise = np.random.default_rng(seed).lognormal(sigma=0.3, size=(len(frequencies), restarts * clusters))
-    weights = log_probabilities(frequencies * noise)
-    for number in range(passes):
-        expected, fit = _expected_counts(documents, vocabulary, weights, weights.shape[1] // clusters)
-        if number == passes // 2:
-            expected = np.split(expected, restarts, axis=1)[fit.argmax()]
-        weights = log_probabilities(expected)
-    return ThemeModel([str(number) for number in range(clusters)], vocabulary, weights)
+    lists = materialize(documents.select(hashed(F.col("terms"), features).alias("features")))
+    # One row per feature at most is fetched, here and in every pass.
+    counts = lists.selectExpr("explode(features) AS feature").groupBy("feature").count().toArrow().sort_by("feature")
+    seen, frequencies = counts["feature"].to_numpy(), np.append(counts["count"].to_numpy(), 1)[:, None]
+
+    noise = np.random.default_rng(seed).lognormal(sigma=0.3, size=(restarts, len(frequencies), clusters))
+    candidates, fits = list(frequencies * noise), []
+    for _ in range(max_passes):
+        weights = np.hstack([log_probabilities(expected, smoothing) for expected in candidates])
+        expected, fit = _expected_counts(lists, seen, weights, len(candidates))
+        candidates = np.split(expected, len(candidates), axis=1)
+        best = candidates[fit.argmax()]
+        fits.append(fit.max())
+        # The first pass only takes the noise out of the start, so its gain says nothing.
+        gains = np.diff(fits[1:])
+        if len(gains) > 1 and gains[-1] <= tolerance * abs(gains.sum()):
+            break
+        if len(gains) > 1 and gains[-1] < gains[-2]:
+            candidates = [best]
+    else:
+        logger.warning("The themes were still changing after %d passes", max_passes)
+    return ThemeModel([str(number) for number in range(clusters)], features, seen, log_probabilities(best, smoothing))
 
 
 def _expected_counts(
-    documents: DataFrame, vocabulary: list[str], weights: np.ndarray, restarts: int
+    lists: DataFrame, seen: np.ndarray, weights: np.ndarray, restarts: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The term and document counts that the weights lead each theme to expect, and each restart's fit."""
-    terms = pa.array(vocabulary, pa.string())
+    """The feature and document counts that the weights lead each theme to expect, and each restart's fit."""
+    shared = lists.sparkSession.sparkContext.broadcast(weights)
     height, width = weights.shape
     names = [f"theme{number}" for number in range(width)]
 
@@ -79,17 +92,17 @@ def _expected_counts(
         # The extra last row carries the restarts' log likelihoods.
         sums = np.zeros((height + 1, width))
         for batch in batches:
-            rows, columns = incidence(batch.column(0), terms)
-            scores = sum_by(rows, weights, columns, len(batch)).reshape(len(batch), restarts, -1)
+            rows, columns = incidence(batch.column(0), seen)
+            scores = sum_by(rows, shared.value, columns, len(batch)).reshape(len(batch), restarts, -1)
             likelihoods = np.logaddexp.reduce(scores, axis=2, keepdims=True)
             sums[:-1] += sum_by(columns, np.exp(scores - likelihoods).reshape(-1, width), rows, height)
             sums[-1, :restarts] += likelihoods.sum(axis=(0, 2))
         yield pa.record_batch([np.arange(height + 1), *np.ascontiguousarray(sums.T)], names=["row", *names])
 
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    totals = documents.select("terms").mapInArrow(partial_sums, schema).groupBy("row").sum(*names)
-    # One row per vocabulary term is fetched.
-    sums = np.array(totals.toArrow().sort_by("row").drop_columns("row").columns).T
+    totals = lists.mapInArrow(partial_sums, schema).groupBy("row").sum(*names)
+    sums = np.array([column.to_numpy() for column in totals.toArrow().sort_by("row").drop_columns("row")]).T
+    shared.destroy()
     return sums[:-1], sums[-1, :restarts]
 
 

@@ -1,10 +1,10 @@
 """A cheap summariser that learns from stored summaries which sentence of a message matters."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +15,25 @@ from chatdigest.operators.documents import Instant, between_millis
 from chatdigest.operators.rows import with_column_once
 from chatdigest.sources.scratch import materialize
 
+# Every trait is hashed into one of so many weights, so the model's size doesn't depend on the vocabulary.
+TRAIT_SLOTS = 1 << 14
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A weight per trait of a sentence. The sentence whose traits weigh most is the summary."""
+    """A weight per hashed trait of a sentence. The sentence whose traits weigh most is the summary."""
 
-    weights: dict[str, float]
+    weights: list[float]
 
     def best_position(self, text_sentences: Column) -> Column:
         """The position, from 1, of the best of an array of sentences; the first among equals."""
-        weights = literal(self.weights, "map<string, double>")
+        weights = literal(self.weights, "array<double>")
 
         def ranked(sentence: Column, position: Column) -> Column:
             traits = _traits(sentence, position, F.size(text_sentences))
-            score = F.aggregate(traits, F.lit(0.0), lambda total, trait: total + F.zeroifnull(weights[trait]))
+            score = F.aggregate(traits, F.lit(0.0), lambda total, trait: total + weights[trait])
             return F.struct(-score, (position + 1).alias("position"))
 
         return F.array_min(F.transform(text_sentences, ranked))["position"]
@@ -45,13 +48,13 @@ class SentenceModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights as a new table."""
-        weights = F.posexplode(literal(self.weights, "map<string, double>")).alias("place", "trait", "weight")
+        weights = F.posexplode(literal(self.weights, "array<double>")).alias("trait", "weight")
         spark.range(0, 1, numPartitions=1).select(weights).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentenceModel":
         """Read a saved model."""
-        return cls({row.trait: row.weight for row in sorted(spark.read.parquet(path).collect())})
+        return cls(spark.read.parquet(path).toArrow().sort_by("trait")["weight"].to_pylist())
 
 
 @dataclass(frozen=True)
@@ -65,26 +68,29 @@ class SentenceResult:
 
 
 def train_sentence_model(
-    index: DataFrame, stop_words: StopWords = ENGLISH_STOP_WORDS, max_traits: int = 256
+    index: DataFrame, stop_words: StopWords = ENGLISH_STOP_WORDS, ridge: float = 2.0
 ) -> SentenceModel:
-    """Regress each sentence's overlap with its document's stored summary on its commonest traits."""
+    """Regress each sentence's overlap with its document's stored summary on all its traits.
+
+    One scan sums the normal equations. Only a sentence's opening has many values, so these have a few
+    entries per slot at most. ``ridge`` holds the weights of rare traits near 0.
+    """
     documents = _with_sentences(index.where(F.col("summary").isNotNull()), stop_words)
     each = documents.select("wanted", "split", F.posexplode("split").alias("position", "sentence"))
     traits = _traits(F.col("sentence"), F.col("position"), F.size("split")).alias("traits")
     scored = each.select(traits, "wanted", distinct_terms(F.col("sentence"), stop_words).alias("found"))
-    # Sentences with equal traits are one weighted example, which leaves the regression little to read.
-    examples = materialize(
-        scored.groupBy("traits").agg(
-            F.avg(_overlap(F.col("found"), F.col("wanted"))).alias("label"), F.count("*").alias("weight")
-        )
+    examples = scored.groupBy("traits").agg(
+        F.count("*").alias("count"), F.sum(_overlap(F.col("found"), F.col("wanted"))).alias("overlap")
     )
-    counts = examples.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum("weight")
-    known = [row.trait for row in counts.orderBy(F.desc("sum(weight)"), "trait").limit(max_traits).collect()]
-    if not known:
-        return SentenceModel({})
-    vectors = CountVectorizerModel.from_vocabulary(known, "traits", "features").transform(examples)
-    regression = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="normal")
-    return SentenceModel(dict(zip(known, map(float, regression.fit(vectors).coefficients))))
+    rows = examples.withColumn("row", F.explode("traits"))
+    cells = rows.select("*", F.posexplode("traits").alias("place", "column")).groupBy("row", "column")
+    equations = cells.agg(F.sum("count"), F.sum(F.when(F.col("place") == 0, F.col("overlap")).otherwise(0.0)))
+    row, column, count, overlap = (values.to_numpy() for values in equations.toArrow())
+
+    def product(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, count * weights[column], TRAIT_SLOTS) + ridge * weights
+
+    return SentenceModel(_conjugate_gradients(product, np.bincount(row, overlap, TRAIT_SLOTS)).round(6).tolist())
 
 
 def learn_sentence_summaries(
@@ -111,6 +117,17 @@ def learn_sentence_summaries(
     return SentenceResult(summarised.drop("overlap", "first_overlap"), model, overlap, first_overlap)
 
 
+def _conjugate_gradients(product: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The x with ``product(x) = wanted``, for a symmetric positive definite product."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted
+    while (error := residual @ residual) > 1e-20 * (wanted @ wanted):
+        image = product(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + residual @ residual / error * direction
+    return solution
+
+
 def _with_sentences(index: DataFrame, stop_words: StopWords) -> DataFrame:
     """The documents with several sentences, those as ``split``, and the summary's terms as ``wanted``."""
     several = with_column_once(index, "split", sentences(F.col("text"))).where(F.size("split") >= 2)
@@ -126,7 +143,7 @@ def _traits(sentence: Column, position: Column, count: Column) -> Column:
         "opening": F.lower(F.regexp_extract(sentence, r"\p{L}+", 0)),
         "closing": F.regexp_extract(F.right(sentence, F.lit(1)), "[.!?]", 0),
     }
-    return F.array(*(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()))
+    return F.array(*(F.pmod(F.hash(F.lit(name), value), F.lit(TRAIT_SLOTS)) for name, value in traits.items()))
 
 
 def _overlap(found: Column, wanted: Column) -> Column:

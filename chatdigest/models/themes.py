@@ -1,7 +1,8 @@
 """The theme model that classification and discovery share.
 
-Each theme draws a message's distinct terms from its own distribution. The vocabulary is bounded, so
-the model can be broadcast, and giving texts a theme needs no shuffle and works on streams.
+Each theme draws a message's distinct terms from its own distribution. Every term is hashed into a
+fixed number of features, so the model can be broadcast however large the vocabulary is, and giving
+texts a theme needs no shuffle and works on streams.
 """
 
 import logging
@@ -15,36 +16,35 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatdigest.functions.text import StopWords, distinct_terms
+from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, distinct_terms
 from chatdigest.operators.rows import with_column_once
 
 # The array helpers travel with each task, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SMOOTHING = 0.5
-
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """Log probabilities: a row of ``weights`` per vocabulary term, and a last row for the themes' priors."""
+    """Log probabilities: a row of ``weights`` per ``seen`` feature, and a last row for the themes' priors."""
 
     themes: list[str]
-    vocabulary: list[str]
+    features: int
+    seen: np.ndarray
     weights: np.ndarray
 
     def theme_number(self, spark: SparkSession, terms: Column) -> Column:
         """The position in ``themes`` of the likeliest theme for an array of distinct terms."""
-        shared = spark.sparkContext.broadcast((pa.array(self.vocabulary, pa.string()), self.weights))
+        shared = spark.sparkContext.broadcast((self.seen, self.weights))
 
         @F.arrow_udf("int")
         def likeliest(lists: pa.Array) -> pa.Array:
-            vocabulary, weights = shared.value
-            rows, columns = incidence(lists, vocabulary)
+            seen, weights = shared.value
+            rows, columns = incidence(lists, seen)
             return pa.array(sum_by(rows, weights, columns, len(lists)).argmax(axis=1), pa.int32())
 
-        return likeliest(terms)
+        return likeliest(hashed(terms, self.features))
 
     def theme(self, spark: SparkSession, terms: Column) -> Column:
         """The likeliest theme for an array of distinct terms; null if the model knows no theme."""
@@ -52,23 +52,23 @@ class ThemeModel:
             return F.lit(None).cast("string")
         return F.get(F.lit(self.themes), self.theme_number(spark, terms))
 
-    def classify(self, messages: DataFrame) -> DataFrame:
+    def classify(self, messages: DataFrame, stop_words: StopWords = ENGLISH_STOP_WORDS) -> DataFrame:
         """Add a ``theme`` to rows with a ``text``. Works on streams too."""
-        # Stop words aren't in the vocabulary, so they needn't be removed.
-        return messages.withColumn("theme", self.theme(messages.sparkSession, distinct_terms(F.col("text"), ())))
+        terms = distinct_terms(F.col("text"), stop_words)
+        return messages.withColumn("theme", self.theme(messages.sparkSession, terms))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new table."""
-        kinds = {"themes": pa.string(), "vocabulary": pa.string(), "weights": pa.float64()}
-        row = {"themes": [self.themes], "vocabulary": [self.vocabulary], "weights": [self.weights.ravel()]}
-        table = pa.table(row, pa.schema({name: pa.list_(kind) for name, kind in kinds.items()}))
-        spark.createDataFrame(table).write.parquet(path)
+        themes = pa.array([self.themes], pa.list_(pa.string()))
+        row = {"themes": themes, "features": [self.features], "seen": [self.seen], "weights": [self.weights.ravel()]}
+        spark.createDataFrame(pa.table(row)).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ThemeModel":
         """Read a saved model."""
         row = spark.read.parquet(path).first()
-        return cls(row.themes, row.vocabulary, np.reshape(row.weights, (len(row.vocabulary) + 1, len(row.themes))))
+        weights = np.reshape(row.weights, (len(row.seen) + 1, len(row.themes)))
+        return cls(row.themes, row.features, np.array(row.seen, np.int32), weights)
 
 
 @dataclass(frozen=True)
@@ -102,18 +102,28 @@ def with_terms(index: DataFrame, stop_words: StopWords) -> DataFrame:
     return with_column_once(index, "terms", distinct_terms(F.col("text"), stop_words)).where(F.size("terms") > 0)
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Model weights from counts per term and theme, with a last row of documents per theme."""
-    terms, documents = counts[:-1] + _SMOOTHING, counts[-1:] + _SMOOTHING
+def hashed(terms: Column, features: int) -> Column:
+    """Each term's feature, from 0 to ``features - 1``."""
+    return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(features)))
+
+
+def log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """Model weights from counts per feature and theme, with a last row of documents per theme.
+
+    Each feature gets ``smoothing`` imagined uses, shared among the themes by their sizes. So a rare feature
+    counts for little, and none favours a theme merely for being small.
+    """
+    sizes = counts[:-1].sum(axis=0) + 1
+    terms, documents = counts[:-1] + smoothing * sizes / sizes.sum(), counts[-1:] + 0.5
     return np.log(np.vstack([terms / terms.sum(axis=0), documents / documents.sum()]))
 
 
-def incidence(lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which list has which weight row: one entry for each known term, and one for the priors."""
-    positions = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+def incidence(lists: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which list has which weight row: one entry for each seen feature, and one for the priors."""
+    positions = pc.index_in(lists.flatten(), pa.array(seen)).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
     known, everyone = positions >= 0, np.arange(len(lists))
-    return np.append(rows[known], everyone), np.append(positions[known], np.full_like(everyone, len(vocabulary)))
+    return np.append(rows[known], everyone), np.append(positions[known], np.full_like(everyone, len(seen)))
 
 
 def sum_by(targets: np.ndarray, matrix: np.ndarray, sources: np.ndarray, height: int) -> np.ndarray:

@@ -1,21 +1,23 @@
 """The learned models, measured on documents that they didn't learn from. Hand-written texts are made up."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatdigest.functions.times import to_millis
-from chatdigest.models.classification import classify_themes
-from chatdigest.models.discovery import discover_themes
+from chatdigest.models.classification import classify_themes, train_classifier
+from chatdigest.models.discovery import discover_themes, fit_mixture
 from chatdigest.models.length_fit import LengthFit
-from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries
+from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries, train_sentence_model
 from chatdigest.models.themes import ThemeModel
 from chatdigest.operators.enrich import summarize
 from chatdigest.plans import models, sql
 from chatdigest.sources.dataset import Dataset
 from tests import naive
-from tests.support import NOON, document, frame, message, rows_of, run_sql
+from tests.support import NOON, document, evaluate, frame, message, rows_of, run_sql
 
 CUT = to_millis(models.TRAIN_BEFORE)
 LATER = CUT // 1000
@@ -63,6 +65,34 @@ def test_the_classifier_ignores_test_labels_and_works_after_saving(spark, work):
     ]
 
 
+def test_the_rarest_of_very_many_terms_decides_a_theme(spark):
+    common = F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda number: F.concat(F.lit("common"), number))
+    theme = F.array(F.lit("release"), F.lit("travel"))[F.col("id").cast("int")]
+    model = train_classifier(spark.range(2).select(F.array_append(common, theme).alias("terms"), theme.alias("theme")))
+    messages = frame(spark, "chat_messages", [message(1, "common7 release"), message(2, "common7 travel")])
+    assert rows_of(model.classify(messages), "id_message", "theme") == [(1, "release"), (2, "travel")]
+
+
+def test_a_term_seen_once_among_thousands_gets_the_cluster_of_its_text(spark):
+    def term(prefix, number):
+        return F.concat_ws("_", F.lit(prefix), F.col("id") % 2, number)
+
+    choices = {"a": 2, "b": 3, "c": 4, "d": 1500}
+    usual = [term(prefix, F.pmod(F.hash("id", F.lit(prefix)), F.lit(count))) for prefix, count in choices.items()]
+    rows = spark.range(6000).withColumn("once", F.array(term("once", F.col("id"))))
+    model = fit_mixture(rows.select(F.concat(F.array(*usual), "once").alias("terms")), clusters=2, features=1 << 20)
+    cluster = model.theme_number(spark, F.col("once"))
+    assert abs(rows.agg(F.avg((cluster == F.col("id") % 2).cast("int"))).first()[0] - 0.5) > 0.45
+
+
+def test_a_rare_opening_among_hundreds_of_commoner_ones_decides_the_sentence(spark):
+    openings = ["".join(letters) for letters in product("bcdfghjk", repeat=3)]
+    rows = [document(1, text=f"{word} one. {word} two.", summary="else") for word in openings * 3]
+    rows += [document(2, text=text, summary="zzz won") for text in ["Bcd one. Zzz won.", "Zzz won. Bcd one."] * 2]
+    model = train_sentence_model(frame(spark, "message_index", rows))
+    assert evaluate(spark, model.summarize, ["Kjh one. Zzz two.", "Zzz two. Kjh one."]) == ["Zzz two."] * 2
+
+
 def test_without_training_labels_there_is_no_theme(spark):
     index = frame(spark, "message_index", [document(1)])
     result = classify_themes(index, frame(spark, "theme_labels", []), "2030-01-01")
