@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.operators.documents import explode_terms
 from chatdigest.operators.rows import top_per_group, top_rows
+from chatdigest.sources.scratch import materialize
 
 # Aggregate expressions by name, such as {"avg_text_length": F.avg("text_length")}.
 Metrics = Mapping[str, Column]
@@ -94,6 +95,30 @@ def nested_top_terms(rows: DataFrame, levels: Sequence[Field], metrics: Metrics
     return top_rows(kept, [f"{name}_rank" for name in path], most_paths)
 
 
+def top_paths(rows: DataFrame, path: Sequence[str], size: int = 10) -> DataFrame:
+    """:func:`nested_top_terms` by count over exact columns: ``rank``, the columns and the full path's ``doc_count``.
+
+    One aggregation counts the buckets of all levels and one window ranks them, so there are two shuffles
+    however deep the path is. That also ranks the children of dropped parents, so it suits selected rows.
+    """
+    depth = len(path) - F.bit_count(F.grouping_id())
+    counts = rows.rollup(*path).agg(depth.alias("depth"), F.count("*").alias("doc_count"))
+    filled = sum(F.col(name).isNotNull().cast("int") for name in path)
+    parents = {f"parent{level}": F.when(F.col("depth") > level, F.col(name)) for level, name in enumerate(path[:-1], 1)}
+    buckets = counts.where(filled == F.col("depth")).withColumns(parents)
+    ranked = top_per_group(buckets, ["depth", *parents], [F.desc("doc_count"), *path], size).drop(*parents)
+    kept, paths = materialize(ranked), None
+    for level in range(1, len(path) + 1):
+        below = kept.where(f"depth = {level}").select(*path[:level], F.col("rank").alias(f"rank{level}"), "doc_count")
+        if paths is not None:
+            above = paths.drop("doc_count")
+            small = size ** (level - 1) <= _MAX_BROADCAST_PATHS
+            below = below.join(F.broadcast(above) if small else above, list(path[: level - 1]))
+        paths = below
+    ranks = [f"rank{level}" for level in range(1, len(path) + 1)]
+    return top_rows(paths, ranks, size ** len(path)).select("rank", *path, "doc_count")
+
+
 def _doc_count() -> Metrics:
     return {"doc_count": F.count("*")}
 

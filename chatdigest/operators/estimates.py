@@ -1,22 +1,18 @@
 """Estimates from mergeable sketches, whose size doesn't grow with the rows that they describe."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import DEFAULT_ZONE, local_date, local_week
 from chatdigest.operators.documents import current_messages, explode_terms, timed
-from chatdigest.operators.panels import term_frequency
 from chatdigest.operators.replies import DELIVERED
 from chatdigest.operators.rows import top_rows
 from chatdigest.schemas import MESSAGE_KEY
-from chatdigest.sources.scratch import materialize
-
-# Gives the frequent-items sketch 65,536 slots, and so an error of at most 3.5 / 65,536 of all counts.
-_TRACKED_TERMS = 49_000
-_MERGING_TASKS = 256
 
 # 2**14 registers have a standard error of 0.8%.
 _HLL_BITS = 14
@@ -26,25 +22,35 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def approx_top_terms(
-    index: DataFrame, field: str = "text", size: int = 200, stop_words: StopWords = ENGLISH_STOP_WORDS
+    index: DataFrame,
+    field: str = "text",
+    size: int = 200,
+    stop_words: StopWords = ENGLISH_STOP_WORDS,
+    counters: int = 20_000,
 ) -> DataFrame:
-    """The commonest terms of a field, each count within 1/10,000 of the sum of all counts.
+    """The commonest terms of a field. An ``estimate`` is too low by under the sum of all counts over ``counters``.
 
-    Only sketches are shuffled, never the vocabulary. They merge in two levels, so that no task
-    receives one from every other. A sketch names only the terms that stand out from its error; if
-    those are fewer than ``size``, the terms are counted exactly instead.
+    Each task keeps a Misra-Gries summary: when it has too many counters, it takes the greatest count that
+    doesn't fit off all those that do. Such summaries merge by adding, so only they are shuffled, never
+    the vocabulary. Counters that reach 0 stay, so even a flat vocabulary fills the ranking.
     """
-    terms = explode_terms(index, field, stop_words)
-    lanes = terms.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)).alias("lane"))
-    sketches = materialize(lanes.agg(F.expr(f"approx_top_k_accumulate(term, {_TRACKED_TERMS})").alias("sketch")))
-    if not sketches.isEmpty():
-        merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_TERMS}), {int(size)})")
-        # One partition for the lanes' few sketches, since the combining function fails on an empty one.
-        frequent = sketches.coalesce(1).agg(merged.alias("frequent")).select(F.inline("frequent"))
-        estimates = materialize(frequent.toDF("term", "estimate"))
-        if estimates.count() == size:
-            return top_rows(estimates, [F.desc("estimate"), "term"], size).select("term", "rank", "estimate")
-    return term_frequency(index, field, size, stop_words).withColumnRenamed("doc_count", "estimate")
+    counters = max(counters, size)
+
+    def summarize_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = []
+        for batch in batches:
+            uses = pa.table({"term": batch["term"], "count": pa.repeat(1, len(batch))})
+            sums = pa.concat_tables([*summary, uses]).group_by("term", use_threads=False).aggregate([("count", "sum")])
+            ranked = sums.sort_by([("count_sum", "descending"), ("term", "ascending")])
+            cut = ranked["count_sum"][counters] if len(ranked) > counters else 0
+            summary = [pa.table({"term": ranked["term"], "count": pc.subtract(ranked["count_sum"], cut)})[:counters]]
+        for table in summary:
+            yield from table.to_batches()
+
+    terms = explode_terms(index, field, stop_words).select("term")
+    summaries = terms.mapInArrow(summarize_terms, "term string, count bigint")
+    estimates = summaries.groupBy("term").agg(F.sum(F.greatest("count", F.lit(1))).alias("estimate"))
+    return top_rows(estimates, [F.desc("estimate"), "term"], size).select("term", "rank", "estimate")
 
 
 def approx_active_senders(

@@ -10,7 +10,8 @@ score between blocks with a join, and then one task per block lets it settle the
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,31 +24,35 @@ _REMEMBERED_PASSES = 8
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = 2_000_000
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    block_size: int = 2_000_000,
+    max_passes: int = 300,
 ) -> DataFrame:
     """The PageRank ``score`` of each node ``(node, community)``, from distinct links ``(source, target, weight)``.
 
-    Communities are only a hint at which nodes link to each other; they don't affect the result. A
-    block has about ``block_size`` nodes and links together, so large communities span several.
-    Passes go on until one moves less than ``tolerance`` of the total score.
+    Communities are only a hint at which nodes link to each other; they don't affect the result. There are
+    at least as many blocks as cores, and a block has about ``block_size`` nodes and links together at most.
+    Passes go on until one moves less than ``tolerance`` of the total score; needing over ``max_passes`` is an error.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1")
-    placed = materialize(_place_in_blocks(nodes, links, block_size))
+    placed = materialize(place_in_blocks(nodes, links, block_size))
     flows = materialize(_flows(links, placed, damping))
     inside = flows.where(F.col("block") == F.col("target_block"))
     crossing = flows.where(F.col("block") != F.col("target_block"))
-    independent = crossing.isEmpty()
 
     mixer = _Mixer()
     state = mixer.with_empty_history(placed)
-    while True:
-        settled = _settle(_with_inflow(state.withColumn("score", mixer.start), crossing), inside)
-        state = materialize(mixer.with_result(state.join(settled, "node"), F.col("score")))
+    for _ in range(max_passes):
+        started = state.withColumn("score", mixer.start)
+        state = materialize(_settle(started, _received(started, crossing), inside))
         total, moved = mixer.learn(state)
-        if independent or moved <= tolerance * total:
-            return state.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        state = state.drop("score")
+        if not moved or moved <= tolerance * total:
+            return state.select("node", (F.col("results")[0] / F.lit(total or 1.0)).alias("score"))
+    raise RuntimeError(f"PageRank hasn't converged after {max_passes} passes")
 
 
 class _Mixer:
@@ -64,17 +69,10 @@ class _Mixer:
     def with_empty_history(nodes: DataFrame) -> DataFrame:
         return nodes.withColumns(dict.fromkeys(["results", "changes"], literal([], "array<double>")))
 
-    def with_result(self, state: DataFrame, result: Column) -> DataFrame:
-        newest = {"results": result, "changes": result - self.start}
-        return state.withColumns(
-            {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES) for name, value in newest.items()}
-        )
-
     def learn(self, state: DataFrame) -> tuple[float, float]:
         """Choose the next start. Returns the total of the newest results and of their absolute changes."""
-        result, change = F.col("results")[0], F.col("changes")[0]
-        with_newest = [F.sum(change * F.get("changes", age)) for age in range(_REMEMBERED_PASSES)]
-        total, moved, *newest = state.agg(F.sum(result), F.sum(F.abs(change)), *with_newest).first()
+        with_newest = (f"sum(changes[0] * get(changes, {age}))" for age in range(_REMEMBERED_PASSES))
+        ((total, moved, *newest),) = state.selectExpr("sum(results[0])", "sum(abs(changes[0]))", *with_newest).collect()
         if moved:
             products = self._products = np.pad(self._products, (1, 0))[:_REMEMBERED_PASSES, :_REMEMBERED_PASSES]
             products[0, :] = products[:, 0] = newest[: len(products)]
@@ -86,12 +84,13 @@ class _Mixer:
         return total, moved
 
 
-def _place_in_blocks(nodes: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
+def place_in_blocks(nodes: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
     """Each node with its ``block``, its number of ``links`` and their ``outgoing`` weight."""
     sources = links.groupBy(F.col("source").alias("node"))
     sized = nodes.join(sources.agg(F.count("*").alias("links"), F.sum("weight").alias("outgoing")), "node", "left")
-    filled = with_preceding_sum(sized, [], ["community", "node"], F.zeroifnull("links") + 1, "before")
-    return filled.select("node", F.floor(F.col("before") / block_size).alias("block"), "links", "outgoing")
+    filled = with_preceding_sum(sized, [], ["community", "node"], F.zeroifnull("links") + 1, "before", "total")
+    size = F.least(F.col("total") / nodes.sparkSession.sparkContext.defaultParallelism, F.lit(block_size))
+    return filled.select("node", F.floor(F.col("before") / size).alias("block"), "links", "outgoing").fillna(0, "links")
 
 
 def _flows(links: DataFrame, placed: DataFrame, damping: float) -> DataFrame:
@@ -103,25 +102,33 @@ def _flows(links: DataFrame, placed: DataFrame, damping: float) -> DataFrame:
     return salted_lookup(from_known.select("source", "target", "block", share), targets, ["target"], ["source"])
 
 
-def _with_inflow(state: DataFrame, crossing: DataFrame) -> DataFrame:
-    """Each node and its block, with 1 plus what other blocks send it as ``inflow``."""
-    scores = state.select(F.col("node").alias("source"), "score", "links")
+def _received(state: DataFrame, crossing: DataFrame) -> DataFrame:
+    """What other blocks send each node, as a flow from ``outside`` whose share is the amount itself."""
+    scores = state.selectExpr("node AS source", "score", "links")
     sent = salted_lookup(crossing, scores, ["source"], ["target"], size_column="links")
-    received = sent.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-    return state.join(received, "node", "left").select("node", "block", (1 + F.zeroifnull("received")).alias("inflow"))
+    sums = sent.groupBy("target_block", "target").agg(F.expr("sum(share * score) AS share"))
+    return sums.selectExpr("target_block AS block", "target AS source", "target", "share", "true AS outside")
 
 
-def _settle(inflows: DataFrame, inside: DataFrame) -> DataFrame:
-    """The ``score`` at which each node comes to rest if its block's inflows stay as they are."""
+def _settle(state: DataFrame, received: DataFrame, inside: DataFrame) -> DataFrame:
+    """Add to each node's history the score at which it comes to rest if its block's inflows stay as they are."""
+    remembered = _REMEMBERED_PASSES
 
-    def settle_block(nodes: pd.DataFrame, flows: pd.DataFrame) -> pd.DataFrame:
-        source, target = (pd.Index(nodes["node"]).get_indexer(flows[end]) for end in ("source", "target"))
-        share, pending = flows["share"].to_numpy(), nodes["inflow"].to_numpy()
-        score = pending
+    def settle_block(nodes: pa.Table, flows: pa.Table) -> pa.Table:
+        source, target = (pc.index_in(flows[end], nodes["node"]).to_numpy() for end in ("source", "target"))
+        share, outside = flows["share"].to_numpy(), flows["outside"].to_numpy()
+        score = pending = 1.0 + np.bincount(target, share * outside, len(nodes))
         while np.abs(pending).max() > 1e-13:
-            pending = np.bincount(target, share * pending[source], len(nodes))
+            pending = np.bincount(target, share * ~outside * pending[source], len(nodes))
             score = score + pending
-        return pd.DataFrame({"node": nodes["node"], "score": score})
-
-    blocks = inflows.groupBy("block").cogroup(inside.groupBy("block"))
-    return blocks.applyInPandas(settle_block, "node bigint, score double")
+        settled = nodes.select(["node", "block", "links"])
+        for name, newest in {"results": score, "changes": score - nodes["score"].to_numpy()}.items():
+            earlier = pc.list_flatten(nodes[name]).to_numpy().reshape(len(nodes), -1)
+            history = np.column_stack([newest, earlier])[:, :remembered]
+            starts = np.arange(len(nodes) + 1, dtype=np.int32) * history.shape[1]
+            settled = settled.append_column(name, pa.ListArray.from_arrays(starts, history.ravel()))
+        return settled
+
+    flows = received.union(inside.selectExpr("block", "source", "target", "share", "false"))
+    schema = "node bigint, block bigint, links bigint, results array<double>, changes array<double>"
+    return state.groupBy("block").cogroup(flows.groupBy("block")).applyInArrow(settle_block, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
-from chatdigest.operators.buckets import Field, nested_top_terms, top_terms
+from chatdigest.operators.buckets import Field, nested_top_terms, top_paths, top_terms
 from chatdigest.operators.documents import Instant, at_instants, time_range, with_time
 from chatdigest.sources.index import index_scan
 from chatdigest.sources.scratch import materialize, scratch_scope
@@ -21,23 +21,19 @@ TERM_PANEL_SIZE = 20
 DASHBOARD_CLOUD_SIZE = 40
 SAVED_CLOUD_SIZE = 200
 
-_FEW_DOCUMENTS = 10_000
+# All that the panels need besides texts.
+_NARROW_COLUMNS = ["event_ms", "chat", "id_message", "text_length", "summary_length"]
 
 
-def summary_table(index: DataFrame, size: int = 10) -> DataFrame:
+def summary_table(index: DataFrame, size: int = 10, times: DataFrame | None = None) -> DataFrame:
     """Messages beside their summaries, at the instants with the most documents.
 
-    The instants are found from the timestamps alone, so that texts are read only around them.
+    The instants are found from the timestamps alone, so that texts are read only around them. ``times``
+    can supply the same documents with their times parsed already.
     """
-    levels = [Field.exact(name, size) for name in ("event_ms", "chat", "id_message", "text", "summary")]
-    path = [level.name for level in levels]
-    busiest = top_terms(with_time(index), levels[0]).collect()
-    documents = materialize(at_instants(index, [row.event_ms for row in busiest]).select(path))
-    if sum(row.doc_count for row in busiest) <= _FEW_DOCUMENTS:
-        # The usual case, in which the ten shuffles of the drill-down would cost more than its work.
-        documents = documents.coalesce(1)
-    paths = nested_top_terms(documents, levels)
-    return paths.select("rank", *path, F.col("summary_doc_count").alias("doc_count"))
+    path = ["event_ms", "chat", "id_message", "text", "summary"]
+    busiest = top_terms(with_time(index if times is None else times), Field.exact("event_ms", size)).collect()
+    return top_paths(at_instants(index, [row.event_ms for row in busiest]), path, size)
 
 
 def term_frequency(
@@ -90,11 +86,13 @@ def dashboard(
     """All panels by name, over the documents from ``start`` through ``end``.
 
     The index's files were listed when it was opened and never change, so all panels see the same
-    documents without a cache, and each reads only its own columns.
+    documents without a cache. The range is scanned once for the summaries, once for a narrow table
+    that feeds all counts and averages, and again only around the summary table's instants.
     """
     documents = time_range(index, start, end)
-    panels = {name: compute(documents) for name, compute in _scanning_panels(stop_words).items()}
-    return {**panels, "term_frequency": _head_of_cloud(panels["word_cloud"])}
+    cloud = word_cloud(documents, stop_words=stop_words)
+    counted = {name: compute() for name, compute in _counting_panels(documents).items()}
+    return {**counted, "word_cloud": cloud, "term_frequency": _head_of_cloud(cloud)}
 
 
 def write_dashboard(
@@ -111,27 +109,29 @@ def write_dashboard(
     """
     documents = time_range(index_scan(spark, pattern), start, end)
 
-    def write(name: str, compute: Callable[[DataFrame], DataFrame], source: DataFrame) -> DataFrame:
+    def write(name: str, compute: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         with scratch_scope(spark):
-            return write_table(compute(source), f"{output}/{name}")
+            return {name: write_table(compute(), f"{output}/{name}")}
+
+    def write_term_panels() -> dict[str, DataFrame]:
+        cloud = write("word_cloud", partial(word_cloud, documents, stop_words=stop_words))
+        return cloud | write("term_frequency", partial(_head_of_cloud, cloud["word_cloud"]))
 
     # Side by side, since each panel ends in small stages that would leave the cluster idle.
-    with ThreadPoolExecutor() as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(write), name, compute, documents)
-            for name, compute in _scanning_panels(stop_words).items()
-        }
-    written = {name: table.result() for name, table in running.items()}
-    return {**written, "term_frequency": write("term_frequency", _head_of_cloud, written["word_cloud"])}
+    with scratch_scope(spark), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write_term_panels))]
+        for name, compute in _counting_panels(documents).items():
+            running.append(pool.submit(inheritable_thread_target(spark)(write), name, compute))
+    return {name: table for written in running for name, table in written.result().items()}
 
 
-def _scanning_panels(stop_words: StopWords) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """The panels that read documents. The term panel needn't, being the head of the word cloud."""
+def _counting_panels(documents: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The panels that share one narrow table, in which each time string has been parsed once."""
+    narrow = materialize(documents.select(_NARROW_COLUMNS))
     return {
-        "summary_table": summary_table,
-        "word_cloud": partial(word_cloud, stop_words=stop_words),
-        "length_comparison": length_comparison,
-        "group_activity": group_activity,
+        "summary_table": partial(summary_table, documents, times=narrow),
+        "length_comparison": partial(length_comparison, narrow),
+        "group_activity": partial(group_activity, narrow),
     }
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from chatdigest.operators.graphs import connected_components, find_roots
-from chatdigest.operators.page_rank import page_rank
+from chatdigest.operators.page_rank import page_rank, place_in_blocks
 from chatdigest.plans.threads import sender_influence
 from tests.support import read_rows, rows_of
 
@@ -58,6 +58,14 @@ def test_page_rank_across_blocks_with_a_hub_closed_cycles_and_dead_ends(spark, a
     assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(range(14), links), rel=1e-8)
 
 
+def test_even_a_small_graph_has_a_block_per_core_and_too_few_passes_are_an_error(spark):
+    nodes = spark.range(400).selectExpr("id AS node", "0 AS community")
+    links = spark.range(399).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    assert len(set(rows_of(place_in_blocks(nodes, links, 10**6), "block"))) >= spark.sparkContext.defaultParallelism
+    with pytest.raises(RuntimeError, match="hasn't converged"):
+        page_rank(nodes, links, max_passes=1)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_sender_influence_is_the_fixed_point(spark, request, data):
     data_dir = request.getfixturevalue(data)
