@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
@@ -12,21 +13,22 @@ from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import DEFAULT_ZONE
 from chatdigest.models.classification import classify_themes
-from chatdigest.models.inference import model_summarizer
-from chatdigest.models.loaders import named_model
+from chatdigest.models.evaluation import evaluate_summarizer
+from chatdigest.models.loaders import named_summarizer
 from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries
 from chatdigest.models.themes import ThemeModel
-from chatdigest.operators import audits, maintenance, panels, replies
+from chatdigest.operators import audits, maintenance, panels, replies, retention
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.search import search_messages
 from chatdigest.schemas import MESSAGE, RECEIPT, THEME_LABEL
 from chatdigest.session import get_session
-from chatdigest.sources.dataset import read_stop_words
+from chatdigest.sources.dataset import Dataset, read_stop_words
 from chatdigest.sources.index import append_monthly, read_index
 from chatdigest.sources.tables import read_table
 from chatdigest.sources.topic import read_topic
 from chatdigest.streaming import jobs, live
 from chatdigest.streaming.runner import Pace, wait_for
+from chatdigest.streaming.sinks import Display, console_totals
 
 _LIVE_TABLES = {
     "messages": live.CurrentMessages,
@@ -55,6 +57,13 @@ _OPTIONS = {
     "data": {"help": "folder with the input tables as <name>.parquet"},
     "plan": {"help": "module and function in chatdigest.plans, such as dashboard.word_cloud"},
     "sender": {"help": "package.module:function that connects to the chat service and returns a sender"},
+    "send_with": {"help": "also send the replies, through this package.module:function", "default": None},
+    "deliveries": {"help": "table in which to record what came of each sent reply", "default": None},
+    "retry_failed": {"help": "first try the failed replies again", "action": "store_true", "default": False},
+    "connector": {"help": "write to an outside index through this Spark connector", "default": None},
+    "connector_option": {"help": "key=value for the connector; can be repeated", "action": "append", "default": []},
+    "present": {"help": "ISO 8601 time from which to look back (default: that of the newest record)", "default": None},
+    "hours": {"help": "how long records are kept (default: %(default)s)", "type": float, "default": 168},
     "saved_model": {"help": "folder of the learned model"},
     "train_before": {"help": "learn from the documents before this ISO 8601 time, and test on the rest"},
     "kind": {"help": "which live table it is", "choices": list(_LIVE_TABLES)},
@@ -99,9 +108,17 @@ def archive_topic(spark, topic, archive, checkpoint, pace):
 
 
 @_command
-def summarize(spark, topic, index, checkpoint, summarizer, zone, log, pace):
+def summarize(spark, topic, index, checkpoint, summarizer, zone, log, connector, connector_option, display, pace):
     """Summarise and index every topic record."""
-    wait_for(jobs.summary_stream(spark, topic, index, checkpoint, summarizer, zone, log, pace))
+    output = {"connector": connector, "connector_options": dict(pair.split("=", 1) for pair in connector_option)}
+    wait_for(jobs.summary_stream(spark, topic, index, checkpoint, summarizer, zone, log, pace, display, **output))
+
+
+@_command
+def watch(spark, topic, checkpoint, summarizer, zone, display, pace):
+    """Print the summarised topic without storing it, and its totals at the end."""
+    wait_for(jobs.console_stream(spark, topic, checkpoint, summarizer, zone, pace, display))
+    console_totals(spark, checkpoint).show()
 
 
 @_command
@@ -117,9 +134,10 @@ def reply(spark, index, outbox, checkpoint, pace):
 
 
 @_command
-def bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, pace):
-    """Run produce, summarize and reply together."""
-    jobs.run_bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, pace)
+def bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, send_with, deliveries, retry_failed, pace):
+    """Run produce, summarize and reply together, and deliver too if given a sender."""
+    sending = {"connect": send_with and resolve_name(send_with), "deliveries": deliveries, "retry_failed": retry_failed}
+    jobs.run_bot(spark, updates, topic, index, outbox, checkpoint, summarizer, zone, pace, **sending)
 
 
 @_command
@@ -151,9 +169,9 @@ def backlog(spark, index, receipts, outbox):
 
 
 @_command
-def deliver(spark, outbox, table, checkpoint, sender, pace):
+def deliver(spark, outbox, table, checkpoint, sender, retry_failed, pace):
     """Send the outbox's replies to the chat service, and record each one's status in a table."""
-    wait_for(jobs.delivery_stream(spark, outbox, table, checkpoint, resolve_name(sender), pace))
+    wait_for(jobs.delivery_stream(spark, outbox, table, checkpoint, resolve_name(sender), pace, retry_failed))
 
 
 @_command
@@ -227,6 +245,28 @@ def validate(spark, topic, output, load):
     audits.validate_topic(read_topic(spark, topic), output, load)
 
 
+@_command
+def expire(spark, topic, index, output, archive, present, hours):
+    """Write a new topic without the expired records, and archive those of them that the index lacks."""
+    records = read_topic(spark, topic)
+    present = present or retention.last_appended(records)
+    retention.expire_records(records, read_index(spark, index), output, archive, present, timedelta(hours=hours))
+
+
+@_command
+def erase(spark, data, output):
+    """Write all stores anew without the chats that have removed the bot, with an account of what went."""
+    stores = Dataset(spark, data)
+    erased = retention.erase_chats(stores, retention.removed_chats(stores.receipts()), output)
+    retention.erasure_report(stores, erased).write.parquet(erased.path("erasure_report"))
+
+
+@_command
+def evaluate(spark, index, summarizer, output):
+    """Write a summariser's ROUGE scores against the stored summaries, and log their means."""
+    evaluate_summarizer(read_index(spark, index), summarizer).documents.write.parquet(output)
+
+
 @_command
 def learn_themes(spark, index, labels, train_before, saved_model, stop_words):
     """Learn themes from labelled documents, log the accuracy and save the model."""
@@ -235,9 +275,9 @@ def learn_themes(spark, index, labels, train_before, saved_model, stop_words):
 
 
 @_command
-def classify(spark, index, saved_model, output):
+def classify(spark, index, saved_model, output, stop_words):
     """Write the theme that a saved model gives each document."""
-    themed = ThemeModel.load(spark, saved_model).classify(read_index(spark, index))
+    themed = ThemeModel.load(spark, saved_model).classify(read_index(spark, index), stop_words)
     themed.select("doc_seq", "theme").write.parquet(output)
 
 
@@ -260,7 +300,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chatdigest").setLevel(logging.INFO)
     spark = get_session()
     if "once" in options:
-        options["pace"] = Pace(not options.pop("once"), options.pop("files_per_batch"), options.pop("interval"))
+        limits = ("files_per_batch", "records_per_batch", "interval", "partitions")
+        options["pace"] = Pace(continuous=not options.pop("once"), **{name: options.pop(name) for name in limits})
+    if "show_rows" in options:
+        options["display"] = Display(options.pop("show_rows"), cut=not options.pop("whole_values"))
     if "summarizer" in options:
         options["summarizer"] = _summarizer(spark, options["summarizer"])
     if "stop_words" in options:
@@ -284,6 +327,11 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("--once", action="store_true", help="stop after catching up with the input")
             parser.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
             parser.add_argument("--interval", help="time between micro-batches, such as '1 minute'")
+            parser.add_argument("--records-per-batch", type=int, help="most Kafka records in one micro-batch")
+            parser.add_argument("--partitions", type=int, help="tasks to share each micro-batch among, for slow models")
+        elif name == "display":
+            parser.add_argument("--show-rows", type=int, default=Display.rows, help="rows to print of each batch")
+            parser.add_argument("--whole-values", action="store_true", help="don't cut long values when printing")
         else:
             option = _OPTIONS[name]
             parser.add_argument(f"--{name.replace('_', '-')}", required="default" not in option, **option)
@@ -294,7 +342,7 @@ def _summarizer(spark: SparkSession, name: str) -> Summarizer:
         return lead_summary
     if name.startswith("sentences:"):
         return SentenceModel.load(spark, name.removeprefix("sentences:")).summarize
-    return model_summarizer(spark, named_model(name))
+    return named_summarizer(spark, name)
 
 
 def _stop_words(spark: SparkSession, path: str | None) -> StopWords:

@@ -1,6 +1,7 @@
-"""Lists and dictionaries as constants in a plan."""
+"""Constants and local variables in column expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +13,8 @@ def literal(value: list | tuple | dict, kind: str) -> Column:
     It crosses to the JVM as one string, which Catalyst folds; ``lit`` makes calls for each element.
     """
     return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``. A lambda would evaluate it for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,11 +1,12 @@
-"""The built-in summariser, and the rules that hold for every summariser."""
+"""The built-in summarisers, and the rules that hold for every summariser."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatdigest.functions.text import single_spaced, words
+from chatdigest.functions.literals import let
+from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, distinct_terms, sentences, single_spaced, words
 
 # A summariser maps a column of texts to a column of summaries, so it works on batches and streams.
 Summarizer = Callable[[Column], Column]
@@ -37,6 +38,38 @@ def lead_summary(
     return single_spaced(F.regexp_extract(text, lead_pattern(min_words, max_words), 0))
 
 
+def key_sentences(
+    text: Column,
+    min_words: int = MIN_SUMMARY_TOKENS,
+    max_words: int = MAX_SUMMARY_TOKENS,
+    stop_words: StopWords = ENGLISH_STOP_WORDS,
+) -> Column:
+    """Summarise a text by the sentences whose terms recur most in it, which needs no model.
+
+    The best sentences are taken until they have ``min_words``, put in their order and cut at ``max_words``.
+    """
+
+    def best_first(terms: Column) -> Column:
+        def rated(own: Column, place: Column) -> Column:
+            uses = F.size(F.filter(F.flatten(terms), lambda term: F.array_contains(own, term)))
+            return F.struct(-uses / (F.size(own) + 1), place.alias("place"))
+
+        return F.sort_array(F.transform(terms, rated))["place"]
+
+    def extract(split: Column) -> Column:
+        def wording(places: Column) -> Column:
+            return words(F.array_join(F.transform(F.sort_array(places), lambda place: split[place]), " "))
+
+        def take(chosen: Column, place: Column) -> Column:
+            return F.when(F.size(wording(chosen)) < min_words, F.array_append(chosen, place)).otherwise(chosen)
+
+        places = let(F.transform(split, lambda sentence: distinct_terms(sentence, stop_words)), best_first)
+        chosen = F.aggregate(places, F.array().cast("array<int>"), take)
+        return F.array_join(F.slice(wording(chosen), 1, max_words), " ")
+
+    return let(sentences(text), extract)
+
+
 def empty_text_fallback(text: Column, summary: Column) -> Column:
     """``summary``, or ``No text`` where the text is null or empty. Blank text is not empty."""
     return F.when(text != "", summary).otherwise(EMPTY_SUMMARY)

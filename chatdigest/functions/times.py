@@ -19,10 +19,15 @@ _DAY = 24 * _HOUR
 
 def to_millis(instant: str | datetime) -> int:
     """Unix milliseconds of a datetime or ISO 8601 string. Without an offset it is taken as UTC."""
+    return to_micros(instant) // 1000
+
+
+def to_micros(instant: str | datetime) -> int:
+    """:func:`to_millis` in microseconds."""
     moment = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    return (moment - UNIX_EPOCH) // timedelta(milliseconds=1)
+    return (moment - UNIX_EPOCH) // timedelta(microseconds=1)
 
 
 def epoch_seconds(instant: Column) -> Column:

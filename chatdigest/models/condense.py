@@ -13,7 +13,7 @@ from chatdigest.operators.conversations import MAX_PAUSE_SECONDS, time_slot, wit
 from chatdigest.operators.enrich import summarize
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.ordered import with_preceding_sum
-from chatdigest.operators.rows import joined_in_order, latest_per_key
+from chatdigest.operators.rows import joined_in_order
 from chatdigest.schemas import MESSAGE_KEY
 from chatdigest.sources.scratch import materialize
 
@@ -62,9 +62,9 @@ def conversation_summaries(
 
 
 def _conversation_messages(messages: DataFrame, max_pause: int) -> DataFrame:
-    """Each message that has a key, a usable time and a word, once, with its ``conversation``."""
-    posted = messages.select(*MESSAGE_KEY, whole_seconds(F.col("timestamp")).alias("end_s"), "text").dropna()
-    once = latest_per_key(posted.where(F.col("text").rlike(r"\S")), MESSAGE_KEY, ["end_s", "text"])
+    """Each message that has a chat, a usable time and a word, with its ``conversation``. Exact repeats count once."""
+    posted = messages.select(*MESSAGE_KEY, "sender", whole_seconds(F.col("timestamp")).alias("end_s"), "text")
+    once = posted.dropna(subset=["id_chat", "end_s"]).where(F.col("text").rlike(r"\S")).distinct().drop("sender")
     slotted = once.withColumns({"slot": time_slot(F.col("end_s"), max_pause), "text": single_spaced(F.col("text"))})
     slots = slotted.groupBy("id_chat", "slot").agg(
         F.min("end_s").alias("first"), F.max("end_s").alias("last"), F.count("*").alias("size")
@@ -76,7 +76,8 @@ def _conversation_messages(messages: DataFrame, max_pause: int) -> DataFrame:
 def _transcript_pieces(messages: DataFrame, split: Splitter, part_tokens: int) -> DataFrame:
     """Each message's text, cut where the transcript passes from one ``part`` to the next."""
     counted = messages.withColumn("tokens", F.size(split(F.col("text"))))
-    placed = with_preceding_sum(counted, _CONVERSATION, ["end_s", "id_message"], F.col("tokens"), "position", "total")
+    order = ["end_s", "id_message", "text"]
+    placed = with_preceding_sum(counted, _CONVERSATION, order, F.col("tokens"), "position", "total")
     first, end = F.col("position"), F.col("position") + F.col("tokens")
     spanned = F.sequence(F.floor(first / part_tokens), F.floor((end - 1) / part_tokens))
     piece_first = F.greatest(first, F.col("part") * part_tokens)

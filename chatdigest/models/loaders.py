@@ -1,22 +1,21 @@
 """The models that come with the library: a pretrained one, and one that needs no weights."""
 
 import logging
-import re
-from collections import Counter
 
 from pyspark.sql import SparkSession
 
-from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
-from chatdigest.models.inference import GenerationSettings, Model, ModelLoader
+from chatdigest.functions.summaries import Summarizer, key_sentences
+from chatdigest.models.inference import GenerationSettings, Model, ModelLoader, model_summarizer
 from chatdigest.models.tokens import Splitter, subword_splitter, word_pieces
 
 MODEL_SETTING = "spark.chatdigest.model"
+DEFAULT_MODEL = "t5-small"
 KEY_SENTENCES = "key-sentences"
 
 logger = logging.getLogger(__name__)
 
 
-def pretrained(name: str = "t5-small", device: str = "cpu") -> ModelLoader:
+def pretrained(name: str = DEFAULT_MODEL, device: str = "cpu") -> ModelLoader:
     """A sequence-to-sequence model by name or path. Executors need ``transformers`` and ``torch``."""
 
     def load(settings: GenerationSettings) -> Model:
@@ -44,43 +43,23 @@ def pretrained(name: str = "t5-small", device: str = "cpu") -> ModelLoader:
     return load
 
 
-def key_sentences(stop_words: StopWords = ENGLISH_STOP_WORDS) -> ModelLoader:
-    """An extractive model: the sentences whose words recur most in the whole text, in their order."""
-    ignored = frozenset(stop_words)
-
-    def load(settings: GenerationSettings) -> Model:
-        def summarize(text: str) -> str:
-            sentences = re.split(r"(?<=[.!?]) ", " ".join(text.split()))
-            if len(sentences) > 1:
-                terms = [set(re.findall(r"\w+", sentence.lower())) - ignored for sentence in sentences]
-                counts = Counter(term for sentence in terms for term in sentence)
-                weights = [sum(map(counts.get, sentence)) / (len(sentence) + 1) for sentence in terms]
-                chosen, length = [], 0
-                for position in sorted(range(len(sentences)), key=lambda i: -weights[i]):
-                    if length < settings.min_tokens:
-                        chosen.append(position)
-                        length += sentences[position].count(" ") + 1
-                sentences = [sentences[position] for position in sorted(chosen)]
-            return " ".join(" ".join(sentences).split()[: settings.max_tokens])
-
-        return lambda texts: [summarize(text) for text in texts]
-
-    return load
-
-
-def named_model(name: str) -> ModelLoader:
-    """The extractive model for ``key-sentences``; for any other name or path, that pretrained model."""
-    return key_sentences() if name == KEY_SENTENCES else pretrained(name)
+def named_summarizer(spark: SparkSession, name: str) -> Summarizer:
+    """The extractive summariser for ``key-sentences``; for any other name or path, that pretrained model."""
+    return key_sentences if name == KEY_SENTENCES else model_summarizer(spark, pretrained(name))
 
 
 def named_splitter(spark: SparkSession, name: str) -> Splitter:
-    """How :func:`named_model` of that name splits texts into tokens."""
+    """How the :func:`named_summarizer` of that name splits texts into tokens."""
     return word_pieces if name == KEY_SENTENCES else subword_splitter(spark, name)
 
 
 def configured_model_name(spark: SparkSession) -> str:
-    """The model that ``spark.chatdigest.model`` names, or else the one that needs no weights."""
-    name = spark.conf.get(MODEL_SETTING, None)
-    if not name:
-        logger.warning("%s names no pretrained model, so summaries will be extractive", MODEL_SETTING)
-    return name or KEY_SENTENCES
+    """The model that ``spark.chatdigest.model`` names, or else the default model if it loads, or else the stand-in."""
+    if name := spark.conf.get(MODEL_SETTING, None):
+        return name
+    try:
+        pretrained()(GenerationSettings())
+    except (ImportError, OSError) as error:
+        logger.warning("Summaries will be extractive, since %s can't be loaded: %s", DEFAULT_MODEL, error)
+        return KEY_SENTENCES
+    return DEFAULT_MODEL

@@ -1,18 +1,23 @@
 """Handing replies to the chat service, oldest first in each chat, and recording what came of each."""
 
+import heapq
+import itertools
 import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.ordered import with_preceding_sum
+from chatdigest.operators.rows import latest_per_key
 from chatdigest.schemas import REPLY, record
 from chatdigest.sources import files
 from chatdigest.sources.scratch import scratch_scope, workspace
@@ -25,83 +30,131 @@ Sender = Callable[[Any, int], bool]
 _OUTCOME = record(send_order=LongType(), attempts=IntegerType(), status=StringType())
 DELIVERY = StructType([*REPLY.fields, *_OUTCOME.fields])
 
+# Indexes that share an outbox can use the same doc_seq, so the message is part of a reply's identity.
+_IDENTITY = ["doc_seq", "chat_id", "reply_to_message_id"]
+_OLDEST_FIRST = ["event_ms", "reply_to_message_id", "doc_seq"]
+
 
 def read_deliveries(spark: SparkSession, outbox: str) -> DataFrame:
-    """The replies that were tried, with their ``send_order``, ``attempts`` and ``status``."""
-    return read_table(spark, outbox, DELIVERY).where(F.col("status").isNotNull())
+    """The replies that were tried, with their ``send_order``, ``attempts`` in all runs and last ``status``."""
+    return latest_per_key(_outcomes(spark, outbox), _IDENTITY, ["attempts"]).select(DELIVERY.fieldNames())
 
 
 def deliver_replies(
-    replies: DataFrame,
+    replies: DataFrame, outbox: str, connect: Callable[[], Sender], retry_failed: bool = False, **options
+) -> None:
+    """Send the replies that the outbox has no status for, and append each with ``sent`` or ``failed``.
+
+    With ``retry_failed`` the outbox's failed replies go first. :func:`send_replies` takes the ``options``.
+    """
+    spark = replies.sparkSession
+    files.make_folder(spark, outbox)
+    if retry_failed:
+        retry_failed_replies(spark, outbox, connect, **options)
+    tried, numbered = _outcomes(spark, outbox), F.lit(0)
+    if files.file_count(tried):
+        last = tried.groupBy("chat_id").agg(F.max("send_order").alias("_numbered"))
+        replies = salted_lookup(replies.join(tried, _IDENTITY, "left_anti"), last, ["chat_id"], ["doc_seq"])
+        numbered = F.zeroifnull("_numbered")
+    with scratch_scope(spark):
+        queue = _queued(replies).withColumns({"send_order": numbered + F.col("_waiting") + 1, "attempts": F.lit(0)})
+        send_replies(queue.drop("_numbered"), outbox, connect, **options)
+
+
+def retry_failed_replies(spark: SparkSession, outbox: str, connect: Callable[[], Sender], **options) -> None:
+    """Try the outbox's failed replies again. They keep their ``send_order``, and their attempts add up."""
+    with scratch_scope(spark):
+        failed = read_deliveries(spark, outbox).where(F.col("status") == "failed").drop("status")
+        send_replies(_queued(failed), outbox, connect, **options)
+
+
+def send_replies(
+    queue: DataFrame,
     outbox: str,
     connect: Callable[[], Sender],
     max_attempts: int = 3,
     retry_pause: float = 0.5,
-    wave_size: int = 250_000,
+    wave_size: int = 50_000,
 ) -> None:
-    """Send the replies that the outbox has no status for, and append each with ``sent`` or ``failed``.
+    """Send queued replies and record what came of each.
 
     ``connect`` is called once per task and returns the sender. A refused reply is tried again after
-    ``retry_pause`` seconds, doubled each time, and given up after ``max_attempts``.
+    ``retry_pause`` seconds, doubled each time, and given up after ``max_attempts``. Meanwhile later replies go
+    out, and a task's chats take turns.
 
-    Chats are served in parallel, but one chat's replies can only go out one after another. So that
-    no task holds a whole large chat, they go in waves of ``wave_size`` per chat, each recorded before
-    the next begins. Delivery is at least once: a failure repeats part of one wave at most.
+    One chat's replies can only go out one after another. Chats with more than ``wave_size`` of them are
+    therefore served apart from the rest, in waves of that size, each recorded before the next begins.
+    Delivery is at least once: a failure repeats part of one wave at most.
     """
     if max_attempts < 1:
         raise ValueError("A reply needs at least one attempt")
-    spark = replies.sparkSession
-    files.make_folder(spark, outbox)
+    spark, schema = queue.sparkSession, queue.drop("_backlog").schema
     send_all = _sending_task(connect, max_attempts, retry_pause)
-    with scratch_scope(spark):
-        for wave in _waves(_queue(replies, read_deliveries(spark, outbox)), wave_size):
+    # The queue is written by wave, so that each is read only once.
+    folder = f"{workspace(spark)}/waves"
+    parts = {"_large": F.col("_backlog") > wave_size, "_wave": F.expr(f"_waiting div {int(wave_size)}")}
+    queue.withColumns(parts).drop("_backlog").write.partitionBy(*parts).parquet(folder)
+
+    def serve(lane: str) -> None:
+        for wave in sorted(files.matching(spark, f"{lane}/_wave=*"), key=lambda path: int(path.rpartition("=")[2])):
             # A fixed number of tasks: sending is slow, however few bytes the replies have.
-            by_chat = wave.repartition(spark.sparkContext.defaultParallelism, "chat_id")
-            in_order = by_chat.sortWithinPartitions("chat_id", "send_order")
-            append_load(in_order.mapInPandas(send_all, DELIVERY), outbox, f"sent-{uuid.uuid4().hex}")
+            by_chat = read_table(spark, wave, schema).repartition(spark.sparkContext.defaultParallelism, "chat_id")
+            in_turns = by_chat.sortWithinPartitions("_waiting", "chat_id").drop("_waiting")
+            append_load(in_turns.mapInPandas(send_all, DELIVERY), outbox, f"sent-{uuid.uuid4().hex}")
 
+    with ThreadPoolExecutor() as pool:
+        lanes = files.matching(spark, f"{folder}/_large=*")
+        running = [pool.submit(inheritable_thread_target(spark)(serve), lane) for lane in lanes]
+    for lane in running:
+        lane.result()
 
-def _waves(queue: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The queue in parts of ``size`` replies per chat. It is written by part, so each is read only once."""
-    spark, replies = queue.sparkSession, queue.drop("_waiting")
-    folder = f"{workspace(spark)}/waves"
-    wave = F.format_string("%015d", F.expr(f"_waiting div {int(size)}"))
-    queue.select(*replies.columns, wave.alias("wave")).write.partitionBy("wave").parquet(folder)
-    for part in files.matching(spark, f"{folder}/wave=*"):
-        yield read_table(spark, part, replies.schema)
 
+def _outcomes(spark: SparkSession, outbox: str) -> DataFrame:
+    return read_table(spark, outbox, DELIVERY).where(F.col("status").isNotNull())
 
-def _queue(replies: DataFrame, tried: DataFrame) -> DataFrame:
-    """The untried replies, each with how many wait before it in its chat and its ``send_order``."""
-    numbered = F.lit(0)
-    if files.file_count(tried):
-        last = tried.groupBy("chat_id").agg(F.max("send_order").alias("_numbered"))
-        replies = salted_lookup(replies.join(tried, "doc_seq", "left_anti"), last, ["chat_id"], ["doc_seq"])
-        numbered = F.zeroifnull("_numbered")
-    order = ["event_ms", "reply_to_message_id", "doc_seq"]
-    queue = with_preceding_sum(replies, ["chat_id"], order, F.lit(1), "_waiting")
-    return queue.withColumn("send_order", numbered + F.col("_waiting") + 1).drop("_numbered")
+
+def _queued(replies: DataFrame) -> DataFrame:
+    """Add how many replies of its chat are waiting before each, and in all."""
+    return with_preceding_sum(replies, ["chat_id"], _OLDEST_FIRST, F.lit(1), "_waiting", "_backlog")
 
 
 def _sending_task(connect: Callable[[], Sender], max_attempts: int, retry_pause: float):
     columns = DELIVERY.fieldNames()
 
-    def outcome(send: Sender, reply) -> tuple[int, str]:
-        for attempt in range(1, max_attempts + 1):
-            if attempt > 1 and retry_pause:
-                time.sleep(retry_pause * 2 ** (attempt - 2))
+    def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send, retries, finished, tickets = None, [], [], itertools.count()
+
+        def attempt(reply, number: int) -> None:
             try:
-                if send(reply, attempt):
-                    return attempt, "sent"
+                accepted = send(reply, reply.attempts + number)
             except Exception:
                 logging.getLogger("chatdigest.delivery").exception("Reply %s was not sent", reply.doc_seq)
-        return max_attempts, "failed"
+                accepted = False
+            if accepted or number == max_attempts:
+                outcome = {"attempts": reply.attempts + number, "status": "sent" if accepted else "failed"}
+                finished.append(reply._asdict() | outcome)
+            else:
+                due = time.monotonic() + retry_pause * 2 ** (number - 1)
+                heapq.heappush(retries, (due, next(tickets), reply, number + 1))
+
+        def retry_due() -> None:
+            while retries and retries[0][0] <= time.monotonic():
+                attempt(*heapq.heappop(retries)[2:])
+
+        def outcomes() -> Iterator[pd.DataFrame]:
+            if finished:
+                yield pd.DataFrame(finished, columns=columns)
+                finished.clear()
 
-    def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = None
         for batch in batches:
             send = send or connect()
-            attempts, status = zip(*(outcome(send, reply) for reply in batch.itertuples(False, "Reply")))
-            yield batch.assign(attempts=attempts, status=status)[columns]
+            for reply in batch.itertuples(False, "Reply"):
+                retry_due()
+                attempt(reply, 1)
+            yield from outcomes()
+        while retries:
+            time.sleep(max(retries[0][0] - time.monotonic(), 0))
+            retry_due()
+        yield from outcomes()
 
     return send_all

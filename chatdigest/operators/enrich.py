@@ -13,7 +13,7 @@ from chatdigest.functions.summaries import (
 from chatdigest.functions.text import words
 from chatdigest.functions.times import DEFAULT_ZONE, local_iso_time
 from chatdigest.operators.ingest import decode_messages
-from chatdigest.schemas import MESSAGE_KEY
+from chatdigest.schemas import MESSAGE, MESSAGE_KEY
 
 
 def summarize(
@@ -38,11 +38,16 @@ def enrich_messages(
 
 
 def records_to_documents(
-    records: DataFrame, summarizer: Summarizer = lead_summary, zone: str = DEFAULT_ZONE
+    records: DataFrame, summarizer: Summarizer = lead_summary, zone: str = DEFAULT_ZONE, first_seq: int = 0
 ) -> DataFrame:
-    """One index document per topic record. The record's offset becomes its ``doc_seq``."""
-    messages = decode_messages(records).withColumnRenamed("record_offset", "doc_seq")
-    return enrich_messages(messages, summarizer, zone)
+    """One index document per topic record. Its ``doc_seq`` is the record's offset plus ``first_seq``."""
+    numbered = records.withColumn("doc_seq", F.col("record_offset") + first_seq)
+    return enrich_messages(decode_messages(numbered, keep=("doc_seq",)), summarizer, zone)
+
+
+def search_documents(documents: DataFrame) -> DataFrame:
+    """Documents as an outside search index maps them: without ``doc_seq``, and with the summary as ``Summary``."""
+    return documents.select(*MESSAGE.fieldNames(), F.col("summary").alias("Summary"), "text_length", "summary_length")
 
 
 def summary_prompts(messages: DataFrame, max_tokens: int = MAX_PROMPT_TOKENS) -> DataFrame:

@@ -26,6 +26,16 @@ def having_keys(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BRO
     return marked.where("_wanted").drop("_wanted")
 
 
+def lacking_keys(rows: DataFrame, unwanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows that :func:`having_keys` leaves out, among them all with a null key."""
+    keys, names = unwanted.distinct(), unwanted.columns
+    if keys.count() <= max_broadcast:
+        return rows.join(F.broadcast(keys), names, "left_anti").select(rows.columns)
+    marked = salted_lookup(rows.dropna(subset=names), keys.withColumn("_unwanted", F.lit(True)), names, rows.columns)
+    keyless = rows.where(" OR ".join(f"`{name}` IS NULL" for name in names))
+    return keyless.unionByName(marked.where("_unwanted IS NULL").drop("_unwanted"))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -15,6 +15,7 @@ from chatdigest.operators.rows import latest_per_key
 from chatdigest.schemas import DOCUMENT, MESSAGE_KEY
 from chatdigest.sources.index import index_append, index_create, read_index, write_new_index
 from chatdigest.sources.keyed import CHANGED_IN, CREATED_IN, KeyedTable
+from chatdigest.sources.scratch import materialize, scratch_scope
 from chatdigest.sources.tables import append_load, write_table
 
 _FIRST_BACKFILL_SEQ = -(2**62)
@@ -101,13 +102,16 @@ class MergedIndex:
     def merge(self, records: DataFrame, summarizer: Summarizer = lead_summary, zone: str = DEFAULT_ZONE) -> int:
         """Replace or add each message's document from its last record. Returns the merge's version.
 
-        The load is named after the records' offsets, so merging the same records again does nothing.
-        Copies are dropped first, so that the summariser sees each message once.
+        The load is named by a fingerprint of all offsets and payloads, so merging the same records again does
+        nothing, and any others are merged. Copies are dropped first, so that the summariser sees each message once.
         """
-        first, last, count = records.agg(F.min("record_offset"), F.max("record_offset"), F.count("*")).first()
-        messages = decode_messages(records).withColumnRenamed("record_offset", "doc_seq")
-        enrich = partial(enrich_messages, summarizer=summarizer, zone=zone)
-        return self._apply(messages, f"{count}-records-{first}-to-{last}", enrich)
+        with scratch_scope(records.sparkSession):
+            hashed = records.withColumn("hash", F.xxhash64("record_offset", "value").cast("decimal(38, 0)"))
+            decoded = materialize(decode_messages(hashed, keep=("record_offset", "hash")))
+            count, fingerprint = decoded.agg(F.count("*"), F.sum("hash")).first()
+            messages = decoded.drop("hash").withColumnRenamed("record_offset", "doc_seq")
+            enrich = partial(enrich_messages, summarizer=summarizer, zone=zone)
+            return self._apply(messages, f"{count}-records-{fingerprint}", enrich)
 
     def changes_since(self, version: int) -> DataFrame:
         """Every document, with the ``action`` taken on it from a version on: kept, inserted or updated."""

@@ -20,6 +20,11 @@ SLICE = "_slice"
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """A row's number in its partition, from 0."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a slice number that never falls along ``order``.
 
@@ -36,9 +41,12 @@ def task_per_slice(slices: DataFrame) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 along ``order``, with a single shuffle."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    within_slice = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    numbered = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: within_slice}))
+    return with_row_number(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
+
+
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 0 without gaps, in the order of their partitions and without moving them."""
+    numbered = materialize(rows.withColumns({SLICE: F.spark_partition_id(), name: place_in_partition()}))
     # One row per shuffle partition.
     sizes = dict(numbered.groupBy(SLICE).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))

@@ -12,7 +12,7 @@ from chatdigest.functions.times import to_millis
 from chatdigest.operators.documents import Instant, between_millis, has_message_key, with_time
 from chatdigest.operators.enrich import summarize
 from chatdigest.operators.ingest import message_versions
-from chatdigest.operators.ordered import with_position
+from chatdigest.operators.ordered import place_in_partition, with_position
 from chatdigest.operators.rows import earliest_per_key, latest_per_key, top_rows
 from chatdigest.schemas import MESSAGE_KEY, REPLY
 from chatdigest.sources import files
@@ -92,9 +92,12 @@ def next_cursor(index: DataFrame, cursor: Cursor = Cursor(), size: int = PAGE_SI
     An empty page leaves the cursor as it is.
     """
     waiting = after_cursor(answerable(index), cursor).select(*_DOCUMENT_ORDER)
-    page = waiting.orderBy(*_DOCUMENT_ORDER).limit(size)
-    moved = page.agg(F.coalesce(F.max(F.struct(*_DOCUMENT_ORDER)), F.struct(*cursor.columns())).alias("last"))
-    return moved.select(waiting.agg(F.count("*")).scalar().alias("waiting"), "last.*")
+    # One scan serves both results: each task hands on its count and its own first page.
+    in_task = waiting.sortWithinPartitions(*_DOCUMENT_ORDER).withColumn("place", place_in_partition())
+    early = F.collect_list(F.when(F.col("place") < size, F.struct(*_DOCUMENT_ORDER)))
+    last = F.try_element_at(F.slice(F.sort_array(early), 1, size), F.lit(-1))
+    moved = in_task.agg(F.count("*").alias("waiting"), F.coalesce(last, F.struct(*cursor.columns())).alias("last"))
+    return moved.select("waiting", "last.*")
 
 
 def reply_outbox(replies: DataFrame, outbox: str, load: str | None = None) -> bool:

@@ -1,7 +1,5 @@
 """A daily table behind the activity and length panels, kept up to date from the topic."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
@@ -17,7 +15,7 @@ _KEY = ["day", "chat"]
 
 # Sums and counts, since averages can't be added to.
 _TOTALS = ["doc_count", "text_chars", "texts", "summary_chars", "summaries"]
-_SCHEMA = record(day=DateType(), chat=StringType(), **dict.fromkeys([*_TOTALS, "last_offset"], LongType()))
+_SCHEMA = record(day=DateType(), chat=StringType(), **dict.fromkeys(_TOTALS, LongType()))
 
 
 class DailyRollup:
@@ -30,24 +28,11 @@ class DailyRollup:
     def seed(self, index: DataFrame) -> None:
         """Count the documents of an index. This has no effect on a rollup that has been filled."""
         if self._table.is_new():
-            self._fold_in(index.withColumn("record_offset", F.lit(None).cast("bigint")), "seed")
-
-    def refresh(self, records: DataFrame, summarizer: Summarizer = lead_summary) -> None:
-        """Count the records beyond the highest offset counted so far; the others are skipped in the scan.
-
-        That offset is stored in the rows that it changed, so it is saved together with them. This
-        suits a topic whose offsets rise with arrival. One with several partitions has no such order,
-        and is streamed into :meth:`add` instead.
-        """
-        counted = self._table.read().agg(F.max("last_offset")).first()[0]
-        if counted is not None:
-            records = records.where(F.col("record_offset") > counted)
-        self.add(records, uuid.uuid4().hex, summarizer)
+            self._fold_in(index, "seed")
 
     def add(self, records: DataFrame, load: str, summarizer: Summarizer = lead_summary) -> None:
         """Count all of these topic records, unless a load of that name was counted before."""
-        documents = records_to_documents(records, summarizer, self._zone)
-        self._fold_in(documents.withColumnRenamed("doc_seq", "record_offset"), load)
+        self._fold_in(records_to_documents(records, summarizer, self._zone), load)
 
     def read(self) -> DataFrame:
         """Per day and chat name, the number of documents and their average lengths."""
@@ -69,10 +54,8 @@ class DailyRollup:
                 F.count("text_length").alias("texts"),
                 F.sum("summary_length").alias("summary_chars"),
                 F.count("summary_length").alias("summaries"),
-                F.max("record_offset").alias("last_offset"),
             )
         )
         both = added.alias("added").join(self._table.read().alias("stored"), _KEY, "left")
         totals = [(F.zeroifnull(f"added.{name}") + F.zeroifnull(f"stored.{name}")).alias(name) for name in _TOTALS]
-        last_offset = F.greatest("added.last_offset", "stored.last_offset").alias("last_offset")
-        self._table.upsert(both.select(*_KEY, *totals, last_offset), load)
+        self._table.upsert(both.select(*_KEY, *totals), load)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatdigest.operators import activity, conversations
+from chatdigest.operators import activity, catch_up, conversations
 from chatdigest.plans import sql
 from chatdigest.sources.dataset import Dataset
 
@@ -99,3 +99,26 @@ SELECT id_chat, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS
        first(summary ORDER BY text_length DESC NULLS LAST, id_message) AS headline,
        coalesce(min(keywords), '') AS keywords
 FROM placed LEFT JOIN listed USING (id_chat, conversation) GROUP BY id_chat, conversation"""
+
+
+def member_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spare members the scrolling: what was said in each of their chats since they last wrote there.
+
+    A row has the number of messages and senders, and the summaries of the three longest messages.
+    """
+    return catch_up.member_catch_up(Dataset(spark, data_dir).index())
+
+
+MISSED_MESSAGES_SQL = f"""
+WITH messages AS MATERIALIZED {sql.CURRENT},
+signed AS (FROM messages WHERE id_sender IS NOT NULL),
+members AS {sql.top("signed", "event_ms DESC, id_message DESC", 1, "id_chat, id_sender")},
+missed AS (
+    SELECT m.id_chat, m.id_sender, m.event_ms AS since_ms, d.id_sender AS writer, d.event_ms, d.id_message, d.summary,
+           coalesce(d.text_length > 0 AND d.summary <> '', false) AS worded, d.text_length
+    FROM members m JOIN messages d ON m.id_chat = d.id_chat AND (d.event_ms, d.id_message) > (m.event_ms, m.id_message))
+SELECT id_chat, id_sender, since_ms, count(*) AS missed, count(DISTINCT writer) AS senders,
+       string_agg(summary, ' | ' ORDER BY event_ms, id_message) FILTER (worded AND place <= 3) AS highlights
+FROM (SELECT *, row_number() OVER (PARTITION BY id_chat, id_sender
+                                   ORDER BY worded DESC, text_length DESC, id_message) AS place FROM missed)
+GROUP BY ALL"""

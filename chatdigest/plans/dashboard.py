@@ -13,6 +13,8 @@ from chatdigest.operators.rollup import DailyRollup
 from chatdigest.plans import sql
 from chatdigest.sources.dataset import Dataset
 from chatdigest.sources.scratch import workspace
+from chatdigest.streaming.jobs import rollup_stream
+from chatdigest.streaming.runner import wait_for
 
 _PANEL_COLUMNS = (
     "panel rank event_ms chat id_message text summary term doc_count "
@@ -139,7 +141,7 @@ def length_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows the ten message numbers with the longest texts on average, over all chats, each split into
     its ten longest-winded chats.
     """
-    return panels.length_comparison(Dataset(spark, data_dir).index(light=True))
+    return panels.length_comparison(Dataset(spark, data_dir).index())
 
 
 LENGTH_COMPARISON_SQL = _length_comparison_sql("message_index")
@@ -150,7 +152,7 @@ def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It goes by display name, so namesakes merge and a renamed chat splits.
     """
-    return panels.group_activity(Dataset(spark, data_dir).index(light=True))
+    return panels.group_activity(Dataset(spark, data_dir).index())
 
 
 GROUP_ACTIVITY_SQL = group_activity_sql("message_index")
@@ -190,7 +192,7 @@ def nested_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     summary = Field.analysed("summary", stop_words=data.stop_words())
     levels = [Field.exact("chat"), Field.exact("sender.username"), summary]
-    return buckets.nested_top_terms(data.index(light=True), levels).select(
+    return buckets.nested_top_terms(data.index(), levels).select(
         "chat",
         "username",
         "term",
@@ -215,10 +217,10 @@ def dashboard_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Panels that read its row per Rome day and chat name needn't scan the documents. Repeats count, as
     they do in the index.
     """
-    data = Dataset(spark, data_dir)
-    rollup = DailyRollup(spark, workspace(spark))
+    data, work = Dataset(spark, data_dir), workspace(spark)
+    rollup = DailyRollup(spark, f"{work}/rollup")
     rollup.seed(data.index())
-    rollup.refresh(data.topic())
+    wait_for(rollup_stream(spark, data.path("topic_records"), rollup, f"{work}/checkpoint"))
     return rollup.read()
 
 

@@ -25,7 +25,7 @@ def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each is a real value whose rank is off by at most 0.05% of the group.
     """
-    return estimates.approx_length_percentiles(Dataset(spark, data_dir).index(light=True))
+    return estimates.approx_length_percentiles(Dataset(spark, data_dir).index())
 
 
 def approx_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatdigest.functions.summaries import Summarizer, lead_summary
-from chatdigest.operators import audits, maintenance
+from chatdigest.operators import audits, maintenance, retention
 from chatdigest.operators.documents import with_time
 from chatdigest.plans import sql
 from chatdigest.schemas import MESSAGE_KEY
@@ -42,7 +42,7 @@ def index_pattern_scan(
     Returns a row per pattern and index that it matches, with that index's size and time span.
     """
     root = workspace(spark)
-    append_monthly(Dataset(spark, data_dir).index(light=True), root, "initial")
+    append_monthly(Dataset(spark, data_dir).index(), root, "initial")
     scans = [index_scan(spark, f"{root}/{pattern}").withColumn("pattern", F.lit(pattern)) for pattern in patterns]
     return with_time(reduce(DataFrame.unionByName, scans)).groupBy("pattern", "index_name").agg(
         F.count("*").alias("doc_count"),
@@ -69,7 +69,7 @@ def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     merged = maintenance.MergedIndex(spark, workspace(spark))
-    merged.seed(data.index(light=True))
+    merged.seed(data.index())
     fields = ["text", "sender.*", "chat", "timestamp", "summary", "text_length", "summary_length"]
     return merged.changes_since(merged.merge(data.topic())).select(*MESSAGE_KEY, "action", *fields)
 
@@ -93,7 +93,7 @@ def index_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     A message keeps its last document, and ``copies`` tells how many it had. Documents that name no
     message all stay.
     """
-    cleaned = maintenance.write_deduplicated(Dataset(spark, data_dir).index(light=True), f"{workspace(spark)}/index")
+    cleaned = maintenance.write_deduplicated(Dataset(spark, data_dir).index(), f"{workspace(spark)}/index")
     return cleaned.select("doc_seq", *MESSAGE_KEY, "timestamp", "text", "summary", "copies")
 
 
@@ -155,3 +155,47 @@ SELECT doc_seq, id_chat, id_message, event_ms,
        max(event_ms) OVER (ORDER BY doc_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
        - event_ms AS behind_ms
 FROM {sql.TIMED} QUALIFY behind_ms >= 0"""
+
+
+def topic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the topic down to the week before its newest record, and tell what became of each record.
+
+    It is ``kept``, ``deleted`` because the index holds its message and text, or else ``archived``.
+    """
+    data, work = Dataset(spark, data_dir), workspace(spark)
+    records, outputs = data.topic(), (f"{work}/topic", f"{work}/archive")
+    retention.expire_records(records, data.index(), *outputs, retention.last_appended(records))
+    return retention.record_fates(records, *outputs)
+
+
+RECORD_FATES_SQL = f"""
+SELECT record_offset, fate, CASE WHEN fate <> 'deleted' THEN octet_length(value)::INT END AS payload_bytes
+FROM (SELECT *, CASE WHEN epoch_us(max(appended_at) OVER ()) - epoch_us(appended_at) <= 168 * 3600000000 THEN 'kept'
+                     WHEN EXISTS (FROM message_index i WHERE i.id_chat = r.id_chat AND i.id_message = r.id_message
+                                  AND i.text IS NOT DISTINCT FROM r.text) THEN 'deleted'
+                     ELSE 'archived' END AS fate
+      FROM {sql.DECODED} r)"""
+
+
+def erase_removed_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all five stores of messages without the chats that have removed the bot.
+
+    Returns the account of it: per store and chat, the rows that there were and those that are left.
+    """
+    data = Dataset(spark, data_dir)
+    erased = retention.erase_chats(data, retention.removed_chats(data.receipts()), workspace(spark))
+    return retention.erasure_report(data, erased)
+
+
+ERASED_ROWS_SQL = f"""
+WITH stored(store, id_chat) AS (
+    SELECT 'bot_updates', coalesce(message.chat.id, edited_message.chat.id) FROM bot_updates
+    UNION ALL SELECT 'chat_messages', id_chat FROM chat_messages
+    UNION ALL SELECT 'topic_records', id_chat FROM {sql.DECODED}
+    UNION ALL SELECT 'message_index', id_chat FROM message_index
+    UNION ALL SELECT 'theme_labels', id_chat FROM theme_labels LEFT JOIN message_index USING (doc_seq)),
+responses AS (
+    SELECT chat_id AS id_chat, last(status_code ORDER BY receipt_id) AS last_status
+    FROM send_receipts WHERE status_code IN (200, 403) GROUP BY 1)
+SELECT store, id_chat, count(*) AS rows_before, count(*) FILTER (last_status IS DISTINCT FROM 403) AS rows_after
+FROM stored LEFT JOIN responses USING (id_chat) GROUP BY ALL"""

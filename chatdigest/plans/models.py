@@ -3,36 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.models.classification import classify_themes
 from chatdigest.models.condense import conversation_summaries
 from chatdigest.models.discovery import discover_themes
-from chatdigest.models.inference import model_summarizer
+from chatdigest.models.evaluation import evaluate_summarizer
 from chatdigest.models.length_fit import LengthFit
-from chatdigest.models.loaders import configured_model_name, named_model, named_splitter
+from chatdigest.models.loaders import configured_model_name, named_splitter, named_summarizer
 from chatdigest.models.sentences import learn_sentence_summaries
 from chatdigest.plans.summaries import summary_stream
 from chatdigest.sources.dataset import Dataset
 from chatdigest.sources.scratch import workspace
+from chatdigest.streaming.runner import Pace
 
 TRAIN_BEFORE = "2024-05-01T00:00:00Z"
 
 
 def abstractive_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the pretrained model that ``spark.chatdigest.model`` names.
+    """The main job with a pretrained model: ``t5-small``, or the one that ``spark.chatdigest.model`` names.
 
-    Without that setting an extractive model takes its place; ``model`` tells which one ran.
+    Where neither is to be had an extractive summariser takes its place; ``model`` tells which one ran.
     """
-    name = configured_model_name(spark)
-    return summary_stream(spark, data_dir, model_summarizer(spark, named_model(name))).withColumn("model", F.lit(name))
+    name, pace = configured_model_name(spark), Pace(partitions=spark.sparkContext.defaultParallelism)
+    return summary_stream(spark, data_dir, named_summarizer(spark, name), pace).withColumn("model", F.lit(name))
 
 
 def abstractive_conversation_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary per conversation, by the model that ``spark.chatdigest.model`` names.
-
-    Without that setting an extractive model takes its place; ``model`` tells which one ran.
-    """
+    """One summary per conversation, by the same ``model`` as in :func:`abstractive_summary_stream`."""
     name = configured_model_name(spark)
-    summarizer = model_summarizer(spark, named_model(name))
+    summarizer = named_summarizer(spark, name)
     summaries = conversation_summaries(Dataset(spark, data_dir).messages(), summarizer, named_splitter(spark, name))
     return summaries.withColumn("model", F.lit(name))
 
@@ -74,12 +73,20 @@ def learned_sentence_summaries(
     return result.documents
 
 
+def summarizer_evaluation(spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary) -> DataFrame:
+    """Try a summariser before moving to it: ROUGE-1, ROUGE-2 and ROUGE-L against each stored summary.
+
+    Stop words count, and case doesn't. The means are logged.
+    """
+    return evaluate_summarizer(Dataset(spark, data_dir).index(), summarizer).documents
+
+
 def summary_length_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag summaries that may be cut short or padded: over three times off what their text's length predicts.
 
     The prediction is a power law fitted to the whole index, whose coefficients are logged.
     """
-    index = Dataset(spark, data_dir).index(light=True)
+    index = Dataset(spark, data_dir).index()
     return LengthFit.of(index).compare(index)
 
 

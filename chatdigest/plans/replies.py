@@ -87,7 +87,7 @@ FROM (SELECT *, row_number() OVER (ORDER BY event_ms, chat_id, reply_to_message_
 
 def reply_page(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor] = CURSORS) -> DataFrame:
     """What one poll fetches from each named cursor: up to ten answerable documents, oldest first."""
-    return _for_each(cursors, replies.reply_page, Dataset(spark, data_dir).index(light=True))
+    return _for_each(cursors, replies.reply_page, Dataset(spark, data_dir).index())
 
 
 REPLY_PAGES_SQL = f"""{_WAITING_SQL}
@@ -97,7 +97,7 @@ FROM waiting WHERE place <= 10"""
 
 def next_cursor(spark: SparkSession, data_dir: str, cursors: Mapping[str, Cursor] = CURSORS) -> DataFrame:
     """Where one poll leaves each named cursor, and how long the queue behind it was."""
-    return _for_each(cursors, replies.next_cursor, Dataset(spark, data_dir).index(light=True)).drop("doc_seq")
+    return _for_each(cursors, replies.next_cursor, Dataset(spark, data_dir).index()).drop("doc_seq")
 
 
 NEXT_CURSORS_SQL = f"""{_WAITING_SQL}

@@ -81,7 +81,7 @@ SELECT record_offset, {sql.MESSAGE_COLUMNS}, summary, text_length, summary_lengt
 def message_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's lengths measured anew, and whether the stored ones are ``stale``."""
     lengths = F.struct("text_length", "summary_length")
-    measured = enrich.message_lengths(Dataset(spark, data_dir).index(light=True).withColumn("stored", lengths))
+    measured = enrich.message_lengths(Dataset(spark, data_dir).index().withColumn("stored", lengths))
     return measured.select("doc_seq", "text_length", "summary_length", (lengths != F.col("stored")).alias("stale"))
 
 

@@ -15,10 +15,13 @@ from chatdigest.sources.index import read_index
 from chatdigest.sources.scratch import workspace
 from chatdigest.sources.text_log import append_log, read_log
 from chatdigest.streaming import jobs
-from chatdigest.streaming.runner import wait_for
+from chatdigest.streaming.runner import CATCH_UP, Pace, wait_for
+from chatdigest.streaming.sinks import Display, console_totals
 
 
-def summary_stream(spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary) -> DataFrame:
+def summary_stream(
+    spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Run the main job over the whole topic, and return the index that it builds.
 
     Every record becomes one document with a summary, both lengths and Rome time, even a repeated or
@@ -26,7 +29,7 @@ def summary_stream(spark: SparkSession, data_dir: str, summarizer: Summarizer =
     """
     work = workspace(spark)
     topic = Dataset(spark, data_dir).path("topic_records")
-    wait_for(jobs.summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint", summarizer))
+    wait_for(jobs.summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint", summarizer, pace=pace))
     return flatten_sender(read_index(spark, f"{work}/index").select(DOCUMENT.fieldNames()).drop("doc_seq"))
 
 
@@ -51,6 +54,37 @@ SINK_LINES_SQL = f"""
 SELECT unnest(['index', 'log']) AS sink, {sql.LOG_LINE} AS line FROM {sql.enriched(sql.DECODED)}"""
 
 
+def connector_index_stream(spark: SparkSession, data_dir: str, summarizer: Summarizer = lead_summary) -> DataFrame:
+    """Run the main job into an outside search index, for which Spark's JSON connector stands in.
+
+    Returns each stored ``document`` as it was written, beside the fields parsed back from it.
+    """
+    work, data = workspace(spark), Dataset(spark, data_dir)
+    paths = data.path("topic_records"), f"{work}/documents", f"{work}/checkpoint"
+    options = {"ignoreNullFields": "false"}
+    wait_for(jobs.summary_stream(spark, *paths, summarizer, connector="json", connector_options=options))
+    lines = spark.read.text(f"{work}/documents", lineSep="\n").toDF("document")
+    mapping = enrich.search_documents(spark.range(0).to(DOCUMENT)).schema
+    parsed = lines.select(F.inline(F.array(F.from_json("document", mapping))), "document")
+    return flatten_sender(parsed.withColumnRenamed("Summary", "summary"))
+
+
+def console_sink(spark: SparkSession, data_dir: str, display: Display = Display()) -> DataFrame:
+    """Watch the main job on the console without storing a document, and return one row of totals.
+
+    They cover all that the console got, also the rows and characters that its display left out.
+    """
+    checkpoint = workspace(spark)
+    wait_for(jobs.console_stream(spark, Dataset(spark, data_dir).path("topic_records"), checkpoint, display=display))
+    return console_totals(spark, checkpoint)
+
+
+CONSOLE_TOTALS_SQL = f"""
+SELECT count(*) AS records, count(*) - count(nullif(text, '')) AS no_text, count(*) - count("timestamp") AS undated,
+       coalesce(sum(text_length), 0)::BIGINT AS text_chars, coalesce(sum(summary_length), 0)::BIGINT AS summary_chars
+FROM {sql.enriched(sql.DECODED)}"""
+
+
 def stream_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job so that a resent message is neither summarised nor answered again.
 
@@ -61,7 +95,7 @@ def stream_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Dataset(spark, data_dir).path("topic_records")
     wait_for(jobs.unique_summary_stream(spark, topic, f"{work}/index", f"{work}/checkpoint"))
     offset = F.col("doc_seq").alias("record_offset")
-    return read_index(spark, f"{work}/index").select(*MESSAGE_KEY, offset, "text", "timestamp", "summary")
+    return jobs.read_unique_index(spark, f"{work}/index").select(*MESSAGE_KEY, offset, "text", "timestamp", "summary")
 
 
 FIRST_RECORDS_SQL = f"""
@@ -128,7 +162,7 @@ def summary_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     A ``ratio`` near or above 1, usual for short texts, means that the replies add reading instead of
     saving it.
     """
-    return quality.summary_compression(Dataset(spark, data_dir).index(light=True))
+    return quality.summary_compression(Dataset(spark, data_dir).index())
 
 
 SUMMARY_COMPRESSION_SQL = """

@@ -5,15 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on these settings; they suit large inputs and long-running streams.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Results don't depend on these settings; they suit large inputs.
+RECOMMENDED_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
 
 
 def get_session(name: str = "chatdigest") -> SparkSession:

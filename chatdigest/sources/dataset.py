@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatdigest import schemas
 from chatdigest.sources.index import read_index
-from chatdigest.sources.tables import read_table, spread
+from chatdigest.sources.tables import read_table
 
 # A stop list becomes part of each plan that uses it, so its size is checked.
 MAX_STOP_WORDS = 10_000
@@ -32,18 +32,17 @@ class Dataset:
         """Where a table is."""
         return f"{self.root}/{table}.parquet"
 
-    def index(self, light: bool = False) -> DataFrame:
-        """The documents of the message index. ``light`` is for work too cheap to repay spreading them."""
-        documents = read_index(self.spark, self.path("message_index"))
-        return documents if light else spread(documents)
+    def index(self) -> DataFrame:
+        """The documents of the message index."""
+        return read_index(self.spark, self.path("message_index"))
 
     def topic(self) -> DataFrame:
         """The archived records of the message topic."""
-        return spread(read_table(self.spark, self.path("topic_records"), schemas.TOPIC_RECORD))
+        return read_table(self.spark, self.path("topic_records"), schemas.TOPIC_RECORD)
 
     def messages(self) -> DataFrame:
         """Message records that aren't summarised yet."""
-        return spread(read_table(self.spark, self.path("chat_messages"), schemas.MESSAGE))
+        return read_table(self.spark, self.path("chat_messages"), schemas.MESSAGE)
 
     def updates(self) -> DataFrame:
         """Raw updates from the chat service."""

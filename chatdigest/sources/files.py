@@ -54,19 +54,6 @@ def file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
-def row_groups_and_rows(spark: SparkSession, file_uri: str) -> tuple[int, int]:
-    """How many row groups and rows a Parquet file has, from its footer."""
-    jvm = spark._jvm
-    parquet = jvm.org.apache.parquet.hadoop
-    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
-    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
-    reader = parquet.ParquetFileReader.open(source)
-    try:
-        return reader.getRowGroups().size(), reader.getRecordCount()
-    finally:
-        reader.close()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that doesn't exist yet, creating the target's parents."""
     system, origin = _locate(spark, source)

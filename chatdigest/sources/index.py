@@ -1,5 +1,6 @@
 """The message index: a Parquet table of documents, in loads that are split by UTC month."""
 
+import hashlib
 import posixpath
 from functools import reduce
 
@@ -13,12 +14,31 @@ from chatdigest.sources.tables import append_load, load_path, read_table
 
 MONTH = "month"
 
+# Each job that feeds an index numbers its documents within a range of its own, of this size.
+SEQUENCE_RANGE = 2**55
+
 
 def index_create(spark: SparkSession, index: str) -> bool:
     """Create an empty, typed index unless one exists. Returns whether it did."""
     return files.write_once(spark, index, _no_documents(spark).write.parquet)
 
 
+def first_sequence_number(spark: SparkSession, index: str, job: str) -> int:
+    """Where the ``doc_seq`` values of a job begin, so that they can't collide with others in the index.
+
+    A new job claims the next range above all stored documents and earlier claims, and finds its claim again
+    later. The first job on an empty index begins at 0. Start the new jobs of one index one at a time.
+    """
+    created, name = index_create(spark, index), hashlib.sha256(job.encode()).hexdigest()
+    claims = dict(posixpath.basename(path).split("-") for path in files.matching(spark, f"{index}/_ranges/*"))
+    if name not in claims:
+        highest = None if created else read_index(spark, index).agg(F.max("doc_seq")).first()[0]
+        used = [-1, *map(int, claims.values()), *([] if highest is None else [highest // SEQUENCE_RANGE])]
+        claims[name] = max(used) + 1
+        files.make_folder(spark, f"{index}/_ranges/{name}-{claims[name]}")
+    return int(claims[name]) * SEQUENCE_RANGE
+
+
 def index_append(documents: DataFrame, index: str, load: str) -> bool:
     """Append documents unless the index has a load of that name. Returns whether it appended."""
     return append_load(_stored(documents), index, load, partition_by=[MONTH])

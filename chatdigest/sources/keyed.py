@@ -6,7 +6,7 @@ Reading takes the winning row of each key. Nothing is ever rewritten in place or
 
 import posixpath
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from chatdigest.schemas import record
 from chatdigest.sources import files
-from chatdigest.sources.tables import append_load
+from chatdigest.sources.tables import load_path, read_folders
 
 DELETED = "deleted"
 CREATED_IN = "created_in"
@@ -27,6 +27,7 @@ MAX_PENDING_LOADS = 1_000
 
 _BOOKKEEPING = record(**{DELETED: BooleanType(), CREATED_IN: LongType(), CHANGED_IN: LongType()})
 _VERSION_DIGITS = 10
+_PART_FOLDER = "part"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class KeyedTable:
     """A table with one current row per key, and one writer at a time.
 
     The row with the greatest ``precedence`` columns wins, nulls lowest, and then the one upserted
-    last. Every ``compact_every`` loads, the table is compacted if it has grown enough.
+    last. Every ``compact_every`` loads, the table is compacted if it has grown enough. If one of the keys
+    is named as ``part``, loads have a folder for each of its values, and can be read in part.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     compact_every: int = 32
+    part: str | None = None
 
     def upsert(self, rows: DataFrame, load: str) -> int:
         """Apply rows with distinct, non-null keys, unless a load of that name was applied before.
@@ -57,7 +60,7 @@ class KeyedTable:
         if DELETED not in rows.columns:
             stamps[DELETED] = F.lit(False)
         stored = rows.withColumns(stamps).select(self._stored_schema.fieldNames()).to(self._stored_schema)
-        append_load(stored, self.path, f"{version:0{_VERSION_DIGITS}d}-{load}")
+        self._write(stored, load_path(self.path, f"{version:0{_VERSION_DIGITS}d}-{load}"))
         if version % self.compact_every == 0 and self._is_worth_compacting():
             self.compact()
         return version
@@ -71,26 +74,25 @@ class KeyedTable:
         """Whether nothing was ever upserted."""
         return not self._current_folders()
 
-    def read(
-        self, narrow: Callable[[DataFrame], DataFrame] | None = None, versions: bool = False
-    ) -> DataFrame:
-        """The current rows.
+    def read(self, parts: Sequence[int] | None = None, versions: bool = False) -> DataFrame:
+        """The current rows; given ``parts``, only those with such a value of the table's ``part``.
 
-        ``narrow`` filters the stored rows before any are shuffled. Where it keeps a row it must
-        also keep that key's winning row, as any filter on the keys does. With ``versions``, rows
-        tell which load first had their key (``created_in``) and which wrote them (``changed_in``).
+        With ``versions``, rows tell which load first had their key (``created_in``) and which wrote
+        them (``changed_in``).
         """
 
         def scan(folders: list[str]) -> DataFrame:
-            stored = self.spark.read.schema(self._stored_schema).parquet(*folders)
-            return narrow(stored) if narrow else stored
+            if parts is not None:
+                wanted = f"{_PART_FOLDER}={{{','.join(map(str, parts))}}}"
+                folders = [found for folder in folders for found in files.matching(self.spark, f"{folder}/{wanted}")]
+            return read_folders(self.spark, folders, self._stored_schema)
 
         match self._current_folders():
             case []:
-                rows = self.spark.range(0).limit(0).to(self._stored_schema)
+                rows = scan([])
             case [only]:
                 rows = scan([only])
-            case [base, *later] if not narrow and self._is_lightly_changed(base, later):
+            case [base, *later] if parts is None and self._is_lightly_changed(base, later):
                 rows = self._overlay(scan([base]), scan(later))
             case folders:
                 rows = self._winners(scan(folders))
@@ -102,8 +104,7 @@ class KeyedTable:
         folders = self._current_folders()
         if len(folders) > 1:
             rows = self.read(versions=True).withColumn(DELETED, F.lit(False))
-            target = f"{self.path}/snapshot={_version(folders[-1]):0{_VERSION_DIGITS}d}"
-            files.write_once(self.spark, target, rows.write.parquet)
+            self._write(rows, f"{self.path}/snapshot={_version(folders[-1]):0{_VERSION_DIGITS}d}")
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove once no running read uses them.
@@ -119,6 +120,12 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema.fields, *_BOOKKEEPING.fields])
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write
+        if self.part:
+            writer = rows.withColumn(_PART_FOLDER, F.col(self.part)).write.partitionBy(_PART_FOLDER)
+        files.write_once(self.spark, folder, writer.parquet)
+
     def _current_folders(self) -> list[str]:
         """The last snapshot, if there is one, and the loads after it, oldest first."""
         snapshot = files.matching(self.spark, f"{self.path}/snapshot=*")[-1:]

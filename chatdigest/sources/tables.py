@@ -5,15 +5,15 @@ name again does nothing, so batch jobs and streams can share a table and both ca
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatdigest.sources import files
 
-# Below this many rows, a task of its own costs more than it saves.
-_MIN_TASK_ROWS = 5_000
+# A stream forgets, and would skip, files that were last modified this long before the newest it has seen.
+MAX_FILE_AGE = "30d"
 
 
 def load_path(table: str, load: str) -> str:
@@ -43,29 +43,36 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """A table as a stream: the files that it has now, then those that arrive."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    # By default Spark skips a file that arrives a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Share rows among all cores if their files have too few row groups to keep the cores busy.
+def append_to_parts(rows: DataFrame, table: str, load: str, part: str) -> list[str]:
+    """Append rows as a load within each folder ``<table>/<part>=<value>``, and return those folders.
 
-    A row group is read by one task, which would then do all the parsing and tokenising. A table
-    of any real size has more row groups than cores and is left alone. A stream can't list its
-    files, so pass a batch ``scan`` of them.
+    Reading a part then lists nothing of the others. A repeated load adds only what a part still lacks.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    scan = rows if scan is None else scan
-    if not 0 < files.file_count(scan) <= cores // 2:
-        return rows
-    groups, count = map(sum, zip(*(files.row_groups_and_rows(spark, path) for path in scan.inputFiles())))
-    tasks = min(cores, count // _MIN_TASK_ROWS)
-    return rows.repartition(tasks) if tasks >= 2 * max(groups, 1) else rows
+    spark, parts = rows.sparkSession, []
+    with files.staging_folder(spark, table) as staging:
+        rows.hint("rebalance", part).write.partitionBy(part).parquet(staging)
+        for folder in files.matching(spark, f"{staging}/{part}=*"):
+            parts.append(f"{table}/{folder.rpartition('/')[2]}")
+            if not files.exists(spark, target := load_path(parts[-1], load)):
+                files.move(spark, folder, target)
+    return parts
+
+
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """All rows of the Parquet files below any number of folders."""
+    if folders := list(folders):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    return spark.range(0).limit(0).to(schema.toNullable())

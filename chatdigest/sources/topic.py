@@ -9,9 +9,11 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatdigest.operators.ordered import with_row_number
 from chatdigest.schemas import TOPIC_RECORD
 from chatdigest.sources import files
-from chatdigest.sources.tables import append_load, load_path, read_table, stream_table
+from chatdigest.sources.scratch import scratch_scope
+from chatdigest.sources.tables import MAX_FILE_AGE, append_load, load_path, read_table, stream_table
 
 _MAX_KAFKA_PARTITIONS = 100_000
 
@@ -21,14 +23,15 @@ def is_kafka(topic: str) -> bool:
     return topic.startswith("kafka://")
 
 
-def kafka_options(topic: str, writing: bool = False) -> dict[str, str]:
+def kafka_options(topic: str, writing: bool = False, records_per_batch: int | None = None) -> dict[str, str]:
     """The connector's options for writing to a Kafka address, or for reading it from the start."""
     address = urlsplit(topic)
     name = address.path.strip("/")
     if not address.netloc or not name:
         raise ValueError(f"Expected kafka://host:port/name, got {topic!r}")
     role = {"topic": name} if writing else {"subscribe": name, "startingOffsets": "earliest"}
-    return {"kafka.bootstrap.servers": address.netloc, **role}
+    limit = {"maxOffsetsPerTrigger": str(records_per_batch)} if records_per_batch else {}
+    return {"kafka.bootstrap.servers": address.netloc, **role, **limit}
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -47,13 +50,19 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     return read_table(spark, topic, TOPIC_RECORD)
 
 
-def topic_source(spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
-    """A topic's records as a stream, from the earliest offset."""
+def topic_source(
+    spark: SparkSession,
+    topic: str,
+    files_per_batch: int | None = None,
+    records_per_batch: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
+    """A topic's records as a stream, from the earliest offset. Files limit a table's batches, and records Kafka's."""
     if is_kafka(topic):
-        reader = spark.readStream.format("kafka").options(**kafka_options(topic))
+        reader = spark.readStream.format("kafka").options(**kafka_options(topic, records_per_batch=records_per_batch))
         # Splits offset ranges, so that a topic of one partition still keeps every core busy.
         return from_kafka(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
-    return stream_table(spark, topic, TOPIC_RECORD, files_per_batch)
+    return stream_table(spark, topic, TOPIC_RECORD, files_per_batch, max_file_age)
 
 
 class TopicWriter:
@@ -71,19 +80,20 @@ class TopicWriter:
             files.make_folder(spark, topic)
 
     def append(self, payloads: DataFrame, load: str) -> None:
-        """Append the ``value`` column, with offsets above all that the topic has."""
+        """Append the ``value`` column, with the offsets that follow the highest that the topic has."""
         if is_kafka(self._topic):
             options = kafka_options(self._topic, writing=True)
             payloads.select("value").write.format("kafka").options(**options).save()
             return
         self._pass_stored_offsets(payloads.sparkSession)
-        records = payloads.select(
-            (F.monotonically_increasing_id() + self._next_offset).alias("record_offset"),
-            F.current_timestamp().alias("appended_at"),
-            "value",
-        )
-        if append_load(records, self._topic, load):
-            self._newest = load_path(self._topic, load)
+        with scratch_scope(payloads.sparkSession):
+            records = with_row_number(payloads.select("value"), "number").select(
+                (F.col("number") + self._next_offset).alias("record_offset"),
+                F.current_timestamp().alias("appended_at"),
+                "value",
+            )
+            if append_load(records, self._topic, load):
+                self._newest = load_path(self._topic, load)
 
     def _pass_stored_offsets(self, spark: SparkSession) -> None:
         stored = read_topic(spark, self._newest)

@@ -3,31 +3,33 @@
 Each function starts its job and returns the query; :func:`chatdigest.streaming.runner.wait_for` waits.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatdigest.functions.summaries import Summarizer, lead_summary
 from chatdigest.functions.times import DEFAULT_ZONE
-from chatdigest.operators.delivery import Sender, deliver_replies
+from chatdigest.operators.delivery import Sender, deliver_replies, retry_failed_replies
 from chatdigest.operators.documents import has_message_key
-from chatdigest.operators.enrich import enrich_messages, records_to_documents
+from chatdigest.operators.enrich import enrich_messages, records_to_documents, search_documents
 from chatdigest.operators.ingest import decode_messages, updates_to_messages
-from chatdigest.operators.joins import having_keys
 from chatdigest.operators.replies import reply_outbox, reply_rows
 from chatdigest.operators.rollup import DailyRollup
 from chatdigest.operators.rows import earliest_per_key
 from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, REPLY, UPDATE
 from chatdigest.sources import files
-from chatdigest.sources.index import index_append, index_create, read_index
-from chatdigest.sources.scratch import cached
-from chatdigest.sources.tables import append_load
-from chatdigest.streaming.runner import CATCH_UP, Pace, start_batches, wait_for
-from chatdigest.streaming.sinks import fan_out, index_sink, topic_publish
+from chatdigest.sources.index import first_sequence_number, index_append, read_index
+from chatdigest.sources.scratch import materialize, scratch_scope
+from chatdigest.sources.tables import append_load, stream_table
+from chatdigest.streaming.runner import CATCH_UP, Pace, start_batches, start_stateful, wait_for
+from chatdigest.streaming.sinks import Display, connector_sink, console_sink, fan_out, index_sink, topic_publish
 
 POLL_INTERVAL = "5 seconds"
 
+_BEFORE_ALL_OFFSETS = -(2**63)
+
 
 def producer_stream(
     spark: SparkSession, updates: str, topic: str, checkpoint: str, pace: Pace = CATCH_UP
@@ -61,17 +63,41 @@ def summary_stream(
     zone: str = DEFAULT_ZONE,
     log: str | None = None,
     pace: Pace = CATCH_UP,
+    display: Display = Display(),
+    connector: str | None = None,
+    connector_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Decode, summarise and index every topic record; given a ``log``, also log and print it.
 
-    Started again on the same checkpoint, the job goes on after the last finished batch.
+    Given a ``connector``, ``index`` names an outside search index, which is written through that connector
+    with its options as they are. Started again on the same checkpoint, the job goes on after the last
+    finished batch.
     """
-    documents = records_to_documents(pace.topic(spark, topic), summarizer, zone)
+    if connector and log:
+        raise ValueError("The log is fed from the library's own index, so it can't be combined with a connector")
+    records = pace.topic(spark, topic)
+    if connector:
+        documents = search_documents(records_to_documents(records, summarizer, zone))
+        return connector_sink(documents, connector, connector_options or {}, checkpoint, pace, index)
+    documents = records_to_documents(records, summarizer, zone, first_sequence_number(spark, index, checkpoint))
     if log:
-        return fan_out(documents, index, log, checkpoint, pace)
+        return fan_out(documents, index, log, checkpoint, pace, display)
     return index_sink(documents, index, checkpoint, pace)
 
 
+def console_stream(
+    spark: SparkSession,
+    topic: str,
+    checkpoint: str,
+    summarizer: Summarizer = lead_summary,
+    zone: str = DEFAULT_ZONE,
+    pace: Pace = CATCH_UP,
+    display: Display = Display(),
+) -> StreamingQuery:
+    """Decode and summarise every topic record, and only print it."""
+    return console_sink(records_to_documents(pace.topic(spark, topic), summarizer, zone), checkpoint, pace, display)
+
+
 def resume_stream(spark: SparkSession, topic: str, index: str, checkpoint: str, **options) -> None:
     """Run :func:`summary_stream` from where its checkpoint says it stopped, and wait until it ends."""
     wait_for(summary_stream(spark, topic, index, checkpoint, **options))
@@ -88,25 +114,35 @@ def unique_summary_stream(
 ) -> StreamingQuery:
     """Like :func:`summary_stream`, but index only the first record of each message.
 
-    The index itself is the memory of what was seen, so no watermark limits how late a repeat may
-    come. A batch reads only the index's two key columns, and repeats never reach the summariser.
-    Within a batch the lowest offset is first; across batches, the earlier batch.
+    The stream's state holds each message's lowest offset, so a batch looks up only its own messages, no
+    watermark limits how late a repeat may come, and repeats never reach the summariser. What the index
+    held at the first start comes before all offsets. Should a record arrive after a later one of its
+    message, it is appended too and supersedes that one in :func:`read_unique_index`.
     """
-    index_create(spark, index)
+    first_seq = first_sequence_number(spark, index, checkpoint)
+    known = read_index(spark, index).select(*MESSAGE_KEY, F.lit(_BEFORE_ALL_OFFSETS).alias("record_offset")).dropna()
+    files.write_once(spark, f"{checkpoint}/known", known.write.parquet)
+
+    messages = decode_messages(pace.topic(spark, topic)).where(has_message_key())
+    sightings = messages.select(known.columns).union(stream_table(spark, f"{checkpoint}/known", known.schema))
+    lowest = sightings.groupBy(*MESSAGE_KEY).agg(F.min("record_offset").alias("lowest"))
+
+    def append_firsts(batch: DataFrame, load: str) -> None:
+        with scratch_scope(spark):
+            both = materialize(batch)
+            firsts = both.join(both.select(F.col("lowest").alias("record_offset")), "record_offset", "left_semi")
+            if pace.partitions:
+                firsts = firsts.repartition(pace.partitions)
+            numbered = firsts.withColumn("doc_seq", F.col("record_offset") + first_seq)
+            index_append(enrich_messages(numbered, summarizer, zone), index, load)
+
+    # A batch holds its records, and a row with the lowest offset so far for each of their messages.
+    return start_stateful(messages.unionByName(lowest, allowMissingColumns=True), checkpoint, pace, append_firsts)
 
-    def append_unseen(batch: DataFrame, load: str) -> None:
-        firsts = earliest_per_key(batch, MESSAGE_KEY, ["doc_seq"])
-        indexed = read_index(batch.sparkSession, index).select(*MESSAGE_KEY, "doc_seq")
-        if indexed.isEmpty():
-            index_append(enrich_messages(firsts, summarizer, zone), index, load)
-            return
-        with cached(firsts):
-            seen = having_keys(indexed, firsts.select(*MESSAGE_KEY)).select(*MESSAGE_KEY).distinct()
-            unseen = firsts.join(seen, list(MESSAGE_KEY), "left_anti")
-            index_append(enrich_messages(unseen, summarizer, zone), index, load)
 
-    messages = decode_messages(pace.topic(spark, topic)).withColumnRenamed("record_offset", "doc_seq")
-    return start_batches(pace.writer(messages.where(has_message_key()), checkpoint), append_unseen)
+def read_unique_index(spark: SparkSession, index: str) -> DataFrame:
+    """Each message's first document."""
+    return earliest_per_key(read_index(spark, index).where(has_message_key()), MESSAGE_KEY, ["doc_seq"])
 
 
 def rollup_stream(
@@ -141,11 +177,16 @@ def delivery_stream(
     checkpoint: str,
     connect: Callable[[], Sender],
     pace: Pace = CATCH_UP,
+    retry_failed: bool = False,
 ) -> StreamingQuery:
     """Send each new reply of the outbox to the chat service, and record its status in ``deliveries``.
 
-    A batch that runs again skips the replies that have a status already.
+    A batch that runs again skips the replies that have a status already. With ``retry_failed``, those
+    that failed in earlier runs are tried again first.
     """
+    files.make_folder(spark, deliveries)
+    if retry_failed:
+        retry_failed_replies(spark, deliveries, connect)
     writer = pace.writer(pace.table(spark, outbox, REPLY), checkpoint, POLL_INTERVAL)
     return start_batches(writer, lambda replies, _: deliver_replies(replies, deliveries, connect))
 
@@ -160,17 +201,26 @@ def run_bot(
     summarizer: Summarizer = lead_summary,
     zone: str = DEFAULT_ZONE,
     pace: Pace = CATCH_UP,
+    connect: Callable[[], Sender] | None = None,
+    deliveries: str | None = None,
+    retry_failed: bool = False,
 ) -> None:
     """Run the producer, summary and reply jobs, each with its own checkpoint, and wait for them.
 
-    Without end they run side by side until one fails. To catch up they run one after the other,
-    so that each finds all that the one before it wrote.
+    Given ``connect`` and a table of ``deliveries``, :func:`delivery_stream` runs as a fourth job and sends
+    the replies. Without end the jobs run side by side until one fails. To catch up they run one after the
+    other, so that each finds all that the one before it wrote.
     """
+    if bool(connect) != bool(deliveries):
+        raise ValueError("Sending needs both a sender and a table of deliveries")
     stages = [
         lambda: producer_stream(spark, updates, topic, f"{checkpoint}/producer", pace),
         lambda: summary_stream(spark, topic, index, f"{checkpoint}/summary", summarizer, zone, pace=pace),
         lambda: reply_stream(spark, index, outbox, f"{checkpoint}/reply", pace),
     ]
+    if connect:
+        progress = f"{checkpoint}/delivery"
+        stages.append(lambda: delivery_stream(spark, outbox, deliveries, progress, connect, pace, retry_failed))
     started = []
     try:
         for start in stages:

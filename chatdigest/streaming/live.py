@@ -2,6 +2,9 @@
 
 Messages can arrive days late and must still count, so no job here has a watermark. Each class has
 ``start``, which starts its job, and ``read``, which gives the table as it is now.
+
+A batch's cost follows the batch and not the history: aggregates live in RocksDB, and a table that is
+its own state is stored by week, of which a batch reads only those that it touches.
 """
 
 from collections.abc import Sequence
@@ -25,11 +28,13 @@ from chatdigest.operators.rows import latest_per_key, top_per_group
 from chatdigest.operators.terms import count_summary_terms
 from chatdigest.schemas import DOCUMENT, MESSAGE, MESSAGE_KEY, RECEIPT, UPDATE
 from chatdigest.sources.keyed import DELETED, KeyedTable
-from chatdigest.sources.scratch import cached
-from chatdigest.sources.tables import append_load, load_path, read_table
+from chatdigest.sources.scratch import cached, materialize, scratch_scope
+from chatdigest.sources.tables import append_to_parts, load_path, read_folders
 from chatdigest.streaming.runner import CATCH_UP, Pace, start_batches
 from chatdigest.streaming.sinks import upsert_sink
 
+_WEEK_SECONDS = 7 * 86_400
+
 
 class LiveTable:
     """A keyed table at ``path`` that a streaming job upserts into."""
@@ -37,10 +42,12 @@ class LiveTable:
     columns: ClassVar[str]
     keys: ClassVar[Sequence[str]]
     precedence: ClassVar[Sequence[str]] = ()
+    part: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = KeyedTable(spark, path, StructType.fromDDL(self.columns), self.keys, self.precedence)
+        schema = StructType.fromDDL(self.columns)
+        self.table = KeyedTable(spark, path, schema, self.keys, self.precedence, part=self.part)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -130,8 +137,9 @@ class GroupActivityPanel(LiveTable):
 class DailyTerms(LiveTable):
     """Each local day's commonest summary terms."""
 
-    columns = "day date, term string, rank int, doc_count bigint"
-    keys = ("day", "rank")
+    columns = "week bigint, day date, term string, rank int, doc_count bigint"
+    keys = ("week", "day", "rank")
+    part = "week"
 
     def start(
         self,
@@ -146,25 +154,30 @@ class DailyTerms(LiveTable):
         """Follow a table of message records."""
 
         def refresh(changed: DataFrame, load: str) -> None:
-            # The table has only ``size`` rows a day, so all of it is compared and just the changes are written.
-            stored = self.read()
-            leaders = _new_leaders(stored, changed, ["day"], "term", size)
-            self.table.upsert(leaders.join(stored, stored.columns, "left_anti"), load)
+            with scratch_scope(self.spark):
+                changed = materialize(changed.withColumn("week", F.floor(F.unix_date("day") / 7)))
+                stored = self.table.read(_weeks(changed)).join(changed.select("day").distinct(), "day", "left_semi")
+                self.table.upsert(_new_leaders(stored, changed, ["week", "day"], "term", size), load)
 
         day = local_date(1000 * whole_seconds(F.col("timestamp")), zone)
         dated = pace.table(self.spark, messages, MESSAGE).withColumn("day", day).where(F.col("day").isNotNull())
         counts = count_summary_terms(summarize(dated, summarizer=summarizer), ["day"], stop_words)
         return upsert_sink(counts, self.table, checkpoint, pace, refresh)
 
+    def read(self) -> DataFrame:
+        return super().read().drop("week")
+
 
 class Conversations(LiveTable):
     """Each chat's conversations, which a late message can extend or join.
 
-    Spark's session windows emit changes only behind a watermark, so the table holds the state.
+    Spark's session windows emit changes only behind a watermark, so the table holds the state. A
+    conversation is stored under every week in which a message could reach it.
     """
 
-    columns = "id_chat bigint, start_s bigint, end_s bigint, messages bigint, text_chars bigint"
-    keys = ("id_chat", "start_s")
+    columns = "week bigint, id_chat bigint, start_s bigint, end_s bigint, messages bigint, text_chars bigint"
+    keys = ("week", "id_chat", "start_s")
+    part = "week"
 
     def start(
         self, messages: str, checkpoint: str, max_pause_seconds: int = MAX_PAUSE_SECONDS, pace: Pace = CATCH_UP
@@ -180,20 +193,20 @@ class Conversations(LiveTable):
         writer = pace.writer(spans, checkpoint)
         return start_batches(writer, lambda batch, load: self._fold_in(batch, load, max_pause_seconds))
 
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("week") == _week(F.col("start_s"))).drop("week")
+
     def _fold_in(self, batch: DataFrame, load: str, max_pause: int) -> None:
-        with cached(self._merged(batch, time_slot(F.col("start_s"), max_pause))) as slots:
-            stored = self.table.read(lambda rows: self._within_reach(rows, slots, max_pause))
+        start, key = F.col("start_s"), ["id_chat", "start_s"]
+        with cached(self._merged(batch, F.struct(time_slot(start, max_pause), _week(start)))) as slots:
+            in_reach = self.table.read(_weeks(slots.withColumn("week", _week(start)))).drop("week")
+            stored = having_keys(in_reach, slots.select("id_chat")).distinct()
             spans = with_conversation_start(stored.unionByName(slots), "start_s", "end_s", max_pause)
             merged = self._merged(spans, F.col("conversation"))
-            changed = merged.join(stored, [*self.keys, "messages"], "left_anti").withColumn(DELETED, F.lit(False))
-            absorbed = stored.join(merged, list(self.keys), "left_anti").withColumn(DELETED, F.lit(True))
-            self.table.upsert(changed.unionByName(absorbed), load)
-
-    @staticmethod
-    def _within_reach(stored: DataFrame, slots: DataFrame, max_pause: int) -> DataFrame:
-        # A conversation's end never moves back, so this never keeps an old row without its newest.
-        earliest = slots.agg(F.min("start_s")).first()[0] or 0
-        return having_keys(stored.where(F.col("end_s") >= earliest - max_pause), slots.select("id_chat"))
+            changed = merged.join(stored, [*key, "messages"], "left_anti").withColumn(DELETED, F.lit(False))
+            absorbed = stored.join(merged, key, "left_anti").withColumn(DELETED, F.lit(True))
+            weeks = F.sequence(_week(start - max_pause), _week(F.col("end_s") + max_pause))
+            self.table.upsert(changed.unionByName(absorbed).withColumn("week", F.explode(weeks)), load)
 
     @staticmethod
     def _merged(spans: DataFrame, together: Column) -> DataFrame:
@@ -210,7 +223,7 @@ class ReplyMatches(LiveTable):
     """Each answerable document with the first receipt that shows its reply delivered in time.
 
     Either side may come first, by any margin. Both are kept as narrow events under
-    ``<path>/events``, and a batch matches again only the messages and hours that it touches.
+    ``<path>/events``, and a batch matches again only the messages and weeks that it touches.
     """
 
     columns = "doc_seq bigint, id_chat bigint, id_message int, receipt_id bigint, latency_ms bigint"
@@ -224,21 +237,26 @@ class ReplyMatches(LiveTable):
         return start_batches(pace.writer(events, checkpoint), lambda batch, load: self._rematch(batch, load, within_ms))
 
     def _rematch(self, batch: DataFrame, load: str, within_ms: int) -> None:
-        history = f"{self.table.path}/events"
-        append_load(batch, history, load)
-        events = read_table(self.spark, history, batch.schema)
+        # A receipt is kept in every week that can hold a document it answers, so each week stands alone.
+        reach = F.when(F.col("receipt_id").isNotNull(), within_ms).otherwise(0)
+        weeks = F.sequence(_week((F.col("event_ms") - reach) / 1000), _week(F.col("event_ms") / 1000))
+        touched = append_to_parts(batch.withColumn("week", F.explode(weeks)), f"{self.table.path}/events", load, "week")
+        events = read_folders(self.spark, touched, batch.schema)
         if not self.table.is_new():
-            arrived = read_table(self.spark, load_path(history, load), batch.schema)
-            first, last = arrived.agg(F.min("event_ms"), F.max("event_ms")).first()
-            if first is None:
-                return
-            # New receipts reach documents up to an hour older, and each document needs its next hour.
-            in_reach = F.col("event_ms").between(first - within_ms, last + within_ms)
-            decidable = F.col("doc_seq").isNull() | (F.col("event_ms") <= last)
-            events = having_keys(events.where(in_reach & decidable), arrived.select(*MESSAGE_KEY))
+            arrived = read_folders(self.spark, (load_path(week, load) for week in touched), batch.schema)
+            events = having_keys(events, arrived.select(*MESSAGE_KEY))
         self.table.upsert(match_receipts(events, within_ms), load)
 
 
+def _week(seconds: Column) -> Column:
+    return F.floor(seconds / _WEEK_SECONDS)
+
+
+def _weeks(rows: DataFrame) -> list[int]:
+    """The distinct values of ``week``, which the calendar bounds."""
+    return [row.week for row in rows.select("week").distinct().collect()]
+
+
 def _placed(messages: DataFrame) -> DataFrame:
     """The messages with a chat and a usable time, with that as ``seconds`` and their ``text_length``."""
     measured = messages.withColumns({"seconds": whole_seconds(F.col("timestamp")), "text_length": F.length("text")})

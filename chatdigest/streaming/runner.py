@@ -3,18 +3,29 @@
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from chatdigest.sources.tables import read_table, spread, stream_table
-from chatdigest.sources.topic import is_kafka, read_topic, topic_source
+from chatdigest.session import default_settings
+from chatdigest.sources.tables import MAX_FILE_AGE, stream_table
+from chatdigest.sources.topic import topic_source
 
 # Takes a micro-batch and a load name. A batch that is run again after a failure has the same name,
 # and no other batch of any query has it, so writing under that name is exactly once.
 BatchWriter = Callable[[DataFrame, str], object]
 
+# Late rows must count, so state is never evicted. RocksDB keeps it on disk and saves only a batch's changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,27 +33,34 @@ class Pace:
 
     ``interval``, such as ``"1 minute"``, replaces the job's own time between batches when it runs
     without end. Each batch adds a load, so a longer interval makes fewer and larger files.
+
+    ``files_per_batch`` limits a batch from a table, and ``records_per_batch`` one from Kafka. With
+    ``partitions`` each batch is dealt out to so many tasks first, which a slow summariser needs.
     """
 
     continuous: bool = False
     files_per_batch: int | None = None
     interval: str | None = None
+    records_per_batch: int | None = None
+    partitions: int | None = None
+    max_file_age: str = MAX_FILE_AGE
 
     def table(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """A table as a stream at this pace."""
-        stream = stream_table(spark, path, schema, self.files_per_batch)
-        return stream if self.continuous else spread(stream, read_table(spark, path, schema))
+        return self._dealt(stream_table(spark, path, schema, self.files_per_batch, self.max_file_age))
 
     def topic(self, spark: SparkSession, topic: str) -> DataFrame:
         """A topic as a stream at this pace."""
-        stream = topic_source(spark, topic, self.files_per_batch)
-        return stream if self.continuous or is_kafka(topic) else spread(stream, read_topic(spark, topic))
+        return self._dealt(topic_source(spark, topic, self.files_per_batch, self.records_per_batch, self.max_file_age))
 
     def writer(self, stream: DataFrame, checkpoint: str, usual_interval: str = "0 seconds") -> DataStreamWriter:
         """A checkpointed writer that is triggered at this pace."""
         trigger = {"processingTime": self.interval or usual_interval} if self.continuous else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
+    def _dealt(self, stream: DataFrame) -> DataFrame:
+        return stream.repartition(self.partitions) if self.partitions else stream
+
 
 CATCH_UP = Pace()
 CONTINUOUS = Pace(continuous=True)
@@ -57,6 +75,12 @@ def start_batches(writer: DataStreamWriter, write: BatchWriter) -> StreamingQuer
     return query
 
 
+def start_stateful(stream: DataFrame, checkpoint: str, pace: Pace, write: BatchWriter) -> StreamingQuery:
+    """:func:`start_batches` for the changed rows of an aggregation, with RocksDB unless the session names a store."""
+    with _starting, default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return start_batches(pace.writer(stream, checkpoint).outputMode("update"), write)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

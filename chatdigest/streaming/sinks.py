@@ -1,8 +1,10 @@
 """Where a stream can go. Each function starts a query and returns it."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatdigest.operators.ingest import encode_messages
@@ -10,13 +12,35 @@ from chatdigest.schemas import DOCUMENT
 from chatdigest.sources import files
 from chatdigest.sources.index import index_append, index_create
 from chatdigest.sources.keyed import KeyedTable
-from chatdigest.sources.tables import load_path, read_table
+from chatdigest.sources.scratch import cached
+from chatdigest.sources.tables import append_load, load_path, read_table
 from chatdigest.sources.text_log import append_log
 from chatdigest.sources.topic import TopicWriter
-from chatdigest.streaming.runner import CATCH_UP, BatchWriter, Pace, start_batches
+from chatdigest.streaming.runner import CATCH_UP, BatchWriter, Pace, start_batches, start_stateful
 
 FLUSH_INTERVAL = "3 seconds"
 
+_CONSOLE_TOTALS = {
+    "records": "count(*)",
+    "no_text": "count_if(text IS NULL OR text = '')",
+    "undated": "count_if(timestamp IS NULL)",
+    "text_chars": "sum(text_length)",
+    "summary_chars": "sum(summary_length)",
+}
+
+
+@dataclass(frozen=True)
+class Display:
+    """How the console shows a batch: how many ``rows`` of it, and whether to ``cut`` values at 20 characters."""
+
+    rows: int = 20
+    cut: bool = True
+
+    def show(self, batch: DataFrame, load: str) -> None:
+        """Print a batch's name and size, and its first rows."""
+        print(f"Batch {load}: {batch.count()} rows")
+        batch.show(self.rows, truncate=self.cut)
+
 
 def topic_publish(messages: DataFrame, topic: str, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each message to a topic as one keyless JSON record."""
@@ -39,19 +63,42 @@ def text_log_sink(documents: DataFrame, log: str, checkpoint: str, pace: Pace =
     return start_batches(pace.writer(documents, checkpoint), lambda batch, load: append_log(batch, log, load))
 
 
-def console_sink(documents: DataFrame, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Print the start of each micro-batch."""
-    return connector_sink(documents, "console", {}, checkpoint, pace)
+def console_sink(
+    documents: DataFrame, checkpoint: str, pace: Pace = CATCH_UP, display: Display = Display()
+) -> StreamingQuery:
+    """Print each micro-batch, and note its totals with the job's progress for :func:`console_totals`."""
+    files.make_folder(documents.sparkSession, f"{checkpoint}/totals")
+
+    def show(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            display.show(batch, load)
+            totals = batch.agg(*(F.expr(total).alias(name) for name, total in _CONSOLE_TOTALS.items()))
+            append_load(totals, f"{checkpoint}/totals", load)
+
+    return start_batches(pace.writer(documents, checkpoint), show)
+
+
+def console_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """One row for all that a console got, shown or not: documents, those without text or time, and lengths."""
+    batches = read_table(spark, f"{checkpoint}/totals", ", ".join(f"{name} bigint" for name in _CONSOLE_TOTALS))
+    return batches.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _CONSOLE_TOTALS))
 
 
 def connector_sink(
-    rows: DataFrame, connector: str, options: Mapping[str, str], checkpoint: str, pace: Pace = CATCH_UP
+    rows: DataFrame,
+    connector: str,
+    options: Mapping[str, str],
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    target: str | None = None,
 ) -> StreamingQuery:
-    """Append rows through any streaming connector on the class path, such as a search engine's."""
-    return pace.writer(rows, checkpoint).format(connector).options(**options).start()
+    """Append rows to a ``target`` of any streaming connector, such as a search engine's. Fails if it is missing."""
+    return pace.writer(rows, checkpoint).format(connector).options(**options).start(target)
 
 
-def fan_out(documents: DataFrame, index: str, log: str, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def fan_out(
+    documents: DataFrame, index: str, log: str, checkpoint: str, pace: Pace = CATCH_UP, display: Display = Display()
+) -> StreamingQuery:
     """Deliver the same documents to an index, a text log and the console.
 
     The log and the console are fed from what was just written to the index. So the summariser runs
@@ -65,7 +112,7 @@ def fan_out(documents: DataFrame, index: str, log: str, checkpoint: str, pace: P
         index_append(batch, index, load)
         indexed = read_table(batch.sparkSession, load_path(index, load), DOCUMENT)
         append_log(indexed, log, load)
-        indexed.show()
+        display.show(indexed, load)
 
     return start_batches(pace.writer(documents, checkpoint), deliver)
 
@@ -89,4 +136,4 @@ def upsert_sink(
             # The table has this batch already, but Spark commits its state only if it is evaluated.
             changed.write.format("noop").mode("append").save()
 
-    return start_batches(pace.writer(aggregated, checkpoint).outputMode("update"), write)
+    return start_stateful(aggregated, checkpoint, pace, write)

@@ -1,8 +1,10 @@
 import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
+from chatdigest.sources import scratch
 from tests import awkward, support
 
 SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -35,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample tables, at a size where the models have enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -69,3 +73,16 @@ def as_if_large(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def stored_plans():
+    """The physical plans of all intermediate tables that the test writes."""
+    plans, write = [], scratch.write_table
+
+    def noting(rows, path):
+        plans.append(support.physical_plan(rows))
+        return write(rows, path)
+
+    with patch.object(scratch, "write_table", noting):
+        yield plans

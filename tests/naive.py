@@ -31,3 +31,14 @@ def summary(text):
         if len(lead) == 150 or (len(lead) >= 10 and word[-1] in ".!?"):
             break
     return " ".join(lead)
+
+
+def key_sentences(text):
+    split = sentences(text)
+    distinct = [set(terms(sentence)) for sentence in split]
+    weights = [sum(len(own & other) for other in distinct) / (len(own) + 1) for own in distinct]
+    chosen = []
+    for place in sorted(range(len(split)), key=lambda place: -weights[place]):
+        if sum(split[taken].count(" ") + 1 for taken in chosen) < 10:
+            chosen.append(place)
+    return " ".join(" ".join(split[place] for place in sorted(chosen)).split(" ")[:150])

@@ -156,6 +156,20 @@ def crash_after_load(path_part="/load="):
         yield
 
 
+@contextmanager
+def unreadable(paths):
+    """Spoil some files for the length of a block, so that a job fails if it reads any of them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def _sort_key(row):
     def part(value):
         if isinstance(value, dict):

@@ -51,6 +51,9 @@ WRITTEN_ROWS = {
     f"compact {INDEX} --output @out": 2,
     f"split-monthly {INDEX} --output @out --load first": 2,
     f"validate {TOPIC} --output @out --load first": 3,
+    f"expire {TOPIC} {INDEX} --output @out/topic --archive @out/archive --present 2024-03-02 --hours 1": 3,
+    f"evaluate {INDEX} --summarizer key-sentences --output @out": 2,
+    "erase --data @ --output @out": 15,
     "report --plan dashboard.group_activity --data @ --output @out": 1,
 }
 
@@ -68,6 +71,19 @@ def test_from_updates_to_delivered_replies(spark, work, run):
     assert rows_of(read_deliveries(spark, f"{work}/sent"), "reply_to_message_id", "status") == [(8, "sent")]
 
 
+def test_the_bot_sends_by_itself_when_given_a_sender(spark, work, run):
+    stores = "--updates @bot_updates.parquet --topic @topic --index @index --outbox @outbox --deliveries @sent"
+    run(f"bot {stores} --send-with tests.test_cli:connect --retry-failed {ONCE}")
+    assert rows_of(read_deliveries(spark, f"{work}/sent"), "reply_to_message_id", "status") == [(8, "sent")]
+
+
+def test_the_main_job_writes_to_a_connector_or_only_to_the_console(spark, work, run, capsys):
+    run(f"summarize {TOPIC} --index @out --connector json --connector-option ignoreNullFields=false {ONCE}")
+    run(f"watch {TOPIC} --checkpoint @watched --once --show-rows 1 --whole-values")
+    assert spark.read.text(f"{work}/out").where("""value LIKE '%"text":null%'""").count() == 1
+    assert capsys.readouterr().out.count("2024-03-01T13:00:00.000+01") == 1
+
+
 def test_commands_that_keep_a_table(spark, work, run):
     run(f"keep --kind chats --sources {MESSAGES} --table @chats {ONCE}")
     run("snapshot --kind chats --table @chats --output @plain")

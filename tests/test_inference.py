@@ -10,12 +10,14 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from chatdigest.functions.summaries import key_sentences
 from chatdigest.models import loaders
 from chatdigest.models.condense import conversation_summaries
 from chatdigest.models.inference import GenerationSettings, model_summarizer
 from chatdigest.operators.enrich import summarize
 from chatdigest.plans import models, sql
 from chatdigest.plans.summaries import INDEXED_TOPIC_SQL
+from tests import naive
 from tests.support import NOON, assert_same, evaluate, frame, message, rows_of, run_sql
 
 
@@ -56,7 +58,7 @@ def test_the_pretrained_loader_passes_prompts_and_settings_on(monkeypatch):
     tokenizer.return_value.to.return_value = {"input_ids": "ids", "attention_mask": "mask"}
     tokenizer.batch_decode.return_value = ["short"]
 
-    assert loaders.named_model("t5-small")(GenerationSettings())(["long"]) == ["short"]
+    assert loaders.pretrained()(GenerationSettings())(["long"]) == ["short"]
     encoding = {"return_tensors": "pt", "padding": True, "truncation": True, "max_length": 512}
     tokenizer.assert_called_once_with(["summarize: long"], **encoding)
     generate = library.AutoModelForSeq2SeqLM.from_pretrained.return_value.to.return_value.generate
@@ -71,10 +73,23 @@ def test_a_missing_model_library_is_named(monkeypatch):
         loaders.pretrained()(GenerationSettings())
 
 
-def test_the_extractive_model_picks_the_central_sentence_wherever_it_is():
-    model = loaders.key_sentences()(GenerationSettings(min_tokens=3, max_tokens=4))
+def test_the_pretrained_model_is_the_default_wherever_it_loads(spark, monkeypatch):
+    library = MagicMock()
+    monkeypatch.setitem(sys.modules, "transformers", library)
+    assert loaders.configured_model_name(spark) == "t5-small"
+    library.AutoModelForSeq2SeqLM.from_pretrained.side_effect = OSError("no weights")
+    assert loaders.configured_model_name(spark) == "key-sentences"
+
+
+def test_the_extractive_summariser_picks_the_central_sentence_wherever_it_is(spark):
     texts = ["Good morning all. Is the build red? The disk filled. Full disk broke build again.", "  ", "Hi"]
-    assert model(texts) == ["Full disk broke build", "", "Hi"]
+    assert evaluate(spark, lambda text: key_sentences(text, 3, 4), texts) == ["Full disk broke build", "", "Hi"]
+
+
+def test_a_message_without_a_number_and_a_reworded_one_reach_their_conversations_summary(spark):
+    rows = [message(None, "keyless"), message(1, "first"), message(1, "first"), message(1, "reworded")]
+    summaries = conversation_summaries(frame(spark, "chat_messages", rows), F.upper)
+    assert rows_of(summaries, "messages", "summary") == [(3, "KEYLESS FIRST REWORDED")]
 
 
 def test_condensing_reads_every_word_in_order_and_no_prompt_is_too_long(spark, as_if_large):
@@ -121,16 +136,16 @@ def test_conversation_summaries_account_for_every_message(spark, request, data):
     data_dir = request.getfixturevalue(data)
     result = models.abstractive_conversation_summaries(spark, data_dir)
     worded = f"(SELECT *, len({sql.words('text')}) AS words FROM chat_messages WHERE {sql.USABLE_EPOCH} AND words > 0)"
-    once = sql.one_per_message(worded, 'floor("timestamp") DESC, text DESC')
+    fields = 'id_chat, id_message, sender, floor("timestamp"), text, words'
+    once = f"(SELECT DISTINCT {fields} FROM {worded} WHERE id_chat IS NOT NULL)"
     expected = run_sql(data_dir, f"SELECT id_chat, count(*), sum(words)::BIGINT FROM {once} GROUP BY id_chat")
     assert rows_of(result.groupBy("id_chat").sum("messages", "tokens")) == rows_of(expected)
-    assert all(0 < len(summary.split()) <= 150 for (summary,) in rows_of(result, "summary"))
+    assert all(summary and len(summary.split(" ")) <= 150 for (summary,) in rows_of(result, "summary"))
 
 
 def test_the_model_backed_stream_differs_from_the_main_job_only_in_its_summaries(spark, awkward_dir):
     result = models.abstractive_summary_stream(spark, awkward_dir).toArrow()
     worded = ["summary", "summary_length"]
     assert_same(result.drop_columns([*worded, "model"]), run_sql(awkward_dir, INDEXED_TOPIC_SQL).drop_columns(worded))
-    model = loaders.key_sentences()(GenerationSettings())
     for text, summary, name in rows_of(result, "text", "summary", "model"):
-        assert (summary, name) == (model([text])[0] if text else "No text", "key-sentences")
+        assert (summary, name) == (naive.key_sentences(text) if text else "No text", "key-sentences")

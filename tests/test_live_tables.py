@@ -3,6 +3,8 @@
 The messages are made up.
 """
 
+from pathlib import Path
+
 import pytest
 
 from chatdigest.plans import live as plans
@@ -19,8 +21,12 @@ from tests.support import (
     receipt,
     rows_of,
     run_sql,
+    unreadable,
+    write_dataset,
 )
 
+WEEK = 7 * 86_400
+
 CASES = {
     live.CurrentMessages: (["bot_updates"], plans.CURRENT_VERSIONS_SQL),
     live.ChatDirectory: (["chat_messages"], plans.CHAT_DIRECTORY_SQL),
@@ -49,6 +55,37 @@ def test_shuffled_batches_with_a_crash_give_the_same_table(spark, awkward_dir, w
     assert_same(kind(spark, f"{work}/table").read(), run_sql(awkward_dir, expected))
 
 
+@pytest.mark.parametrize("kind", [live.Conversations, live.ReplyMatches, live.DailyTerms, live.SlidingActivity])
+def test_a_small_batch_reads_no_week_of_the_history_that_it_does_not_touch(spark, work, kind):
+    def tables(times):
+        return {
+            "chat_messages": [message(timestamp=float(time)) for time in times],
+            "message_index": [document(time, time + 1, id_message=1) for time in times],
+            "send_receipts": [receipt(time, 1, seconds=time + 5) for time in times],
+        }
+
+    def run(times):
+        sources = [arrive(f"{work}/{name}", name, tables(times)[name]) for name in inputs]
+        query = kind(spark, f"{work}/table").start(*sources, f"{work}/checkpoint")
+        wait_for(query)
+        assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+
+    inputs, expected = CASES[kind]
+    history, batch = [NOON - weeks * WEEK for weeks in range(1, 12)], [0, NOON]
+    run(history)
+    with unreadable(Path(work, "table").rglob("*.parquet")):
+        run(batch)
+    assert_same(kind(spark, f"{work}/table").read(), run_sql(write_dataset(work, **tables(history + batch)), expected))
+
+
+def test_a_conversation_that_runs_into_the_next_week_is_one_row(spark, work):
+    table, turn = live.Conversations(spark, f"{work}/table"), NOON // WEEK * WEEK
+    for offsets in ([-2000, 900], [-800], [2700, -3800]):
+        arrive(f"{work}/in", "chat_messages", [message(timestamp=float(turn + offset)) for offset in offsets])
+        wait_for(table.start(f"{work}/in", f"{work}/checkpoint"))
+    assert rows_of(table.read()) == [(-1001, turn - 3800, turn + 2700, 5, 55)]
+
+
 def test_a_late_message_joins_two_conversations(spark, work):
     table = live.Conversations(spark, f"{work}/table")
 

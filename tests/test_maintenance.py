@@ -13,6 +13,8 @@ from chatdigest.operators.rollup import DailyRollup
 from chatdigest.schemas import DOCUMENT, MESSAGE
 from chatdigest.sources.index import read_index
 from chatdigest.sources.tables import read_table
+from chatdigest.streaming.jobs import rollup_stream
+from chatdigest.streaming.runner import wait_for
 from tests.support import arrive, assert_same, document, frame, message, rows_of, topic_record
 
 
@@ -77,12 +79,20 @@ def test_merging_replaces_whole_documents_and_sets_keyless_rows_aside(spark, wor
     assert_same(merged.documents.read(), before)
 
 
-def test_the_rollup_counts_no_record_twice(spark, work):
-    rollup = DailyRollup(spark, work)
-    records = [topic_record(offset, message(offset, "x" * offset)) for offset in (1, 2, 6)]
-    for arrived in (records[:2], records, records):
+def test_a_merge_is_skipped_only_if_offsets_and_payloads_are_all_the_same(spark, work):
+    merged = maintenance.MergedIndex(spark, work)
+    for offsets, text in [((1, 2, 9), "first"), ((1, 5, 9), "first"), ((1, 5, 9), "repaired")]:
+        merged.merge(frame(spark, "topic_records", [topic_record(n, message(n, text)) for n in offsets]))
+    texts = rows_of(merged.documents.read(), "id_message", "text")
+    assert texts == [(1, "repaired"), (2, "first"), (5, "repaired"), (9, "repaired")]
+
+
+def test_the_rollup_counts_every_record_once_in_whatever_order_offsets_arrive(spark, work):
+    rollup = DailyRollup(spark, f"{work}/rollup")
+    for offsets in ([6, 2], [1], []):
         rollup.seed(frame(spark, "message_index", [document(1), document(2, text=None, summary_length=1)]))
-        rollup.refresh(frame(spark, "topic_records", arrived))
+        topic = arrive(f"{work}/topic", "topic_records", [topic_record(n, message(n, "x" * n)) for n in offsets])
+        wait_for(rollup_stream(spark, topic, rollup, f"{work}/checkpoint"))
     assert rows_of(rollup.read()) == [(date(2024, 3, 1), "ops", 5, (11 + 1 + 2 + 6) / 4, (5 + 1 + 1 + 2 + 6) / 5)]
 
 

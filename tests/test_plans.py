@@ -81,6 +81,10 @@ EXPECTED = {
     stages.text_log_sink: stages.STREAMED_LOG_LINES_SQL,
     stages.after_cursor: stages.WAITING_DOCUMENTS_SQL,
     stages.reply_rows: stages.DUE_REPLIES_SQL,
+    summaries.console_sink: summaries.CONSOLE_TOTALS_SQL,
+    index.topic_retention: index.RECORD_FATES_SQL,
+    index.erase_removed_chats: index.ERASED_ROWS_SQL,
+    chats.member_catch_up: chats.MISSED_MESSAGES_SQL,
 }
 
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from chatdigest.operators import audits, conversations, enrich, panels, quality, replies, search, terms
+from chatdigest.functions.summaries import key_sentences
+from chatdigest.models.discovery import discover_themes
+from chatdigest.operators import audits, conversations, enrich, estimates, panels, quality, replies, search, terms
 from chatdigest.operators.documents import has_message_key, time_range
 from chatdigest.sources.dataset import Dataset
 from chatdigest.sources.index import index_append, read_index
@@ -75,3 +77,26 @@ def test_the_stop_list_is_a_folded_constant(data):
 def test_rankings_within_groups_are_cut_before_their_shuffle(data):
     for ranking in (terms.trending_terms, terms.chat_keywords, terms.related_terms, conversations.chat_daily_digest):
         assert re.search(r"row_number\(\), \d+, Partial", physical_plan(ranking(data.index())))
+
+
+def test_the_dashboard_parses_times_in_three_scans_and_reads_texts_in_one(data, stored_plans):
+    shown = panels.dashboard(data.index(), "2024-01-01")
+    plans = stored_plans + [physical_plan(rows) for name, rows in shown.items() if name != "term_frequency"]
+    scans = [schema for plan in plans for schema in re.findall(r"ReadSchema: (.*timestamp:.*)", plan)]
+    assert len(scans) == 3
+    assert sum("text:" in schema for schema in scans) == 1
+
+
+def test_discovery_tokenises_and_predicts_once(data, stored_plans):
+    result = discover_themes(data.index(), data.theme_labels())
+    plans = [*stored_plans, physical_plan(result.documents)]
+    assert sum("regexp_extract_all" in plan for plan in plans) == sum("likeliest" in plan for plan in plans) == 1
+
+
+def test_the_term_sketch_and_the_next_cursor_take_one_scan(data):
+    assert len(read_columns(estimates.approx_top_terms(data.index()))) == 1
+    assert len(read_columns(replies.next_cursor(data.index()))) == 1
+
+
+def test_the_extractive_summariser_stays_in_the_jvm(data):
+    assert "Python" not in physical_plan(enrich.summarize(data.messages(), summarizer=key_sentences))

@@ -1,9 +1,11 @@
 """Paging and delivery. The messages and the senders are made up."""
 
+import os
+
 import pytest
 
 from chatdigest.operators import replies
-from chatdigest.operators.delivery import deliver_replies, read_deliveries
+from chatdigest.operators.delivery import deliver_replies, read_deliveries, retry_failed_replies
 from chatdigest.operators.replies import Cursor
 from chatdigest.streaming.jobs import delivery_stream
 from chatdigest.streaming.runner import wait_for
@@ -45,7 +47,7 @@ def journalling(journal):
 
     def send(reply, attempt):
         with open(journal, "a") as lines:
-            lines.write(f"{reply.chat_id} {reply.reply_to_message_id}\n")
+            lines.write(f"{reply.chat_id} {reply.reply_to_message_id} {os.getpid()}\n")
         if reply.text == "broken":
             raise ConnectionError("made-up outage")
         return reply.text == "fixed" or attempt == 2
@@ -63,7 +65,7 @@ def test_replies_go_out_oldest_first_and_a_failing_one_blocks_no_other(spark, tm
     rows = [document(n, NOON - n, summary=summaries.get(n, "fixed")) for n in range(1, 6)] + [document(6, id_chat=8)]
     due = replies.reply_rows(frame(spark, "message_index", rows))
     journal, outbox = tmp_path / "journal", f"{tmp_path}/outbox"
-    deliver_replies(due, outbox, journalling(journal), retry_pause=0.001, wave_size=wave_size)
+    deliver_replies(due, outbox, journalling(journal), retry_pause=0, wave_size=wave_size)
     assert attempts_in(journal, -1001) == [5, 4, 4, 3, 2, 2, 2, 1]
     assert rows_of(read_deliveries(spark, outbox), "doc_seq", "send_order", "attempts", "status") == [
         (1, 5, 1, "sent"),
@@ -75,6 +77,36 @@ def test_replies_go_out_oldest_first_and_a_failing_one_blocks_no_other(spark, tm
     ]
 
 
+def test_a_banned_chat_delays_no_first_attempt_at_the_default_pause(spark, tmp_path):
+    rows = [document(n, NOON + n, summary="broken") for n in range(40)]
+    rows += [document(n, id_chat=n) for n in range(40, 90)]
+    journal = tmp_path / "journal"
+    deliver_replies(replies.reply_rows(frame(spark, "message_index", rows)), f"{tmp_path}/outbox", journalling(journal))
+    attempts = [line.split() for line in journal.read_text().splitlines()]
+    (worker,) = {process for chat, _, process in attempts if chat == "-1001"}
+    from_ban = [int(number) for _, number, process in attempts if process == worker]
+    assert attempts_in(journal, -1001) == [*range(40)] * 3
+    assert max(from_ban[from_ban.index(0) : from_ban.index(1)]) >= 40
+
+
+def test_a_failed_reply_can_be_sent_later_and_an_accepted_one_is_left_alone(spark, tmp_path):
+    journal, outbox = tmp_path / "journal", f"{tmp_path}/outbox"
+    rows = [document(1), document(2, id_chat=8), document(3, summary="broken")]
+    due = replies.reply_rows(frame(spark, "message_index", rows))
+    deliver_replies(due, outbox, lambda: lambda reply, attempt: reply.chat_id == 8, retry_pause=0)
+    retry_failed_replies(spark, outbox, journalling(journal), retry_pause=0)
+    assert attempts_in(journal, 8) == []
+    outcomes = rows_of(read_deliveries(spark, outbox), "doc_seq", "send_order", "attempts", "status")
+    assert outcomes == [(1, 1, 4, "sent"), (2, 1, 1, "sent"), (3, 2, 6, "failed")]
+
+
+def test_replies_to_different_messages_are_both_sent_even_with_one_sequence_number(spark, tmp_path):
+    for number in (1, 2):
+        due = replies.reply_rows(frame(spark, "message_index", [document(0, id_message=number)]))
+        deliver_replies(due, f"{tmp_path}/outbox", journalling(tmp_path / "journal"))
+    assert attempts_in(tmp_path / "journal", -1001) == [1, 2]
+
+
 def test_a_later_delivery_sends_only_what_is_new(spark, tmp_path):
     journal, outbox = tmp_path / "journal", f"{tmp_path}/outbox"
     for last in (2, 3, 3):

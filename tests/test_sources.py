@@ -4,15 +4,13 @@ import os
 from pathlib import Path
 from unittest.mock import Mock
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chatdigest.schemas import DOCUMENT
 from chatdigest.sources import dataset, files, scratch, topic
 from chatdigest.sources.index import append_monthly, index_append, index_create, index_scan, read_index
-from chatdigest.sources.tables import append_load, read_table, spread
+from chatdigest.sources.tables import append_load, read_table
 from chatdigest.sources.text_log import append_log, read_log
 from tests.support import NOON, arrive, document, frame, rows_of
 
@@ -77,7 +75,7 @@ def test_the_log_keeps_what_it_holds(spark, work):
     assert len(lines) == 3
 
 
-def test_topic_offsets_rise_across_loads_and_writers(spark, work):
+def test_topic_offsets_are_dense_across_loads_and_writers(spark, work):
     def payloads(start, end):
         return spark.range(start, end, numPartitions=2).select(F.col("id").cast("string").cast("binary").alias("value"))
 
@@ -90,13 +88,14 @@ def test_topic_offsets_rise_across_loads_and_writers(spark, work):
     second.append(payloads(6, 9), "d")
     offsets, values = zip(*rows_of(topic.read_topic(spark, work), "record_offset", "value"))
     assert list(map(int, values)) == list(range(9))
-    assert len(set(offsets)) == 9
+    assert offsets == tuple(range(9))
 
 
 def test_kafka_addresses_become_connector_options():
     address, servers = "kafka://a:9092,b:9092/chat", {"kafka.bootstrap.servers": "a:9092,b:9092"}
     assert topic.kafka_options(address) == {**servers, "subscribe": "chat", "startingOffsets": "earliest"}
     assert topic.kafka_options(address, writing=True) == {**servers, "topic": "chat"}
+    assert topic.kafka_options(address, records_per_batch=500)["maxOffsetsPerTrigger"] == "500"
     with pytest.raises(ValueError):
         topic.kafka_options("kafka://a:9092")
 
@@ -109,15 +108,6 @@ def test_kafka_rows_get_unique_offsets_in_partition_order(spark):
     assert values == tuple(range(6))
 
 
-def test_only_tables_with_too_few_row_groups_are_spread(spark, work):
-    if spark.sparkContext.defaultParallelism < 2:
-        pytest.skip("One core has nothing to share")
-    for name, group_rows in {"one": 100_000, "many": 100}.items():
-        pq.write_table(pa.table({"id": range(100_000)}), f"{work}/{name}.parquet", row_group_size=group_rows)
-        rows = spark.read.parquet(f"{work}/{name}.parquet")
-        assert (spread(rows) is rows) == (name == "many")
-
-
 def test_an_overlong_stop_list_is_refused(spark, work):
     arrive(work, "stop_words", [{"word": f"w{number}"} for number in range(dataset.MAX_STOP_WORDS + 1)])
     with pytest.raises(ValueError):

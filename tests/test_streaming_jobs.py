@@ -1,5 +1,6 @@
 """Stops, failures and late input in the bot's streaming jobs. The messages are made up."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chatdigest.functions.payloads import log_line
+from chatdigest.operators.delivery import read_deliveries
+from chatdigest.plans import summaries
 from chatdigest.schemas import DOCUMENT, REPLY
 from chatdigest.sources.index import read_index
 from chatdigest.sources.tables import read_table
@@ -16,7 +19,19 @@ from chatdigest.sources.text_log import read_log
 from chatdigest.sources.topic import read_topic
 from chatdigest.streaming import jobs, sinks
 from chatdigest.streaming.runner import CATCH_UP, CONTINUOUS, Pace, start_batches, wait_for
-from tests.support import NOON, arrive, crash_after_load, document, message, post, rows_of, topic_record
+from tests.support import (
+    NOON,
+    arrive,
+    assert_same,
+    crash_after_load,
+    document,
+    message,
+    post,
+    rows_of,
+    run_sql,
+    topic_record,
+    unreadable,
+)
 
 
 def publish(work, *payloads, first=0):
@@ -85,7 +100,46 @@ def test_the_unique_index_knows_messages_from_before_a_restart_and_from_before_t
     wait_for(jobs.unique_summary_stream(spark, *paths))
     publish(work, message(1, "third", timestamp=NOON + 1e8), message(1, "other", id_chat=5, timestamp=None), first=4)
     wait_for(jobs.unique_summary_stream(spark, *paths))
-    assert rows_of(read_index(spark, index), "doc_seq", "text") == [(0, "first"), (5, "other"), (9, "stored")]
+    assert [text for _, text in rows_of(read_index(spark, index), "doc_seq", "text")] == ["stored", "first", "other"]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_lowest_offset_wins_even_if_its_file_arrives_later(spark, work, files_per_batch):
+    publish(work, message(1, "resent"), first=9)
+    time.sleep(0.01)
+    paths = (publish(work, message(1, "original"), first=1), f"{work}/index", f"{work}/checkpoint")
+    wait_for(jobs.unique_summary_stream(spark, *paths, pace=Pace(files_per_batch=files_per_batch)))
+    assert rows_of(jobs.read_unique_index(spark, paths[1]), "doc_seq", "text") == [(1, "original")]
+
+
+def test_a_batch_of_the_unique_index_reads_nothing_of_the_index(spark, work):
+    paths = (publish(work, message(1), message(2)), f"{work}/index", f"{work}/checkpoint")
+    wait_for(jobs.unique_summary_stream(spark, *paths))
+    publish(work, message(2), message(3), first=2)
+    with unreadable(Path(paths[1]).rglob("*.parquet")):
+        query = jobs.unique_summary_stream(spark, *paths)
+        wait_for(query)
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert rows_of(read_index(spark, paths[1]), "doc_seq", "id_message") == [(0, 1), (1, 2), (3, 3)]
+
+
+def test_a_batch_of_one_file_is_dealt_out_before_the_summariser(spark, work):
+    paths = (publish(work, *map(message, range(9))), f"{work}/index", f"{work}/checkpoint")
+    task = F.spark_partition_id().cast("string")
+    jobs.resume_stream(spark, *paths, summarizer=lambda text: task, pace=Pace(partitions=3))
+    assert set(rows_of(read_index(spark, paths[1]), "summary")) == {("0",), ("1",), ("2",)}
+
+
+def test_two_topics_into_an_index_that_holds_others_get_every_document_answered(spark, work):
+    index = arrive(f"{work}/index", "message_index", [document(0)])
+    for number in (1, 2, 1):
+        topic = publish(f"{work}/{number}", message(number), first=len(list(Path(work).glob(f"{number}/topic/*"))))
+        jobs.resume_stream(spark, topic, index, f"{work}/{number}/checkpoint")
+    wait_for(jobs.reply_stream(spark, index, f"{work}/outbox", f"{work}/replying"))
+    wait_for(jobs.delivery_stream(spark, f"{work}/outbox", f"{work}/sent", f"{work}/sending", lambda: lambda *_: True))
+    numbers, answered = zip(*rows_of(read_deliveries(spark, f"{work}/sent"), "doc_seq", "reply_to_message_id"))
+    assert answered == (0, 1, 1, 2)
+    assert len(set(numbers)) == 4
 
 
 def test_the_bot_answers_updates_as_they_arrive_when_run_without_end(spark, work):
@@ -119,9 +173,36 @@ def test_one_failing_query_stops_the_others(spark, work):
     assert not healthy.isActive
 
 
-def test_documents_can_go_to_the_console_and_to_any_connector(spark, work):
-    documents = CATCH_UP.table(spark, arrive(f"{work}/index", "message_index", [document(1)]), DOCUMENT)
-    console = sinks.console_sink(documents, f"{work}/console")
-    wait_for(console, sinks.connector_sink(documents, "json", {"path": f"{work}/json"}, f"{work}/connector"))
-    assert console.lastProgress.sink.numOutputRows == 1
-    assert spark.read.json(f"{work}/json", DOCUMENT).first().asDict(True) == document(1)
+def test_the_console_shows_each_batch_alone_and_counts_what_it_leaves_out(spark, work, capsys):
+    def watch(display):
+        wait_for(jobs.console_stream(spark, f"{work}/topic", f"{work}/checkpoint", display=display))
+        return capsys.readouterr().out
+
+    wording = "longer than the twenty characters shown"
+    publish(work, message(1, wording), message(2, ""), "not json")
+    first = watch(sinks.Display(rows=1))
+    publish(work, message(3, wording.upper()), first=3)
+    second = watch(sinks.Display(cut=False))
+    assert ": 3 rows" in first and wording[:17] in first and wording not in first and "No text" not in first
+    assert wording.upper() in second and wording[:17] not in second
+    assert rows_of(sinks.console_totals(spark, f"{work}/checkpoint")) == [(4, 2, 1, 78, 92)]
+
+
+def test_the_main_job_resumes_through_a_connector_and_fails_without_it(spark, work):
+    paths = (f"{work}/topic", f"{work}/documents", f"{work}/checkpoint")
+    for offset, payload in enumerate([message(1, 'a "quoted"\nline'), "not json"]):
+        publish(work, payload, first=offset)
+        jobs.resume_stream(spark, *paths, connector="json", connector_options={"ignoreNullFields": "false"})
+    sound, broken = (json.loads(line) for (line,) in rows_of(spark.read.text(paths[1])))
+    added = {"timestamp": "2024-03-01T13:00:00.000+01", "Summary": 'a "quoted" line'}
+    assert sound == message(1, 'a "quoted"\nline', text_length=15, summary_length=15) | added
+    assert broken == dict.fromkeys(sound) | {"Summary": "No text", "summary_length": 7}
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        jobs.resume_stream(spark, *paths, connector="made.up.connector")
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_documents_come_back_from_a_connector_as_the_index_holds_them(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    stored = summaries.connector_index_stream(spark, data_dir)
+    assert_same(stored.drop("document"), run_sql(data_dir, summaries.INDEXED_TOPIC_SQL))
