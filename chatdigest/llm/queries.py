@@ -19,7 +19,7 @@ from chatdigest.llm.secrets import DETECTORS, EXAMPLE, LIVE, find_secrets, owned
 from chatdigest.llm.sharding import assign_shards
 from chatdigest.llm.token_counts import count_tokens
 from chatdigest.llm.token_ids import token_pieces
-from chatdigest.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
+from chatdigest.llm.urls import ALLOW, BLOCK, UrlRule, blocked_by_words, filter_urls
 
 WINDOW = 4096
 END_ID = 2
@@ -41,7 +41,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language and score. A quarter are ``held_out`` of the training, to measure accuracy."""
+    """Every document's language and score. A quarter are ``held_out`` of the training, to measure accuracy."""
     documents = table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_languages(documents, fit_language_filters(documents.where(~held_out)))
@@ -84,8 +84,12 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict, from a rule or else from trees that learned from the URLs that the rules decide."""
-    return filter_urls(table(spark, data_dir, "pages"), URL_RULES)
+    """Every page's verdict, from a rule or else from the trees.
+
+    They learn from the URLs that the rules decide and from those whose host has a spam word.
+    """
+    pages = table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, blocked_by_words(pages))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The places of the documents' pieces in sequences of 4,096 tokens, with checksums in place of their ids."""
     pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), WINDOW, END_ID)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(digests, WINDOW)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +110,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [detector.kind for detector in DETECTORS]
     base = [detector.kind for detector in DETECTORS if detector.base]
     kind = F.col("kind")
-    span = F.struct(
-        "start", F.array_position(literal(kinds, "array<string>"), kind), F.concat_ws(":", kind, "start", "end").alias("text")
-    )
+    rank = F.array_position(literal(kinds, "array<string>"), kind)
+    span = F.struct("start", rank, F.concat_ws(":", kind, "start", "end").alias("text"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["text"], ",")

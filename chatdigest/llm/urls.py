@@ -9,18 +9,25 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatdigest.functions.literals import literal
 from chatdigest.llm.columns import entropy
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.sources.scratch import materialize, stored
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that are typical of the host names of gambling, drug, loan and adult spam.
+SPAM_WORDS = tuple("casino poker bets betting lottery pills viagra cialis payday porn xxx escort".split())
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _SUFFIXES = ("host_suffix", "path_suffix")
 
 # A suffix's block rate starts from this many imagined URLs, half of them blocked.
 _PRIOR_URLS = 20
 
+# A leaf holds at least this share of the training rows, so that the trees can't learn single URLs by heart.
+_SMALLEST_LEAF = 0.03
+
 
 class UrlRule(NamedTuple):
     """A verdict for a host and its subdomains, on the paths that start with ``path``."""
@@ -51,6 +58,13 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return pages.withColumns(parts).withColumns({"rule": decided[0], "verdict": decided[1]})
 
 
+def blocked_by_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Examples to learn from where nobody has labelled any: the URLs whose host has one of the ``words``."""
+    host_words = F.split("host", "[^a-z]+")
+    listed = apply_rules(pages.select("url"), []).where(F.arrays_overlap(host_words, literal(words, "array<string>")))
+    return listed.select("url", F.lit(BLOCK).alias("verdict"))
+
+
 def lexical_features() -> dict[str, Column]:
     """What the trees see of a ``url``, its ``host`` and its ``path``, besides the statistics of its suffixes."""
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
@@ -108,13 +122,13 @@ def filter_urls(
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         # One sorted partition of the bounded sample, so that the trees don't depend on the input's layout.
         ordered = training.coalesce(1).sortWithinPartitions("url_hash", "label")
-        booster = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, minInstancesPerNode=10, seed=1)
-        scored = booster.fit(ordered).transform(_with_vector(described, statistics))
+        booster = GBTClassifier(maxIter=trees, maxDepth=depth, minWeightFractionPerNode=_SMALLEST_LEAF, seed=1)
+        scored = booster.setFeaturesCol("vector").fit(ordered).transform(_with_vector(described, statistics))
         scored = scored.withColumn("block_score", vector_to_array(F.col("probability"))[1])
     else:
         scored = described.withColumn("block_score", F.lit(0.0))
-    learned = F.when(F.col("block_score") > block_above, BLOCK).otherwise(ALLOW)
-    return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "block_score")
+    verdict = F.coalesce("verdict", F.when(F.col("block_score") > block_above, BLOCK).otherwise(ALLOW))
+    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")
 
 
 def _describe(parsed: DataFrame) -> DataFrame:
