@@ -17,9 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.functions.literals import literal
+from chatdigest.functions.literals import let, literal
 from chatdigest.llm.binomial import binomial_cdf
-from chatdigest.llm.columns import document_key, indices, let, without_documents
+from chatdigest.llm.columns import document_key, indices, without_documents
 from chatdigest.operators.joins import MAX_BROADCAST_KEYS, SALT, having_keys, salted, salted_lookup
 from chatdigest.operators.rows import with_column_once
 from chatdigest.sources.scratch import materialize, stored

@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatdigest.functions.literals import literal
-from chatdigest.llm.columns import indices, let
+from chatdigest.functions.literals import let, literal
+from chatdigest.llm.columns import indices
 
 # The band of 2 * edits + 1 diagonals and the carry of one addition must fit a signed 64-bit word.
 MAX_EDITS = 30
 
 
 def within_edits(first: Column, second: Column, edits: int) -> Column:
-    """Whether at most ``edits`` insertions, deletions or substitutions of code points turn one string into the other."""
+    """Whether two strings differ by at most ``edits`` inserted, deleted or substituted code points."""
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"The number of edits must be from 0 to {MAX_EDITS}")
     # Common ends cost nothing, and reversing both strings changes nothing.

@@ -63,15 +63,16 @@ def near_duplicate_groups(documents: DataFrame, settings: JoinSettings = JoinSet
     bridges = _search_blocks(nodes, labelled.withColumn("label", F.coalesce("label", "node")), settings, spanning=True)
     links = materialize(copies.union(settled.select("a", "b")).union(bridges.select("a", "b")))
     groups = sizes.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return groups.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return groups.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id")
 
 
 @stored
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Every link as ids ``a < b`` with their ``jaccard`` similarity. Odd rows count as in :func:`near_duplicate_groups`.
+    """Every link as ids ``a < b`` with their ``jaccard`` similarity.
 
     Documents with equal sets are linked only to the least id among them, which has their other links.
     The result grows with the square of a group of near copies, so prefer the groups where they suffice.
+    Odd rows count as in :func:`near_duplicate_groups`.
     """
     _, copies, nodes = _nodes(documents, settings)
     routes = materialize(_routes(nodes, settings)).withColumn("label", F.col("node"))
@@ -120,11 +121,12 @@ def _screen(documents: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _routes(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The ``blocks`` of each node that has any, the ``home`` block with most of its shingles, and how ``typical`` it is."""
+    """Each node that has ``blocks``, with the ``home`` block of most of its shingles and how ``typical`` it is."""
     postings = nodes.select("node", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("block"))
-    shared = salted_lookup(postings, materialize(lists.where("holders > 1")), ["shingle"], ["node"], size_column="holders")
-    runs = shared.where("holders > 1").groupBy("node", "holders", "block").count().join(nodes.select("node", "size"), "node")
+    lists = materialize(lists.where("holders > 1"))
+    shared = salted_lookup(postings, lists, ["shingle"], ["node"], size_column="holders").where("holders > 1")
+    runs = shared.groupBy("node", "holders", "block").count().join(nodes.select("node", "size"), "node")
 
     # The first shingle that a similar set shares is followed by all the others that it shares.
     from_here = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("block")))
@@ -171,7 +173,8 @@ def _search_at_home(nodes: DataFrame, routes: DataFrame, settings: JoinSettings)
         node, doc_id = chunk["node"].to_numpy(), chunk["doc_id"].to_numpy()
         return pa.table({"node": node[led], "label": node[label[led]], "a": doc_id[label[led]], "b": doc_id[led]})
 
-    return placed.join(nodes, "node").groupBy("home", "chunk").applyInArrow(search, "node long, label long, a long, b long")
+    chunks = placed.join(nodes, "node").groupBy("home", "chunk")
+    return chunks.applyInArrow(search, "node long, label long, a long, b long")
 
 
 def _search_blocks(nodes: DataFrame, routes: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
@@ -215,7 +218,8 @@ def _search_blocks(nodes: DataFrame, routes: DataFrame, settings: JoinSettings,
         doc_id, union = rows["doc_id"].to_numpy(), index.sizes[first] + index.sizes[second] - overlap
         return pa.table({"a": doc_id[first], "b": doc_id[second], "jaccard": overlap / union})
 
-    return placed.join(nodes, "node").groupBy("block", "batch", "chunk").applyInArrow(search, "a long, b long, jaccard double")
+    searches = placed.join(nodes, "node").groupBy("block", "batch", "chunk")
+    return searches.applyInArrow(search, "a long, b long, jaccard double")
 
 
 def _own_chunk(chunks: str) -> Column:

@@ -12,7 +12,8 @@ a candidate. No pairs are produced: a semi-join stops at the first earlier line
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.llm.columns import WORD, document_key, indices, let
+from chatdigest.functions.literals import let
+from chatdigest.llm.columns import WORD, document_key, indices
 from chatdigest.llm.edit_distance import within_edits
 from chatdigest.operators.joins import SALT, having_keys, salted, salted_lookup
 from chatdigest.operators.rows import with_column_once
@@ -111,7 +112,8 @@ def _candidates(documents: DataFrame, firsts: DataFrame, edits: int, crowd: int)
     met = salted_lookup(having_keys(entries, meetings.select("key")), meetings, ["key"], ["place"], size_column="lines")
     entry = F.struct("key", "indexed", (F.col("lines") > crowd).alias("crowded"))
     wanted = materialize(met.groupBy("place").agg(F.collect_list(entry).alias("entries")))
-    holders = having_keys(documents.withColumn("content", document_key()["content"]), wanted.select("place.document.content"))
+    hashed = documents.withColumn("content", document_key()["content"])
+    holders = having_keys(hashed, wanted.select("place.document.content"))
     projections = F.when(F.array_max("entries.crowded"), _projections(F.col("line"), edits))
     return _lines(holders).join(wanted, "place").withColumn("projections", projections)
 

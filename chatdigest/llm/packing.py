@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, window: int, resolution: int = 256, max_depth
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, their number before padding as ``n_tokens``, and the pieces' ``offsets``.
+    """One row per ``sequence_id``: its ``ids``, its ``n_tokens`` before padding, and its pieces' ``offsets``.
 
     A sequence is padded to the window unless its length is a power of two.
     """

@@ -16,9 +16,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatdigest.functions.literals import literal
+from chatdigest.functions.literals import let, literal
 from chatdigest.llm.binomial import binomial_cdf
-from chatdigest.llm.columns import WORD, document_key, indices, let, without_documents
+from chatdigest.llm.columns import WORD, document_key, indices, without_documents
 from chatdigest.sources.scratch import materialize, stored
 
 MIN_WORDS = 50

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatdigest.functions.literals import literal
-from chatdigest.llm.columns import document_key, entropy, let
+from chatdigest.functions.literals import let, literal
+from chatdigest.llm.columns import document_key, entropy
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.sources.scratch import materialize, stored
 
@@ -67,7 +67,7 @@ def find_secrets(
     min_entropy: float = 3.0,
     detectors: Sequence[Detector] = DETECTORS,
 ) -> DataFrame:
-    """One row per span: ``document``, ``kind``, ``start``, ``end``, and its value's ``fingerprint``, spread and ``status``.
+    """One row per span: ``document``, ``kind``, ``start``, ``end``, and its value's ``fingerprint`` and ``status``.
 
     Offsets count code points from 0, end exclusive. Each kind's matches are leftmost and don't overlap.
     ``n_repositories`` and ``n_owners`` count the distinct values of those two columns among the documents
@@ -87,7 +87,8 @@ def find_secrets(
         F.count_distinct("repository").alias("n_repositories"),
         F.count_distinct("owner").alias("n_owners"),
     )
-    counted = salted_lookup(candidates, materialize(holders), ["fingerprint"], ["document", "start"], size_column="uses")
+    holders = materialize(holders)
+    counted = salted_lookup(candidates, holders, ["fingerprint"], ["document", "start"], size_column="uses")
     spread = F.least("n_repositories", "n_owners")
     status = F.when(spread >= widely_copied, EXAMPLE).when(F.col("dull"), PLACEHOLDER).when(spread == 1, LIVE)
     judged = counted.withColumn("status", status.otherwise(SHARED))
@@ -124,7 +125,7 @@ def _candidates(
 
 
 def _matches(rank: int, detector: Detector) -> Column:
-    """A text's matches in order. ``advance`` is a match's length plus the gap before it, so its running sum is the end."""
+    """A text's matches in order. ``advance`` is a match's length plus the gap before it, and sums to its end."""
     text, pattern = F.coalesce("text", F.lit("")), F.lit(detector.pattern)
 
     def described(match: Column, number: Column) -> Column:

@@ -59,7 +59,7 @@ class MergeTable:
             spelling = list(piece.encode())
             can_cut[spelling[:-1], spelling[1:]] = False
             halves = ((ids.get(piece[:cut]), ids.get(piece[cut:])) for cut in range(1, len(piece)))
-            merges += [(left << 32 | right, rank[number], number) for left, right in halves if None not in (left, right)]
+            merges += [(pair[0] << 32 | pair[1], rank[number], number) for pair in halves if None not in pair]
         pairs, ranks, results = np.array(sorted(merges)).T.copy()
         tokens = np.concatenate([np.ones(size, np.int32), [1, 2, 3, 4]])
         table = cls(symbols, tokens, pairs, ranks.astype(np.int32), results.astype(np.int32), can_cut.ravel())
