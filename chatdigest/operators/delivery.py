@@ -1,4 +1,8 @@
-"""Handing replies to the chat service, oldest first in each chat, and recording what came of each."""
+"""Handing replies to the chat service, oldest first in each chat, and recording what came of each.
+
+Outcomes are stored by the week of their message, and each chat's last ``send_order`` beside them, so a
+delivery reads only the weeks of its own replies and not the whole history.
+"""
 
 import heapq
 import itertools
@@ -20,8 +24,9 @@ from chatdigest.operators.ordered import with_preceding_sum
 from chatdigest.operators.rows import latest_per_key
 from chatdigest.schemas import REPLY, record
 from chatdigest.sources import files
-from chatdigest.sources.scratch import scratch_scope, workspace
-from chatdigest.sources.tables import append_load, read_table
+from chatdigest.sources.keyed import KeyedTable
+from chatdigest.sources.scratch import materialize, scratch_scope, workspace
+from chatdigest.sources.tables import append_to_parts, read_folders, read_table, write_table
 
 # Takes a reply (with chat_id, reply_to_message_id, text and its other columns as attributes) and the
 # number of the attempt, from 1. Returns whether the service accepted it; an exception is a refusal.
@@ -33,32 +38,42 @@ DELIVERY = StructType([*REPLY.fields, *_OUTCOME.fields])
 # Indexes that share an outbox can use the same doc_seq, so the message is part of a reply's identity.
 _IDENTITY = ["doc_seq", "chat_id", "reply_to_message_id"]
 _OLDEST_FIRST = ["event_ms", "reply_to_message_id", "doc_seq"]
+_WEEK = f"event_ms div {7 * 86_400_000} AS week"
+_LAST_ORDER = record(chat_id=LongType(), send_order=LongType())
 
 
 def read_deliveries(spark: SparkSession, outbox: str) -> DataFrame:
     """The replies that were tried, with their ``send_order``, ``attempts`` in all runs and last ``status``."""
-    return latest_per_key(_outcomes(spark, outbox), _IDENTITY, ["attempts"]).select(DELIVERY.fieldNames())
+    outcomes = read_table(spark, outbox, DELIVERY).where(F.col("status").isNotNull())
+    return latest_per_key(outcomes, _IDENTITY, ["attempts"]).select(DELIVERY.fieldNames())
 
 
-def deliver_replies(
-    replies: DataFrame, outbox: str, connect: Callable[[], Sender], retry_failed: bool = False, **options
-) -> None:
+def deliver_replies(replies: DataFrame, outbox: str, connect: Callable[[], Sender], **options) -> None:
     """Send the replies that the outbox has no status for, and append each with ``sent`` or ``failed``.
 
-    With ``retry_failed`` the outbox's failed replies go first. :func:`send_replies` takes the ``options``.
+    :func:`send_replies` takes the ``options``.
     """
     spark = replies.sparkSession
     files.make_folder(spark, outbox)
-    if retry_failed:
-        retry_failed_replies(spark, outbox, connect, **options)
-    tried, numbered = _outcomes(spark, outbox), F.lit(0)
-    if files.file_count(tried):
-        last = tried.groupBy("chat_id").agg(F.max("send_order").alias("_numbered"))
-        replies = salted_lookup(replies.join(tried, _IDENTITY, "left_anti"), last, ["chat_id"], ["doc_seq"])
-        numbered = F.zeroifnull("_numbered")
+    orders = KeyedTable(spark, f"{outbox}/_orders", _LAST_ORDER, ["chat_id"], precedence=["send_order"])
+
+    def last_orders(outcomes: DataFrame) -> DataFrame:
+        return outcomes.groupBy("chat_id").agg(F.max("send_order").alias("send_order"))
+
     with scratch_scope(spark):
+        replies, numbered = materialize(replies), F.lit(0)
+        # The calendar bounds the number of weeks.
+        weeks = [f"{outbox}/week={row.week}" for row in replies.selectExpr(_WEEK).distinct().collect()]
+        known = [week for week in weeks if files.exists(spark, week)]
+        if known or not orders.is_new():
+            tried = read_folders(spark, known, DELIVERY)
+            # The outcomes count too, since a failed run may have recorded some but not their orders.
+            last = last_orders(orders.read().union(tried.select(_LAST_ORDER.names))).toDF("chat_id", "_numbered")
+            replies = salted_lookup(replies.join(tried, _IDENTITY, "left_anti"), last, ["chat_id"], ["doc_seq"])
+            numbered = F.zeroifnull("_numbered")
         queue = _queued(replies).withColumns({"send_order": numbered + F.col("_waiting") + 1, "attempts": F.lit(0)})
         send_replies(queue.drop("_numbered"), outbox, connect, **options)
+        orders.upsert(last_orders(read_folders(spark, weeks, DELIVERY)), uuid.uuid4().hex)
 
 
 def retry_failed_replies(spark: SparkSession, outbox: str, connect: Callable[[], Sender], **options) -> None:
@@ -100,7 +115,10 @@ def send_replies(
             # A fixed number of tasks: sending is slow, however few bytes the replies have.
             by_chat = read_table(spark, wave, schema).repartition(spark.sparkContext.defaultParallelism, "chat_id")
             in_turns = by_chat.sortWithinPartitions("_waiting", "chat_id").drop("_waiting")
-            append_load(in_turns.mapInPandas(send_all, DELIVERY), outbox, f"sent-{uuid.uuid4().hex}")
+            # Written before they are sorted into weeks, so that a lost shuffle file sends nothing again.
+            load = f"sent-{uuid.uuid4().hex}"
+            outcomes = write_table(in_turns.mapInPandas(send_all, DELIVERY), f"{folder}-{load}")
+            append_to_parts(outcomes.selectExpr("*", _WEEK), outbox, load, "week")
 
     with ThreadPoolExecutor() as pool:
         lanes = files.matching(spark, f"{folder}/_large=*")
@@ -109,10 +127,6 @@ def send_replies(
         lane.result()
 
 
-def _outcomes(spark: SparkSession, outbox: str) -> DataFrame:
-    return read_table(spark, outbox, DELIVERY).where(F.col("status").isNotNull())
-
-
 def _queued(replies: DataFrame) -> DataFrame:
     """Add how many replies of its chat are waiting before each, and in all."""
     return with_preceding_sum(replies, ["chat_id"], _OLDEST_FIRST, F.lit(1), "_waiting", "_backlog")

@@ -10,19 +10,20 @@ from chatdigest.operators.documents import timed
 from chatdigest.operators.enrich import records_to_documents
 from chatdigest.schemas import record
 from chatdigest.sources.keyed import KeyedTable
+from chatdigest.sources.scratch import materialize, scratch_scope
 
 _KEY = ["day", "chat"]
 
 # Sums and counts, since averages can't be added to.
 _TOTALS = ["doc_count", "text_chars", "texts", "summary_chars", "summaries"]
-_SCHEMA = record(day=DateType(), chat=StringType(), **dict.fromkeys(_TOTALS, LongType()))
+_SCHEMA = record(month=LongType(), day=DateType(), chat=StringType(), **dict.fromkeys(_TOTALS, LongType()))
 
 
 class DailyRollup:
-    """Documents and their lengths per local day and chat name."""
+    """Documents and their lengths per local day and chat name, stored by month so that a batch reads only its own."""
 
     def __init__(self, spark: SparkSession, path: str, zone: str = DEFAULT_ZONE):
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self._table = KeyedTable(spark, path, _SCHEMA, ["month", *_KEY], part="month")
         self._zone = zone
 
     def seed(self, index: DataFrame) -> None:
@@ -56,6 +57,10 @@ class DailyRollup:
                 F.count("summary_length").alias("summaries"),
             )
         )
-        both = added.alias("added").join(self._table.read().alias("stored"), _KEY, "left")
-        totals = [(F.zeroifnull(f"added.{name}") + F.zeroifnull(f"stored.{name}")).alias(name) for name in _TOTALS]
-        self._table.upsert(both.select(*_KEY, *totals), load)
+        with scratch_scope(documents.sparkSession):
+            added = materialize(added.withColumn("month", F.year("day") * 100 + F.month("day")))
+            # The calendar bounds the number of months.
+            stored = self._table.read([row.month for row in added.select("month").distinct().collect()])
+            both = added.alias("new").join(stored.alias("old"), ["month", *_KEY], "left")
+            totals = [(F.zeroifnull(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in _TOTALS]
+            self._table.upsert(both.select("month", *_KEY, *totals), load)

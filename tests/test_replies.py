@@ -9,7 +9,7 @@ from chatdigest.operators.delivery import deliver_replies, read_deliveries, retr
 from chatdigest.operators.replies import Cursor
 from chatdigest.streaming.jobs import delivery_stream
 from chatdigest.streaming.runner import wait_for
-from tests.support import NOON, crash_after_load, document, frame, rows_of
+from tests.support import NOON, crash_after_load, document, frame, rows_of, unreadable
 
 
 def test_paging_visits_every_document_once_even_within_one_second(spark):
@@ -116,6 +116,18 @@ def test_a_later_delivery_sends_only_what_is_new(spark, tmp_path):
     assert rows_of(read_deliveries(spark, outbox), "doc_seq", "send_order") == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_a_delivery_reads_no_outcomes_of_other_weeks_and_still_goes_on_counting(spark, tmp_path):
+    def deliver(*rows):
+        due = replies.reply_rows(frame(spark, "message_index", rows))
+        deliver_replies(due, f"{tmp_path}/outbox", journalling(tmp_path / "journal"))
+
+    deliver(document(1, NOON - 30 * 86400), document(2, NOON - 20 * 86400))
+    with unreadable(tmp_path.glob("outbox/week=*/*/*.parquet")):
+        deliver(document(3), document(4, 1))
+    orders = rows_of(read_deliveries(spark, f"{tmp_path}/outbox"), "doc_seq", "send_order")
+    assert orders == [(1, 1), (2, 2), (3, 4), (4, 3)]
+
+
 def test_a_restarted_delivery_stream_sends_nothing_twice(spark, tmp_path):
     journal, paths = tmp_path / "journal", [f"{tmp_path}/{name}" for name in ("outbox", "sent", "checkpoint")]
 
