@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chatdigest-"))
-    return context.getCheckpointDir()
+    # A local session's executors are threads of this process. Only subfolders are made here, and removed again.
+    return f"file:{tempfile.gettempdir()}"
 
 
 def workspace(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatdigest.operators import ordered
-from chatdigest.operators.joins import having_keys, salted_lookup, with_group_size
+from chatdigest.operators.joins import having_keys, lacking_keys, salted_lookup, with_group_size
 from tests.support import assert_same, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -69,3 +69,10 @@ def test_wanted_keys_are_broadcast_only_within_the_limit(spark, limit, broadcast
     found = having_keys(spark.range(9), spark.range(3).union(spark.range(3)), max_broadcast=limit)
     assert ("BroadcastHashJoin LeftSemi" in physical_plan(found)) == broadcast
     assert rows_of(found) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_unwanted_keys_go_and_null_keys_stay_on_both_sides_of_the_broadcast_limit(spark, rows, max_broadcast):
+    unwanted = spark.range(-500, 500).toDF("value")
+    expected = rows.where("value IS NULL OR value NOT BETWEEN -500 AND 499")
+    assert_same(lacking_keys(rows, unwanted, max_broadcast), expected)
