@@ -21,13 +21,15 @@ _ID_BYTES = 4
 def pack_pieces(pieces: DataFrame, window: int, resolution: int = 256, max_depth: int = 12) -> DataFrame:
     """Add a ``sequence_id``, gapless from 0, and the ``offset`` there to pieces (``doc_id``, ``start``, ``length``).
 
-    Pieces aren't cut further. For planning, lengths are rounded up to multiples of ``window / resolution``,
-    and patterns of up to ``max_depth`` pieces are considered; those left over are packed greedily. Ties go
-    by ``doc_id`` and ``start``, and repeated pieces get a place each. Other columns are carried along, except
-    that the two new ones replace their namesakes. A length outside 1 to ``window`` is an error.
+    Pieces aren't cut further. For planning, a length is rounded up by less than ``window / resolution`` and less
+    than a 32nd of itself. Patterns of up to ``max_depth`` pieces are considered, and the pieces left over are
+    packed greedily. Ties go by ``doc_id`` and ``start``, repeated pieces get a place each, and no pieces give
+    no rows. Other columns are carried along, except that the two new ones replace their namesakes. A length
+    outside 1 to ``window`` is an error.
     """
-    capacity = min(resolution, window)
-    size = F.when(F.col("length").between(1, window), F.expr(f"(length * {capacity} + {window - 1}) div {window}"))
+    length = F.col("length")
+    step = F.least(F.ceil(F.pow(2, F.floor(F.log2(length))) / 32), F.lit(max(window // resolution, 1)))
+    size = F.when(length.between(1, window), F.least(F.ceil(length / step) * step, F.lit(window)))
     numbered = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("piece"), size.alias("size"), F.struct("*").alias("row")
     )
@@ -38,7 +40,7 @@ def pack_pieces(pieces: DataFrame, window: int, resolution: int = 256, max_depth
 
     narrow = numbered.select("piece", "size", "row.doc_id", "row.start", "row.length")
     ranked = with_position(narrow, ["size", "doc_id", "start", "piece"], "position")
-    in_run = ranked.withColumn("run", _runs(plan_windows(histogram, capacity, max_depth))("position"))
+    in_run = ranked.withColumn("run", _runs(plan_windows(histogram, window, max_depth))("position"))
     assigned = in_run.withColumn("sequence_id", F.expr("run.sequence + (position - run.start) div run.per_sequence"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
     places = assigned.select("piece", "sequence_id", (filled - F.col("length")).alias("offset"))

@@ -17,13 +17,12 @@ def plan_windows(histogram: Mapping[int, int], capacity: int, max_depth: int) ->
     """Patterns with their repeat counts, which together use every piece of the histogram exactly once."""
     patterns = exact_fills(set(histogram), capacity, max_depth)
     # Rows are weighted by size, so that the misfit is measured in room and not in pieces.
-    matrix, wanted = np.zeros((capacity + 1, len(patterns))), np.zeros(capacity + 1)
+    row_of = {size: row for row, size in enumerate(sorted(histogram))}
+    matrix = np.zeros((len(row_of), len(patterns)))
     for column, pattern in enumerate(patterns):
         for size, count in pattern.items():
-            matrix[size, column] = size * count / capacity
-    for size, count in histogram.items():
-        wanted[size] = size * count / capacity
-    solution = non_negative_least_squares(matrix, wanted)
+            matrix[row_of[size], column] = size * count / capacity
+    solution = non_negative_least_squares(matrix, np.array([size * histogram[size] / capacity for size in row_of]))
 
     plan, left = [], Counter(histogram)
 

@@ -78,6 +78,13 @@ def test_odd_rows_and_no_rows(odd):
         pack_pieces(pieces, 3)
 
 
+def test_short_pieces_of_which_a_third_are_alike_leave_little_padding_too(spark):
+    length = F.when(F.col("id") % 3 == 0, 1).otherwise(F.pmod(F.hash("id"), F.lit(150)) + 1)
+    pieces = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), length.alias("length"))
+    sizes = [size for _, size in rows_of(pack_pieces(pieces, 4096).groupBy("sequence_id").sum("length"))]
+    assert max(sizes) <= 4096 and sum(sizes) > 0.99 * 4096 * len(sizes)
+
+
 def test_the_sample_is_packed_with_little_padding(spark, sample_dir):
     pieces = queries.sequence_packing(spark, sample_dir)
     sizes = [size for _, size in rows_of(pieces.groupBy("sequence_id").sum("length"))]
