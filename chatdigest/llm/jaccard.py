@@ -10,6 +10,8 @@ Spark brings sets that can be similar together in bounded blocks, and each block
 4. For groups alone, most comparisons can be spared. Each node is first searched in a single chunk, which
    settles a dense group in linear time. Then, in every block that still has several groups, the nodes
    outside the largest are searched in all its chunks. No link between two groups can be missed.
+5. How early a block's shingles are in a set limits the size of its partners there, its *reach*. So documents
+   that merely share a long passage aren't compared with each other, however many they are.
 
 Results are exact up to collisions of 64-bit hashes.
 """
@@ -45,7 +47,7 @@ class JoinSettings:
 
     def chunks(self, sets: Column, shingles: Column) -> Column:
         """Into how many chunks so many sets and shingles are split."""
-        return F.greatest(F.ceil(sets / self.chunk_sets), F.ceil(shingles / self.chunk_shingles), F.lit(1))
+        return F.greatest(F.ceil(sets / self.chunk_sets), F.ceil(shingles / self.chunk_shingles))
 
 
 @stored
@@ -130,12 +132,18 @@ def _routes(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 
     # The first shingle that a similar set shares is followed by all the others that it shares.
     from_here = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("block")))
-    in_block = F.sum("count").over(Window.partitionBy("node", "block"))
-    marked = runs.withColumns({"early": 100 * from_here >= settings.min_percent * F.col("size"), "in_block": in_block})
-    routes = marked.groupBy("node", "size").agg(
-        F.collect_set(F.when(F.col("early"), F.col("block"))).alias("blocks"),
-        F.max_by("block", F.struct("in_block", "block")).alias("home"),
-        (F.sum(F.col("count") * F.log("holders")) / F.col("size")).alias("typical"),
+    blocks = runs.withColumn("from_here", from_here).groupBy("node", "size", "block").agg(
+        F.max("from_here").alias("overlap"),
+        F.sum("count").alias("shingles"),
+        F.sum(F.col("count") * F.log("holders")).alias("commonness"),
+    )
+    percent = int(settings.min_percent)
+    reach = F.expr(f"overlap * {100 + percent} div {percent} - size").alias("reach")
+    early = 100 * F.col("overlap") >= percent * F.col("size")
+    routes = blocks.groupBy("node", "size").agg(
+        F.collect_list(F.when(early, F.struct("block", reach))).alias("blocks"),
+        F.max_by("block", F.struct("shingles", "block")).alias("home"),
+        (F.sum("commonness") / F.col("size")).alias("typical"),
     )
     return routes.where(F.size("blocks") > 0)
 
@@ -177,31 +185,51 @@ def _search_at_home(nodes: DataFrame, routes: DataFrame, settings: JoinSettings)
     return chunks.applyInArrow(search, "node long, label long, a long, b long")
 
 
-def _search_blocks(nodes: DataFrame, routes: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
-    """The links ``(a, b, jaccard)`` between nodes with different labels; if ``spanning``, enough to connect them.
+def _roles(routes: DataFrame) -> DataFrame:
+    """Which nodes are searched, and which one ``asks``, on the two ``side``s of each block that has several groups.
 
-    The nodes outside a block's largest group are its queries, and each chunk of them searches each chunk
-    of the block.
+    The smaller set of a link can reach its own size, which puts it in the block's core. The nodes outside
+    the largest group search the core, and those of them that are in the core also search the rest of that group.
     """
-    members = materialize(routes.select("node", "size", "label", F.explode("blocks").alias("block")))
-    groups = members.groupBy("block", "label").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
-    largest, sets, shingles = F.max(F.struct("sets", "shingles", "label")), F.sum("sets"), F.sum("shingles")
+    members = materialize(routes.select("node", "size", "label", F.inline("blocks")))
+    groups = members.groupBy("block", "label").agg(F.count("*").alias("sets"), F.min("size").alias("smallest"))
     blocks = groups.groupBy("block").agg(
         F.count("*").alias("groups"),
-        sets.alias("members"),
-        largest["label"].alias("largest"),
-        settings.chunks(sets, shingles).alias("chunks"),
-        settings.chunks(sets - largest["sets"], shingles - largest["shingles"]).alias("batches"),
+        F.sum("sets").alias("members"),
+        F.max_by("label", F.struct("sets", "label")).alias("largest"),
+        F.min("smallest").alias("smallest"),
     )
     mixed = salted_lookup(members, materialize(blocks.where("groups > 1")), ["block"], ["node"], size_column="members")
+    core, outside = F.col("reach") >= F.col("size"), F.col("label") != F.col("largest")
+    roles = {
+        "struct('core' AS side, false AS asks)": core,
+        "struct('core' AS side, true AS asks)": outside,
+        "struct('rest' AS side, false AS asks)": ~core & ~outside,
+        "struct('rest' AS side, true AS asks)": core & outside,
+    }
+    held = F.array_compact(F.array(*(F.when(holds, F.expr(role)) for role, holds in roles.items())))
+    return mixed.where("reach >= smallest").select("node", "size", "label", "block", F.inline(held))
+
+
+def _search_blocks(nodes: DataFrame, routes: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
+    """The links ``(a, b, jaccard)`` between nodes with different labels; if ``spanning``, enough to connect them.
+
+    On each side of a block, every batch of the asking nodes searches every chunk of the searched ones.
+    """
+
+    def parts(chosen: Column) -> Column:
+        return settings.chunks(F.count_if(chosen), F.sum(F.when(chosen, F.col("size"))))
 
-    def task(batch: Column, chunk: Column, asks: bool) -> Column:
-        return F.struct(batch.alias("batch"), chunk.alias("chunk"), F.lit(asks).alias("asks"))
+    def task(batch: Column, chunk: Column) -> Column:
+        return F.struct(batch.alias("batch"), chunk.alias("chunk"))
 
-    as_member = F.transform(_all_chunks("batches"), lambda batch: task(batch, _own_chunk("chunks"), False))
-    as_query = F.transform(_all_chunks("chunks"), lambda chunk: task(_own_chunk("batches"), chunk, True))
-    tasks = F.when(F.col("label") == F.col("largest"), as_member).otherwise(F.concat(as_member, as_query))
-    placed = mixed.where("groups > 1").select("node", "label", "block", F.inline(tasks))
+    roles, side, asks = materialize(_roles(routes)), ["block", "side"], F.col("asks")
+    counts = F.count("*").alias("roles"), parts(asks).alias("batches"), parts(~asks).alias("chunks")
+    sized = salted_lookup(roles, materialize(roles.groupBy(side).agg(*counts)), side, ["node"], size_column="roles")
+    as_member = F.transform(_all_chunks("batches"), lambda batch: task(batch, _own_chunk("chunks")))
+    as_query = F.transform(_all_chunks("chunks"), lambda chunk: task(_own_chunk("batches"), chunk))
+    tasks = F.inline(F.when(asks, as_query).otherwise(as_member))
+    placed = sized.where("batches > 0 AND chunks > 0").select("node", "label", "asks", *side, tasks)
     min_percent = settings.min_percent
 
     def search(rows: pa.Table) -> pa.Table:
@@ -218,7 +246,7 @@ def _search_blocks(nodes: DataFrame, routes: DataFrame, settings: JoinSettings,
         doc_id, union = rows["doc_id"].to_numpy(), index.sizes[first] + index.sizes[second] - overlap
         return pa.table({"a": doc_id[first], "b": doc_id[second], "jaccard": overlap / union})
 
-    searches = placed.join(nodes, "node").groupBy("block", "batch", "chunk")
+    searches = placed.join(nodes, "node").groupBy(*side, "batch", "chunk")
     return searches.applyInArrow(search, "a long, b long, jaccard double")
 
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chatdigest.llm import jaccard
 from chatdigest.llm.divide_skip import InvertedLists, merge_skip
 from chatdigest.llm.jaccard import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm import brute_force
@@ -71,6 +72,15 @@ def test_the_join_loses_no_link_between_different_sets(spark, texts):
     assert rows_of(similar_pairs(documents(spark, texts), JoinSettings(chunk_sets=30))) == expected
 
 
+def test_documents_that_only_share_a_long_passage_are_not_dealt_out_in_pairs(spark, monkeypatch):
+    chance, dealt, roles = random.Random(2), [], jaccard._roles
+    monkeypatch.setattr(jaccard, "_roles", lambda routes: dealt.extend(rows_of(roles(routes), "asks")) or roles(routes))
+    passage = prose(chance, 84)
+    texts = [f"{passage} {' '.join(f'{number}.{word}' for word in range(20))}" for number in range(600)]
+    assert near_duplicate_groups(documents(spark, texts)).where("component_id <> doc_id").isEmpty()
+    assert not dealt
+
+
 def test_a_pair_right_at_the_threshold_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "i j k l m n", "i j k l m n o"]
     assert rows_of(near_duplicate_groups(documents(spark, texts))) == [(0, 3, 0), (1, 4, 0), (2, 2, 2), (3, 3, 3)]
