@@ -25,19 +25,26 @@ def within_edits(first: Column, second: Column, edits: int) -> Column:
     return F.when(F.abs(F.length(first) - F.length(second)) <= edits, let(trimmed, compare)).otherwise(False)
 
 
-def _after_common_prefix(strings: Column) -> Column:
-    """Two strings without their common prefix, whose length is found by bisection."""
+def common_prefix_length(first: Column, second: Column) -> Column:
+    """In how many leading code points two strings agree, by bisection."""
     steps = literal([1 << power for power in range(30, -1, -1)], "array<int>")
 
-    def trim(two: Column, shorter: Column) -> Column:
+    def bisect(shorter: Column) -> Column:
         def extend(common: Column, step: Column) -> Column:
-            same = F.left(two[0], common + step) == F.left(two[1], common + step)
+            same = F.left(first, common + step) == F.left(second, common + step)
             return F.when((step <= shorter - common) & same, common + step).otherwise(common)
 
-        common = F.aggregate(steps, F.lit(0), extend)
+        return F.aggregate(steps, F.lit(0), extend)
+
+    return let(F.least(F.length(first), F.length(second)), bisect)
+
+
+def _after_common_prefix(strings: Column) -> Column:
+    def trim(two: Column) -> Column:
+        common = common_prefix_length(two[0], two[1])
         return let(common, lambda length: F.transform(two, lambda text: F.substr(text, length + 1)))
 
-    return let(strings, lambda two: let(F.least(F.length(two[0]), F.length(two[1])), lambda least: trim(two, least)))
+    return let(strings, trim)
 
 
 def _banded_distance(longer: Column, shorter: Column, edits: int) -> Column:

@@ -7,24 +7,34 @@ the substrings at those places, and candidates are verified by their edit distan
 
 Copies are reduced to their first occurrence beforehand, and only hashes are shuffled until a line has
 a candidate. No pairs are produced: a semi-join stops at the first earlier line that is near enough.
+
+Lines from one template crowd into the same index entries. Such a crowd is split by partitioning again
+what is left of its lines without the text that they share, for as long as that saves comparisons. What
+remains is divided by a second kind of signature, and then dealt out to several tasks. No step loses a pair.
 """
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatdigest.functions.literals import let
 from chatdigest.llm.columns import WORD, document_key, indices
-from chatdigest.llm.edit_distance import within_edits
-from chatdigest.operators.joins import SALT, having_keys, salted, salted_lookup
+from chatdigest.llm.edit_distance import common_prefix_length, within_edits
+from chatdigest.operators.joins import SALT, having_keys, lacking_keys, salted, salted_lookup
 from chatdigest.operators.rows import with_column_once
 from chatdigest.sources.scratch import materialize, stored
 
 # Lines whose lengths agree but for the rest modulo this number have their segments in the same places.
 _LENGTH_STEP = 16
 
+# A huge crowd is split this often even if that saves nothing yet, which shakes off the strays among its lines.
+_FORCED_SPLITS = 2
+
 
 def deduplicate_lines(
-    documents: DataFrame, edits: int = 2, min_length: int = 32, crowd: int = 8, tile: int = 4096
+    documents: DataFrame, edits: int = 2, min_length: int = 32, crowd: int = 16, tile: int = 4096
 ) -> DataFrame:
     """Remove repeated lines from each ``text``, and add ``n_lines`` and ``n_removed``, replacing their namesakes.
 
@@ -34,8 +44,8 @@ def deduplicate_lines(
     no lines. Repeated rows are one document and get the same result; different texts under one id are
     ordered by their hash. There is a row for each input row, with all its other columns.
 
-    ``crowd`` and ``tile`` don't change the result. Index entries with more than ``crowd`` lines are divided by a
-    second signature, and what still has more than ``tile`` lines is split among tasks.
+    ``crowd`` and ``tile`` don't change the result. An index entry with more than ``crowd`` lines is a crowd, one
+    with more than ``tile`` a huge one, and a task compares a line with about ``tile`` others at most.
     """
     survivors = _surviving_lines(documents.select("doc_id", "text"), edits, min_length, crowd, tile)
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
@@ -60,12 +70,13 @@ def deduplicate_lines(
 def _surviving_lines(documents: DataFrame, edits: int, min_length: int, crowd: int, tile: int) -> DataFrame:
     """The ``numbers`` of each ``document``'s lines that repeat no earlier line."""
     line = F.col("line")
-    keys = F.when(F.col("length") >= min_length, _index_keys(line, F.col("length"), edits))
+    keys = F.when(F.col("length") >= min_length, _index_keys(line, F.lit(0), edits, _LENGTH_STEP))
     copies = _lines(documents).groupBy(F.xxhash64(line), F.xxhash64("length", line))
     firsts = materialize(copies.agg(F.min("place").alias("place"), F.first(keys).alias("keys")).select("place", "keys"))
 
-    candidates = materialize(_candidates(documents, firsts, edits, crowd))
-    survivors = firsts.select("place").join(materialize(_near_repeats(candidates, edits, tile)), "place", "left_anti")
+    entries = _split_crowds(_shared_entries(documents, firsts, edits, crowd), edits, crowd, tile)
+    repeats = materialize(_near_repeats(entries, edits, crowd, tile))
+    survivors = firsts.select("place").join(repeats, "place", "left_anti")
     return survivors.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
 
 
@@ -77,45 +88,120 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD)).select(place, "line", F.length("line").alias("length"))
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> Column:
-    """Hashes of a line's own segments, followed by those of the other substrings that it probes with.
+def _index_keys(text: Column, scope: Column, edits: int, step: int) -> Column:
+    """The keys of a text's own segments, followed by the others that it probes."""
+
+    def keys(length: Column) -> Column:
+        own = _segments(text, length, scope, F.floor(length / step), edits, step, shifted=False)
+        return F.array_union(own["key"], _probes(text, length, scope, edits, step)["key"])
+
+    return let(F.length(text), keys)
+
+
+def _probes(text: Column, length: Column, scope: Column, edits: int, step: int) -> Column:
+    """Every substring of a text that can be a segment of a near one."""
+    classes = F.sequence(F.floor(F.greatest(length - edits, F.lit(0)) / step), F.floor((length + edits) / step))
+    return F.flatten(F.transform(classes, lambda near: _segments(text, length, scope, near, edits, step, shifted=True)))
 
-    Some segment i of a near line is unchanged with at most i edits before it and ``edits - i`` after it. So
-    segments are placed from the nearer end of the line, and can shift by only the lesser of the two.
-    """
 
-    def length_class(size: Column) -> Column:
-        return F.floor(size / _LENGTH_STEP).cast("int")
+def _segments(
+    text: Column, length: Column, scope: Column, length_class: Column, edits: int, step: int, shifted: bool
+) -> Column:
+    """The ``key``, ``start`` and ``width`` of the substrings in the places of a length class's segments.
 
-    def keys(group: Column, shifted: bool) -> Column:
-        width = F.floor(group * _LENGTH_STEP / (edits + 1)).cast("int")
-        hashes = []
+    Some segment i of a near text is unchanged with at most i edits before it and ``edits - i`` after it. So
+    segments are placed from the nearer end of the text, and can shift by only the lesser of the two.
+    """
+
+    def cut(width: Column) -> Column:
+        found = []
         for segment in range(edits + 1):
-            start = width * segment if 2 * segment <= edits else length - width * (edits + 1 - segment)
+            before = width * segment if 2 * segment <= edits else length - width * (edits + 1 - segment)
             reach = min(segment, edits - segment) if shifted else 0
-            parts = (F.substring(line, start + (shift + 1), width) for shift in range(-reach, reach + 1))
-            hashes += [F.xxhash64(group, F.lit(segment), part) for part in parts]
-        return F.array(*hashes)
+            for start in (before + (shift + 1) for shift in range(-reach, reach + 1)):
+                key = F.xxhash64(scope, length_class, F.lit(segment), F.substring(text, start, width))
+                found.append(F.struct(key.alias("key"), start.alias("start"), width.alias("width")))
+        return F.array(*found)
+
+    return let(F.floor(length_class * step / (edits + 1)).cast("int"), cut)
+
 
-    near_classes = F.sequence(length_class(F.greatest(length - edits, F.lit(0))), length_class(length + edits))
-    probes = F.flatten(F.transform(near_classes, lambda group: keys(group, shifted=True)))
-    return F.array_union(keys(length_class(length), shifted=False), probes)
+def _entries(rows: DataFrame, keys: Column, edits: int) -> DataFrame:
+    """A row for each ``key``, which is ``indexed`` if it is an own segment of a row that is."""
+    exploded = rows.select("*", F.posexplode(keys).alias("slot", "key"))
+    return exploded.withColumn("indexed", F.col("indexed") & (F.col("slot") <= edits)).drop("slot")
 
 
-def _candidates(documents: DataFrame, firsts: DataFrame, edits: int, crowd: int) -> DataFrame:
-    """The lines that meet another in the index, with their text and the ``entries`` where they do."""
-    exploded = firsts.select("place", F.posexplode("keys").alias("slot", "key"))
-    entries = exploded.select("place", "key", (F.col("slot") <= edits).alias("indexed"))
-    sizes = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("indexed").alias("has_segment"))
-    meetings = materialize(sizes.where("lines > 1 AND has_segment").select("key", "lines"))
+def _meetings(entries: DataFrame, *carried: str) -> DataFrame:
+    """The keys at which a line meets another's segment, with their number of ``lines`` and of ``pairs`` to compare."""
+    pairs = F.count("*").cast("double") * F.count_if("indexed")
+    sizes = entries.groupBy("key", *carried).agg(F.count("*").alias("lines"), pairs.alias("pairs"))
+    return materialize(sizes.where("lines > 1 AND pairs > 0"))
 
-    met = salted_lookup(having_keys(entries, meetings.select("key")), meetings, ["key"], ["place"], size_column="lines")
-    entry = F.struct("key", "indexed", (F.col("lines") > crowd).alias("crowded"))
-    wanted = materialize(met.groupBy("place").agg(F.collect_list(entry).alias("entries")))
+
+def _at_meetings(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    sizes = meetings.select("key", "lines", "pairs")
+    return salted_lookup(having_keys(entries, sizes.select("key")), sizes, ["key"], ["place"], size_column="lines")
+
+
+def _shared_entries(documents: DataFrame, firsts: DataFrame, edits: int, crowd: int) -> DataFrame:
+    """The entries at which lines meet. Only these lines' texts are fetched."""
+    entries = _entries(firsts.withColumn("indexed", F.lit(True)), F.col("keys"), edits).drop("keys")
+    met = _at_meetings(entries, _meetings(entries)).groupBy("place")
+    wanted = materialize(met.agg(F.collect_list(F.struct("key", "indexed", "lines", "pairs")).alias("entries")))
     hashed = documents.withColumn("content", document_key()["content"])
-    holders = having_keys(hashed, wanted.select("place.document.content"))
-    projections = F.when(F.array_max("entries.crowded"), _projections(F.col("line"), edits))
-    return _lines(holders).join(wanted, "place").withColumn("projections", projections)
+    lines = _lines(having_keys(hashed, wanted.select("place.document.content"))).join(wanted, "place")
+    projections = F.when(F.array_max("entries.lines") > crowd, _projections(F.col("line"), edits))
+    fetched = materialize(lines.withColumn("projections", projections))
+    return fetched.select("place", "line", "length", "projections", F.inline("entries"))
+
+
+def _split_crowds(entries: DataFrame, edits: int, crowd: int, tile: int) -> DataFrame:
+    """Replace crowds by the smaller entries of their lines' ``rest``, wherever that halves the pairs to compare."""
+    columns, settled, step = entries.columns, [], _LENGTH_STEP
+    entries = entries.withColumns({"rest": F.col("line"), "scope": F.lit(0)})
+    for splits in count():
+        settled.append(entries.where(F.col("lines") <= crowd))
+        crowds = entries.where(F.col("lines") > crowd)
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, (part.select(columns) for part in settled))
+
+        forced = (F.col("lines") > tile) & F.lit(splits < _FORCED_SPLITS)
+        limits = {"scope": F.col("key"), "allowed": F.when(~forced, F.col("pairs") / 2)}
+        parents = materialize(_without_shared_text(crowds, edits, step).withColumns(limits))
+        step = 1
+        keys = _index_keys(F.col("rest"), F.col("scope"), edits, step)
+        meetings = _meetings(_entries(parents.drop("key"), keys, edits), "scope", "allowed")
+        costs = meetings.groupBy("scope", "allowed").agg(F.sum("pairs").alias("pairs"))
+        unsplit = materialize(costs.where("pairs > allowed").select("scope"))
+
+        settled.append(having_keys(parents, unsplit))
+        children = _entries(lacking_keys(parents, unsplit).drop("key", "lines", "pairs"), keys, edits)
+        entries = materialize(_at_meetings(children, meetings))
+
+
+def _without_shared_text(crowds: DataFrame, edits: int, step: int) -> DataFrame:
+    """Cut from each ``rest`` the segment that its crowd shares, and then the beginning and end that it shares.
+
+    Lines that are near by way of that segment are just as near without these.
+    """
+    rest = F.col("rest")
+    probes = let(F.length(rest), lambda length: _probes(rest, length, F.col("scope"), edits, step))
+    matches = F.filter(probes, lambda probe: probe["key"] == F.col("key"))
+    remainders = F.transform(matches, lambda match: F.overlay(rest, F.lit(""), match["start"], match["width"]))
+    cut = crowds.withColumn("rest", F.explode(F.array_distinct(remainders)))
+
+    extremes = cut.groupBy("key").agg(
+        F.count("*").alias("members"),
+        F.min(F.length(rest)).alias("shortest"),
+        F.array(F.min(rest), F.max(rest)).alias("forwards"),
+        F.array(F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("backwards"),
+    )
+    head, tail = (common_prefix_length(F.col(name)[0], F.col(name)[1]) for name in ("forwards", "backwards"))
+    ends = extremes.select("key", "members", head.alias("head"), F.least(head + tail, "shortest").alias("shared"))
+    measured = salted_lookup(cut, materialize(ends), ["key"], ["place"], size_column="members")
+    trimmed = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("shared"))
+    return measured.withColumn("rest", trimmed).select(crowds.columns)
 
 
 def _projections(line: Column, edits: int) -> Column:
@@ -135,10 +221,9 @@ def _projections(line: Column, edits: int) -> Column:
     return let(F.split(line, ""), project)
 
 
-def _near_repeats(candidates: DataFrame, edits: int, tile: int) -> DataFrame:
-    """The ``place`` of each candidate that is near an earlier one."""
-    entries = candidates.select("place", "line", "length", "projections", F.inline("entries"))
-    parts = F.when(F.col("crowded"), F.col("projections.hash")).otherwise(F.array(F.lit(0).cast("long")))
+def _near_repeats(entries: DataFrame, edits: int, crowd: int, tile: int) -> DataFrame:
+    """The ``place`` of each line that is near an earlier one of its entries."""
+    parts = F.when(F.col("lines") > crowd, F.col("projections.hash")).otherwise(F.array(F.lit(0).cast("long")))
     divided = entries.withColumn("part", F.explode(parts))
     described = F.struct("place", "line", "length", F.col("projections.size").alias("sizes"))
     index = divided.where("indexed").select("key", "part", described.alias("other"))

@@ -1,12 +1,15 @@
 """Edit distance and line removal against direct solutions. The lines and their typos are made up."""
 
 import random
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chatdigest.llm.edit_distance import within_edits
 from chatdigest.llm.lines import deduplicate_lines
+from chatdigest.operators import joins
 from tests.llm.brute_force import edit_distance, without_repeated_lines
 from tests.llm.corpus import documents, mistyped, prose, table
 from tests.support import rows_of
@@ -22,7 +25,7 @@ def test_the_bit_parallel_distance_agrees_with_the_full_table(spark, edits):
         assert near == (edit_distance(first, second) <= edits), (first, second)
 
 
-@pytest.mark.parametrize("edits, min_length, crowd, tile", [(2, 32, 8, 4096), (3, 4, 1, 3), (1, 16, 1000, 5)])
+@pytest.mark.parametrize("edits, min_length, crowd, tile", [(2, 32, 16, 4096), (3, 4, 6, 9), (1, 16, 2, 3)])
 def test_removal_agrees_with_comparing_all_lines(spark, as_if_large, edits, min_length, crowd, tile):
     chance = random.Random(edits)
     originals = [prose(chance, 20)[:length] for length in (3, 15, 16, 31, 32, 33, 47, 48, 64)]
@@ -44,6 +47,23 @@ def test_a_line_in_a_third_of_the_documents_and_a_very_long_one_stay_once(spark,
     assert not any("Python" in plan or "Arrow" in plan or "NestedLoop" in plan for plan in stored_plans)
 
 
+def test_thousands_of_lines_from_one_template_are_settled_exactly(spark):
+    chance = random.Random(5)
+    numbers = np.array([chance.choices(range(10), k=7) for _ in range(6000)])
+    # The letters between the digits make any shift cost more than substitutions do.
+    texts = ["A made-up receipt that has the number {}abc{}def{}ghi{}jkl{}mno{}pqr{}".format(*row) for row in numbers]
+    expected = [(n, int(((numbers[:n] != row).sum(axis=1) <= 2).any())) for n, row in enumerate(numbers)]
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed") == expected
+
+
+def test_the_result_is_the_same_when_no_keys_are_few_enough_to_broadcast(spark, as_if_large, monkeypatch):
+    for name in ("having_keys", "lacking_keys"):
+        monkeypatch.setattr(f"chatdigest.llm.lines.{name}", partial(getattr(joins, name), max_broadcast=-1))
+    texts = [f"A made-up receipt that has the number {number * 7919 % 10_000:04d}" for number in range(60)]
+    result = deduplicate_lines(documents(spark, texts))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(without_repeated_lines(texts, 2, 32)))
+
+
 def test_odd_rows_come_back_unchanged_with_their_columns(odd):
     result = deduplicate_lines(odd.withColumn("n_lines", F.lit("replaced")))
     assert rows_of(result.drop("n_lines", "n_removed")) == rows_of(odd)
