@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatdigest.functions.literals import let
+from chatdigest.operators.joins import MAX_BROADCAST_KEYS
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,10 +19,14 @@ def document_key(*others: Column | str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text", *others).alias("content"))
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose :func:`document_key` isn't in the column ``document`` of ``unwanted``."""
-    keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return keyed.join(unwanted.select("document"), "document", "left_anti").select("row.*")
+def without_documents(documents: DataFrame, unwanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The documents whose key isn't in ``unwanted``, which has one column: ``doc_id`` or the whole ``document`` key.
+
+    The keys are counted first. Few enough are broadcast, so that the texts stay where they are.
+    """
+    keyed = documents.select("doc_id", document_key().alias("document"), F.struct("*").alias("row"))
+    keys = F.broadcast(unwanted) if unwanted.count() <= max_broadcast else unwanted
+    return keyed.join(keys, unwanted.columns, "left_anti").select("row.*")
 
 
 def entropy(text: Column) -> Column:

@@ -84,7 +84,7 @@ def find_contamination(
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item, with all their columns."""
-    return without_documents(documents, find_contamination(documents, benchmark, **options))
+    return without_documents(documents, find_contamination(documents, benchmark, **options).select("document"))
 
 
 def needed_minima(overlap: int, density: float, miss_chance: float) -> int:

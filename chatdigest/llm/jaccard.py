@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatdigest.llm.columns import without_documents
 from chatdigest.llm.divide_skip import InvertedLists
 from chatdigest.llm.shingles import shingle_sets
 from chatdigest.operators.graphs import connected_components
@@ -86,7 +87,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows whose id is the least of its group, or null, with all their columns."""
     later = near_duplicate_groups(documents, settings).where("component_id <> doc_id").select("doc_id")
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+    return without_documents(documents, later)
 
 
 def _nodes(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from chatdigest.functions.literals import let, literal
 from chatdigest.llm.binomial import binomial_cdf
-from chatdigest.llm.columns import WORD, document_key, indices, without_documents
+from chatdigest.llm.columns import WORD, document_key, indices
+from chatdigest.operators.joins import having_keys
 from chatdigest.sources.scratch import materialize, stored
 
 MIN_WORDS = 50
@@ -74,7 +75,7 @@ class Calibration:
     rules: Sequence[Rule]
 
 
-def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
+def measure(documents: DataFrame, stratum: str = "lang", *carried: Column) -> DataFrame:
     """One row per input row: its ``document`` key and ``stratum``, the counts that rules read, and ``base_failed``.
 
     Words are runs of anything but ASCII white space, and a null text has none. ``n_dup_lines`` counts
@@ -101,9 +102,8 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     all_counts = let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda w: let(lines, lambda kept: counts(w, kept)))
-    measured = documents.select(
-        document_key().alias("document"), F.col(stratum).cast("string").alias("stratum"), F.inline(F.array(all_counts))
-    )
+    keys = document_key().alias("document"), F.col(stratum).cast("string").alias("stratum")
+    measured = documents.select(*keys, *carried, F.inline(F.array(all_counts)))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
@@ -169,9 +169,14 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "la
     return judge(measured, calibrate(measured, labels, **options))
 
 
-def keep_good(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows that :func:`quality_verdicts` keeps, with all their columns."""
-    return without_documents(documents, quality_verdicts(documents, labels, **options).where(~F.col("kept")))
+def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang", **options) -> DataFrame:
+    """The rows that :func:`quality_verdicts` keeps, with all their columns.
+
+    The labelled documents are measured first. The rules then filter the scan itself, so no text is shuffled.
+    """
+    labelled = having_keys(documents.select("doc_id", "text", stratum), labels.select("doc_id"))
+    calibration = calibrate(measure(labelled, stratum), labels, **options)
+    return judge(measure(documents, stratum, F.struct("*").alias("row")), calibration).where("kept").select("row.*")
 
 
 def _group(strata: list[str]) -> Column:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from chatdigest.llm.binomial import binomial_cdf
+from chatdigest.llm.columns import without_documents
 from chatdigest.llm.decontamination import decontaminate, find_contamination, needed_minima
 from tests.llm.brute_force import shingles
 from tests.llm.corpus import documents, prose, reworded, table
@@ -41,6 +42,8 @@ def test_odd_rows_and_no_rows(spark, odd):
     items = table(spark, item_id=[0, 1, 2, 3, 3, None], text=texts, doc_id=[7] * 6, wanted=["mine"] * 6)
     assert rows_of(find_contamination(odd, items), *FOUND) == [(None, None, 2, 2), (90, 3, 1, 1)]
     assert rows_of(decontaminate(odd, items)) == rows_of(odd.where("doc_id < 90"))
+    found = find_contamination(odd, items).select("document")
+    assert rows_of(without_documents(odd, found, max_broadcast=0)) == rows_of(odd.where("doc_id < 90"))
     assert rows_of(decontaminate(odd, items.limit(0))) == rows_of(odd)
     assert decontaminate(odd.limit(0), items).isEmpty()
 
