@@ -31,6 +31,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
         for start, end in pairwise([0, *cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
+                pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

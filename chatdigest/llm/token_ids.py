@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training window."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -33,6 +34,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int, end_id:
     per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         state = per_worker.value
         if "encoder" not in state:
             state["encoder"] = (_WordEncoder if by_word else _Encoder)(state["definition"])
