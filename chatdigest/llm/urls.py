@@ -25,8 +25,8 @@ _SUFFIXES = ("host_suffix", "path_suffix")
 # A suffix's block rate starts from this many imagined URLs, half of them blocked.
 _PRIOR_URLS = 20
 
-# A leaf holds at least this share of the training rows, so that the trees can't learn single URLs by heart.
-_SMALLEST_LEAF = 0.03
+# Leaves are large, so that the trees can't learn single URLs by heart.
+_SMALLEST_LEAF = {"minInstancesPerNode": 10, "minWeightFractionPerNode": 0.03}
 
 
 class UrlRule(NamedTuple):
@@ -122,8 +122,8 @@ def filter_urls(
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         # One sorted partition of the bounded sample, so that the trees don't depend on the input's layout.
         ordered = training.coalesce(1).sortWithinPartitions("url_hash", "label")
-        booster = GBTClassifier(maxIter=trees, maxDepth=depth, minWeightFractionPerNode=_SMALLEST_LEAF, seed=1)
-        scored = booster.setFeaturesCol("vector").fit(ordered).transform(_with_vector(described, statistics))
+        booster = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, seed=1, **_SMALLEST_LEAF)
+        scored = booster.fit(ordered).transform(_with_vector(described, statistics))
         scored = scored.withColumn("block_score", vector_to_array(F.col("probability"))[1])
     else:
         scored = described.withColumn("block_score", F.lit(0.0))
