@@ -8,7 +8,7 @@ the substrings at those places, and candidates are verified by their edit distan
 Copies are reduced to their first occurrence beforehand, and only hashes are shuffled until a line has
 a candidate. No pairs are produced: a semi-join stops at the first earlier line that is near enough.
 
-Lines from one template crowd into the same index entries. Such a crowd is split by partitioning again
+Lines from one template crowd into the same index entries. A large crowd is split by partitioning again
 what is left of its lines without the text that they share, for as long as that saves comparisons. What
 remains is divided by a second kind of signature, and then dealt out to several tasks. No step loses a pair.
 """
@@ -157,12 +157,17 @@ def _shared_entries(documents: DataFrame, firsts: DataFrame, edits: int, crowd:
 
 
 def _split_crowds(entries: DataFrame, edits: int, crowd: int, tile: int) -> DataFrame:
-    """Replace crowds by the smaller entries of their lines' ``rest``, wherever that halves the pairs to compare."""
+    """Replace crowds by the smaller entries of their lines' ``rest``, wherever that halves the pairs to compare.
+
+    A try costs each line as much as some hundred comparisons. So only crowds of over a quarter ``tile`` get
+    one, and after that the parts of those that did split.
+    """
     columns, settled, step = entries.columns, [], _LENGTH_STEP
     entries = entries.withColumns({"rest": F.col("line"), "scope": F.lit(0)})
     for splits in count():
-        settled.append(entries.where(F.col("lines") <= crowd))
-        crowds = entries.where(F.col("lines") > crowd)
+        worth_trying = F.col("lines") > (crowd if splits else max(crowd, tile // 4))
+        settled.append(entries.where(~worth_trying))
+        crowds = entries.where(worth_trying)
         if crowds.isEmpty():
             return reduce(DataFrame.union, (part.select(columns) for part in settled))
 
