@@ -18,7 +18,7 @@ from chatdigest.sources.tables import read_table
 from chatdigest.sources.text_log import read_log
 from chatdigest.sources.topic import read_topic
 from chatdigest.streaming import jobs, sinks
-from chatdigest.streaming.runner import CATCH_UP, CONTINUOUS, Pace, start_batches, wait_for
+from chatdigest.streaming.runner import CONTINUOUS, Pace, start_batches, wait_for
 from tests.support import (
     NOON,
     arrive,
