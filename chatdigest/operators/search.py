@@ -1,18 +1,17 @@
 """Finding documents by their words: a term table to look them up in, and ranked search."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, analyze_text, distinct_terms, is_stop_word, tokens
+from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords, analyze_text, distinct_terms
 from chatdigest.operators.documents import explode_terms
 from chatdigest.operators.joins import salted_lookup
 from chatdigest.operators.rows import top_per_group, with_column_once
 from chatdigest.operators.terms import ANALYSED_FIELDS
 from chatdigest.sources.scratch import materialize, scratch_scope
-from chatdigest.sources.tables import write_table
+from chatdigest.sources.tables import read_table, write_table
 
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much length counts.
 BM25_K1 = 1.2
@@ -20,16 +19,19 @@ BM25_B = 0.75
 
 _TERM_HASH = "term_hash"
 
+# Within a term table, where readers of its postings don't see it.
+_FIELD_TOTALS = "_totals/fields"
+
 
 def term_postings(
     index: DataFrame, fields: Sequence[str] = ANALYSED_FIELDS, stop_words: StopWords = ENGLISH_STOP_WORDS
 ) -> DataFrame:
-    """One row per field, term and document, with its ``occurrences`` and the term's ``doc_count``."""
+    """One row per field, term and document: ``occurrences``, the field's ``length`` in terms, and ``doc_count``."""
     values = index.unpivot("doc_seq", list(fields), "field", "value")
     # Tokenising twice costs less than storing the postings in between.
     distinct = explode_terms(values, "value", stop_words)
     vocabulary = materialize(distinct.groupBy("field", "term").agg(F.count("*").alias("doc_count")))
-    postings = _occurrences(values).where(~is_stop_word(F.col("term"), stop_words))
+    postings = _occurrences(values, stop_words)
     return salted_lookup(postings, vocabulary, ["term", "field"], ["doc_seq"], size_column="doc_count").select(
         *postings.columns, "doc_count"
     )
@@ -39,18 +41,22 @@ def write_term_postings(index: DataFrame, table: str, stop_words: StopWords = EN
     """Write :func:`term_postings` as a new table and return it.
 
     Each file is sorted by a hash of the term, which sorts far faster than the term itself, so
-    :func:`look_up` reads only the pages that can hold its term.
+    :func:`look_up` reads only the pages that can hold its term. The lengths and each field's totals
+    are stored for :func:`search_term_table`, but not returned.
     """
     with scratch_scope(index.sparkSession):
         postings = term_postings(index, stop_words=stop_words).withColumn(_TERM_HASH, F.hash("field", "term"))
-        return write_table(postings.sortWithinPartitions(_TERM_HASH), table).drop(_TERM_HASH)
+        written = write_table(postings.sortWithinPartitions(_TERM_HASH), table)
+    # A document's occurrences add up to its length, which counts documents without shuffling their numbers.
+    by_length = written.groupBy("field", "length").agg(F.sum("occurrences").alias("terms"))
+    totals = by_length.groupBy("field").agg(F.expr("sum(terms div length) AS documents"), F.expr("sum(terms) AS terms"))
+    write_table(totals, f"{table}/{_FIELD_TOTALS}")
+    return written.drop(_TERM_HASH, "length")
 
 
 def look_up(spark: SparkSession, table: str, field: str, term: str) -> DataFrame:
     """The rows of a written term table for one analysed term."""
-    hashed = F.col(_TERM_HASH) == F.hash(F.lit(field), F.lit(term))
-    exact = (F.col("field") == field) & (F.col("term") == term)
-    return spark.read.parquet(table).where(hashed & exact).drop(_TERM_HASH)
+    return _stored_postings(spark, table, field, [term]).drop("length")
 
 
 def search_messages(
@@ -61,23 +67,71 @@ def search_messages(
     The texts are tokenised once for all searches, down to a length and the occurrences of the
     searched terms. Summaries are fetched for the winners only.
     """
-    if not searches:
-        raise ValueError("Give at least one search")
-    analysed = index.sparkSession.range(1).select(*(distinct_terms(F.lit(text), stop_words) for text in searches))
-    terms_of = dict(zip(searches, analysed.first()))
-    wanted = sorted({term for terms in terms_of.values() for term in terms})
-
+    terms_of, wanted = _analysed(index.sparkSession, searches, stop_words)
     texts = with_column_once(index, "terms", analyze_text(F.col("text"), stop_words)).where(F.size("terms") > 0)
     hits = F.filter("terms", lambda term: term.isin(wanted)).alias("hits")
     documents = materialize(texts.select("doc_seq", F.size("terms").alias("length"), hits))
-    score_of = _term_scores(documents, wanted)
-    scores = [
-        F.struct(F.lit(text).alias("search"), sum(map(score_of.get, terms), F.lit(0.0)).alias("score"))
-        for text, terms in terms_of.items()
-    ]
-    matches = documents.where(F.size("hits") > 0).select("doc_seq", F.inline(F.array(*scores)))
-    order = [F.round("score", 6).desc(), "doc_seq"]
-    best = materialize(top_per_group(matches.where(F.col("score") > 0), ["search"], order, size))
+
+    having = [F.count_if(F.array_contains("hits", term)) for term in wanted]
+    total, mean_length, *doc_counts = documents.agg(F.count("*"), F.avg("length"), *having).first()
+    score_of = {
+        term: _bm25(F.size("hits") - F.size(F.array_remove("hits", term)), F.lit(doc_count), total, mean_length or 1)
+        for term, doc_count in zip(wanted, doc_counts)
+    }
+    scores = {text: sum(map(score_of.get, terms), F.lit(0.0)) for text, terms in terms_of.items()}
+    return _best_matches(index, documents.where(F.size("hits") > 0).select("doc_seq", _by_search(scores)), size)
+
+
+def search_term_table(
+    index: DataFrame, table: str, searches: Sequence[str], size: int = 10, stop_words: StopWords = ENGLISH_STOP_WORDS
+) -> DataFrame:
+    """:func:`search_messages` from a table that :func:`write_term_postings` wrote, without reading any text.
+
+    Only the searched terms' postings are scored. Documents that were indexed after the table was written
+    aren't found, and ``index`` only supplies the winners' summaries.
+    """
+    spark = index.sparkSession
+    terms_of, wanted = _analysed(spark, searches, stop_words)
+    totals = read_table(spark, f"{table}/{_FIELD_TOTALS}", "field string, documents long, terms long")
+    total, mean_length = totals.where("field = 'text'").selectExpr("documents", "terms / documents").first() or (0, 1)
+    score = _bm25(F.col("occurrences"), F.col("doc_count"), total, mean_length)
+    scores = {text: F.sum(F.when(F.col("term").isin(terms), score)) for text, terms in terms_of.items()}
+    scored = _stored_postings(spark, table, "text", wanted).groupBy("doc_seq").agg(_by_search(scores))
+    return _best_matches(index, scored, size)
+
+
+def _stored_postings(spark: SparkSession, table: str, field: str, terms: list[str]) -> DataFrame:
+    hashed = F.col(_TERM_HASH).isin([F.hash(F.lit(field), F.lit(term)) for term in terms])
+    exact = (F.col("field") == field) & F.col("term").isin(terms)
+    return spark.read.parquet(table).where(hashed & exact).drop(_TERM_HASH)
+
+
+def _analysed(
+    spark: SparkSession, searches: Sequence[str], stop_words: StopWords
+) -> tuple[dict[str, list[str]], list[str]]:
+    """The distinct terms of each search, and those of all searches together."""
+    if not searches:
+        raise ValueError("Give at least one search")
+    analysed = spark.range(1).select(*(distinct_terms(F.lit(text), stop_words) for text in searches)).first()
+    return dict(zip(searches, analysed)), sorted({term for terms in analysed for term in terms})
+
+
+def _bm25(occurrences: Column, doc_count: Column, total: int, mean_length: float) -> Column:
+    """What a term that ``doc_count`` of ``total`` documents have adds to the score of one with a ``length``."""
+    rarity = F.log(1 + (total - doc_count + 0.5) / (doc_count + 0.5))
+    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
+    return rarity * occurrences / (occurrences + saturation)
+
+
+def _by_search(scores: Mapping[str, Column]) -> Column:
+    named = (F.struct(F.lit(text).alias("search"), score.alias("score")) for text, score in scores.items())
+    return F.array(*named).alias("scores")
+
+
+def _best_matches(index: DataFrame, scored: DataFrame, size: int) -> DataFrame:
+    """Each search's best documents by their ``scores``, with their summaries."""
+    matches = scored.select("doc_seq", F.inline("scores")).where(F.col("score") > 0)
+    best = materialize(top_per_group(matches, ["search"], [F.round("score", 6).desc(), "doc_seq"], size))
 
     # At most ``size`` numbers per search. As a filter they reach the scan, which a join's keys don't.
     winners = [row.doc_seq for row in best.select("doc_seq").collect()]
@@ -85,25 +139,13 @@ def search_messages(
     return found.select("search", "rank", "doc_seq", "score", "summary")
 
 
-def _term_scores(documents: DataFrame, terms: Sequence[str]) -> dict[str, Column]:
-    """What each term adds to the BM25 score of a document with a ``length`` and ``hits``."""
-    having = [F.count_if(F.array_contains("hits", term)) for term in terms]
-    total, mean_length, *doc_counts = documents.agg(F.count("*"), F.avg("length"), *having).first()
-    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (mean_length or 1))
-    scores = {}
-    for term, doc_count in zip(terms, doc_counts):
-        rarity = math.log(1 + (total - doc_count + 0.5) / (doc_count + 0.5))
-        occurrences = F.size("hits") - F.size(F.array_remove("hits", term))
-        scores[term] = rarity * occurrences / (occurrences + saturation)
-    return scores
-
-
-def _occurrences(values: DataFrame) -> DataFrame:
-    """How often each token occurs in each value. Sorted, equal tokens form runs, so no shuffle is needed."""
-    ordered = with_column_once(values, "tokens", F.sort_array(tokens(F.col("value"))))
+def _occurrences(values: DataFrame, stop_words: StopWords) -> DataFrame:
+    """How often each term occurs in each value. Sorted, equal terms form runs, so no shuffle is needed."""
+    ordered = with_column_once(values, "tokens", F.sort_array(analyze_text(F.col("value"), stop_words)))
     each = ordered.select("field", "doc_seq", "tokens", F.posexplode("tokens").alias("place", "term"))
     term, place = F.col("term"), F.col("place")
     run_ends = each.where(~term.eqNullSafe(F.get("tokens", place + 1)))
     repeated = term == F.get("tokens", place - 1)
     run_length = F.when(repeated, place + 2 - F.array_position("tokens", term)).otherwise(1)
-    return run_ends.select("field", "term", "doc_seq", run_length.cast("int").alias("occurrences"))
+    counts = run_length.cast("int").alias("occurrences"), F.size("tokens").alias("length")
+    return run_ends.select("field", "term", "doc_seq", *counts)
