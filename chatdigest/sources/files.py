@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless it exists."""
     system, location = _locate(spark, path)

@@ -6,17 +6,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatdigest.functions.times import index_millis, utc_month
 from chatdigest.schemas import DOCUMENT
 from chatdigest.sources import files
-from chatdigest.sources.tables import append_load, load_path, read_table
+from chatdigest.sources.tables import append_load, load_path, read_folders, read_table
 
 MONTH = "month"
 
 # Each job that feeds an index numbers its documents within a range of its own, of this size.
 SEQUENCE_RANGE = 2**55
 
+# Spark passes over folders that begin with an underscore, so streams that follow an index see no compaction.
+_COMPACTIONS = "_compacted/documents"
+_COVERED_LOADS = "_covered/loads"
+
 
 def index_create(spark: SparkSession, index: str) -> bool:
     """Create an empty, typed index unless one exists. Returns whether it did."""
@@ -75,16 +80,43 @@ def append_monthly(documents: DataFrame, root: str, load: str, prefix: str = "me
                 files.move(spark, folder, target)
 
 
+def compact_loads(spark: SparkSession, index: str) -> int:
+    """Copy the loads added since the last compaction into large files in time order. Returns how many they were.
+
+    Jobs may go on appending to the index and following it. A compaction appears whole, together with the names
+    of the loads that it covers, and :func:`read_index` then neither lists nor opens their files. They stay
+    where they are for streams, so the documents are stored twice.
+    """
+    compactions = _compactions(spark, index)
+    # A monthly index gets a load's folder just before its content.
+    loads = [load for load in _uncovered_loads(spark, index, compactions) if files.matching(spark, f"{load}/*")]
+
+    def write(folder: str) -> None:
+        by_time = read_folders(spark, loads, DOCUMENT).repartitionByRange(index_millis(F.col("timestamp")), "doc_seq")
+        _with_month(by_time).write.partitionBy(MONTH).parquet(folder)
+        names = spark.createDataFrame([(posixpath.basename(load),) for load in loads], "name string")
+        names.coalesce(1).write.parquet(f"{folder}/{_COVERED_LOADS}")
+
+    # Compactions are numbered, so of two that run at once only one appears.
+    target = load_path(f"{index}/{_COMPACTIONS}", str(len(compactions)))
+    return len(loads) if loads and files.write_once(spark, target, write) else 0
+
+
 def read_index(spark: SparkSession, index: str) -> DataFrame:
     """The documents of one index, with the ``month`` of their folder, or null outside such folders."""
-    reader = spark.read.schema(DOCUMENT)
-    documents = reader.parquet(index)
-    if MONTH not in documents.columns:
-        documents = documents.withColumn(MONTH, F.lit(None))
-    elif loose := files.matching(spark, f"{index}/*.parquet"):
-        # Spark passes over files that lie beside partition folders, as in an index that began flat.
-        documents = documents.unionByName(reader.parquet(*loose), allowMissingColumns=True)
-    return documents.select(*DOCUMENT.fieldNames(), F.col(MONTH).cast("int"))
+
+    def read(*paths: str, **options: str) -> DataFrame:
+        return spark.read.schema(DOCUMENT).options(**options).parquet(*paths)
+
+    compactions = _compactions(spark, index)
+    documents = read(*compactions, basePath=f"{index}/{_COMPACTIONS}") if compactions else read(index)
+    if compactions and (newer := _uncovered_loads(spark, index, compactions)):
+        documents = documents.unionByName(read(*newer, basePath=index), allowMissingColumns=True)
+    # Spark passes over files that lie beside partition folders, as in an index that began flat.
+    if (compactions or MONTH in documents.columns) and (loose := files.matching(spark, f"{index}/*.parquet")):
+        documents = documents.unionByName(read(*loose), allowMissingColumns=True)
+    month = F.col(MONTH) if MONTH in documents.columns else F.lit(None)
+    return documents.select(*DOCUMENT.fieldNames(), month.cast("int").alias(MONTH))
 
 
 def index_scan(spark: SparkSession, pattern: str) -> DataFrame:
@@ -104,6 +136,17 @@ def index_scan(spark: SparkSession, pattern: str) -> DataFrame:
     return reduce(DataFrame.unionByName, scans)
 
 
+def _compactions(spark: SparkSession, index: str) -> list[str]:
+    return files.matching(spark, f"{index}/{_COMPACTIONS}/load=*") if files.is_folder(spark, index) else []
+
+
+def _uncovered_loads(spark: SparkSession, index: str, compactions: list[str]) -> list[str]:
+    # One name per load folder, so no more than the listing of the index has.
+    names = read_folders(spark, [f"{path}/{_COVERED_LOADS}" for path in compactions], StructType.fromDDL("name string"))
+    covered = {row.name for row in names.collect()}
+    return [load for load in files.matching(spark, f"{index}/load=*") if posixpath.basename(load) not in covered]
+
+
 def _stored(documents: DataFrame) -> DataFrame:
     return _with_month(documents.select(*DOCUMENT.fieldNames()).to(DOCUMENT))
 
