@@ -19,11 +19,11 @@ from chatdigest.models.sentences import SentenceModel, learn_sentence_summaries
 from chatdigest.models.themes import ThemeModel
 from chatdigest.operators import audits, maintenance, panels, replies, retention
 from chatdigest.operators.rollup import DailyRollup
-from chatdigest.operators.search import search_messages
+from chatdigest.operators.search import search_messages, search_term_table, write_term_postings
 from chatdigest.schemas import MESSAGE, RECEIPT, THEME_LABEL
 from chatdigest.session import get_session
 from chatdigest.sources.dataset import Dataset, read_stop_words
-from chatdigest.sources.index import append_monthly, read_index
+from chatdigest.sources.index import append_monthly, compact_loads, read_index
 from chatdigest.sources.tables import read_table
 from chatdigest.sources.topic import read_topic
 from chatdigest.streaming import jobs, live
@@ -69,6 +69,7 @@ _OPTIONS = {
     "kind": {"help": "which live table it is", "choices": list(_LIVE_TABLES)},
     "sources": {"help": "its input; for reply-matches the index and then the receipts", "nargs": "+"},
     "searches": {"help": "what to search for", "nargs": "+"},
+    "term_table": {"help": "search this table from index-terms, and read no text", "default": None},
     "log": {"help": "also append to this text log, and print each batch", "default": None},
     "start": {"help": "first instant, in ISO 8601", "default": None},
     "end": {"help": "last instant, in ISO 8601", "default": None},
@@ -181,9 +182,18 @@ def dashboard(spark, pattern, start, end, output, stop_words):
 
 
 @_command
-def search(spark, index, searches, stop_words):
+def index_terms(spark, index, output, stop_words):
+    """Write the table of every document's terms, for searches that read no text."""
+    write_term_postings(read_index(spark, index), output, stop_words)
+
+
+@_command
+def search(spark, index, searches, term_table, stop_words):
     """Print the best matches of each search."""
-    found = search_messages(read_index(spark, index), searches, stop_words=stop_words)
+    if term_table:
+        found = search_term_table(read_index(spark, index), term_table, searches, stop_words=stop_words)
+    else:
+        found = search_messages(read_index(spark, index), searches, stop_words=stop_words)
     found.orderBy("search", "rank").show(10 * len(searches), truncate=False)
 
 
@@ -211,6 +221,12 @@ def compact(spark, index, output):
     maintenance.write_compacted(read_index(spark, index), output)
 
 
+@_command
+def compact_in_place(spark, index):
+    """Gather the new loads of a growing index into large files, while its jobs keep running."""
+    print(f"Compacted {compact_loads(spark, index)} loads")
+
+
 @_command
 def resummarize(spark, index, output, summarizer):
     """Write a new index with every text summarised again."""

@@ -108,6 +108,19 @@ def test_search_prints_its_matches(run, capsys):
     assert capsys.readouterr().out.count("fixed") == 2
 
 
+def test_search_can_use_a_term_table(run, capsys):
+    run(f"index-terms {INDEX} --output @terms")
+    run(f"search {INDEX} --term-table @terms --searches hello")
+    assert capsys.readouterr().out.count("fixed") == 2
+
+
+def test_a_streamed_index_is_compacted_in_place(spark, work, run, capsys):
+    run(f"summarize {TOPIC} --index @out {ONCE}")
+    run("compact-in-place --index @out")
+    assert "Compacted 1 loads" in capsys.readouterr().out
+    assert rows_of(read_index(spark, f"{work}/out"), "doc_seq") == [(3,), (4,), (5,)]
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["summarize", "--topic", "t", "--index", "i"])
