@@ -1,16 +1,20 @@
-"""Packing pieces of documents into training sequences with little padding.
+"""Packing documents into training sequences with little padding.
 
-Only a histogram of piece sizes leaves the executors. The plan made from it says which ranks of each
+Only a histogram of piece lengths leaves the executors. The plan made from it says which ranks of each
 size go into which sequences, and every piece finds its place from its own rank.
 """
 
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatdigest.functions.literals import literal
 from chatdigest.llm.batches import step_function
-from chatdigest.llm.packing_plan import plan_windows
+from chatdigest.llm.packing_plan import Plan, Planner
+from chatdigest.llm.token_ids import token_pieces
+from chatdigest.operators.joins import having_keys, lacking_keys
 from chatdigest.operators.ordered import with_position
 from chatdigest.sources.scratch import materialize, stored
 
@@ -18,33 +22,47 @@ _ID_BYTES = 4
 
 
 @stored
-def pack_pieces(pieces: DataFrame, window: int, resolution: int = 256, max_depth: int = 12) -> DataFrame:
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_path: str,
+    window: int,
+    end_id: int,
+    max_padding: float = 0.02,
+    content: Column | str = "ids",
+    **planning: int,
+) -> DataFrame:
+    """The rows of :func:`~chatdigest.llm.token_ids.token_pieces`, placed as by :func:`pack_pieces`.
+
+    Pieces stay whole as long as the plan leaves no more than the share ``max_padding`` empty. It can't when
+    too many have a length that nothing complements, as with a large group of copies. The pieces of those lengths
+    are then cut further, and only their documents are encoded again. ``content`` is what a piece keeps
+    of its ``ids``, such as a checksum. A null text counts as empty, repeated rows are all packed, a row without
+    an id is never cut further, no rows give no rows, and other columns are ignored.
+    """
+    texts, columns = documents.select("doc_id", "text"), ["doc_id", "start", "length", content, "doc_tokens"]
+    planner = Planner(window, **planning)
+    numbered, lengths = _numbered(token_pieces(texts, tokenizer_path, window, end_id).select(columns), window)
+    plan = planner.plan(lengths)
+    if cuts := planner.cuts(lengths, plan, max_padding):
+        whole = numbered.select("row.*")
+        awkward = whole.where(F.col("length").isin(list(cuts))).select("doc_id")
+        parts = _cut(token_pieces(having_keys(texts, awkward), tokenizer_path, window, end_id), cuts)
+        numbered, lengths = _numbered(lacking_keys(whole, awkward).unionByName(parts.select(columns)), window)
+        plan = planner.plan(lengths)
+    return _placed(numbered, plan)
+
+
+@stored
+def pack_pieces(pieces: DataFrame, window: int, **planning: int) -> DataFrame:
     """Add a ``sequence_id``, gapless from 0, and the ``offset`` there to pieces (``doc_id``, ``start``, ``length``).
 
-    Pieces aren't cut further. For planning, a length is rounded up by less than ``window / resolution`` and less
-    than a 32nd of itself. Patterns of up to ``max_depth`` pieces are considered, and the pieces left over are
-    packed greedily. Ties go by ``doc_id`` and ``start``, repeated pieces get a place each, and no pieces give
-    no rows. Other columns are carried along, except that the two new ones replace their namesakes. A length
-    outside 1 to ``window`` is an error.
+    Pieces aren't cut further, and ``planning`` holds options of :class:`~chatdigest.llm.packing_plan.Planner`.
+    Ties go by ``doc_id`` and ``start``, repeated pieces get a place each, and no pieces give no rows. Other
+    columns are carried along, except that the two new ones replace their namesakes. A length outside 1 to
+    ``window`` is an error.
     """
-    length = F.col("length")
-    step = F.least(F.ceil(F.pow(2, F.floor(F.log2(length))) / 32), F.lit(max(window // resolution, 1)))
-    size = F.when(length.between(1, window), F.least(F.ceil(length / step) * step, F.lit(window)))
-    numbered = pieces.drop("sequence_id", "offset").select(
-        F.monotonically_increasing_id().alias("piece"), size.alias("size"), F.struct("*").alias("row")
-    )
-    numbered = materialize(numbered)
-    histogram = dict(numbered.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}")
-
-    narrow = numbered.select("piece", "size", "row.doc_id", "row.start", "row.length")
-    ranked = with_position(narrow, ["size", "doc_id", "start", "piece"], "position")
-    in_run = ranked.withColumn("run", _runs(plan_windows(histogram, window, max_depth))("position"))
-    assigned = in_run.withColumn("sequence_id", F.expr("run.sequence + (position - run.start) div run.per_sequence"))
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
-    places = assigned.select("piece", "sequence_id", (filled - F.col("length")).alias("offset"))
-    return numbered.join(places, "piece").select("row.*", "sequence_id", "offset")
+    numbered, lengths = _numbered(pieces.drop("sequence_id", "offset"), window)
+    return _placed(numbered, Planner(window, **planning).plan(lengths))
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -60,7 +78,37 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     return grouped.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("parts.offset").alias("offsets"))
 
 
-def _runs(plan):
+def _numbered(pieces: DataFrame, window: int) -> tuple[DataFrame, dict[int, int]]:
+    """Each piece stored as a ``row`` under a unique number, and the histogram of their lengths."""
+    numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
+    length = F.col("row.length")
+    lengths = dict(numbered.groupBy(F.when(length.between(1, window), length)).count().collect())
+    if None in lengths:
+        raise ValueError(f"{lengths[None]} pieces have no length from 1 to {window}")
+    return numbered, lengths
+
+
+def _cut(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Replace each piece whose length is in ``cuts`` by its parts."""
+    spans = {str(length): list(zip(accumulate(parts, initial=0), parts)) for length, parts in cuts.items()}
+    listed = literal(spans, "map<string, array<array<bigint>>>")[F.col("length").cast("string")]
+    parts = pieces.withColumn("span", F.explode(F.coalesce(listed, F.array(F.array(F.lit(0), "length")))))
+    skipped, length = F.col("span")[0], F.col("span")[1]
+    ids = F.substring("ids", (skipped * _ID_BYTES + 1).cast("int"), (length * _ID_BYTES).cast("int"))
+    return parts.withColumns({"start": F.col("start") + skipped, "length": length, "ids": ids}).drop("span")
+
+
+def _placed(numbered: DataFrame, plan: Plan) -> DataFrame:
+    narrow = numbered.select("piece", "row.doc_id", "row.start", "row.length")
+    ranked = with_position(narrow, ["length", "doc_id", "start", "piece"], "position")
+    in_run = ranked.withColumn("run", _runs(plan)("position"))
+    assigned = in_run.withColumn("sequence_id", F.expr("run.sequence + (position - run.start) div run.per_sequence"))
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
+    places = assigned.select("piece", "sequence_id", (filled - F.col("length")).alias("offset"))
+    return numbered.join(places, "piece").select("row.*", "sequence_id", "offset")
+
+
+def _runs(plan: Plan):
     """Maps a piece's position in size order to the run of positions that one size of one pattern takes."""
     first_sequences = accumulate((repeats for _, repeats in plan), initial=0)
     runs = sorted(

@@ -6,14 +6,80 @@ of sizes and not on the number of pieces.
 
 from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 
 # How many pieces of each size share one window.
 Pattern = Mapping[int, int]
+Plan = list[tuple[Pattern, int]]
 
 
-def plan_windows(histogram: Mapping[int, int], capacity: int, max_depth: int) -> list[tuple[Pattern, int]]:
+@dataclass(frozen=True)
+class Planner:
+    """Plans windows of ``window`` tokens from a histogram of exact lengths.
+
+    For planning, a length is rounded up to a *size*, by less than ``window / resolution`` and less than a 32nd
+    of itself. Patterns of up to ``max_depth`` pieces are solved for, and the pieces left over are packed greedily.
+    """
+
+    window: int
+    resolution: int = 256
+    max_depth: int = 12
+
+    def size(self, length: int) -> int:
+        """The room that is planned for a piece. It never falls as the length rises."""
+        step = max(min(2 ** (length.bit_length() - 1) // 32, self.window // self.resolution), 1)
+        return min(-(-length // step) * step, self.window)
+
+    def plan(self, lengths: Mapping[int, int]) -> Plan:
+        """Patterns of sizes with their repeat counts, which hold every piece as it is."""
+        sizes = Counter()
+        for length, count in lengths.items():
+            sizes[self.size(length)] += count
+        return plan_windows(sizes, self.window, self.max_depth)
+
+    def cuts(self, lengths: Mapping[int, int], plan: Plan, max_padding: float) -> dict[int, list[int]]:
+        """The lengths to cut, each with those of its parts, so that ``plan`` needs no more than ``max_padding``.
+
+        That is a share of the planned room, and less than one window may be empty on top of it. A piece is
+        cut after the largest of a half, a quarter and so on of the window that it holds, since such parts fill
+        windows among themselves.
+        """
+        parts = {length: [length] for length in lengths}
+        while awkward := self._awkward_sizes(plan, parts, max_padding):
+            histogram = Counter()
+            for length, own in parts.items():
+                if self.size(own[-1]) in awkward:
+                    own[-1:] = self._split(own[-1])
+                for part in own:
+                    histogram[part] += lengths[length]
+            plan = self.plan(histogram)
+        return {length: own for length, own in parts.items() if len(own) > 1}
+
+    def _split(self, length: int) -> list[int]:
+        head = self.window
+        while head > length:
+            head //= 2
+        return [head, length - head] if head < length else [length]
+
+    def _awkward_sizes(self, plan: Plan, parts: Mapping[int, list[int]], max_padding: float) -> set[int]:
+        """If the plan pads too much, the largest size that can be cut in each of its most wasteful patterns."""
+        divisible = {self.size(own[-1]) for own in parts.values() if len(self._split(own[-1])) > 1}
+        wastes = [repeats * (self.window - sum(size * n for size, n in pattern.items())) for pattern, repeats in plan]
+        allowed, left = max_padding * self.window * sum(repeats for _, repeats in plan), sum(wastes)
+        if left < allowed + self.window:
+            return set()
+        awkward = set()
+        # Aiming at half the limit leaves room for what the new parts waste, which saves planning again.
+        for waste, (pattern, _) in sorted(zip(wastes, plan), key=lambda entry: -entry[0]):
+            if left > allowed / 2 and (sizes := divisible.intersection(pattern)):
+                awkward.add(max(sizes))
+                left -= waste
+        return awkward
+
+
+def plan_windows(histogram: Mapping[int, int], capacity: int, max_depth: int) -> Plan:
     """Patterns with their repeat counts, which together use every piece of the histogram exactly once."""
     patterns = exact_fills(set(histogram), capacity, max_depth)
     # Rows are weighted by size, so that the misfit is measured in room and not in pieces.

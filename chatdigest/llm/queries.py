@@ -13,12 +13,11 @@ from chatdigest.llm.decontamination import find_contamination
 from chatdigest.llm.jaccard import near_duplicate_groups
 from chatdigest.llm.language import fit_language_filters, identify_languages
 from chatdigest.llm.lines import deduplicate_lines
-from chatdigest.llm.packing import pack_pieces
+from chatdigest.llm.packing import pack_documents
 from chatdigest.llm.quality import quality_verdicts
 from chatdigest.llm.secrets import DETECTORS, EXAMPLE, LIVE, find_secrets, owned_key
 from chatdigest.llm.sharding import assign_shards
 from chatdigest.llm.token_counts import count_tokens
-from chatdigest.llm.token_ids import token_pieces
 from chatdigest.llm.urls import ALLOW, BLOCK, UrlRule, blocked_by_words, filter_urls
 
 WINDOW = 4096
@@ -99,9 +98,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The places of the documents' pieces in sequences of 4,096 tokens, with checksums in place of their ids."""
-    pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), WINDOW, END_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, WINDOW)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), WINDOW, END_ID, content=checksum)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

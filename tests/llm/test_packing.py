@@ -1,6 +1,7 @@
 """Token pieces, the least-squares plan and the packed sequences. The texts are made up."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,8 +13,8 @@ from tokenizers import Tokenizer
 
 from chatdigest.llm import queries
 from chatdigest.llm.batches import tokenizer_file
-from chatdigest.llm.packing import assemble_sequences, pack_pieces
-from chatdigest.llm.packing_plan import non_negative_least_squares, plan_windows
+from chatdigest.llm.packing import assemble_sequences, pack_documents, pack_pieces
+from chatdigest.llm.packing_plan import Planner, non_negative_least_squares, plan_windows
 from chatdigest.llm.token_ids import token_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -47,6 +48,60 @@ def test_the_plan_finds_a_perfect_packing_that_largest_first_misses():
     assert plan_windows({4: 10**9, 3: 2 * 10**9}, 10, 3) == [({3: 2, 4: 1}, 10**9)]
 
 
+@pytest.mark.parametrize(
+    "lengths, cuts",
+    [
+        ({2100: 10**9}, {2100: [2048, 52]}),
+        ({2100: 10**9, 1984: 10**9}, {}),
+        ({2100: 10**9, 3000: 5}, {2100: [2048, 52]}),
+        ({2100: 2}, {}),
+        ({}, {}),
+    ],
+)
+def test_only_lengths_that_would_waste_much_are_cut(lengths, cuts):
+    planner = Planner(4096)
+    assert planner.cuts(lengths, planner.plan(lengths), 0.02) == cuts
+
+
+@settings(deadline=None, max_examples=200, derandomize=True)
+@given(st.dictionaries(st.integers(1, 64), st.integers(1, 9) | st.integers(1, 10**11), max_size=6))
+def test_cuts_bring_any_histogram_within_the_limit(lengths):
+    planner, parts = Planner(64), Counter()
+    cuts = planner.cuts(lengths, planner.plan(lengths), 0.02)
+    assert all(sum(own) == length and min(own) > 0 for length, own in cuts.items())
+    for length, count in lengths.items():
+        for part in cuts.get(length, [length]):
+            parts[part] += count
+    room = 64 * sum(repeats for _, repeats in planner.plan(parts))
+    assert room - sum(length * count for length, count in lengths.items()) < 0.02 * room + 64
+
+
+def test_copies_just_over_half_a_window_are_cut_to_fit_and_lose_no_id(spark):
+    texts, path = ["one two three " * 700] * 60 + ODD_TEXTS, tokenizer_file(queries.PACKING_TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    manifest = rows_of(queries.packing_manifest(documents(spark, texts)))
+
+    covered, filled = Counter(), Counter()
+    for doc_id, start, length, checksum, doc_tokens, _, _ in manifest:
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        covered[doc_id] += length
+    for sequence, offset, length in sorted((row[5], row[6], row[2]) for row in manifest):
+        assert offset == filled[sequence]
+        filled[sequence] += length
+    assert list(covered.values()) == list(map(len, ids))
+    assert max(filled.values()) <= 4096 and filled.total() > 0.98 * 4096 * (len(filled) - 1)
+
+
+def test_cutting_keeps_rows_whose_ids_repeat_or_are_null(spark):
+    texts, keys = ["one " * 35] * 40 + ["two three"], [*range(37), 5, None, None, 5]
+    packed = pack_documents(documents(spark, texts, doc_id=keys), tokenizer_file(queries.PACKING_TOKENIZER), 64, 2)
+    assert rows_of(packed.where("doc_id IS NULL"), "start", "length") == [(0, 36)] * 2
+    assert rows_of(packed.where("doc_id = 5"), "start", "length") == [(0, 3), (0, 32), (0, 32), (32, 4), (32, 4)]
+    assert sum(len(ids_of(ids)) for (ids,) in rows_of(packed, "ids")) == 40 * 36 + 3
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_sequences_give_back_every_documents_ids(spark, as_if_large, name):
     chance = random.Random(1)
