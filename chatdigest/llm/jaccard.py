@@ -84,6 +84,27 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     return ordered.groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"))
 
 
+@stored
+def link_counts(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``n_links``, the number of other documents that it links with.
+
+    Copies are counted by the size of their class and never paired, but different sets cost as much as in
+    :func:`similar_pairs`. Repeated rows are one document, and different texts under one id are several.
+    A row without an id or without a word has no links. Other columns are ignored.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    pairs = similar_pairs(documents.select(key.alias("doc_id"), "text"), settings)
+    members = documents.select("doc_id", key.alias("b")).join(pairs.where("jaccard = 1"), "b", "left")
+    members = materialize(members.select("doc_id", F.coalesce("a", "b").alias("a"), "b"))
+    classes = materialize(members.dropna().groupBy("a").agg(F.count_distinct("b").alias("members")))
+
+    between = pairs.where("jaccard < 1")
+    both_ways = between.select("a", "b").union(between.select("b", "a"))
+    partners = salted_lookup(both_ways, classes.withColumnRenamed("a", "b"), ["b"], ["a"]).select("a", "members")
+    totals = materialize(classes.union(partners).groupBy("a").agg((F.sum("members") - 1).alias("n_links")))
+    return salted_lookup(members, totals, ["a"], ["b"]).select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows whose id is the least of its group, or null, with all their columns."""
     later = near_duplicate_groups(documents, settings).where("component_id <> doc_id").select("doc_id")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from chatdigest.llm import jaccard
 from chatdigest.llm.divide_skip import InvertedLists, merge_skip
-from chatdigest.llm.jaccard import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from chatdigest.llm.jaccard import JoinSettings, drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, reworded
 from tests.support import rows_of
@@ -72,6 +72,17 @@ def test_the_join_loses_no_link_between_different_sets(spark, texts):
     assert rows_of(similar_pairs(documents(spark, texts), JoinSettings(chunk_sets=30))) == expected
 
 
+def test_link_counts_equal_those_of_all_pairs_with_copies_and_odd_rows(spark, texts):
+    rows = [*enumerate(texts + texts[:30] * 2), (0, texts[1]), (900, None), (901, " ")]
+    links = brute_force.jaccard_links(brute_force.jaccard_sets({place: text for place, (_, text) in enumerate(rows)}))
+    counts = Counter(place for pair in links for place in pair)
+    expected = [(key, counts[place]) for place, (key, _) in enumerate(rows)]
+    keys, given = zip(*rows, rows[2], (None, texts[3]))
+    counted = link_counts(documents(spark, given, doc_id=keys, a=given, n_links=given))
+    assert Counter(rows_of(counted)) == Counter([*expected, expected[2], (None, 0)])
+    assert link_counts(documents(spark, [])).isEmpty()
+
+
 def test_documents_that_only_share_a_long_passage_are_not_dealt_out_in_pairs(spark, monkeypatch):
     chance, dealt, roles = random.Random(2), [], jaccard._roles
     monkeypatch.setattr(jaccard, "_roles", lambda routes: dealt.extend(rows_of(roles(routes), "asks")) or roles(routes))
