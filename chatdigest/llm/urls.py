@@ -103,21 +103,16 @@ def filter_urls(
     """One row per input row: ``page_id``, the columns of :func:`apply_rules` and the trees' ``block_score``.
 
     A URL that no rule fits is blocked if its score is over ``block_above``. The trees learn from the
-    URLs that rules decide and from any ``examples`` (``url``, ``verdict``). Suffix statistics cover all of
-    these, each distinct URL once; the fit takes the ``max_training_rows`` of them with the lowest hashes.
+    URLs that rules decide and from any ``examples`` (``url``, ``verdict``). As a label, an example outranks a rule,
+    and of examples that disagree the blocking one holds. Suffix statistics cover all labelled URLs, each once;
+    the fit takes ``max_training_rows`` of them at most, of which half are reserved for examples.
     Unless both verdicts occur there is nothing to learn, and every score is 0. A null URL is scored as
     an empty one, repeated rows get equal results, and other columns are ignored.
     """
     described = materialize(_describe(apply_rules(pages.select("page_id", "url"), rules)))
-    known = described.select("url_hash", *_SUFFIXES, "features", "verdict")
-    if examples is not None:
-        parsed = apply_rules(examples.select("url", F.col("verdict").alias("given")), [])
-        known = known.union(_describe(parsed).withColumn("verdict", F.col("given")).select(known.columns))
-    label = (F.col("verdict") == BLOCK).cast("double")
-    labelled = materialize(known.where(F.col("verdict").isNotNull()).distinct().withColumn("label", label))
-
+    labelled = materialize(_labelled(described, examples))
     statistics = {suffix: materialize(_suffix_statistics(labelled, suffix)) for suffix in _SUFFIXES}
-    sample = labelled.orderBy("url_hash", "label").limit(max_training_rows)
+    sample = _training_sample(labelled, max_training_rows)
     training = materialize(_with_vector(sample, statistics).select("url_hash", "vector", "label"))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         # One sorted partition of the bounded sample, so that the trees don't depend on the input's layout.
@@ -141,6 +136,33 @@ def _describe(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(described).drop("url")
 
 
+def _labelled(described: DataFrame, examples: DataFrame | None) -> DataFrame:
+    """Each distinct URL that has a ``label``, 1 for blocked, and whether that comes from an ``example``."""
+    url, blocked = ["url_hash", *_SUFFIXES, "features"], (F.col("verdict") == BLOCK).cast("double")
+    known = described.select(*url, blocked.alias("ruled"), F.lit(None).cast("double").alias("given"))
+    if examples is not None:
+        parsed = _describe(apply_rules(examples.select("url", blocked.alias("given")), []))
+        known = known.unionByName(parsed.select(*url, "given"), allowMissingColumns=True)
+    label, example = F.coalesce(F.max("given"), F.max("ruled")), F.count("given") > 0
+    judged = known.dropna(how="all", subset=["ruled", "given"])
+    return judged.groupBy(url).agg(label.alias("label"), example.alias("example"))
+
+
+def _training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """The lowest hashes among the examples and among the ruled URLs, either taking the room that the other leaves.
+
+    Rules decide a share of the whole crawl, so in one common sample hardly any example would be left.
+    """
+    example = F.col("example")
+    examples, ruled = labelled.agg(F.count_if(example), F.count_if(~example)).first()
+    taken = min(examples, max(max_rows // 2, max_rows - ruled))
+
+    def lowest(chosen: Column, rows: int) -> DataFrame:
+        return labelled.where(chosen).orderBy("url_hash", "label").limit(rows)
+
+    return lowest(example, taken).union(lowest(~example, max_rows - taken))
+
+
 def _suffix_statistics(labelled: DataFrame, suffix: str) -> DataFrame:
     """How common each suffix is among the labelled URLs, and its smoothed block rate."""
     rate = (F.sum("label") + _PRIOR_URLS / 2) / (F.count("*") + _PRIOR_URLS)

@@ -63,6 +63,15 @@ def test_the_trees_learn_what_sets_labelled_urls_apart(spark):
     assert mean(verdict == verdicts[page_id] for page_id, verdict in judged) > 0.98
 
 
+def test_few_examples_are_learned_beside_many_ruled_urls_even_where_a_rule_allows_them(spark):
+    spam = [f"http://win-a-prize{number}.org/{number}" for number in range(30)]
+    ruled = [f"http://site{number}.org/{number}" for number in range(6000)]
+    crawl = pages(spark, ["http://win-a-prize77.net/77", "http://site77.net/77", *spam, *ruled])
+    examples = table(spark, url=spam, verdict=["block"] * len(spam))
+    judged = filter_urls(crawl, URL_RULES, examples, max_training_rows=200, trees=2)
+    assert rows_of(judged.where("verdict = 'block'"), "page_id") == [(0,)]
+
+
 def test_odd_rows_keep_their_rules_verdict_or_get_one(spark):
     urls = [*RULED, *RULED, "http://long.test/" + "ab/9" * 50_000]
     odd = pages(spark, urls, page_id=[None] * len(urls), **dict.fromkeys(["host", "features", "label"], urls))
