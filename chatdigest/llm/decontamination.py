@@ -9,7 +9,8 @@ is tuned for each partition by its worst case:
 - A partition of items gets the number of a signature's minima that an item must hold to be a candidate:
   as many as its smallest item all but surely does in a document that contains it.
 
-Candidates are verified on the shingles themselves, so nothing is reported wrongly.
+Candidates are verified by joining the shingles themselves, so nothing is reported wrongly, and a document
+that holds a whole test set is split into shingles only once more.
 """
 
 import math
@@ -21,7 +22,6 @@ from chatdigest.functions.literals import let, literal
 from chatdigest.llm.binomial import binomial_cdf
 from chatdigest.llm.columns import document_key, indices, without_documents
 from chatdigest.operators.joins import MAX_BROADCAST_KEYS, SALT, having_keys, salted, salted_lookup
-from chatdigest.operators.rows import with_column_once
 from chatdigest.sources.scratch import materialize, stored
 
 # The upper size bounds of neighbouring partitions differ by this factor.
@@ -65,7 +65,8 @@ def find_contamination(
         literal(needed, "map<string, int>")[F.col("partition").cast("string")].alias("needed"),
         F.explode(F.transform("wanted", lambda shingle: F.xxhash64(F.split(shingle, " ")))).alias("hash"),
     )
-    if sum(entries for _, _, entries in partitions) <= max_broadcast:
+    few_shingles = sum(entries for _, _, entries in partitions) <= max_broadcast
+    if few_shingles:
         hits = minima.join(F.broadcast(index), "hash")
     else:
         minima, index = salted(minima, index, ["hash"], ["document"])
@@ -74,8 +75,14 @@ def find_contamination(
     candidates = materialize(counted.where("count >= needed").select("document", "item"))
 
     suspects = having_keys(texts.select("*", "document.content"), candidates.select("document.content"), max_broadcast)
-    pairs = salted_lookup(suspects.join(candidates, "document"), items, ["item"], ["document"])
-    verified = with_column_once(pairs, "shared_shingles", F.size(F.array_intersect("wanted", _shingles(width))))
+    held = suspects.select("document", F.explode(_shingles(width)).alias("shingle"))
+    each_wanted = F.explode("wanted").alias("shingle")
+    if few_shingles:
+        held = held.join(F.broadcast(items.select(each_wanted)), "shingle", "left_semi")
+    pair = ["document", "item", "item_id", "item_shingles"]
+    wanted = salted_lookup(candidates, items, ["item"], ["document"]).select(*pair, each_wanted)
+    shared = wanted.join(held.hint("merge"), ["document", "shingle"], "left_semi")
+    verified = shared.groupBy(pair).agg(F.count("*").cast("int").alias("shared_shingles"))
     contained = verified.where(F.col("shared_shingles") * 100.0 >= F.col("item_shingles") * float(min_percent))
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     found = contained.select("document", "document.doc_id", "item_id", "shared_shingles", "item_shingles", containment)

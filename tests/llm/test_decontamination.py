@@ -52,3 +52,10 @@ def test_odd_rows_and_no_rows(spark, odd):
 def test_as_many_minima_are_asked_for_as_the_miss_chance_allows(overlap):
     needed = needed_minima(overlap, 0.7, 1e-4)
     assert binomial_cdf(needed - 1, overlap, 0.7) <= 1e-4 < binomial_cdf(needed, overlap, 0.7)
+
+
+def test_a_document_that_holds_a_whole_test_set_matches_each_item_once(spark):
+    items = [" ".join(f"q{number}w{word}" for word in range(20)) for number in range(3000)]
+    dump = documents(spark, ["\n".join(items)] * 2, doc_id=[7, 7])
+    found = find_contamination(dump, table(spark, item_id=range(len(items)), text=items))
+    assert rows_of(found, "doc_id", "item_id", "shared_shingles") == [(7, number, 16) for number in range(len(items))]
