@@ -114,9 +114,10 @@ def calibrate(
     """Choose cutoffs from all ``labels`` (``doc_id``, and ``quality`` 1 for good).
 
     With probability ``1 - doubt``, in every stratum at once, the rules reject at most the share ``risk``
-    of the good texts that pass the base. Strata with too few labels to certify anything, and the null
-    stratum, are tested together as one; if that fails too, their rules stay off. Null labels are
-    skipped, the best of a document's labels holds, and copies of a text count once.
+    of the good texts that pass the base. Strata with too few labels to certify anything, those beyond the
+    ``MAX_OWN_STRATA`` best labelled and the null stratum are tested together, so the guarantee holds for them
+    as one; if that test fails too, their rules stay off. Null labels are skipped, the best of a document's
+    labels holds, and copies of a text count once.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
     levels = F.array(*(rule.rejecting_level() for rule in rules)).alias("levels")
