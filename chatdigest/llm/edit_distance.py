@@ -9,13 +9,15 @@ from chatdigest.llm.columns import indices
 # The band of 2 * edits + 1 diagonals and the carry of one addition must fit a signed 64-bit word.
 MAX_EDITS = 30
 
+# Spark's table takes quadratic time, so strings longer than this get a try in linear time first.
+_LONG_STRING = 16_384
+
 
 def within_edits(first: Column, second: Column, edits: int) -> Column:
     """Whether two strings differ by at most ``edits`` inserted, deleted or substituted code points."""
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"The number of edits must be from 0 to {MAX_EDITS}")
-    # Common ends cost nothing, and reversing both strings changes nothing.
-    trimmed = _after_common_prefix(F.transform(_after_common_prefix(F.array(first, second)), F.reverse))
+    trimmed = _without_common_ends(first, second)
 
     def compare(two: Column) -> Column:
         longer_first = F.when(F.length(two[0]) >= F.length(two[1]), two).otherwise(F.reverse(two))
@@ -25,6 +27,17 @@ def within_edits(first: Column, second: Column, edits: int) -> Column:
     return F.when(F.abs(F.length(first) - F.length(second)) <= edits, let(trimmed, compare)).otherwise(False)
 
 
+def within_varying_edits(first: Column, second: Column, edits: Column) -> Column:
+    """:func:`within_edits` for a number that differs by row and may exceed ``MAX_EDITS``, by Spark's banded table."""
+
+    def compare(two: Column) -> Column:
+        worth_trying = (F.length(two[0]) > _LONG_STRING) & (edits >= MAX_EDITS)
+        very_near = F.when(worth_trying, within_edits(two[0], two[1], MAX_EDITS))
+        return F.when(very_near, True).otherwise(F.call_function("levenshtein", two[0], two[1], edits) >= 0)
+
+    return let(_without_common_ends(first, second), compare)
+
+
 def common_prefix_length(first: Column, second: Column) -> Column:
     """In how many leading code points two strings agree, by bisection."""
     steps = literal([1 << power for power in range(30, -1, -1)], "array<int>")
@@ -39,6 +52,11 @@ def common_prefix_length(first: Column, second: Column) -> Column:
     return let(F.least(F.length(first), F.length(second)), bisect)
 
 
+def _without_common_ends(first: Column, second: Column) -> Column:
+    # Common ends cost nothing, and reversing both strings changes nothing.
+    return _after_common_prefix(F.transform(_after_common_prefix(F.array(first, second)), F.reverse))
+
+
 def _after_common_prefix(strings: Column) -> Column:
     def trim(two: Column) -> Column:
         common = common_prefix_length(two[0], two[1])

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 This is a segment-partition join (Pass-Join; Li et al., 2011). A line is cut into one more segment than
 edits are allowed, so any line near it holds one of the segments unchanged, and nearly in the same place.
@@ -11,8 +11,11 @@ a candidate. No pairs are produced: a semi-join stops at the first earlier line
 Lines from one template crowd into the same index entries. A large crowd is split by partitioning again
 what is left of its lines without the text that they share, for as long as that saves comparisons. What
 remains is divided by a second kind of signature, and then dealt out to several tasks. No step loses a pair.
+
+Lines long enough to be allowed more than the fixed number of edits are joined in :mod:`chatdigest.llm.long_lines`.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from chatdigest.functions.literals import let
 from chatdigest.llm.columns import WORD, document_key, indices
 from chatdigest.llm.edit_distance import common_prefix_length, within_edits
+from chatdigest.llm.long_lines import long_repeats
 from chatdigest.operators.joins import SALT, having_keys, lacking_keys, salted, salted_lookup
 from chatdigest.operators.rows import with_column_once
 from chatdigest.sources.scratch import materialize, stored
@@ -34,20 +38,23 @@ _FORCED_SPLITS = 2
 
 
 def deduplicate_lines(
-    documents: DataFrame, edits: int = 2, min_length: int = 32, crowd: int = 16, tile: int = 4096
+    documents: DataFrame, edits: int = 2, min_length: int = 32, crowd: int = 16, tile: int = 4096, percent: int = 5
 ) -> DataFrame:
     """Remove repeated lines from each ``text``, and add ``n_lines`` and ``n_removed``, replacing their namesakes.
 
     Lines end at ``\\n`` and are ordered by ``doc_id``, nulls first, then by their place in the text. A line goes
-    if an earlier one equals it, or if both have at least ``min_length`` code points and are at most ``edits``
-    edits apart, whether or not that earlier line stays. Blank lines stay, and a null text stays null and has
+    if an earlier one equals it, or if both have at least ``min_length`` code points and are near, whether or not
+    that earlier line stays. Near lines are at most ``percent`` of the longer one's length in edits apart, rounded
+    down, or ``edits`` if that is more. Blank lines stay, and a null text stays null and has
     no lines. Repeated rows are one document and get the same result; different texts under one id are
     ordered by their hash. There is a row for each input row, with all its other columns.
 
     ``crowd`` and ``tile`` don't change the result. An index entry with more than ``crowd`` lines is a crowd, one
     with more than ``tile`` a huge one, and a task compares a line with about ``tile`` others at most.
     """
-    survivors = _surviving_lines(documents.select("doc_id", "text"), edits, min_length, crowd, tile)
+    if not 0 <= percent <= 50:
+        raise ValueError("The share of edits must be from 0 to 50 percent")
+    survivors = _surviving_lines(documents.select("doc_id", "text"), edits, min_length, crowd, tile, percent)
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
 
     def rebuilt(lines: Column) -> Column:
@@ -67,15 +74,22 @@ def deduplicate_lines(
 
 
 @stored
-def _surviving_lines(documents: DataFrame, edits: int, min_length: int, crowd: int, tile: int) -> DataFrame:
+def _surviving_lines(
+    documents: DataFrame, edits: int, min_length: int, crowd: int, tile: int, percent: int
+) -> DataFrame:
     """The ``numbers`` of each ``document``'s lines that repeat no earlier line."""
-    line = F.col("line")
-    keys = F.when(F.col("length") >= min_length, _index_keys(line, F.lit(0), edits, _LENGTH_STEP))
+    line, length = F.col("line"), F.col("length")
+    long_from = math.ceil((edits + 1) * 100 / percent) if percent else math.inf
+    keys = F.when((length >= min_length) & (length < long_from), _index_keys(line, F.lit(0), edits, _LENGTH_STEP))
     copies = _lines(documents).groupBy(F.xxhash64(line), F.xxhash64("length", line))
     firsts = materialize(copies.agg(F.min("place").alias("place"), F.first(keys).alias("keys")).select("place", "keys"))
 
     entries = _split_crowds(_shared_entries(documents, firsts, edits, crowd), edits, crowd, tile)
     repeats = materialize(_near_repeats(entries, edits, crowd, tile))
+    if percent:
+        within_reach = _lines(documents).where(length >= max(min_length, long_from - edits - 1))
+        distinct = within_reach.join(firsts.select("place"), "place", "left_semi")
+        repeats = repeats.union(long_repeats(distinct, percent, long_from, tile))
     survivors = firsts.select("place").join(repeats, "place", "left_anti")
     return survivors.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
 

@@ -39,8 +39,9 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def without_repeated_lines(texts, edits, min_length):
+def without_repeated_lines(texts, least_edits, min_length, percent=5):
     def repeats(line, other):
+        edits = max(least_edits, max(len(line), len(other)) * percent // 100)
         comparable = min(len(line), len(other)) >= min_length and abs(len(line) - len(other)) <= edits
         return line == other or comparable and edit_distance(line, other) <= edits
 

@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tests.llm.corpus import documents, mistyped, prose, table
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize("edits", [0, 1, 2, 5])
+@pytest.mark.parametrize("edits", [0, 1, 2, 5, 30])
 def test_the_bit_parallel_distance_agrees_with_the_full_table(spark, edits):
     chance = random.Random(edits)
     firsts = ["".join(chance.choices("abé😀", k=chance.choice([0, 1, 3, 8, 90]))) for _ in range(600)]
@@ -43,17 +44,37 @@ def test_a_line_in_a_third_of_the_documents_and_a_very_long_one_stay_once(spark,
     texts = [prose(chance, 12) + (f"\n{footer.replace('00', str(n % 90 + 10), 1)}" * (n % 3 == 0)) for n in range(900)]
     texts += [long_line, f"X{long_line[1:-1]}Y", f"X{long_line[1:60_000]}é{long_line[60_000:-1]}ZZZ"]
     result = rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed")
-    assert [doc_id for doc_id, removed in result if removed] == [*range(3, 900, 3), 901]
+    assert [doc_id for doc_id, removed in result if removed] == [*range(3, 900, 3), 901, 902]
     assert not any("Python" in plan or "Arrow" in plan or "NestedLoop" in plan for plan in stored_plans)
 
 
-def test_thousands_of_lines_from_one_template_are_settled_exactly(spark):
+def test_a_long_line_with_one_replaced_word_goes(spark):
+    chance = random.Random(6)
+    before, after = prose(chance, 70), prose(chance, 70)
+    texts = [f"{before} morning {after}", f"own line\n{before} dusk {after}"]
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "text") == [(0, texts[0]), (1, "own line")]
+
+
+def test_the_allowed_edits_are_a_twentieth_of_the_longer_line_at_any_length(spark):
+    chance, texts, gone = random.Random(7), [], []
+    for length, extra, mark, where in product((59, 60, 64, 200, 639, 1024, 5000), (0, 1), ("#", ""), range(3)):
+        longer, edits = "".join(chance.choices("abcdeé😀 ", k=length)), length // 20 + extra
+        places = set([range(edits), range(length - edits, length), range(9, length, length // edits)[:edits]][where])
+        assert len(places) == edits
+        pair = [longer, "".join(mark if place in places else letter for place, letter in enumerate(longer))]
+        texts += chance.sample(pair, 2)
+        gone += [0, 1 - extra]
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed") == list(enumerate(gone))
+
+
+@pytest.mark.parametrize("percent, edits", [(0, 2), (5, 3)])
+def test_thousands_of_lines_from_one_template_are_settled_exactly(spark, percent, edits):
     chance = random.Random(5)
     numbers = np.array([chance.choices(range(10), k=7) for _ in range(6000)])
     # The letters between the digits make any shift cost more than substitutions do.
     texts = ["A made-up receipt that has the number {}abc{}def{}ghi{}jkl{}mno{}pqr{}".format(*row) for row in numbers]
-    expected = [(n, int(((numbers[:n] != row).sum(axis=1) <= 2).any())) for n, row in enumerate(numbers)]
-    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed") == expected
+    expected = [(n, int(((numbers[:n] != row).sum(axis=1) <= edits).any())) for n, row in enumerate(numbers)]
+    assert rows_of(deduplicate_lines(documents(spark, texts), percent=percent), "doc_id", "n_removed") == expected
 
 
 def test_the_result_is_the_same_when_no_keys_are_few_enough_to_broadcast(spark, as_if_large, monkeypatch):
