@@ -14,6 +14,7 @@ that holds a whole test set is split into shingles only once more.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,31 +42,38 @@ def find_contamination(
     """One row per document and item (``item_id``, ``text``) of which it holds ``min_percent`` of the shingles or more.
 
     Columns are ``document``, ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``.
-    Shingles are ``width`` consecutive words, ignoring case and punctuation. A text with fewer words is one
-    shingle, so such an item is found only in a document that is nothing else. Texts that are null or
+    Shingles are ``width`` consecutive words, ignoring case and punctuation. An item with fewer words is one
+    shingle, and is found wherever a document has these words in a row. Texts that are null or
     have no word match nothing. A pair right at the threshold is missed with at most ``miss_chance``, and
     one with more overlap far less often. Repeated rows are reported once, null ids like any other, and
     other columns are ignored.
     """
     distinct = benchmark.select("item_id", "text").distinct()
-    items = distinct.select(F.monotonically_increasing_id().alias("item"), "item_id", _shingles(width).alias("wanted"))
+    items = distinct.select(
+        F.monotonically_increasing_id().alias("item"),
+        "item_id",
+        _shingles(width).alias("wanted"),
+        F.size(_words()).alias("words"),
+    )
     items = materialize(items).withColumn("item_shingles", F.size("wanted")).where("item_shingles > 0")
     items = items.withColumn("partition", _size_partition(F.col("item_shingles")))
 
     # One row per partition, and these grow geometrically.
-    partitions = items.groupBy("partition").agg(F.min("item_shingles"), F.sum("item_shingles")).collect()
-    overlaps = {partition: math.ceil(smallest * min_percent / 100) for partition, smallest, _ in partitions}
+    short_items = F.collect_set(F.when(F.col("words") < width, F.col("words")))
+    partitions = items.groupBy("partition").agg(F.min("item_shingles"), F.sum("item_shingles"), short_items).collect()
+    narrower = sorted({words for *_, lengths in partitions for words in lengths})
+    overlaps = {partition: math.ceil(smallest * min_percent / 100) for partition, smallest, *_ in partitions}
     density = 1 - miss_chance ** (1 / min(overlaps.values(), default=1))
     needed = {str(partition): needed_minima(overlap, density, miss_chance) for partition, overlap in overlaps.items()}
 
     texts = documents.select(document_key().alias("document"), "text")
-    minima = texts.select("document", F.explode(_signature(width, density)).alias("hash"))
+    minima = texts.select("document", F.explode(_signature(width, narrower, density)).alias("hash"))
     index = items.select(
         "item",
         literal(needed, "map<string, int>")[F.col("partition").cast("string")].alias("needed"),
         F.explode(F.transform("wanted", lambda shingle: F.xxhash64(F.split(shingle, " ")))).alias("hash"),
     )
-    few_shingles = sum(entries for _, _, entries in partitions) <= max_broadcast
+    few_shingles = sum(entries for _, _, entries, _ in partitions) <= max_broadcast
     if few_shingles:
         hits = minima.join(F.broadcast(index), "hash")
     else:
@@ -75,7 +83,7 @@ def find_contamination(
     candidates = materialize(counted.where("count >= needed").select("document", "item"))
 
     suspects = having_keys(texts.select("*", "document.content"), candidates.select("document.content"), max_broadcast)
-    held = suspects.select("document", F.explode(_shingles(width)).alias("shingle"))
+    held = suspects.select("document", F.explode(_shingles(width, narrower)).alias("shingle"))
     each_wanted = F.explode("wanted").alias("shingle")
     if few_shingles:
         held = held.join(F.broadcast(items.select(each_wanted)), "shingle", "left_semi")
@@ -107,21 +115,32 @@ def _size_partition(size: Column) -> Column:
     return F.ceil(F.log(_PARTITION_RATIO, F.greatest(size, F.lit(1))))
 
 
-def _signature(width: int, density: float) -> Column:
+def _signature(width: int, narrower: Sequence[int], density: float) -> Column:
     """The lowest shingle hashes of a ``text``: ``density`` times the upper bound of its size partition."""
 
     def lowest(hashes: Column) -> Column:
         length = F.ceil(density * F.pow(F.lit(_PARTITION_RATIO), _size_partition(F.size(hashes))))
         return F.slice(F.sort_array(hashes), 1, length.cast("int"))
 
-    return let(_shingles(width, F.xxhash64), lowest)
+    return let(_shingles(width, narrower, F.xxhash64), lowest)
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
 
-def _shingles(width: int, combine=lambda *words: F.concat_ws(" ", *words)) -> Column:
-    """The distinct shingles of a ``text``, each made from its words by ``combine``, which must skip nulls."""
+def _shingles(width: int, narrower: Sequence[int] = (), combine=lambda *words: F.concat_ws(" ", *words)) -> Column:
+    """The distinct shingles of a ``text``, and its windows of the ``narrower`` widths.
+
+    Each is made from its words by ``combine``, which must skip nulls.
+    """
+
+    def windows(words: Column, size: int) -> Column:
+        starts = indices(F.greatest(F.size(words) - (size - 1), F.least(F.size(words), F.lit(1))))
+        return F.transform(starts, lambda start: combine(*(F.get(words, start + place) for place in range(size))))
 
     def shingle(words: Column) -> Column:
-        starts = indices(F.greatest(F.size(words) - (width - 1), F.least(F.size(words), F.lit(1))))
-        return F.transform(starts, lambda start: combine(*(F.get(words, start + place) for place in range(width))))
+        full = windows(words, width)
+        return F.concat(full, *(windows(words, size) for size in narrower)) if narrower else full
 
-    return F.array_distinct(let(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0), shingle))
+    return F.array_distinct(let(_words(), shingle))

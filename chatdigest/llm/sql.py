@@ -1,24 +1,25 @@
 """DuckDB queries that state the results of corpus queries directly. The tables are views under their own names."""
 
 
-def _shingles(table: str, key: str, words: str) -> str:
-    """The distinct five-word shingles of each row's text."""
+def _shingles(table: str, key: str, words: str, widths: str = "SELECT 5 AS n") -> str:
+    """The distinct shingles of each row's text, of ``n`` words for each row of ``widths``."""
     return f"""(
         SELECT DISTINCT {key},
-               unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
-        FROM (SELECT {key}, {words} AS w FROM {table}) WHERE len(w) > 0)"""
+               unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, greatest(len(w) - n + 2, 2))]) AS shingle
+        FROM (SELECT {key}, {words} AS w FROM {table}), ({widths}) WHERE len(w) > 0)"""
 
 
 _LETTER_RUNS = r"regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+')"
 _SPACED_WORDS = r"""regexp_extract_all(
     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
+_ITEM_WIDTHS = "SELECT DISTINCT len(string_split(shingle, ' ')) AS n FROM items"
 
 CONTAINED_ITEMS_SQL = f"""
 WITH items AS (
     SELECT *, (count(*) OVER (PARTITION BY item_id))::INT AS item_shingles
     FROM {_shingles("benchmark", "item_id", _LETTER_RUNS)})
 SELECT doc_id, item_id, count(*)::INT AS shared_shingles, item_shingles, count(*) / item_shingles AS containment
-FROM {_shingles("documents", "doc_id", _LETTER_RUNS)} JOIN items USING (shingle)
+FROM {_shingles("documents", "doc_id", _LETTER_RUNS, _ITEM_WIDTHS)} JOIN items USING (shingle)
 GROUP BY doc_id, item_id, item_shingles HAVING 100 * count(*) >= 75 * item_shingles"""
 
 JACCARD_GROUPS_SQL = f"""

@@ -2,11 +2,13 @@
 
 import random
 
+import duckdb
 import pytest
 
 from chatdigest.llm.binomial import binomial_cdf
 from chatdigest.llm.columns import without_documents
 from chatdigest.llm.decontamination import decontaminate, find_contamination, needed_minima
+from chatdigest.llm.sql import CONTAINED_ITEMS_SQL
 from tests.llm.brute_force import shingles
 from tests.llm.corpus import documents, prose, reworded, table
 from tests.support import rows_of
@@ -34,7 +36,23 @@ def test_all_pairs_at_or_above_the_threshold_are_found_and_no_others(spark, as_i
 def test_case_and_punctuation_hide_nothing_and_the_threshold_is_inclusive(spark):
     texts = ["So: ONE, two\nthree (four) five-six seven!", "one two three four five six", "tiny item", "a tiny item"]
     items = benchmark(spark, ["one two three four five six seven eight", "Tiny item."])
-    assert rows_of(find_contamination(documents(spark, texts), items), *FOUND) == [(0, 0, 3, 4), (2, 1, 1, 1)]
+    found = find_contamination(documents(spark, texts), items)
+    assert rows_of(found, *FOUND) == [(0, 0, 3, 4), (2, 1, 1, 1), (3, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_items_of_one_to_four_words_are_found_inside_documents(spark, max_broadcast):
+    filler = prose(random.Random(2), 300)
+    items = ["Zebra", "red fox", "an old owl", "the very last word"]
+    texts = [f"zebra {filler}", f"{filler} RED, fox {filler}", "see an old owl", f"{filler} the very last word"]
+    texts += [f"zebras fox red {filler} an owl the very last"]
+    corpus, wanted = documents(spark, texts), benchmark(spark, items)
+    expected = [(number, number, 1, 1) for number in range(4)]
+    assert rows_of(find_contamination(corpus, wanted, max_broadcast=max_broadcast), *FOUND) == expected
+    with duckdb.connect() as connection:
+        connection.register("documents", corpus.toArrow())
+        connection.register("benchmark", wanted.toArrow())
+        assert sorted(row[:4] for row in connection.sql(CONTAINED_ITEMS_SQL).fetchall()) == expected
 
 
 def test_odd_rows_and_no_rows(spark, odd):
