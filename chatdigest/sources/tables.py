@@ -4,6 +4,7 @@ A load is a folder ``<table>/load=<name>`` that appears whole or not at all. App
 name again does nothing, so batch jobs and streams can share a table and both can be retried.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 
@@ -12,8 +13,11 @@ from pyspark.sql.types import StructType
 
 from chatdigest.sources import files
 
-# A stream forgets, and would skip, files that were last modified this long before the newest it has seen.
-MAX_FILE_AGE = "30d"
+logger = logging.getLogger(__name__)
+
+# Spark silently skips files that were last modified this long before the newest it has seen. An archive
+# that is moved in keeps its times, so the age must reach back past any of them, even the Unix epoch.
+MAX_FILE_AGE = "36500d"
 
 
 def load_path(table: str, load: str) -> str:
@@ -49,7 +53,12 @@ def stream_table(
     files_per_batch: int | None = None,
     max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
-    """A table as a stream: the files that it has now, then those that arrive."""
+    """A table as a stream: the files that it has now, then those that arrive, however old their times are.
+
+    A shorter ``max_file_age`` lets the stream forget older files, but also makes it skip such ones that arrive.
+    """
+    if max_file_age != MAX_FILE_AGE:
+        logger.warning("Files that arrive in %s dated over %s before its newest will not be read", path, max_file_age)
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

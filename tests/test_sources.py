@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chatdigest.schemas import DOCUMENT
 from chatdigest.sources import dataset, files, scratch, topic
 from chatdigest.sources.index import append_monthly, index_append, index_create, index_scan, read_index
-from chatdigest.sources.tables import append_load, read_table
+from chatdigest.sources.tables import append_load, read_table, stream_table
 from chatdigest.sources.text_log import append_log, read_log
+from chatdigest.streaming.runner import CATCH_UP, start_batches, wait_for
 from tests.support import NOON, arrive, document, frame, rows_of
 
 
@@ -24,6 +25,30 @@ def test_a_load_is_appended_once(spark, work):
         append_load(spark.range(1), work, "../elsewhere")
 
 
+def test_a_resumed_stream_reads_an_archive_that_arrives_with_old_times(spark, work):
+    table, seen = f"{work}/table", []
+
+    def catch_up():
+        writer = CATCH_UP.writer(CATCH_UP.table(spark, table, spark.range(0).schema), f"{work}/checkpoint")
+        wait_for(start_batches(writer, lambda batch, _: seen.extend(rows_of(batch))))
+
+    append_load(spark.range(1), table, "recent")
+    catch_up()
+    append_load(spark.range(1, 3), table, "archive")
+    for path in Path(table, "load=archive").iterdir():
+        os.utime(path, (1, 1))
+    catch_up()
+    catch_up()
+    assert seen == [(0,), (1,), (2,)]
+
+
+def test_a_stream_warns_if_it_is_set_to_skip_old_files(spark, work, caplog):
+    stream_table(spark, work, DOCUMENT)
+    assert "will not be read" not in caplog.text
+    stream_table(spark, work, DOCUMENT, max_file_age="30d")
+    assert "over 30d before its newest will not be read" in caplog.text
+
+
 def test_a_failed_write_is_never_seen_and_leaves_nothing(spark, work):
     def write_then_fail(folder):
         spark.range(3).write.parquet(folder)
