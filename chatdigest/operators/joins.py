@@ -43,6 +43,7 @@ def salted_lookup(
     spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
     size_column: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Left-join rows with non-null keys to a table that has at most one row per key.
 
@@ -50,11 +51,14 @@ def salted_lookup(
     are. Otherwise the rows of a hot key are split by their ``spread_by`` columns into parts of about
     ``rows_per_salt``, and only such a key's table row is copied, once for each part. Hot keys are
     found by counting the rows, unless the table already tells each key's count in ``size_column``.
+    A join that shuffles has ``partitions`` tasks, or else as many as the session gives it.
     """
     keys = list(keys)
     if _will_be_broadcast(table):
         return rows.join(table, keys, "left")
     left, right = salted(rows, table, keys, spread_by, rows_per_salt, size_column)
+    if partitions:
+        left, right = (side.repartition(partitions, *keys, SALT) for side in (left, right))
     return left.join(right, [*keys, SALT], "left").drop(SALT)
 
 

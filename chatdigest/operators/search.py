@@ -1,5 +1,6 @@
 """Finding documents by their words: a term table to look them up in, and ranked search."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ BM25_B = 0.75
 
 _TERM_HASH = "term_hash"
 
+# A task sorts its postings in memory, where they take many times the room of the stored texts.
+_POSTINGS_PER_TASK = 1_000_000
+
 # Within a term table, where readers of its postings don't see it.
 _FIELD_TOTALS = "_totals/fields"
 
@@ -26,15 +30,21 @@ _FIELD_TOTALS = "_totals/fields"
 def term_postings(
     index: DataFrame, fields: Sequence[str] = ANALYSED_FIELDS, stop_words: StopWords = ENGLISH_STOP_WORDS
 ) -> DataFrame:
-    """One row per field, term and document: ``occurrences``, the field's ``length`` in terms, and ``doc_count``."""
+    """One row per field, term and document: ``occurrences``, the field's ``length`` in terms, and ``doc_count``.
+
+    The number of partitions grows with the postings, however the index is split and the session is set up.
+    """
     values = index.unpivot("doc_seq", list(fields), "field", "value")
     # Tokenising twice costs less than storing the postings in between.
     distinct = explode_terms(values, "value", stop_words)
     vocabulary = materialize(distinct.groupBy("field", "term").agg(F.count("*").alias("doc_count")))
-    postings = _occurrences(values, stop_words)
-    return salted_lookup(postings, vocabulary, ["term", "field"], ["doc_seq"], size_column="doc_count").select(
-        *postings.columns, "doc_count"
+    needed = math.ceil((vocabulary.agg(F.sum("doc_count")).first()[0] or 0) / _POSTINGS_PER_TASK)
+    tasks = max(needed, index.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+    postings = _occurrences(values.repartition(tasks, "doc_seq") if tasks else values, stop_words)
+    counted = salted_lookup(
+        postings, vocabulary, ["term", "field"], ["doc_seq"], size_column="doc_count", partitions=tasks
     )
+    return counted.select(*postings.columns, "doc_count")
 
 
 def write_term_postings(index: DataFrame, table: str, stop_words: StopWords = ENGLISH_STOP_WORDS) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatdigest.operators.search import search_messages, search_term_table, write_term_postings
 from chatdigest.sources.dataset import Dataset
@@ -28,3 +29,17 @@ def test_stop_words_and_texts_without_terms_count_for_nothing(spark, work, store
     assert rows_of(found, "rank", "doc_seq", "score") == [(1, 0, pytest.approx(score))]
     assert "In(term_hash" in stored_plans[-1]
     assert search_term_table(index, f"{work}/terms", ["the"]).isEmpty()
+
+
+@pytest.mark.parametrize("large_vocabulary", [False, True])
+def test_a_task_sorts_a_bounded_number_of_postings(spark, work, request, monkeypatch, large_vocabulary):
+    if large_vocabulary:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr("chatdigest.operators.search._POSTINGS_PER_TASK", 100, raising=False)
+    texts = [" ".join(f"word{(number + step) % 800}" for step in range(5)) for number in range(800)]
+    rows = [document(number, text=text, summary=None) for number, text in enumerate(texts)]
+    written = write_term_postings(frame(spark, "message_index", rows).coalesce(1), f"{work}/terms")
+    expected = [("text", term, number, 1, 5) for number, text in enumerate(texts) for term in text.split()]
+    assert sorted(rows_of(written)) == sorted(expected)
+    files = spark.read.parquet(f"{work}/terms").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 250
