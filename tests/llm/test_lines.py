@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chatdigest.llm.edit_distance import within_edits
+from chatdigest.llm import long_lines
+from chatdigest.llm.edit_distance import within_edits, within_varying_edits
 from chatdigest.llm.lines import deduplicate_lines
 from chatdigest.operators import joins
+from chatdigest.sources import scratch
 from tests.llm.brute_force import edit_distance, without_repeated_lines
 from tests.llm.corpus import documents, mistyped, prose, table
 from tests.support import rows_of
@@ -77,6 +79,50 @@ def test_thousands_of_lines_from_one_template_are_settled_exactly(spark, percent
     assert rows_of(deduplicate_lines(documents(spark, texts), percent=percent), "doc_id", "n_removed") == expected
 
 
+def test_a_crowd_of_lines_that_nearly_match_is_settled_without_storing_its_pairs(spark, monkeypatch):
+    chance, sizes, write = random.Random(8), [], scratch.write_table
+
+    def counting(rows, path):
+        written = write(rows, path)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", counting)
+    # All have the same characters, and the letters between the digits make shifts cost more than substitutions.
+    numbers = np.array([chance.sample(range(8), 8) for _ in range(500)])
+    texts = ["A made-up ticket with the number {}abc{}def{}ghi{}jkl{}mno{}pqr{}stu{}".format(*row) for row in numbers]
+    expected = [(n, int(((numbers[:n] != row).sum(axis=1) <= 3).any())) for n, row in enumerate(numbers)]
+    assert rows_of(deduplicate_lines(documents(spark, texts), tile=512), "doc_id", "n_removed") == expected
+    assert max(sizes) <= 10 * len(texts)
+
+
+def test_long_lines_agree_with_comparing_all_when_a_class_takes_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_FILTER_WORDS", 30)
+    chance = random.Random(9)
+    original = prose(chance, 40)[:96]
+    texts = [mistyped(chance, original, chance.randrange(1, 7)) for _ in range(80)]
+    expected = list(enumerate(without_repeated_lines(texts, 2, 32)))
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
+def test_filters_stay_sparse_for_a_hundred_million_lines():
+    classes = [(eighths << shift, 2_500_000) for shift in range(3, 8) for eighths in range(8, 16)]
+    passes = list(long_lines._passes(classes, 5, 60))
+    assert all(sum(search.words for search in searches) <= 4_000_000 for searches in passes)
+    searches = [search for searches in passes for search in searches]
+    assert all(2_500_000 * (search.edits + 1) <= 6 * search.words * search.parts for search in searches)
+
+
+def test_the_shortcuts_for_long_strings_keep_the_exact_limit(spark):
+    chance = random.Random(10)
+    firsts = [chance.choice([prose(chance, words), "again " * words]) for words in (0, 9, 60, 200, 400) * 20]
+    pairs = table(spark, first=firsts, second=[mistyped(chance, text, chance.randrange(1, 60)) for text in firsts])
+    first, second = F.col("first"), F.col("second")
+    limits = (F.levenshtein(first, second) - short for short in (0, 1))
+    verdicts = pairs.where(first != second).select(*(within_varying_edits(first, second, edits) for edits in limits))
+    assert set(rows_of(verdicts.toDF("at_limit", "beyond"))) == {(True, False)}
+
+
 def test_the_result_is_the_same_when_no_keys_are_few_enough_to_broadcast(spark, as_if_large, monkeypatch):
     for name in ("having_keys", "lacking_keys"):
         monkeypatch.setattr(f"chatdigest.llm.lines.{name}", partial(getattr(joins, name), max_broadcast=-1))
