@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from chatdigest.llm import long_lines
 from chatdigest.llm.edit_distance import within_edits, within_varying_edits
 from chatdigest.llm.lines import deduplicate_lines
+from chatdigest.llm.subsequence import MAX_BOUND_EDITS, as_masks, as_pieces, may_be_within
 from chatdigest.operators import joins
 from chatdigest.sources import scratch
 from tests.llm.brute_force import edit_distance, without_repeated_lines
 from tests.llm.corpus import documents, mistyped, prose, table
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.mark.parametrize("edits", [0, 1, 2, 5, 30])
@@ -96,6 +97,63 @@ def test_a_crowd_of_lines_that_nearly_match_is_settled_without_storing_its_pairs
     assert max(sizes) <= 10 * len(texts)
 
 
+def test_the_subsequence_bound_rules_out_far_lines_and_never_a_near_one(spark):
+    chance, firsts, seconds = random.Random(11), [], []
+    for length, edits in product((1, 61, 62, 63, 124, 300, 900), (0, 1, 5, 46, 47, 108, 109, 232, 233)):
+        text, extra = "".join(chance.choices("abcdefgé😀 ", k=length)), "/" * edits
+        half = extra[: edits // 2]
+        cases = [(text, mistyped(chance, text, edits) or "a"), (text, extra + text), (half + text, text + half)]
+        for one, other in [*cases, (text, text + extra), (half + text, text + "-" * len(half))]:
+            firsts += [one, other]
+            seconds += [other, one]
+    first, second, distance = F.col("first"), F.col("second"), F.col("distance")
+    prepared = table(spark, first=firsts, second=seconds).select(
+        first,
+        second,
+        as_masks(first).alias("masks"),
+        F.length(first).alias("length"),
+        as_pieces(second).alias("pieces"),
+        F.levenshtein(first, second).alias("distance"),
+    )
+    limits = prepared.withColumn("edits", F.explode(F.array(distance, F.shiftright(distance, 1) - 1)))
+    judged = limits.withColumn("possible", may_be_within(*map(F.col, ["first", "length", "masks", "pieces", "edits"])))
+    for one, other, apart, edits, possible in rows_of(judged, "first", "second", "distance", "edits", "possible"):
+        if apart <= edits or edits > MAX_BOUND_EDITS:
+            assert possible, (one, other)
+        elif possible:
+            # A passage that has only moved is passed over, and left to the table of distances.
+            assert sorted(one) == sorted(other), (one, other, apart, edits)
+
+
+def test_near_misses_in_a_crowd_of_long_lines_never_reach_the_table_of_distances(spark, monkeypatch):
+    chance, search = random.Random(12), long_lines._searched
+
+    def only_near(*arguments):
+        return F.assert_true(within_varying_edits(*arguments)).isNull()
+
+    def guarded(*arguments):
+        monkeypatch.setattr(long_lines, "within_varying_edits", only_near)
+        return search(*arguments)
+
+    monkeypatch.setattr(long_lines, "_searched", guarded)
+    # All have the same 400 characters, so 20 edits are allowed, and each digit that differs costs six.
+    gaps = ["".join(chance.choices("hijklmno", k=44)) for _ in range(8)]
+    numbers = np.array([chance.sample(range(8), 8) for _ in range(200)])
+    texts = ["".join(gap + str(digit) * 6 for gap, digit in zip(gaps, row)) for row in numbers]
+    expected = [(n, int(((numbers[:n] != row).sum(axis=1) <= 3).any())) for n, row in enumerate(numbers)]
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed") == expected
+    assert long_lines.within_varying_edits is only_near
+
+
+def test_over_a_million_wanted_lines_are_fetched_without_moving_the_texts(spark, as_if_large, monkeypatch):
+    lines, wanted = spark.range(1 << 33, (1 << 33) + 3_300_000), spark.range(1 << 33, (1 << 33) + 3_300_000, 3)
+    fetched = long_lines._having_ids(lines, wanted)
+    assert "BroadcastHashJoin" in physical_plan(fetched) and "SortMergeJoin" not in physical_plan(fetched)
+    monkeypatch.setattr(long_lines, "MAX_BROADCAST_KEYS", 0)
+    for rows in (fetched, long_lines._having_ids(lines, wanted)):
+        assert rows_of(rows.groupBy((F.col("id") % 3).alias("rest")).count()) == [(2, 1_100_000)]
+
+
 def test_long_lines_agree_with_comparing_all_when_a_class_takes_several_filters(spark, monkeypatch):
     monkeypatch.setattr(long_lines, "_FILTER_WORDS", 30)
     chance = random.Random(9)
