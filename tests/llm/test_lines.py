@@ -51,6 +51,13 @@ def test_a_line_in_a_third_of_the_documents_and_a_very_long_one_stay_once(spark,
     assert not any("Python" in plan or "Arrow" in plan or "NestedLoop" in plan for plan in stored_plans)
 
 
+def test_the_search_cuts_the_documents_into_lines_only_once(spark, stored_plans):
+    short, long_line = "A made-up line of some forty characters", prose(random.Random(13), 40)
+    texts = [f"{short}\n{long_line}", f"{short}!\n{long_line}!\n{short}\nown"]
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "text") == [(0, texts[0]), (1, "own")]
+    assert sum("split(text" in plan for plan in stored_plans) == 1
+
+
 def test_a_long_line_with_one_replaced_word_goes(spark):
     chance = random.Random(6)
     before, after = prose(chance, 70), prose(chance, 70)
