@@ -104,6 +104,58 @@ def test_a_crowd_of_lines_that_nearly_match_is_settled_without_storing_its_pairs
     assert max(sizes) <= 10 * len(texts)
 
 
+def test_segments_that_meet_no_other_line_stay_out_of_the_join(spark, monkeypatch):
+    chance, sizes, frame = random.Random(14), [], type(spark.range(0))
+    repartition = frame.repartition
+
+    def counting(rows, *arguments):
+        if {"key", "visiting"} <= set(rows.columns):
+            sizes.append(rows.count())
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(frame, "repartition", counting)
+    # Each line has 21 segments. The first copy meets its original segment on segment, the second only when shifted.
+    texts = ["".join(chance.choices("abcdeé😀 ", k=400)) for _ in range(300)]
+    texts += [f"#{texts[0][1:]}", f"#{texts[1]}#"]
+    result = rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed")
+    assert [doc_id for doc_id, removed in result if removed] == [300, 301]
+    assert 0 < sum(sizes) < 21 * len(texts) / 10
+
+
+def test_the_earliest_lines_of_a_crowd_are_not_searched_a_second_time(spark, monkeypatch):
+    chance, offered, search = random.Random(15), [], long_lines._searched
+
+    def noting(seekers, others, *arguments):
+        offered.extend(doc_id for (doc_id,) in rows_of(others.select("other.place.document.doc_id")))
+        return search(seekers, others, *arguments)
+
+    monkeypatch.setattr(long_lines, "_searched", noting)
+    numbers = [chance.sample(range(8), 8) for _ in range(60)]
+    texts = ["A made-up ticket with the number {}abc{}def{}ghi{}jkl{}mno{}pqr{}stu{}".format(*row) for row in numbers]
+    expected = list(enumerate(without_repeated_lines(texts, 2, 32)))
+    assert rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "text") == expected
+    assert min(offered) == long_lines._LEADERS
+
+
+def test_a_line_of_a_shorter_class_is_found_by_whichever_segment_it_keeps(spark):
+    chance, texts = random.Random(16), []
+    # Lines of 240 characters are the shortest of their class. They have 13 segments and are allowed 12 edits.
+    middles = [*range(9, 7 * 18, 18), *range(240 - 6 * 18 + 9, 240, 18)]
+    for kept, lost, order in product(middles, (1, 6, 9, 12), (1, -1)):
+        letters = chance.choices("abcdeé😀 ", k=240)
+        edited = [place for place in middles if place != kept][::order]
+        marks = {place: "" if number < lost else "#" for number, place in enumerate(edited)}
+        texts += chance.sample(["".join(letters), "".join(marks.get(*each) for each in enumerate(letters))], 2)
+    result = rows_of(deduplicate_lines(documents(spark, texts)), "doc_id", "n_removed")
+    assert result == [(doc_id, doc_id % 2) for doc_id in range(len(texts))]
+
+
+def test_only_lines_of_ascii_white_space_count_as_blank(spark):
+    blank, filled = "\n \n\t\n\v\n\f\n\r\n \t\r", "\u00a0\n\x1c\n\x00\n\u3000\n \tx"
+    result = deduplicate_lines(documents(spark, [f"{blank}\n{filled}"] * 2))
+    assert rows_of(result, "doc_id", "text") == [(0, f"{blank}\n{filled}"), (1, blank)]
+
+
 def test_the_subsequence_bound_rules_out_far_lines_and_never_a_near_one(spark):
     chance, firsts, seconds = random.Random(11), [], []
     for length, edits in product((1, 61, 62, 63, 124, 300, 900), (0, 1, 5, 46, 47, 108, 109, 232, 233)):
