@@ -230,6 +230,37 @@ def test_filters_stay_sparse_for_a_hundred_million_lines():
     assert all(2_500_000 * (search.edits + 1) <= 6 * search.words * search.parts for search in searches)
 
 
+@pytest.mark.parametrize("tasks", [1, 7, 200])
+def test_no_filter_is_broadcast_and_no_line_is_missed_however_the_bands_are_dealt_out(spark, stored_plans, tasks):
+    chance, texts = random.Random(17), []
+    # Each pair has one of its 13 segments left in common, shifted by as many places as the edits outside it allow.
+    middles = [*range(9, 7 * 18, 18), *range(240 - 6 * 18 + 9, 240, 18)]
+    for kept, mark in product(middles, ("", "#", "#{}")):
+        letters = chance.choices("abcdeé😀 ", k=240)
+        marks = {place: mark.format(letters[place]) for place in middles if place != kept}
+        texts += ["".join(letters), "".join(marks.get(*each) for each in enumerate(letters))]
+    lines = documents(spark, texts).selectExpr("doc_id AS id", "text AS line", "length(text) AS length")
+    (searches,) = long_lines._passes([(240, len(texts))], 5, 60)
+    entries = long_lines._shared_entries(lines, list(long_lines._stretches(searches, tasks)), 8)
+    met = rows_of(entries.groupBy("key").agg(F.min("id"), F.max("id")).drop("key"))
+    assert met == [(number, number + 1) for number in range(0, len(texts), 2)]
+    assert not any("Broadcast" in plan for plan in stored_plans)
+
+
+def test_the_filters_stay_on_the_executors(spark, stored_plans):
+    line = prose(random.Random(18), 60)
+    assert rows_of(deduplicate_lines(documents(spark, [line, f"#{line}#"])), "doc_id", "n_removed") == [(0, 0), (1, 1)]
+    probing = next(plan for plan in stored_plans if "marks" in plan)
+    assert "Broadcast" not in probing
+
+
+def test_the_segments_of_a_huge_class_are_searched_once_each_and_by_many_tasks():
+    passes = [list(long_lines._stretches(each, 48)) for each in long_lines._passes([(512, 6_000_000)], 5, 60)]
+    numbers = [(each.side, n) for stretches in passes for each in stretches for n in range(each.outer, each.inner + 1)]
+    assert numbers == [*product([0], range(15)), *product([1], range(14))]
+    assert all(sum(stretch.shares for stretch in stretches) >= 24 for stretches in passes)
+
+
 def test_the_shortcuts_for_long_strings_keep_the_exact_limit(spark):
     chance = random.Random(10)
     firsts = [chance.choice([prose(chance, words), "again " * words]) for words in (0, 9, 60, 200, 400) * 20]
