chat_daily_digest: shuffle small chats only once

Symptom: On a 52 MB index the daily digest wrote 64 MB of shuffle and read 99 MB, about 1,220 and 1,890 MB per input GB.
Evidence: The 35 MB shuffle by message was read twice, for the counts and for the digests, and it scattered each day over all tasks, so the partial top three still sent 343,369 of 436,580 rows (23 MB) on to a second shuffle.
Fix: Shuffle small chats once, by chat, and deduplicate, count and digest them in that task; chats with over a tenth of a task's rows keep the spread plan, split off by a broadcast of at most 10,000 ids.
Effect: at 1 GB of input CPU 238 -> 257 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.38 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 159 -> 75 MB; at 6 GB of input CPU 542 -> 534 s, shuffle 4.11 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 2.27 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 151 MB; with hot keys, at 1 GB of input CPU 227 -> 243 s, shuffle 0.49 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 147 -> 75 MB.

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from chatdigest.functions.text import ENGLISH_STOP_WORDS, StopWords
 from chatdigest.functions.times import DEFAULT_ZONE, local_date
 from chatdigest.operators.documents import current_messages
-from chatdigest.operators.joins import salted_lookup
+from chatdigest.operators.joins import salted_lookup, split_hot_keys
 from chatdigest.operators.rows import joined_in_order, top_per_group
 from chatdigest.operators.terms import count_summary_terms
 from chatdigest.sources.scratch import materialize
 
 MAX_PAUSE_SECONDS = 1800
 
+# A chat goes whole to one task only if it fills at most this share of the task, which keeps the tasks even.
+_MAX_SHARE_OF_TASK = 0.1
+
 
 def time_slot(time: Column, max_pause: int) -> Column:
     """The slot of width ``max_pause`` that a time falls into.
@@ -36,15 +39,28 @@ def with_conversation_start(spans: DataFrame, start: str, end: str, max_pause: i
 
 
 def chat_daily_digest(index: DataFrame, size: int = 3, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per chat and local day, its counts and the summaries of its longest messages in time order."""
-    messages = current_messages(index, "sender.id_sender", "text_length", "summary")
-    messages = messages.withColumn("day", local_date(F.col("event_ms"), zone))
-    key = ["id_chat", "day"]
-    counts = messages.groupBy(key).agg(F.count("*").alias("messages"), F.count_distinct("id_sender").alias("senders"))
-    worded = messages.where((F.col("text_length") > 0) & (F.col("summary") != ""))
-    longest = top_per_group(worded, key, [F.desc("text_length"), "id_message"], size)
-    digests = longest.groupBy(key).agg(joined_in_order("summary", ["event_ms", "id_message"], " | ").alias("digest"))
-    return counts.join(digests, key, "left")
+    """Per chat and local day, its counts and the summaries of its longest messages in time order.
+
+    No step looks beyond its chat, so a small chat is shuffled once and finished in one task. Large chats are
+    spread over all tasks, and reduced before each of their shuffles.
+    """
+    # A task holds its rows in two sorts at once, so it gets half of an input split.
+    tasks = max(2 * index.rdd.getNumPartitions(), 1)
+    small, large = split_hot_keys(index, ["id_chat"], _MAX_SHARE_OF_TASK / tasks)
+    gathered, spread = _dated_messages(small.repartition(tasks, "id_chat"), zone), _dated_messages(large, zone)
+
+    key, longest_first = ["id_chat", "day"], [F.desc("worded_length"), "id_message"]
+    worded = F.col("worded_length").isNotNull()
+    counts = [F.count("*").alias("messages"), F.count_distinct("id_sender").alias("senders")]
+    digest = F.nullif(joined_in_order("summary", ["event_ms", "id_message"], " | "), F.lit("")).alias("digest")
+
+    # The other messages lose their summary but keep their row, so that the same pass can count them.
+    chosen = worded & (F.row_number().over(Window.partitionBy(*key).orderBy(*longest_first)) <= size)
+    of_small = gathered.withColumn("summary", F.when(chosen, F.col("summary"))).groupBy(key).agg(*counts, digest)
+
+    longest = top_per_group(spread.where(worded), key, longest_first, size)
+    of_large = spread.groupBy(key).agg(*counts).join(longest.groupBy(key).agg(digest), key, "left")
+    return of_small.unionByName(of_large)
 
 
 def conversation_digests(
@@ -79,3 +95,10 @@ def conversation_digests(
     listed = commonest.groupBy(key).agg(joined_in_order("term", ["rank"], " ").alias("keywords"))
     digests = conversations.join(listed, key, "left").fillna({"keywords": ""})
     return digests.withColumnRenamed("conversation", "start_ms")
+
+
+def _dated_messages(index: DataFrame, zone: str) -> DataFrame:
+    """The current messages with their local ``day``. ``worded_length`` is null for those that no digest quotes."""
+    messages = current_messages(index, "sender.id_sender", "text_length", "summary")
+    length = F.when((F.col("text_length") > 0) & (F.col("summary") != ""), F.col("text_length"))
+    return messages.withColumns({"day": local_date(F.col("event_ms"), zone), "worded_length": length})

@@ -81,6 +81,18 @@ def salted(
     return left.drop("_salts"), right.drop("_salts")
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], max_share: float) -> tuple[DataFrame, DataFrame]:
+    """The rows with an ordinary or a null key, and those with a hot key: one that has over ``max_share`` of all rows.
+
+    Only a fixed number of the largest keys count as hot, so their broadcast stays small at any size.
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(keys).count()
+    large = sizes.where(F.col("count") > max_share * sizes.agg(F.sum("count")).scalar())
+    hot = F.broadcast(large.orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS).select(keys))
+    return rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+
+
 def with_group_size(rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:
     """Add each group's row count to its rows, without gathering the group as a window would."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias(name))

@@ -47,8 +47,9 @@ def top_per_group(
 
 
 def joined_in_order(column: str, order: list[str], separator: str) -> Column:
-    """An aggregate that joins a column's strings in ``order``. For groups of bounded size only."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, column)))[column], separator)
+    """An aggregate that joins a column's non-null strings in ``order``. For a bounded number of them only."""
+    pieces = F.collect_list(F.when(F.col(column).isNotNull(), F.struct(*order, column)))
+    return F.array_join(F.sort_array(pieces)[column], separator)
 
 
 def _one_per_key(

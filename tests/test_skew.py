@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatdigest.operators import ordered
-from chatdigest.operators.joins import having_keys, lacking_keys, salted_lookup, with_group_size
+from chatdigest.operators import joins, ordered
+from chatdigest.operators.joins import having_keys, lacking_keys, salted_lookup, split_hot_keys, with_group_size
 from tests.support import assert_same, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -59,6 +59,15 @@ def test_salted_lookup_is_a_left_join_that_splits_hot_keys(spark, rows):
     assert largest_share(joined.where(F.col("found").isNull() | (F.col("found") < 0)), F.spark_partition_id()) < 0.25
 
 
+@pytest.mark.parametrize("max_share, hot_keys", [(0.4, []), (0.3, [1]), (0.0, [1, 2])])
+def test_a_split_keeps_every_row_and_bounds_the_hot_keys(spark, monkeypatch, max_share, hot_keys):
+    monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 2)
+    keys = [None, 1, 1, 1, 1, 2, 2, 2, 3, 3, 3]
+    ordinary, hot = split_hot_keys(spark.createDataFrame(keys, "int"), ["value"], max_share)
+    assert rows_of(ordinary) == [(key,) for key in keys if key not in hot_keys]
+    assert rows_of(hot) == [(key,) for key in keys if key in hot_keys]
+
+
 def test_group_sizes_agree_with_a_window(rows):
     expected = rows.select("id", F.count("*").over(Window.partitionBy("key")).alias("size"))
     assert_same(with_group_size(rows, ["key"], ["id"], "size").select("id", "size"), expected)
